@@ -127,7 +127,8 @@ def backfill_detection(
     table = predictions_table(spark, out, settings)
 
     pending = stage(recorded.join(ledger.read([version]), "capture_id", "left_anti")) if ledger.exists else recorded
-    for number, in_batch in enumerate(_id_ranges(pending, batches), 1):
+    is_finished = ledger.exists and pending.isEmpty()
+    for number, in_batch in enumerate([] if is_finished else _id_ranges(pending, batches), 1):
         batch = pending.where(in_batch)
         windows = window_features(archive.packets.where(in_batch).join(batch, "capture_id", "left_semi"), settings)
         table.replace(predict_captures(windows, detector, settings).select(*WINDOW_KEY, *PREDICTION), batch)

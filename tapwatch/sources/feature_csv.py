@@ -15,6 +15,8 @@ from tapwatch.sources.tables import Table
 
 _CELLS = ("row_name", *LABELLED_WINDOW)
 _DECIMAL = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+_QUOTED_CELL = r'(?<![^,])(?:"[^"]*+")++'
+_PARSER_CELLS = 20_000
 _ACRONYMS = ("arp", "tcp", "ssh", "http")
 _DIALECT = {"escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
 _ROWS_PER_FILE = 500_000
@@ -51,8 +53,10 @@ def check_feature_lines(lines: DataFrame) -> DataFrame:
     parser also accepts ``NaN``, ``Infinity`` and padding.
     """
     body = lines.where("line != '' AND NOT startswith(line, ',Date,')")
+    # The CSV parser fails the whole task on a line of very many cells, so such a line never reaches it.
+    separators = f"regexp_count(regexp_replace(line, r'{_QUOTED_CELL}', ''), ',')"
     cells = F.from_csv(
-        "line",
+        F.expr(f"IF(length(line) < {_PARSER_CELLS} OR {separators} < {_PARSER_CELLS}, line, ',')"),
         ddl(dict.fromkeys((*_CELLS, "malformed"), "string")),
         {**_DIALECT, "columnNameOfCorruptRecord": "malformed"},
     )

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tapwatch.functions.expressions import named
+from tapwatch.functions.expressions import derive, named
 from tapwatch.operators.relational import join_on
 from tapwatch.schemas import WINDOW_KEY
 from tapwatch.session import checkpoint
@@ -61,13 +61,11 @@ class AlertLog(Table):
 
     def _load(self, schema: StructType, folders: list[str]) -> DataFrame:
         layout = ", ".join(["timestamp bigint", *(" ".join(field) for field in _FIELDS.values())])
-        reader = self.spark.read.schema(f"value string, {self.partition_column} bigint").option("basePath", self.path)
-        text = reader.text(folders, lineSep="\0")
-        records = text.selectExpr(f"from_json(value, '{layout}', map('mode', 'FAILFAST')) AS record", self.partition_column)
+        text = self.spark.read.schema("value string").text(folders, lineSep="\0", recursiveFileLookup=True)
+        records = text.selectExpr(f"from_json(value, '{layout}', map('mode', 'FAILFAST')) AS record")
         columns = {column: f"record.{field}" for column, (field, _) in _FIELDS.items()}
-        return records.select(
-            *named(window_start="timestamp_seconds(record.timestamp)", **columns), self.partition_column
-        ).select(*schema.names)
+        rows = records.select(*named(window_start="timestamp_seconds(record.timestamp)", **columns))
+        return derive(rows, **self.partitions).select(*schema.names)
 
 
 def send(records: DataFrame, sender: Sender) -> None:

@@ -137,8 +137,8 @@ class Table:
         stale = F.col(self.partition_column).isin(sorted(holding["stale"]))
         emptied = holding["stale"] - holding["kept"] - holding["new"]
         if holding["stale"] - emptied:
-            kept = stored.where("_fate IS NULL").drop("_fate")
-            self._store(kept.unionByName(incoming).where(stale), "overwrite", "dynamic")
+            kept = join_on(self.scan(sorted(holding["stale"] & holding["kept"])), scope, scope.columns, "left_anti")
+            self._store(kept.unionByName(incoming.where(stale)), "overwrite", "dynamic")
         # Dynamic overwrite skips a partition that receives no row, so those are rewritten by name.
         for partition in emptied:
             self._writer(rows.limit(0)).mode("overwrite").save(self._folder_of(partition))

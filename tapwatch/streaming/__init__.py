@@ -1 +1,6 @@
 """Structured Streaming jobs that watch a folder of packets or capture files."""
+
+from pathlib import Path
+
+# What each stream converges to, as statements for ``tapwatch.plans.sql.statement``.
+SQL_FOLDER = Path(__file__).parent / "sql"

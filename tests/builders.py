@@ -166,3 +166,13 @@ def uploads(spark: SparkSession, contents: list[bytes | None], **columns: list)
         for number, content in enumerate(contents)
     ]
     return table(spark, CAPTURE_FILE, rows)
+
+
+def write_uploads(folder: Path, files: list[dict]) -> str:
+    """Put rows of a capture file table into a folder, under names that carry their ids and upload times."""
+    for file in files:
+        tags = {name: file[name] for name in ("capture_id", "file_no", "file_id")}
+        tags["uploaded_at"] = START_MICROS + (file["uploaded_at"] - START) // timedelta(microseconds=1)
+        name = ",".join(f"{tag}={value}" for tag, value in tags.items())
+        (folder / f"{name}.pcap").write_bytes(file["content"] or b"")
+    return str(folder)

@@ -4,10 +4,13 @@ import math
 from functools import cache
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tapwatch.schemas import NUMBERS
+
 TABLES = (
     "packets",
     "captures",
@@ -51,6 +54,11 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def number_matrix(windows: pa.Table) -> np.ndarray:
+    """The 33 numbers of each window, with missing and non-finite ones as 0."""
+    return np.nan_to_num(windows.select(NUMBERS).to_pandas().to_numpy(float), posinf=0, neginf=0)
+
+
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same columns and rows, in any order of rows and up to floating-point noise."""
     actual, expected = (sorted(records(rows), key=lambda row: _order(row.values())) for rows in (actual, expected))
