@@ -49,7 +49,11 @@ _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
         "--interval-seconds": {"type": int, "help": "keep watching; default: process what is there and stop"},
     },
     "settings": {
-        f"--{field.name.replace('_', '-')}": {"type": field.type, "default": field.default, "help": "default: %(default)s"}
+        f"--{field.name.replace('_', '-')}": {
+            "type": field.type,
+            "default": field.default,
+            "help": "default: %(default)s",
+        }
         for field in dataclasses.fields(Settings)
         if field.type is not bool
     },
@@ -101,7 +105,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(f"tapwatch {options.command}")
     job = COMMANDS[options.command]
     parameters = inspect.signature(job).parameters
-    result = job(**{name: _argument(name, options, spark) for name in parameters if name in (*_OPTIONS, "spark", "out")})
+    result = job(
+        **{name: _argument(name, options, spark) for name in parameters if name in (*_OPTIONS, "spark", "out")}
+    )
 
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

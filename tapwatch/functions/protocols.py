@@ -8,6 +8,7 @@ is a level like any other (``i_protocol_5_``).
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapwatch.functions.expressions import text_array
 from tapwatch.schemas import PROTOCOL_LISTS
 
 # Each slot's name, and the list and index that fill it.
@@ -29,16 +30,16 @@ def format_list(items: str) -> Column:
     return F.expr(rf"IF(size({items}) > 0, concat('[\'', array_join({items}, '\', \''), '\']'), '[]')")
 
 
-def slot_value(slot: str) -> str:
-    """SQL for the protocol in a slot, which is empty text if its list is too short."""
-    ranked, index = _SLOT_SOURCES[slot]
-    return f"coalesce(get({ranked}, {index}), '')"
+def slot_values() -> str:
+    """SQL for the protocols in the ten slots. A slot beyond the end of its list holds empty text."""
+    values = (f"coalesce(get({ranked}, {index}), '')" for ranked, index in _SLOT_SOURCES.values())
+    return f"array({', '.join(values)})"
 
 
 def indicator_names() -> Column:
     """The names of the ten indicators a row sets, in slot order. Names never hold single quotes."""
-    names = (rf"concat('{slot}_', replace({slot_value(slot)}, '\''))" for slot in SLOTS)
-    return F.expr(f"array({', '.join(names)})")
+    name = r"(slot, protocol) -> concat(slot, '_', replace(protocol, '\''))"
+    return F.expr(f"zip_with({text_array(SLOTS)}, {slot_values()}, {name})")
 
 
 def slot_of(feature: str) -> int | None:

@@ -1,7 +1,17 @@
-"""Array columns of equal length as NumPy matrices inside a task, and distances between them in SQL."""
+"""Array columns of equal length: their aggregates, their distances, and their form as matrices in a task."""
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def elementwise(column: str, *metrics: str) -> dict[str, Column]:
+    """Aggregates such as ``min``, ``max`` and ``mean`` of each position, computed together."""
+    summary = Summarizer.metrics(*metrics).summary(array_to_vector(F.col(column)))
+    return {metric: vector_to_array(summary[metric]) for metric in metrics}
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -27,9 +27,13 @@ def word(number: str) -> str:
 
 
 def mac_address(data: str, offset: int | str) -> str:
-    """Six bytes as lower-case hex pairs joined by colons."""
-    pairs = ", ".join(f"hex({field(data, f'{offset} + {index}', 1)})" for index in range(6))
-    return f"lower(concat_ws(':', {pairs}))"
+    """Six bytes as lower-case hex pairs joined by colons.
+
+    The lambda also keeps its projection out of whole-stage code generation, which would fuse all of
+    frame decoding into one method too large for the JVM to compile.
+    """
+    pairs = f"transform(sequence(0, 5), octet -> hex({field(data, f'{offset} + octet', 1)}))"
+    return f"lower(array_join({pairs}, ':'))"
 
 
 def ipv4_address(number: str) -> str:

@@ -98,7 +98,9 @@ def decode_link(records: DataFrame) -> DataFrame:
         f"ELSE int(length({tag_run}) / 2) END"
     )
     located = derive(
-        records, is_ethernet=f"(link_type = {ETHERNET} AND length(frame) >= 14) <=> true", network_at=f"14 + {tag_bytes}"
+        records,
+        is_ethernet=f"(link_type = {ETHERNET} AND length(frame) >= 14) <=> true",
+        network_at=f"14 + {tag_bytes}",
     )
     ether_type = f"IF(is_ethernet AND length(frame) >= network_at, {field('frame', 'network_at - 2', 2)}, NULL)"
     return derive(located, ether_type=ether_type)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapwatch.functions.expressions import derive, named, quoted, text_array
 from tapwatch.functions.numbers import finite_or_zero
-from tapwatch.functions.protocols import SLOTS, indicator_names, parse_list, slot_of, slot_value
+from tapwatch.functions.protocols import SLOTS, indicator_names, parse_list, slot_of, slot_values
 from tapwatch.schemas import NUMBERS, PROTOCOL_LISTS
 
 log = logging.getLogger(__name__)
@@ -22,12 +22,13 @@ MAX_INDICATOR_COLUMNS = 5_000
 
 
 def prepare(stored: DataFrame) -> DataFrame:
-    """Parse the protocol lists of stored windows and set missing or non-finite numbers to 0."""
-    return derive(
-        stored,
-        **{name: finite_or_zero(name) for name in NUMBERS},
-        **{name: parse_list(name) for name in PROTOCOL_LISTS},
-    )
+    """Parse the protocol lists of stored windows."""
+    return derive(stored, **{name: parse_list(name) for name in PROTOCOL_LISTS})
+
+
+def fill_missing(windows: DataFrame) -> DataFrame:
+    """Set missing and non-finite numbers to 0."""
+    return derive(windows, **{name: finite_or_zero(name) for name in NUMBERS})
 
 
 def with_indicators(windows: DataFrame) -> DataFrame:
@@ -39,35 +40,32 @@ def rank_slots(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ten rows per window: each ``slot`` with its ``protocol`` and the ``indicator`` that it sets."""
     slots = with_indicators(windows).select(
         *keys,
-        *named(slot=text_array(SLOTS), protocol=f"array({', '.join(map(slot_value, SLOTS))})", indicator="indicators"),
+        *named(slot=text_array(SLOTS), protocol=slot_values(), indicator="indicators"),
     )
     return slots.selectExpr(*keys, "inline(arrays_zip(slot, protocol, indicator))")
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    """The raw values of the named features, from a row that has ``indicators``. Unknown names give 0."""
-
-    def value(name: str) -> str:
-        if name in NUMBERS:
-            return f"coalesce(double({name}), 0D)"
-        return "0D" if slot_of(name) is None else f"double({_is_set(name)})"
+    """The raw values of the named features, from a row that has ``indicators``.
 
-    return F.expr(f"array({', '.join(map(value, features))})")
+    Missing and non-finite numbers count as 0, and so does a name that is no feature.
+    """
+    values = (name if name in NUMBERS else "0" if slot_of(name) is None else _is_set(name) for name in features)
+    return F.expr(f"transform(array({', '.join(f'double({value})' for value in values)}), x -> {finite_or_zero('x')})")
 
 
 def number_values(windows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The 33 numbers in long form, as ``feature`` and ``value``, with null as 0."""
-    return derive(windows, values=feature_vector(NUMBERS)).selectExpr(
-        *keys, f"inline(arrays_zip({text_array(NUMBERS)}, values)) AS (feature, value)"
-    )
+    """The 33 numbers in long form, as ``feature`` and ``value``, with missing ones as 0."""
+    values = windows.select(*keys, F.posexplode(feature_vector(NUMBERS)).alias("place", "value"))
+    return values.selectExpr(*keys, f"get({text_array(NUMBERS)}, place) AS feature", "value")
 
 
 def feature_values(windows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Like ``number_values``, with a further row of value 1 for each indicator that a window sets."""
-    names, values = f"concat({text_array(NUMBERS)}, indicators)", f"concat(values, array_repeat(1D, {len(SLOTS)}))"
-    return derive(with_indicators(windows), values=feature_vector(NUMBERS)).selectExpr(
-        *keys, f"inline(arrays_zip({names}, {values})) AS (feature, value)"
-    )
+    entry = "(feature, value) -> struct(feature, coalesce(value, 1D) AS value)"
+    entries = f"zip_with(concat({text_array(NUMBERS)}, indicators), numbers, {entry})"
+    listed = derive(derive(with_indicators(windows), numbers=feature_vector(NUMBERS)), entries=entries)
+    return listed.selectExpr(*keys, "inline_outer(entries)")
 
 
 def one_hot(windows: DataFrame, keys: Sequence[str], max_columns: int = MAX_INDICATOR_COLUMNS) -> DataFrame:

@@ -202,7 +202,9 @@ def input_importance(scaled: DataFrame, detector: Detector, settings: Settings =
                     counts.append({"model_name": name, "place": place, "changed": int(changed), "seen": len(matrix)})
             yield pa.RecordBatch.from_pylist(counts)
 
-    partial = scaled.select("inputs").mapInArrow(count_changes, "model_name string, place long, changed long, seen long")
+    partial = scaled.select("inputs").mapInArrow(
+        count_changes, "model_name string, place long, changed long, seen long"
+    )
     return partial.groupBy("model_name", *named(input_no="int(place + 1)")).agg(
         *named(changed_rows="sum(changed)", changed_share="try_divide(sum(changed), sum(seen))")
     )

@@ -1,14 +1,15 @@
 """Window features: 33 numbers and two ranked protocol lists for each window of each capture.
 
-Packets are scanned once. Each is counted under six kinds of value (its host pair, two addresses,
-two ports and protocol), and the first shuffle is keyed by that value. So the work of one huge
-window, such as a scan of every port, spreads over the cluster, and distinct counts stay exact
-without a set being held anywhere.
+Each packet is counted under six kinds of value (its host pair, two addresses, two ports and its
+protocol). These counts are combined before the first shuffle, which is keyed by the value. So the
+work of one huge window, such as a scan of every port, spreads over the cluster, and distinct counts
+stay exact without a set being held anywhere. There is no join.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from enum import IntEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,195 +18,214 @@ from tapwatch.functions.expressions import derive, named
 from tapwatch.functions.times import add_seconds, floor_time
 from tapwatch.functions.traffic import UNUSUAL_HTTP, is_internal, is_small
 from tapwatch.operators.ordered import expand_range
-from tapwatch.operators.relational import spread
-from tapwatch.schemas import NUMBER_TYPES, NUMBERS, PACKET, PROTOCOL_LISTS, QUOTIENTS, WINDOW_KEY, conform
-from tapwatch.session import checkpoint
+from tapwatch.schemas import NUMBERS, PACKET, PROTOCOL_LISTS, QUOTIENTS, WINDOW_KEY, conform
 from tapwatch.settings import DEFAULTS, Settings
 
-_FLOW_KEY = (*WINDOW_KEY, "src_addr", "dst_addr", "src_port", "dst_port", "protocol", "internal")
-_FLOW_SUMS = (
-    "all_packets_count",
-    "all_packets_sum",
-    "all_small_packet_count",
-    "http_5xx_count",
-    "http_4xx_count",
-    "other_http_count",
-)
-
-# The kinds of value under which a packet is counted, each as (text, second text, port).
-_KINDS = {
-    "pairs": ("src_addr", "dst_addr", "NULL"),
-    "src_add": ("src_addr", "NULL", "NULL"),
-    "dst_add": ("dst_addr", "NULL", "NULL"),
-    "src_ports": ("NULL", "NULL", "src_port"),
-    "dst_ports": ("NULL", "NULL", "dst_port"),
-    "protocol": ("protocol", "NULL", "NULL"),
+_ENDPOINTS = ("src_addr", "dst_addr", "src_port", "dst_port", "protocol")
+
+
+class _Kind(IntEnum):
+    """The kinds of value under which a packet is counted."""
+
+    PAIR, SRC_ADDR, DST_ADDR, SRC_PORT, DST_PORT, PROTOCOL = range(6)
+
+
+class _Trait(IntEnum):
+    """Bits for what else is counted. Grouping by them costs less than carrying a sum for each."""
+
+    INTERNAL, SMALL, HTTP_5XX, HTTP_4XX, OTHER_HTTP = (1 << bit for bit in range(5))
+
+
+# Each count of a window, as a measure of one kind of value. The last six only serve the averages.
+_COUNTS = {
+    "all_pairs_count": ("distinct_values", _Kind.PAIR),
+    "internal_pairs_count": ("internal_values", _Kind.PAIR),
+    "all_src_add_count": ("distinct_values", _Kind.SRC_ADDR),
+    "all_dst_add_count": ("distinct_values", _Kind.DST_ADDR),
+    "all_src_ports_count": ("distinct_values", _Kind.SRC_PORT),
+    "all_dst_ports_count": ("distinct_values", _Kind.DST_PORT),
+    "all_packets_sum": ("bytes", _Kind.PROTOCOL),
+    "internal_packets_sum": ("internal_bytes", _Kind.PROTOCOL),
+    "all_packets_count": ("packets", _Kind.PROTOCOL),
+    "all_small_packet_count": ("small_packets", _Kind.PROTOCOL),
+    "internal_packets_count": ("internal_packets", _Kind.PROTOCOL),
+    "http_5xx_count": ("http_5xx_packets", _Kind.PROTOCOL),
+    "http_4xx_count": ("http_4xx_packets", _Kind.PROTOCOL),
+    "other_http_count": ("other_http_packets", _Kind.PROTOCOL),
+    "internal_sources": ("internal_values", _Kind.SRC_ADDR),
+    "internal_destinations": ("internal_values", _Kind.DST_ADDR),
+    "internal_src_ports": ("internal_values", _Kind.SRC_PORT),
+    "internal_dst_ports": ("internal_values", _Kind.DST_PORT),
+    "internal_packets_from_ports": ("internal_packets", _Kind.SRC_PORT),
+    "internal_packets_to_ports": ("internal_packets", _Kind.DST_PORT),
 }
-_IS_KIND = {kind: f"kind = {number}" for number, kind in enumerate(_KINDS)}
-
-# Features whose numerator or denominator is only an intermediate count.
-_AVERAGES = {
-    "avg_packet_count_per_src_add": ("internal_packets_count", "internal_src_add_count"),
-    "avg_packet_count_per_dst_add": ("internal_packets_count", "internal_dst_add_count"),
-    "avg_packet_count_per_src_port": ("internal_src_ports_packets", "internal_src_ports_count"),
-    "avg_packet_count_per_dst_port": ("internal_dst_ports_packets", "internal_dst_ports_count"),
+_QUOTIENTS = {
+    **QUOTIENTS,
+    "avg_packet_count_per_src_add": ("internal_packets_count", "internal_sources"),
+    "avg_packet_count_per_dst_add": ("internal_packets_count", "internal_destinations"),
+    "avg_packet_count_per_src_port": ("internal_packets_from_ports", "internal_src_ports"),
+    "avg_packet_count_per_dst_port": ("internal_packets_to_ports", "internal_dst_ports"),
 }
 
 
 def window_features(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The features of every complete window, silent ones included.
-
-    A capture's first and last occupied windows may have been recorded only in part and are left out.
-    """
-    return complete_windows(summarise(_batch_flows(packets, settings), settings), settings.window_seconds)
+    """The features of every complete window, silent ones included."""
+    packets = conform(packets, PACKET, "packets")
+    windows = complete_windows(recorded_times(packets), settings.window_seconds)
+    return summarise(as_flows(packets, settings), settings, windows)
 
 
 def multi_length_features(packets: DataFrame, lengths: Sequence[int], settings: Settings = DEFAULTS) -> DataFrame:
-    """``window_features`` for several lengths in seconds, from one scan of the packets."""
-    slices = condense(_batch_flows(packets, replace(settings, window_seconds=math.gcd(*lengths))))
-    sized = slices.withColumn("window_seconds", F.explode(F.lit(sorted(set(lengths)))))
-    flows = sized.withColumn("window_start", floor_time("window_start", "window_seconds"))
-    occupied = summarise(flows, settings, keys=("window_seconds", *WINDOW_KEY))
-    return complete_windows(occupied, "window_seconds", series=("window_seconds", "capture_id"))
+    """``window_features`` for several lengths in seconds. The packets are condensed once for all of them."""
+    packets = conform(packets, PACKET, "packets")
+    length = F.explode(F.lit(sorted(set(lengths)))).alias("window_seconds")
+    slices = _slices(packets, math.gcd(*lengths), settings).select(length, "*")
+    flows = slices.withColumn("window_start", floor_time("window_start", "window_seconds"))
+    return summarise(flows, settings, complete_windows(recorded_times(packets).select(length, "*"), "window_seconds"))
 
 
 def sliding_features(packets: DataFrame, slide_seconds: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Features of overlapping windows, from a capture's first complete window to its last."""
-    length = settings.window_seconds
+    packets, length = conform(packets, PACKET, "packets"), settings.window_seconds
     if slide_seconds < 1 or length % slide_seconds:
         raise ValueError(f"the slide must divide the window length of {length} seconds")
-    slices = condense(_batch_flows(packets, replace(settings, window_seconds=slide_seconds)))
-    shifted = derive(slices, shift=f"explode(sequence(0, {length - slide_seconds}, {slide_seconds}))")
-    occupied = checkpoint(summarise(derive(shifted, window_start=add_seconds("window_start", "-shift")), settings))
-    spans = occupied_spans(occupied.where(f"pmod(unix_seconds(window_start), {length}) = 0"))
-    return fill_silent(windows_between(spans, length, slide_seconds), occupied)
+    shifts = f"explode(sequence(0, {length - slide_seconds}, {slide_seconds}))"
+    slices = derive(_slices(packets, slide_seconds, settings), shift=shifts)
+    flows = slices.withColumn("window_start", add_seconds("window_start", "-shift"))
+    return summarise(flows, settings, complete_windows(recorded_times(packets), length, slide_seconds))
+
+
+def _slices(packets: DataFrame, seconds: int, settings: Settings) -> DataFrame:
+    return condense(as_flows(packets, replace(settings, window_seconds=seconds)))
+
+
+def recorded_times(packets: DataFrame) -> DataFrame:
+    """Each capture's ``first_ts`` and ``last_ts``. This reads only two columns."""
+    return packets.groupBy("capture_id").agg(*named(first_ts="min(ts)", last_ts="max(ts)"))
 
 
-def _batch_flows(packets: DataFrame, settings: Settings) -> DataFrame:
-    # Neighbouring frames stay together, so that they still combine before the next shuffle.
-    shared_out = spread(conform(packets, PACKET, "packets"), "capture_id", F.expr("frame_no DIV 2048"))
-    return as_flows(shared_out, settings)
+def window_spans(windows: DataFrame) -> DataFrame:
+    """Each capture's ``first_window`` and ``last_window``."""
+    return windows.groupBy("capture_id").agg(*named(first_window="min(window_start)", last_window="max(window_start)"))
+
+
+def complete_windows(recordings: DataFrame, seconds: int | str, slide: int | None = None) -> DataFrame:
+    """A row for each ``window_start`` strictly between the windows of ``first_ts`` and ``last_ts``.
+
+    Those two may have been recorded only in part, which would distort every count.
+    """
+    edges = derive(recordings, first_ts=floor_time("first_ts", seconds), last_ts=floor_time("last_ts", seconds))
+    first, last = f"unix_seconds(first_ts) + {seconds}", f"unix_seconds(last_ts) - {seconds}"
+    starts = expand_range(edges, "window_start", first, last, slide or seconds)
+    return derive(starts, window_start="timestamp_seconds(window_start)").drop("first_ts", "last_ts")
 
 
 def as_flows(packets: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
-    """Describe each packet as a flow of one, with measures that can be added up in any order."""
-    return packets.select(
+    """Describe each packet as a flow of one, whose ``packets`` and ``bytes`` add up in any order."""
+    traits = {
+        _Trait.INTERNAL: "internal",
+        _Trait.SMALL: "small",
+        _Trait.HTTP_5XX: UNUSUAL_HTTP["5xx"],
+        _Trait.HTTP_4XX: UNUSUAL_HTTP["4xx"],
+        _Trait.OTHER_HTTP: UNUSUAL_HTTP["other_method"],
+    }
+    return derive(packets, internal=is_internal(settings), small=is_small(settings)).select(
         "capture_id",
-        "src_addr",
-        "dst_addr",
-        "src_port",
-        "dst_port",
-        "protocol",
+        *_ENDPOINTS,
         *keep,
         *named(
             window_start=floor_time("ts", settings.window_seconds),
-            internal=is_internal(settings),
-            all_packets_count="1L",
-            all_packets_sum="length",
-            all_small_packet_count=is_small(settings).cast("bigint"),
-            http_5xx_count=f"bigint({UNUSUAL_HTTP['5xx']})",
-            http_4xx_count=f"bigint({UNUSUAL_HTTP['4xx']})",
-            other_http_count=f"bigint({UNUSUAL_HTTP['other_method']})",
+            traits=" | ".join(f"IF({test}, {bit}, 0)" for bit, test in traits.items()),
+            packets="1L",
+            bytes="length",
         ),
     )
 
 
 def condense(flows: DataFrame, latest: Sequence[str] = ()) -> DataFrame:
-    """Merge the flows of a window that share endpoints and protocol. No feature is changed by it."""
-    return flows.groupBy(*_FLOW_KEY).agg(*named(**_each("sum", _FLOW_SUMS), **_each("max", latest)))
+    """Merge the flows of a window that differ only in size. No feature is changed by it."""
+    totals = named(packets="sum(packets)", bytes="sum(bytes)", **{name: f"max({name})" for name in latest})
+    return flows.groupBy(*WINDOW_KEY, *_ENDPOINTS, "traits").agg(*totals)
 
 
 def summarise(
-    flows: DataFrame,
-    settings: Settings = DEFAULTS,
-    keys: Sequence[str] = WINDOW_KEY,
-    latest: Sequence[str] = (),
+    flows: DataFrame, settings: Settings = DEFAULTS, windows: DataFrame | None = None, latest: Sequence[str] = ()
 ) -> DataFrame:
     """The features of every window that holds flows. Works on streams as well as on tables.
 
-    Columns named in ``latest`` are carried along as their greatest value in the window.
+    Given ``windows``, it returns exactly the rows of that table instead, with their features added;
+    a silent window has zero counts, null quotients and empty lists. Flow columns named in
+    ``latest`` are carried along as their greatest value in the window.
     """
-    cases = ", ".join(f"{number}, {', '.join(parts)}" for number, parts in enumerate(_KINDS.values()))
-    counted = flows.selectExpr(
-        *keys,
-        *latest,
-        *_FLOW_SUMS,
-        "IF(internal, all_packets_count, 0) AS internal_packets_count",
-        "IF(internal, all_packets_sum, 0) AS internal_packets_sum",
-        f"stack({len(_KINDS)}, {cases}) AS (kind, text, second_text, port)",
-    )
-    sums = (*_FLOW_SUMS, "internal_packets_count", "internal_packets_sum")
-    totals = named(**_each("sum", sums), **_each("max", latest))
-    per_value = counted.groupBy(*keys, "kind", "text", "second_text", "port").agg(*totals)
-
-    # All hosts and ports of a window collapse into one row, beside one row for each protocol.
-    distinct = _distinct_counts()
-    per_protocol = per_value.groupBy(
-        *keys, *named(is_protocol=_IS_KIND["protocol"], protocol=f"IF({_IS_KIND['protocol']}, text, NULL)")
-    ).agg(*totals, *named(**distinct))
-
-    per_window = per_protocol.groupBy(*keys).agg(
-        *named(
-            **{name: f"sum(IF(is_protocol, {name}, 0))" for name in sums},
-            **_each("sum", list(distinct)),
-            **_each("max", latest),
-            arp_count="sum(IF(protocol = 'ARP', all_packets_count, 0))",
-            ssh_count="sum(IF(protocol = 'SSH', all_packets_count, 0))",
-            internal_tcp_count="sum(IF(protocol = 'TCP', internal_packets_count, 0))",
-            top_5_protocols=_ranked_protocols("all_packets_count", settings.list_size),
-            top_5_internal_protocols=_ranked_protocols("internal_packets_count", settings.list_size),
+    leading = WINDOW_KEY if windows is None else windows.columns
+    keys = [name for name in leading if name in flows.columns]
+    carried = {name: f"max({name})" for name in latest}
+    tallies = derive(_per_kind(_per_value(flows, keys, carried), keys, carried), wanted=F.lit(windows is None))
+    if windows is not None:
+        tallies = tallies.unionByName(derive(windows, wanted="true"), allowMissingColumns=True)
+
+    # By now a window is five rows plus one per protocol, and these have nothing left to combine.
+    counts = (
+        tallies.repartition(*keys)
+        .groupBy(*keys)
+        .agg(
+            *named(
+                **{name: f"sum(IF(kind = {kind}, {measure}, 0))" for name, (measure, kind) in _COUNTS.items()},
+                arp_count="sum(IF(protocol = 'ARP', packets, 0))",
+                ssh_count="sum(IF(protocol = 'SSH', packets, 0))",
+                internal_tcp_count="sum(IF(protocol = 'TCP', internal_packets, 0))",
+                top_5_protocols=_ranked_protocols("packets", settings.list_size),
+                top_5_internal_protocols=_ranked_protocols("internal_packets", settings.list_size),
+                **{name: f"max({name})" for name in (*leading, "wanted") if name not in keys},
+                **carried,
+            )
         )
     )
-    quotients = {**QUOTIENTS, **_AVERAGES}
-    numbers = (f"try_divide({', '.join(quotients[name])}) AS {name}" if name in quotients else name for name in NUMBERS)
-    return per_window.selectExpr(*keys, *numbers, *PROTOCOL_LISTS, *latest)
+    numbers = (f"try_divide({', '.join(_QUOTIENTS[name])}) {name}" if name in _QUOTIENTS else name for name in NUMBERS)
+    return counts.where("wanted").selectExpr(*leading, *numbers, *PROTOCOL_LISTS, *latest)
+
+
+def _per_value(flows: DataFrame, keys: Sequence[str], carried: dict[str, str]) -> DataFrame:
+    """One row per window and distinct value of each kind, a value being up to two texts and a number."""
+    value = named(
+        text=f"CASE WHEN kind IN ({_Kind.PAIR}, {_Kind.SRC_ADDR}) THEN src_addr "
+        f"WHEN kind = {_Kind.DST_ADDR} THEN dst_addr WHEN kind = {_Kind.PROTOCOL} THEN protocol END",
+        second_text=f"IF(kind = {_Kind.PAIR}, dst_addr, NULL)",
+        number=f"CASE kind WHEN {_Kind.SRC_PORT} THEN src_port WHEN {_Kind.DST_PORT} THEN dst_port "
+        f"WHEN {_Kind.PROTOCOL} THEN traits ELSE 0 END",
+    )
+    internal_packets = f"sum(IF(traits & {_Trait.INTERNAL} > 0, packets, 0))"
+    return (
+        derive(flows, kind=f"explode(array({', '.join(map(str, _Kind))}))")
+        .groupBy(*keys, "kind", *value)
+        .agg(*named(packets="sum(packets)", bytes="sum(bytes)", internal_packets=internal_packets, **carried))
+    )
 
 
-def _each(function: str, columns: Sequence[str]) -> dict[str, str]:
-    return {name: f"{function}({name})" for name in columns}
+def _per_kind(values: DataFrame, keys: Sequence[str], carried: dict[str, str]) -> DataFrame:
+    """One row per window and kind, or protocol. A missing port is a value, but no average is taken over it."""
 
+    def having(trait: _Trait, measure: str = "packets") -> str:
+        return f"sum(IF(kind = {_Kind.PROTOCOL} AND number & {trait} > 0, {measure}, 0))"
 
-def _distinct_counts() -> dict[str, str]:
-    """Aggregates over one row per value. A missing port is a value, but no average is taken over it."""
-    counts = {}
-    for kind in ("pairs", "src_add", "dst_add", "src_ports", "dst_ports"):
-        internal = f"{_IS_KIND[kind]} AND internal_packets_count > 0"
-        if kind.endswith("_ports"):
-            internal += " AND port IS NOT NULL"
-            counts[f"internal_{kind}_packets"] = f"sum(IF({internal}, internal_packets_count, 0))"
-        counts[f"all_{kind}_count"] = f"count_if({_IS_KIND[kind]})"
-        counts[f"internal_{kind}_count"] = f"count_if({internal})"
-    return counts
+    return values.groupBy(*keys, "kind", *named(protocol=f"IF(kind = {_Kind.PROTOCOL}, text, NULL)")).agg(
+        *named(
+            distinct_values="count(*)",
+            internal_values="count_if(internal_packets > 0 AND number IS NOT NULL)",
+            internal_packets="sum(IF(number IS NULL, 0, internal_packets))",
+            packets="sum(packets)",
+            bytes="sum(bytes)",
+            internal_bytes=having(_Trait.INTERNAL, "bytes"),
+            small_packets=having(_Trait.SMALL),
+            http_5xx_packets=having(_Trait.HTTP_5XX),
+            http_4xx_packets=having(_Trait.HTTP_4XX),
+            other_http_packets=having(_Trait.OTHER_HTTP),
+            **carried,
+        )
+    )
 
 
 def _ranked_protocols(count: str, size: int) -> str:
     """Commonest first, ties by name. The list being sorted has one entry per protocol name."""
     entry = f"IF(protocol IS NOT NULL AND {count} > 0, struct(-{count} AS rank, protocol), NULL)"
     return f"slice(sort_array(collect_list({entry})), 1, {size}).protocol"
-
-
-def occupied_spans(windows: DataFrame, series: Sequence[str] = ("capture_id",)) -> DataFrame:
-    """The first and last window of each capture."""
-    return windows.groupBy(*series).agg(*named(first_window="min(window_start)", last_window="max(window_start)"))
-
-
-def windows_between(spans: DataFrame, seconds: int | str, slide: int | None = None) -> DataFrame:
-    """A row for every window that lies wholly between ``first_window`` and ``last_window``."""
-    first, last = f"unix_seconds(first_window) + {seconds}", f"unix_seconds(last_window) - {seconds}"
-    starts = expand_range(spans, "window_start", first, last, slide or seconds)
-    return derive(starts, window_start="timestamp_seconds(window_start)").drop("first_window", "last_window")
-
-
-def fill_silent(windows: DataFrame, occupied: DataFrame) -> DataFrame:
-    """Give each of ``windows`` its features. Silent ones get zero counts, null quotients and empty lists."""
-    blanks = {name: "0L" for name, kind in NUMBER_TYPES.items() if kind == "bigint"}
-    blanks |= dict.fromkeys(PROTOCOL_LISTS, "array()")
-    return windows.join(occupied, windows.columns, "left").selectExpr(
-        *(f"coalesce({name}, {blanks[name]}) AS {name}" if name in blanks else name for name in occupied.columns)
-    )
-
-
-def complete_windows(occupied: DataFrame, seconds: int | str, series: Sequence[str] = ("capture_id",)) -> DataFrame:
-    """Drop each capture's first and last occupied window, and add the silent ones between them."""
-    occupied = checkpoint(occupied)
-    return fill_silent(windows_between(occupied_spans(occupied, series), seconds), occupied)

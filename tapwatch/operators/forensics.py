@@ -10,7 +10,7 @@ from tapwatch.operators.ordered import expand_range, merge_spans, running
 from tapwatch.operators.relational import join_on
 from tapwatch.operators.traffic import with_window
 from tapwatch.schemas import HOST_PAIR, WINDOW_KEY
-from tapwatch.session import checkpoint
+from tapwatch.session import checkpoint, stage
 from tapwatch.settings import DEFAULTS, Settings
 
 _HAS_ENDPOINTS = f"{HAS_ADDRESSES} AND src_port IS NOT NULL AND dst_port IS NOT NULL"
@@ -40,9 +40,13 @@ def port_scan_sources(
 
     The ratio ``fan_out`` keeps out a busy server's replies and the scanned host's refusals.
     """
+    keys, ported = [*WINDOW_KEY, *HOST_PAIR], with_window(packets.where(_HAS_ENDPOINTS), settings)
+    # Nearly every pair is ruled out by plain aggregates, which spares it the costly distinct counts.
+    most_ports = "least(count(*), bigint(max(dst_port)) - min(dst_port) + 1)"
+    suspects = stage(ported.groupBy(*keys).agg(*named(most_ports=most_ports)).where(f"most_ports >= {min_ports}"))
     return (
-        with_window(packets.where(_HAS_ENDPOINTS), settings)
-        .groupBy(*WINDOW_KEY, *HOST_PAIR)
+        ported.join(suspects, keys, "left_semi")
+        .groupBy(*keys)
         .agg(
             *named(
                 dst_ports="count(DISTINCT dst_port)",
@@ -90,7 +94,9 @@ def ssh_bursts(packets: DataFrame, pause_seconds: int = 30, min_connections: int
         *named(first_ts="min(first_ts)", last_ts="max(last_ts)", packet_count="sum(packet_count)")
     )
     bursts = merge_spans(spans, keys, pause_seconds * SECOND - 1, packet_count="sum")
-    candidates = derive(bursts.where(f"packet_count >= {min_connections}"), opening=floor_time("first_ts", pause_seconds))
+    candidates = derive(
+        bursts.where(f"packet_count >= {min_connections}"), opening=floor_time("first_ts", pause_seconds)
+    )
     covered = expand_range(candidates, "slice", "unix_seconds(opening)", "unix_seconds(last_ts)", pause_seconds)
     return (
         covered.join(slices.select(*keys, "slice", "src_port"), [*keys, "slice"])

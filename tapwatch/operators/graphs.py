@@ -59,7 +59,9 @@ def _choose_groups(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, groups: DataFrame) -> DataFrame:
     for end in ("low", "high"):
-        links = join_on(links, groups.selectExpr("capture_id", f"addr AS {end}", f"group AS {end}_group"), ["capture_id", end])
+        links = join_on(
+            links, groups.selectExpr("capture_id", f"addr AS {end}", f"group AS {end}_group"), ["capture_id", end]
+        )
     return (
         links.where("low_group != high_group")
         .selectExpr("capture_id", "least(low_group, high_group) AS low", "greatest(low_group, high_group) AS high")
@@ -76,7 +78,9 @@ def scan_spread(
     each chunk and then shares the results, so the number of passes depends on how many chunks a
     capture has, and not on the length of its chains.
     """
-    scanners = stage(scans.groupBy("capture_id", *named(addr="src_addr")).agg(*named(reached="unix_micros(min(first_ts))")))
+    scanners = stage(
+        scans.groupBy("capture_id", *named(addr="src_addr")).agg(*named(reached="unix_micros(min(first_ts))"))
+    )
     starts = scanners.groupBy("capture_id").agg(*named(start="min(reached)"))
     inside = packets.where(in_subnet("src_addr", settings) & in_subnet("dst_addr", settings))
     contacts = checkpoint(
@@ -167,7 +171,9 @@ def _sweep(scores: DataFrame, links: DataFrame, sizes: list[float]) -> tuple[Dat
             join_on(links, scores.selectExpr("addr AS src_addr", "score"), ["src_addr"])
             .groupBy("dst_addr")
             .agg(*named(before="sum(IF(share IS NULL, score, 0D))", after="1 + coalesce(sum(share * score), 0D)"))
-            .selectExpr("dst_addr AS addr", f"before + {size!r}D * (after - before) AS score", "after - before AS change")
+            .selectExpr(
+                "dst_addr AS addr", f"before + {size!r}D * (after - before) AS score", "after - before AS change"
+            )
         )
     scores = stage(scores)
     return scores, scores.selectExpr("coalesce(max(abs(change)), 0D)").first()[0]

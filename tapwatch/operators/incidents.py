@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapwatch.functions.expressions import derive, named
+from tapwatch.functions.expressions import named
 from tapwatch.functions.times import DAY_SECONDS, HOUR_SECONDS, SECOND, add_seconds, floor_time
 from tapwatch.functions.traffic import HAS_ADDRESSES
 from tapwatch.operators.ordered import merge_spans, running
@@ -77,7 +77,9 @@ def top_talkers(predictions: DataFrame, packets: DataFrame, count: int = 3, sett
 
 def alert_rollup(predictions: DataFrame, captures: DataFrame) -> DataFrame:
     """Windows and verdicts per sensor, hour and predicted class."""
-    verdicts = {f"{verdict}_windows": f"count_if(verdict = '{verdict}')" for verdict in ("attack", "equivocal", "normal")}
+    verdicts = {
+        f"{verdict}_windows": f"count_if(verdict = '{verdict}')" for verdict in ("attack", "equivocal", "normal")
+    }
     per_capture = predictions.groupBy(
         "capture_id", *named(hour_start=floor_time("window_start", HOUR_SECONDS)), "predicted_class_1"
     ).agg(*named(windows="count(*)", confidence="sum(max_pred_val)", last_window="max(window_start)", **verdicts))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tapwatch.functions.expressions import derive, named
 from tapwatch.functions.times import SECOND, floor_time
-from tapwatch.operators.features import occupied_spans
+from tapwatch.operators.features import window_spans
 from tapwatch.operators.ordered import expand_range
 from tapwatch.operators.relational import join_on
 from tapwatch.schemas import WINDOW_KEY
@@ -37,7 +37,7 @@ def attacked_windows(windows: DataFrame, runs: DataFrame, settings: Settings = D
     """
     seconds = settings.window_seconds
     attacks = usable_runs(runs).groupBy(*ATTACK_KEY).agg(*named(run_id="min(run_id)"))
-    spanned = derive(join_on(attacks, occupied_spans(windows), ["capture_id"]), opening=floor_time("started_at", seconds))
+    spanned = derive(join_on(attacks, window_spans(windows), ["capture_id"]), opening=floor_time("started_at", seconds))
     listed = expand_range(
         spanned,
         "start",

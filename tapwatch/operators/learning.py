@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapwatch.functions.expressions import derive, double_array, named, once
-from tapwatch.functions.vectors import distance, from_matrix, to_matrix
+from tapwatch.functions.vectors import distance, elementwise, from_matrix, to_matrix
 from tapwatch.operators.encoding import feature_vector
 from tapwatch.operators.profiling import moments
 from tapwatch.operators.relational import collect_bounded
@@ -138,7 +138,7 @@ def with_anomaly_score(windows: DataFrame, model: DenseNetwork) -> DataFrame:
     return derive(whitened, anomaly_score=distance("whitened", origin)).drop("whitened")
 
 
-def cluster(scaled: DataFrame, width: int, cluster_count: int) -> tuple[DataFrame, dict[int, list[float]]]:
+def cluster(scaled: DataFrame, cluster_count: int) -> tuple[DataFrame, dict[int, list[float]]]:
     """Group rows by k-means on ``inputs``, and return them with each cluster's mean.
 
     Adds ``cluster_no`` and the ``distance`` to that cluster's mean.
@@ -148,7 +148,7 @@ def cluster(scaled: DataFrame, width: int, cluster_count: int) -> tuple[DataFram
         return derive(points.drop("features"), cluster_no="0", distance="0D"), {}
     model = KMeans(k=cluster_count, seed=_SEED, maxIter=100, tol=1e-2, predictionCol="cluster_no").fit(points)
     assigned = model.transform(points).drop("features")
-    mean = f"array({', '.join(f'avg(get(inputs, {axis}))' for axis in range(width))})"
-    means = dict(collect_bounded(assigned.groupBy("cluster_no").agg(*named(mean=mean)), cluster_count, "clusters"))
+    centres = assigned.groupBy("cluster_no").agg(*named(**elementwise("inputs", "mean")))
+    means = dict(collect_bounded(centres, cluster_count, "clusters"))
     lookup = f"map({', '.join(f'{number}, {double_array(values)}' for number, values in means.items())})"
     return derive(assigned, distance=distance("inputs", f"{lookup}[cluster_no]")), means

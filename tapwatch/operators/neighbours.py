@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapwatch.functions.expressions import derive, named, once
-from tapwatch.functions.vectors import to_matrix
+from tapwatch.functions.vectors import elementwise, to_matrix
 from tapwatch.operators.relational import collect_bounded, small_table
 from tapwatch.session import checkpoint
 
@@ -42,7 +42,7 @@ def nearest(queries: DataFrame, points: DataFrame, slack: float = 1.25, block_si
         return pa.array(_closest(to_matrix(vectors, width), pivots))
 
     points = checkpoint(points.withColumn("cell", nearest_pivot("vector")))
-    corners = {side: f"array({', '.join(f'{side}(get(vector, {axis}))' for axis in range(width))})" for side in ("min", "max")}
+    corners = elementwise("vector", "min", "max")
     boxes = collect_bounded(points.groupBy("cell").agg(*named(size="count(*)", **corners)), cell_count, "cells")
     cells, sizes, lows, highs = (np.array(column) for column in zip(*boxes))
 
@@ -59,7 +59,9 @@ def nearest(queries: DataFrame, points: DataFrame, slack: float = 1.25, block_si
         return pa.array(found, pa.list_(pa.int64()))
 
     point_counts = dict(zip(cells.tolist(), sizes.tolist()))
-    at_home = checkpoint(_search(queries.withColumn("cell", once(home_cell("vector"))), points, point_counts, block_size))
+    at_home = checkpoint(
+        _search(queries.withColumn("cell", once(home_cell("vector"))), points, point_counts, block_size)
+    )
     probes = at_home.select("vector", *named(home="cell", cell=F.explode(promising_cells("vector", "distance"))))
     abroad = _search(probes.where("cell != home"), points, point_counts, block_size)
     best = at_home.unionByName(abroad).groupBy("vector").agg(*named(best="min(struct(distance, point_id))"))
@@ -86,7 +88,9 @@ def _search(probes: DataFrame, points: DataFrame, point_counts: dict[int, int],
         return derive(rows.join(F.broadcast(blocks), "cell"), **places).drop("probe_blocks", "point_blocks")
 
     task = ("cell", "probe_block", "point_block")
-    paired = in_blocks(probes, "probe", "point").groupBy(*task).cogroup(in_blocks(points, "point", "probe").groupBy(*task))
+    paired = in_blocks(probes, "probe", "point").groupBy(*task).cogroup(
+        in_blocks(points, "point", "probe").groupBy(*task)
+    )
     return paired.applyInArrow(_match, "vector array<double>, cell bigint, point_id bigint, distance double")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapwatch.functions.expressions import derive, named, quoted, text_array
 from tapwatch.functions.numbers import finite_or_zero, is_finite
 from tapwatch.functions.vectors import to_matrix
-from tapwatch.operators.encoding import feature_values, number_values
+from tapwatch.operators.encoding import feature_values, fill_missing, number_values
 from tapwatch.operators.ordered import balanced_chunks, running
 from tapwatch.operators.relational import collect_bounded, join_on, small_table
 from tapwatch.operators.scaling import Bounds, scale_frozen
@@ -23,12 +23,14 @@ _TOLERANCE = 1e-9
 
 
 def inconsistent_features(baseline: DataFrame) -> DataFrame:
-    """The ratios and means of prepared rows that contradict the row's own counts and sums."""
+    """The ratios and means of stored rows that contradict the row's own counts and sums."""
     checks = ", ".join(
         f"'{name}', {name}, coalesce(try_divide({numerator}, {denominator}), 0D)"
         for name, (numerator, denominator) in QUOTIENTS.items()
     )
-    compared = baseline.selectExpr("row_id", f"stack({len(QUOTIENTS)}, {checks}) AS (feature, stored_value, expected_value)")
+    compared = fill_missing(baseline).selectExpr(
+        "row_id", f"stack({len(QUOTIENTS)}, {checks}) AS (feature, stored_value, expected_value)"
+    )
     return compared.where(f"abs(stored_value - expected_value) > {_TOLERANCE} * greatest(1D, abs(expected_value))")
 
 
@@ -65,13 +67,20 @@ def manifest_coverage(manifests: DataFrame, baseline: DataFrame, windows: DataFr
     """How often each model input is supplied, by the prepared baseline and by live windows."""
     supplied = manifests.join(_supply(baseline, windows), "feature", "left").fillna(0)
     return supplied.selectExpr(
-        "model_name", "input_no", "feature", "baseline_rows", "live_windows", "baseline_rows + live_windows = 0 AS always_zero"
+        "model_name",
+        "input_no",
+        "feature",
+        "baseline_rows",
+        "live_windows",
+        "baseline_rows + live_windows = 0 AS always_zero",
     )
 
 
 def vocabulary_drift(manifests: DataFrame, baseline: DataFrame, windows: DataFrame) -> DataFrame:
     """Every indicator that the baseline, live traffic or a model knows, and whether it is new or gone."""
-    used = manifests.where("kind = 'indicator'").groupBy("feature").agg(*named(model_count="int(count(DISTINCT model_name))"))
+    used = manifests.where("kind = 'indicator'").groupBy("feature").agg(
+        *named(model_count="int(count(DISTINCT model_name))")
+    )
     seen = _supply(baseline, windows).where(f"NOT array_contains({text_array(NUMBERS)}, feature)")
     status = """CASE
         WHEN baseline_rows > 0 AND live_windows > 0 THEN 'both'
@@ -114,7 +123,9 @@ def feature_profiles(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def feature_drift(baseline: DataFrame, windows: DataFrame) -> DataFrame:
     """Per number, both samples' means and their exact Kolmogorov-Smirnov distance at model precision."""
-    values = derive(number_values(baseline), sample="'baseline'").unionByName(derive(number_values(windows), sample="'live'"))
+    values = derive(number_values(baseline), sample="'baseline'").unionByName(
+        derive(number_values(windows), sample="'live'")
+    )
     samples = ("baseline", "live")
     histogram = balanced_chunks(
         values.groupBy("feature", *named(level="float(value)")).agg(
@@ -170,10 +181,16 @@ def feature_correlations(baseline: DataFrame) -> DataFrame:
     _, covariance = moments(scale_frozen(baseline, Bounds.fit(baseline, names), "double"), "inputs", len(names))
     spread = np.sqrt(covariance.diagonal())
     rows = [
-        (names[a], names[b], np.clip(covariance[a, b] / spread[a] / spread[b], -1, 1) if spread[a] and spread[b] else None)
+        (
+            names[a],
+            names[b],
+            np.clip(covariance[a, b] / spread[a] / spread[b], -1, 1) if spread[a] and spread[b] else None,
+        )
         for a, b in itertools.combinations(range(len(names)), 2)
     ]
-    return small_table(baseline.sparkSession, rows, {"feature_a": "string", "feature_b": "string", "correlation": "double"})
+    return small_table(
+        baseline.sparkSession, rows, {"feature_a": "string", "feature_b": "string", "correlation": "double"}
+    )
 
 
 def explained_variance(labelled: DataFrame, labels: Sequence[str]) -> DataFrame:

@@ -58,7 +58,9 @@ def label_conversations(records: DataFrame) -> DataFrame:
     frames = stage(_with_connections(number_frames(stage(_transport_fields(records)))))
     with_roles = frames.join(_reassemble(frames), list(_FRAME_KEY), "left")
     opening = as_text("IF(layer = 'UDP', head, message_head)")
-    matches = " ".join(f"WHEN opening RLIKE r'(?s)^(?:{pattern})' THEN '{name}'" for name, pattern in _SIGNATURES.items())
+    matches = " ".join(
+        f"WHEN opening RLIKE r'(?s)^(?:{pattern})' THEN '{name}'" for name, pattern in _SIGNATURES.items()
+    )
     matched = derive(derive(with_roles, opening=opening), signature=f"CASE {matches} END")
     signed = stage(
         derive(matched, signature="IF(signature = 'HTTP' AND declares_json, 'JSON', signature)").drop(

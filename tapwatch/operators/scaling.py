@@ -7,10 +7,11 @@ baseline is reduced to its bounds once, and is never appended to the windows tha
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapwatch.functions.expressions import derive, double_array, named, text_array
+from tapwatch.functions.vectors import elementwise
 from tapwatch.operators.encoding import feature_values, feature_vector, with_indicators
 from tapwatch.operators.relational import collect_bounded
 from tapwatch.schemas import NUMBERS
@@ -27,7 +28,9 @@ def feature_bounds(baseline: DataFrame) -> DataFrame:
         .agg(*named(min_value="min(value)", max_value="max(value)", row_count="count(*)"))
     )
     in_every_row = F.col("row_count") == baseline.select(F.count("*")).scalar()
-    bounds = seen.select("feature", F.when(in_every_row, F.col("min_value")).otherwise(0.0).alias("min_value"), "max_value")
+    bounds = seen.select(
+        "feature", F.when(in_every_row, F.col("min_value")).otherwise(0.0).alias("min_value"), "max_value"
+    )
     return derive(bounds, is_constant="min_value = max_value")
 
 
@@ -52,13 +55,15 @@ class Bounds:
     @classmethod
     def fit(cls, baseline: DataFrame, features: Sequence[str]) -> "Bounds":
         """The ranges over prepared windows."""
-        return cls.from_table(feature_bounds(baseline), features)
+        ranges = _with_raw(baseline, features).groupBy(F.lit(True)).agg(*_extremes()).collect()
+        low, high = (ranges[0].low, ranges[0].high) if ranges else ([None] * len(features),) * 2
+        return cls(tuple(features), tuple(low), tuple(high))
 
 
 def scale_frozen(windows: DataFrame, bounds: Bounds, precision: str = "float") -> DataFrame:
     """Add ``inputs``, scaled by the baseline's range alone. Values outside it are not clipped."""
     low, high = (double_array(value or 0.0 for value in side) for side in (bounds.low, bounds.high))
-    return derive(_with_raw(windows, bounds), inputs=_scaled(low, high, precision)).drop("raw")
+    return derive(_with_raw(windows, bounds.features), inputs=_scaled(low, high, precision)).drop("raw")
 
 
 def scale_per_group(windows: DataFrame, bounds: Bounds, group: str, position: str) -> DataFrame:
@@ -67,14 +72,8 @@ def scale_per_group(windows: DataFrame, bounds: Bounds, group: str, position: st
     ``position`` numbers a group's rows more or less consecutively. Each chunk of positions gets its
     own copy of the group's bounds, so that the join spreads a huge group over many tasks.
     """
-    rows = derive(_with_raw(windows, bounds), chunk=f"({position}) DIV {_CHUNK_ROWS}")
-
-    def extremes(function: str) -> str:
-        return f"array({', '.join(f'{function}(get(raw, {index}))' for index in range(len(bounds.features)))})"
-
-    own = rows.groupBy(group).agg(
-        *named(low=extremes("min"), high=extremes("max"), first_chunk="min(chunk)", last_chunk="max(chunk)")
-    )
+    rows = derive(_with_raw(windows, bounds.features), chunk=f"({position}) DIV {_CHUNK_ROWS}")
+    own = rows.groupBy(group).agg(*_extremes(), *named(first_chunk="min(chunk)", last_chunk="max(chunk)"))
     widened = own.select(
         group,
         *named(
@@ -87,8 +86,13 @@ def scale_per_group(windows: DataFrame, bounds: Bounds, group: str, position: st
     return scaled.drop("raw", "chunk", "low", "high")
 
 
-def _with_raw(windows: DataFrame, bounds: Bounds) -> DataFrame:
-    return with_indicators(windows).withColumn("raw", feature_vector(bounds.features)).drop("indicators")
+def _with_raw(windows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return with_indicators(windows).withColumn("raw", feature_vector(features)).drop("indicators")
+
+
+def _extremes() -> list[Column]:
+    summary = elementwise("raw", "min", "max")
+    return named(low=summary["min"], high=summary["max"])
 
 
 def _scaled(low: str, high: str, precision: str = "float") -> str:

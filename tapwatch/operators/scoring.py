@@ -18,11 +18,22 @@ from tapwatch.operators.relational import collect_bounded
 from tapwatch.operators.scaling import Bounds, scale_frozen, scale_per_group
 from tapwatch.schemas import NUMBERS
 from tapwatch.settings import DEFAULTS, HARMLESS, Settings
-from tapwatch.sources.models import Model, ModelError, load_networks
+from tapwatch.sources.models import Model, ModelError
 
 MODEL_NAMES = ("multiclass", "binary")
 MAX_CLASSES = 10_000
 
+# The standard classes in the order of a multiclass model's outputs, with the wording of their alerts.
+DEFAULT_CLASSES = {
+    "ARP_spoofing": "Attack: a host poses as another through ARP",
+    "Docker": "Attack: the Docker API is being abused",
+    "Exploit": "Attack: a flaw in an FTP server is being exploited",
+    "Hydra": "Attack: SSH logins are being tried in bulk",
+    "Nmap_sV": "Malicious activity: a port scan is under way",
+    HARMLESS: "Nothing unusual",
+    "SQL_injection": "Attack: requests carry SQL injection",
+}
+
 # SQL predicates over a prediction.
 NAMES_THREAT = f"predicted_class_1 != '{HARMLESS}'"
 IS_ATTACK = "verdict = 'attack'"
@@ -59,12 +70,6 @@ class Detector:
         if missing := set(combined_inputs(self.multiclass, self.binary)) - set(self.bounds.features):
             raise ModelError(f"no scaling bounds for {sorted(missing)}")
 
-    @classmethod
-    def load(cls, models: DataFrame, classes: DataFrame, bounds: DataFrame, *, keep_quotes: bool = False) -> "Detector":
-        """Fetch a detector from a model table, a class table and a ``feature_bounds`` table."""
-        networks = load_networks(models, MODEL_NAMES, keep_quotes=keep_quotes)
-        return cls(*networks, load_classes(classes), Bounds.from_table(bounds, combined_inputs(*networks)))
-
     @property
     def models(self) -> dict[str, Model]:
         """Both models by name."""
@@ -119,7 +124,7 @@ def predict(scaled: DataFrame, detector: Detector, settings: Settings = DEFAULTS
 
     Class scores are rounded to whole percents before they are ranked; a tie goes to the earlier class.
     """
-    entries = "transform(class_scores, (score, class_no) -> struct(rint(score * 100) / 100 AS score, -class_no AS back))"
+    entries = "transform(class_scores, (score, place) -> struct(rint(score * 100) / 100 AS score, -place AS back))"
     labels = text_array(detector.classes)
     return derive(
         derive(with_scores(scaled, detector), ranked=f"sort_array({entries}, false)"),

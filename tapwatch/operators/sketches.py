@@ -100,7 +100,10 @@ def heavy_hitters(packets: DataFrame, share: float = 0.001) -> DataFrame:
     pairs = derive(packets.where(HAS_ADDRESSES).select(*HOST_PAIR), fingerprint=_fingerprint(*HOST_PAIR))
     frequent = pairs.stat.freqItems(["fingerprint"], share / 2).first()[0]
     candidates = small_table(
-        packets.sparkSession, ((value, True) for value in frequent), {"fingerprint": "bigint", "is_candidate": "boolean"}
+        packets.sparkSession, ((value, True) for value in frequent), {
+            "fingerprint": "bigint",
+            "is_candidate": "boolean",
+        }
     )
     # All other pairs are counted together under null addresses, which completes the total.
     counts = checkpoint(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapwatch.functions.expressions import derive, named
 from tapwatch.functions.times import HOUR_SECONDS, floor_time
 from tapwatch.functions.traffic import HAS_ADDRESSES, UNUSUAL_HTTP, is_internal, is_small, pair_text
-from tapwatch.operators.features import complete_windows
+from tapwatch.operators.features import complete_windows, recorded_times
 from tapwatch.operators.relational import join_on
 from tapwatch.schemas import HOST_PAIR, WINDOW_KEY
 from tapwatch.session import stage
@@ -86,7 +86,11 @@ def protocol_histogram(packets: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 def traffic_rollup(packets: DataFrame, captures: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Volume by sensor, hour and protocol, with subtotals. ``depth`` counts the columns still in use."""
-    measures = {**VOLUME, "internal_count": F.count_if(is_internal(settings)), "small_count": F.count_if(is_small(settings))}
+    measures = {
+        **VOLUME,
+        "internal_count": F.count_if(is_internal(settings)),
+        "small_count": F.count_if(is_small(settings)),
+    }
     hourly = packets.groupBy("capture_id", *named(hour_start=floor_time("ts", HOUR_SECONDS)), "protocol")
     totals = (
         with_sensor(hourly.agg(*named(**measures)), captures)
@@ -108,7 +112,8 @@ def traffic_rollup(packets: DataFrame, captures: DataFrame, settings: Settings =
 def traffic_spikes(packets: DataFrame, history: int = 10, factor: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
     """Mark complete windows with more than ``factor`` times the mean packet count of the ``history`` before."""
     counts = with_window(packets, settings).groupBy(*WINDOW_KEY).agg(*named(all_packets_count="count(*)"))
-    windows = complete_windows(counts, settings.window_seconds)
+    calendar = complete_windows(recorded_times(packets), settings.window_seconds)
+    windows = calendar.join(counts, list(WINDOW_KEY), "left").fillna(0)
 
     # A capture is cut into chunks of time, and the last windows of each are lent to the next as history.
     width, reach = (count * settings.window_seconds for count in (max(_WINDOWS_PER_CHUNK, history), history))
@@ -172,6 +177,8 @@ def packet_quality(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     coverage = (
         chunks.selectExpr("capture_id", "explode(windows) AS start")
         .groupBy("capture_id")
-        .agg(*named(complete_windows=f"greatest({spanned} - 2, 0)", silent_windows=f"{spanned} - count(DISTINCT start)"))
+        .agg(
+            *named(complete_windows=f"greatest({spanned} - 2, 0)", silent_windows=f"{spanned} - count(DISTINCT start)")
+        )
     )
     return counts.join(coverage, "capture_id")

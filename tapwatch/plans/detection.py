@@ -11,7 +11,7 @@ from tapwatch.operators import alerts, scoring
 from tapwatch.operators.decode import DEFAULT_RULES, ProtocolRule, load_rules
 from tapwatch.operators.encoding import prepare
 from tapwatch.operators.features import window_features
-from tapwatch.operators.scaling import feature_bounds
+from tapwatch.operators.scaling import Bounds
 from tapwatch.operators.scoring import IS_ATTACK, Detector
 from tapwatch.plans.ingest import decode_uploads, ingest_dissected_frames, ingest_feature_folder
 from tapwatch.schemas import PREDICTION, WINDOW_KEY
@@ -20,33 +20,56 @@ from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources import captures, filesystem
 from tapwatch.sources.archive import Archive, read_baseline
 from tapwatch.sources.gelf import AlertLog, Sender, send
-from tapwatch.sources.models import manifest_text
+from tapwatch.sources.models import Model, load_networks, load_onnx_models, manifest_text
 from tapwatch.sources.pcap import ETHERNET
 from tapwatch.sources.tables import Table, by_period, quarantine
 
 log = logging.getLogger(__name__)
 
 
-def load_detector(spark: SparkSession, models_dir: str, baseline: str | None = None) -> Detector:
-    """The detector in a folder that holds ``stored_models.parquet`` and ``threat_classes.parquet``.
+def load_detector(
+    spark: SparkSession, models_dir: str, baseline: str | None = None, *, keep_quotes: bool = False
+) -> Detector:
+    """The detector in a models folder.
 
-    Its scaling range comes from ``baseline``, a Parquet table or feature CSV files, or else from the
-    folder's ``feature_bounds.parquet``.
+    The models are the rows of ``stored_models.parquet``, or else ``multiclass.onnx`` and
+    ``binary.onnx`` with their manifests as ``.txt`` files. ``threat_classes.parquet`` may replace
+    the standard classes. The scaling range comes from ``baseline``, a Parquet table or feature CSV
+    files, or else from ``feature_bounds.parquet``. For ``keep_quotes`` see ``manifest_inputs``.
     """
     stored = Archive(spark, models_dir)
-    bounds = feature_bounds(prepare(read_baseline(spark, baseline))) if baseline else stored.feature_bounds
-    return Detector.load(stored.models, stored.classes, bounds)
 
+    def load_models() -> Sequence[Model]:
+        if stored.has("stored_models"):
+            return load_networks(stored.models, scoring.MODEL_NAMES, keep_quotes=keep_quotes)
+        return load_onnx_models(spark, models_dir, scoring.MODEL_NAMES)
 
-def archive_detector(archive: Archive) -> Detector:
+    models, classes, ranged = concurrently(
+        spark,
+        load_models,
+        lambda: scoring.load_classes(stored.classes) if stored.has("threat_classes") else scoring.DEFAULT_CLASSES,
+        lambda: prepare(read_baseline(spark, baseline)) if baseline else stored.feature_bounds,
+    )
+    inputs = scoring.combined_inputs(*models)
+    return Detector(*models, classes, Bounds.fit(ranged, inputs) if baseline else Bounds.from_table(ranged, inputs))
+
+
+def archive_detector(archive: Archive, *, keep_quotes: bool = False) -> Detector:
     """The detector made of a data folder's own models and baseline."""
-    return load_detector(archive.spark, archive.folder, archive.path("baseline_windows"))
+    return load_detector(archive.spark, archive.folder, archive.path("baseline_windows"), keep_quotes=keep_quotes)
 
 
-def windows_and_detector(archive: Archive, settings: Settings = DEFAULTS) -> tuple[DataFrame, Detector]:
-    """The features of the archived packets, and the detector, which is loaded in the meantime."""
+def windows_and_detector(
+    archive: Archive, settings: Settings = DEFAULTS, packets: DataFrame | None = None
+) -> tuple[DataFrame, Detector]:
+    """The features of the archived or the given packets, and the detector, which is loaded in the meantime.
+
+    Scaling reads the features twice, so they are checkpointed.
+    """
     windows, detector = concurrently(
-        archive.spark, lambda: window_features(archive.packets, settings), lambda: archive_detector(archive)
+        archive.spark,
+        lambda: checkpoint(window_features(archive.packets if packets is None else packets, settings)),
+        lambda: archive_detector(archive),
     )
     return windows, detector
 
@@ -83,7 +106,7 @@ def detect_threats_from_dissector(
 
 def _detect(packets: DataFrame, archive: Archive, out: str, settings: Settings) -> DataFrame:
     spark = archive.spark
-    windows, detector = concurrently(spark, lambda: window_features(packets, settings), lambda: archive_detector(archive))
+    windows, detector = windows_and_detector(archive, settings, packets)
     predictions = scoring.predict_captures(windows, detector, settings).select(*WINDOW_KEY, *PREDICTION)
     table = predictions_table(spark, out, settings)
     concurrently(
@@ -137,7 +160,7 @@ def detect_threats_in_folder(
 
 def _record_features(records: DataFrame, settings: Settings) -> DataFrame:
     # No feature depends on frame numbers, so they need not be counted across files.
-    return window_features(derive(captures.only_records(records), frame_no="record_no"), settings)
+    return checkpoint(window_features(derive(captures.only_records(records), frame_no="record_no"), settings))
 
 
 def report_filled_inputs(windows: DataFrame, detector: Detector, out: str) -> None:
@@ -148,7 +171,9 @@ def report_filled_inputs(windows: DataFrame, detector: Detector, out: str) -> No
         log.warning("model inputs filled with 0: %s", ", ".join(filled))
 
 
-def model_inputs(spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def model_inputs(
+    spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The scaled input vector that each model receives for each window, in manifest order."""
     windows, detector = windows_and_detector(Archive(spark, data_dir), settings)
     report_filled_inputs(windows, detector, output_folder(spark, out))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapwatch.operators import evaluation, scoring
 from tapwatch.operators.encoding import prepare
 from tapwatch.operators.features import window_features
-from tapwatch.operators.scaling import feature_bounds, scale_frozen
+from tapwatch.operators.scaling import scale_frozen
 from tapwatch.operators.scoring import Detector
 from tapwatch.plans.detection import archive_detector, archive_predictions, baseline_predictions, windows_and_detector
 from tapwatch.schemas import PREDICTION, WINDOW_KEY
@@ -83,12 +83,11 @@ def legacy_rule_impact(spark: SparkSession, data_dir: str, settings: Settings =
     ``quoted_names`` every input that the manifest writes with quotes is always 0.
     """
     archive = Archive(spark, data_dir)
-    bounds = feature_bounds(prepare(archive.baseline))
     (windows, detector), loose_windows, blind_detector = concurrently(
         spark,
         lambda: windows_and_detector(archive, settings),
-        lambda: window_features(archive.packets, replace(settings, loose_destination=True)),
-        lambda: Detector.load(archive.models, archive.classes, bounds, keep_quotes=True),
+        lambda: checkpoint(window_features(archive.packets, replace(settings, loose_destination=True))),
+        lambda: archive_detector(archive, keep_quotes=True),
     )
     standard = checkpoint(scoring.predict_captures(windows, detector, settings).select(*WINDOW_KEY, *PREDICTION))
     variants = {

@@ -10,7 +10,7 @@ from tapwatch.functions.protocols import format_list
 from tapwatch.operators import encoding, features, labels, scaling
 from tapwatch.operators.relational import join_on
 from tapwatch.schemas import NUMBERS, PROTOCOL_LISTS, WINDOW_KEY
-from tapwatch.session import concurrently, output_folder
+from tapwatch.session import checkpoint, concurrently, output_folder
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources.archive import Archive
 from tapwatch.sources.feature_csv import FeatureCsvTable
@@ -50,7 +50,7 @@ def encode_protocols(
     spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write every window one-hot encoded to ``encoded_features``, and list the ten indicators that each sets."""
-    windows = features.window_features(Archive(spark, data_dir).packets, settings)
+    windows = checkpoint(features.window_features(Archive(spark, data_dir).packets, settings))
     Table(spark, output_folder(spark, out), "encoded_features").write(encoding.one_hot(windows, WINDOW_KEY))
     return encoding.rank_slots(windows, WINDOW_KEY)
 
@@ -62,7 +62,7 @@ def load_baseline(spark: SparkSession, data_dir: str, out: str | None = None) ->
     ``baseline_labels``, so that they cannot leak into a model; ``row_id`` links the two.
     """
     out = output_folder(spark, out)
-    baseline = encoding.prepare(Archive(spark, data_dir).baseline)
+    baseline = encoding.fill_missing(encoding.prepare(Archive(spark, data_dir).baseline))
     concurrently(
         spark,
         lambda: Table(spark, out, "encoded_baseline").write(encoding.one_hot(baseline, ["row_id"])),
@@ -90,7 +90,7 @@ def export_labelled_features(
     archive, out = Archive(spark, data_dir), output_folder(spark, out)
     windows, unusable = concurrently(
         spark,
-        lambda: features.window_features(archive.packets, settings),
+        lambda: checkpoint(features.window_features(archive.packets, settings)),
         lambda: Table(spark, out, "unusable_runs").write(labels.unusable_runs(archive.attack_runs)).count(),
     )
     if unusable:
@@ -98,7 +98,7 @@ def export_labelled_features(
     labelled = labels.label_windows(windows, archive.attack_runs, settings)
     # Windows follow each other without gaps, so a window's index follows from its time.
     rows = derive(
-        join_on(labelled, features.occupied_spans(windows), ["capture_id"]),
+        join_on(labelled, features.window_spans(windows), ["capture_id"]),
         row_index=f"(unix_seconds(window_start) - unix_seconds(first_window)) DIV {settings.window_seconds}",
         **{name: format_list(name) for name in PROTOCOL_LISTS},
     ).select(*WINDOW_KEY, "row_index", *NUMBERS, *PROTOCOL_LISTS, "label")

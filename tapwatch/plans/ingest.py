@@ -12,7 +12,7 @@ from tapwatch.operators.decode import DEFAULT_RULES, ProtocolRule
 from tapwatch.session import concurrently, output_folder, stage
 from tapwatch.sources import captures, exports, feature_csv
 from tapwatch.sources.archive import Archive
-from tapwatch.sources.tables import Table, by_packet_date, quarantine
+from tapwatch.sources.tables import PacketTable, Table, quarantine
 
 
 def ingest_capture_folder(
@@ -71,7 +71,7 @@ def _ingest_lines(lines: DataFrame, out: str) -> DataFrame:
 def _store_packets(packets: DataFrame, rejects: DataFrame, rejects_name: str, source: DataFrame, out: str) -> DataFrame:
     """Replace the stored packets and rejects of every capture that occurs in ``source``."""
     spark, scope = packets.sparkSession, source.select("capture_id")
-    table = Table(spark, out, "packets", by_packet_date())
+    table = PacketTable(spark, out)
     concurrently(
         spark,
         lambda: table.replace(packets, scope),

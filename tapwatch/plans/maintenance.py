@@ -15,8 +15,8 @@ from tapwatch.operators.features import window_features
 from tapwatch.operators.relational import join_on
 from tapwatch.operators.scoring import IS_ATTACK, NAMES_THREAT, predict_captures
 from tapwatch.plans.detection import archive_detector, predictions_table
-from tapwatch.plans.revisions import DeliveryHistory
-from tapwatch.schemas import DELIVERED_PACKET, LABELLED_WINDOW, NUMBERS, PREDICTION, WINDOW_KEY, conform
+from tapwatch.plans.revisions import DeliveryHistory, Revision
+from tapwatch.schemas import DELIVERED_PACKET, LABELLED_WINDOW, NUMBERS, PACKET, PREDICTION, WINDOW_KEY, conform
 from tapwatch.session import checkpoint, concurrently, output_folder, stage
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources import exports, feature_csv
@@ -27,8 +27,8 @@ _FRAME_KEY = ["capture_id", "frame_no"]
 
 
 def unseen_frames(packets: DataFrame, *tables: Table) -> DataFrame:
-    """One row for each frame that none of the packet tables holds, which are all partitioned alike."""
-    fresh = packets.dropDuplicates(_FRAME_KEY)
+    """The first copy of each frame that none of the packet tables holds, which are all partitioned alike."""
+    fresh = packets.groupBy(*PACKET).agg(*named(received_at="min(received_at)"))
     if existing := [table for table in tables if table.exists]:
         partitions = existing[0].partitions_of(packets)
         for table in existing:
@@ -54,8 +54,11 @@ def upsert_window_features(delivery: str, packets: DataFrame, out: str, settings
     delivery touches or completes are computed, and a name that was applied before is skipped.
     """
     table = Table(packets.sparkSession, out, "current_features", by_period(settings))
-    history = DeliveryHistory(packets.sparkSession, out, settings)
-    history.apply(delivery, packets, lambda revision: table.upsert(revision.complete_windows(), WINDOW_KEY))
+
+    def store(revision: Revision) -> None:
+        table.upsert(revision.windows.where("NOT is_edge").drop("is_edge"), WINDOW_KEY, revision.periods)
+
+    DeliveryHistory(packets.sparkSession, out, settings, fill_silence=True).apply(delivery, packets, store)
     return table.read()
 
 
@@ -73,7 +76,9 @@ def extend_baseline(spark: SparkSession, data_dir: str, out: str | None = None)
     )
     rejects = exports.rejected(checked, "file_id", "file_name", "line_no")
     before, _ = concurrently(
-        spark, lambda: _stored_copy(table, archive.baseline), lambda: Table(spark, out, "rejected_feature_lines").write(rejects)
+        spark, lambda: _stored_copy(table, archive.baseline), lambda: Table(
+            spark, out, "rejected_feature_lines"
+        ).write(rejects)
     )
 
     offered = feature_csv.stored_windows(checked)
@@ -86,7 +91,9 @@ def extend_baseline(spark: SparkSession, data_dir: str, out: str | None = None)
     table.append(added.select(*before.columns))
 
     stages = {"rows_before": before, "rows_offered": offered, "rows_added": added, "rows_after": table.scan()}
-    tagged = reduce(DataFrame.union, (rows.select("label", F.lit(name).alias("stage")) for name, rows in stages.items()))
+    tagged = reduce(
+        DataFrame.union, (rows.select("label", F.lit(name).alias("stage")) for name, rows in stages.items())
+    )
     return tagged.groupBy("label").agg(*named(**{name: f"count_if(stage = '{name}')" for name in stages}))
 
 
@@ -130,15 +137,22 @@ def backfill_detection(
     is_finished = ledger.exists and pending.isEmpty()
     for number, in_batch in enumerate([] if is_finished else _id_ranges(pending, batches), 1):
         batch = pending.where(in_batch)
-        windows = window_features(archive.packets.where(in_batch).join(batch, "capture_id", "left_semi"), settings)
+        packets = archive.packets.where(in_batch).join(batch, "capture_id", "left_semi")
+        windows = checkpoint(window_features(packets, settings))
         table.replace(predict_captures(windows, detector, settings).select(*WINDOW_KEY, *PREDICTION), batch)
         if on_written:
             on_written(number)
         ledger.append(batch)
 
-    counts = {"window_count": "count(*)", "threat_windows": f"count_if({NAMES_THREAT})", "attack_windows": f"count_if({IS_ATTACK})"}
+    counts = {
+        "window_count": "count(*)",
+        "threat_windows": f"count_if({NAMES_THREAT})",
+        "attack_windows": f"count_if({IS_ATTACK})",
+    }
     scored = table.read().groupBy("capture_id").agg(*named(**counts, max_attack_score="max(binary_prediction)"))
-    with_packets = derive(recorded.join(scored, "capture_id", "left"), status="IF(window_count > 0, 'scored', 'too_short')")
+    with_packets = derive(
+        recorded.join(scored, "capture_id", "left"), status="IF(window_count > 0, 'scored', 'too_short')"
+    )
     every_capture = with_packets.join(archive.captures.select("capture_id"), "capture_id", "full")
     return every_capture.fillna({"status": "no_packets", **dict.fromkeys(counts, 0)}).select(
         "capture_id", "status", *counts, "max_attack_score"

@@ -7,25 +7,30 @@ from tapwatch.operators import profiling
 from tapwatch.operators.encoding import prepare
 from tapwatch.operators.features import window_features
 from tapwatch.operators.scaling import Bounds
+from tapwatch.operators.scoring import MODEL_NAMES
 from tapwatch.schemas import NUMBERS
-from tapwatch.session import concurrently
 from tapwatch.settings import DEFAULTS, HARMLESS, Settings
 from tapwatch.sources.archive import Archive
-from tapwatch.sources.models import model_manifests
+from tapwatch.sources.models import load_networks, model_manifests
 
 
 def validate_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline rows whose ratios and means contradict their own counts."""
-    return profiling.inconsistent_features(prepare(Archive(spark, data_dir).baseline))
+    return profiling.inconsistent_features(Archive(spark, data_dir).baseline)
 
 
 def capture_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The scaling range that each capture gets, and the features it stretches beyond the baseline's."""
     archive = Archive(spark, data_dir)
-    windows, bounds = concurrently(
-        spark, lambda: window_features(archive.packets, settings), lambda: Bounds.fit(prepare(archive.baseline), NUMBERS)
-    )
-    return profiling.capture_bounds(windows, bounds)
+    bounds = Bounds.fit(prepare(archive.baseline), NUMBERS)
+    return profiling.capture_bounds(window_features(archive.packets, settings), bounds)
+
+
+def list_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored model's cleaned input names in order, after checking their number against its weights."""
+    stored = Archive(spark, data_dir).models
+    load_networks(stored, MODEL_NAMES)
+    return model_manifests(stored)
 
 
 def manifest_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,19 +9,20 @@ watermark is needed to bound it, and no packet is ever too late.
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapwatch.functions.expressions import derive, named
-from tapwatch.operators.features import as_flows, condense, fill_silent, summarise, windows_between
+from tapwatch.operators.features import as_flows, complete_windows, condense, summarise, window_spans
 from tapwatch.schemas import DELIVERED_PACKET, WINDOW_KEY, conform
-from tapwatch.session import checkpoint, stage
+from tapwatch.session import checkpoint, concurrently, stage
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources import filesystem
-from tapwatch.sources.tables import Table, by_bucket, by_period
+from tapwatch.sources.tables import Table, by_capture_group, by_period
 
-_ARRIVAL = ["received_at"]
+_ARRIVAL = ["last_received_at"]
 
 
 @dataclass(frozen=True)
@@ -29,40 +30,28 @@ class Revision:
     """What one delivery changed.
 
     Attributes:
-        occupied: The current features of each window that got packets or was an edge before, with
-            ``is_edge`` and ``last_received_at``.
-        spans: For each capture in the delivery, its ``first_window`` and ``last_window``, and those
-            it had before as ``first_before`` and ``last_before``, null if it is new.
-        periods: The partitions, by ``tables.by_period``, that hold the occupied windows.
+        windows: The current features of each window that got packets or is no longer an edge of its
+            capture, with ``is_edge`` and ``last_received_at``.
+        spans: The ``first_window`` and ``last_window`` of each capture in the delivery.
+        periods: The partitions, by ``tables.by_period``, into which the windows fall.
     """
 
-    occupied: DataFrame
+    windows: DataFrame
     spans: DataFrame
     periods: list[int]
-    settings: Settings
-
-    def complete_windows(self) -> DataFrame:
-        """The complete windows that changed or came into being, silent ones included."""
-        seconds = self.settings.window_seconds
-        known = self.spans.where("first_before IS NOT NULL")
-        gained = (
-            self.spans.where("first_before IS NULL")
-            .unionByName(derive(known, last_window="first_before"))
-            .unionByName(derive(known, first_window="last_before"))
-        )
-        inner = self.occupied.where("NOT is_edge").drop("is_edge")
-        windows = windows_between(gained.select("capture_id", "first_window", "last_window"), seconds)
-        return fill_silent(windows.union(inner.select(*WINDOW_KEY)).distinct(), inner)
 
 
 class DeliveryHistory:
-    """The flows and capture spans of all deliveries that were applied to an output folder."""
+    """The flows and capture spans of all deliveries that were applied to an output folder.
+
+    With ``fill_silence``, a revision also holds the silent windows that the delivery encloses.
+    """
 
-    def __init__(self, spark: SparkSession, out: str, settings: Settings = DEFAULTS):
-        self._spark, self._settings = spark, settings
+    def __init__(self, spark: SparkSession, out: str, settings: Settings = DEFAULTS, *, fill_silence: bool = False):
+        self._spark, self._settings, self._fill_silence = spark, settings, fill_silence
         self._applied = f"{out}/applied_deliveries"
         self._flows = Table(spark, out, "delivered_flows", {**by_period(settings), "delivery": F.col("delivery")})
-        self._spans = Table(spark, out, "capture_spans", by_bucket("capture_id"))
+        self._spans = Table(spark, out, "capture_spans", by_capture_group())
 
     def apply(self, delivery: str, packets: DataFrame, store: Callable[[Revision], None]) -> bool:
         """Add a delivery and pass its revision to ``store``, unless that has been done. Returns whether it ran.
@@ -76,34 +65,40 @@ class DeliveryHistory:
         if filesystem.exists(self._spark, receipt):
             return False
 
-        packets = conform(packets, DELIVERED_PACKET, f"delivery {delivery}")
-        flows = checkpoint(condense(as_flows(packets, self._settings, _ARRIVAL), _ARRIVAL))
-        self._flows.write_partitions(flows.withColumn("delivery", F.lit(delivery)))
-        revision = self._revise(flows.select(*WINDOW_KEY).distinct())
-        store(revision)
-        self._spans.upsert(revision.spans.select("capture_id", "first_window", "last_window"), ["capture_id"])
+        packets = conform(packets, DELIVERED_PACKET, f"delivery {delivery}").withColumnRenamed("received_at", *_ARRIVAL)
+        flows = as_flows(packets, self._settings, _ARRIVAL)
+        _, (due, spans, periods) = concurrently(
+            self._spark,
+            lambda: self._flows.write_partitions(condense(flows, _ARRIVAL).withColumn("delivery", F.lit(delivery))),
+            lambda: self._find_due(flows.select(*WINDOW_KEY)),
+        )
+        stored = self._flows.read(periods).join(due, list(WINDOW_KEY), "left_semi")
+        store(Revision(checkpoint(summarise(stored, self._settings, due, _ARRIVAL)), spans, periods))
+        self._spans.upsert(spans, ["capture_id"], self._spans.partitions_of(spans))
         filesystem.write_text(self._spark, receipt, "")
         return True
 
-    def _revise(self, touched: DataFrame) -> Revision:
-        due = derive(touched, was_edge="false")
-        if self._spans.exists:
-            before = self._spans.read().join(touched, "capture_id", "left_semi")
-            due = due.union(before.selectExpr("capture_id", "explode(array(first_window, last_window))", "true"))
-        due = stage(due)
-        spans = due.groupBy("capture_id").agg(
-            *named(
-                first_window="min(window_start)",
-                last_window="max(window_start)",
-                first_before="min(IF(was_edge, window_start, NULL))",
-                last_before="max(IF(was_edge, window_start, NULL))",
+    def _find_due(self, touched: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
+        """The windows to compute, their captures' new spans, and their periods."""
+        spans = window_spans(touched)
+        known = self._spans.read() if self._spans.exists else spans.limit(0)
+        spans = checkpoint(
+            derive(
+                spans.join(known.toDF("capture_id", "first_before", "last_before"), "capture_id", "left"),
+                first_window="least(first_window, first_before)",
+                last_window="greatest(last_window, last_before)",
             )
         )
-        edges = spans.select(
-            "capture_id", *named(window_start="explode(array_distinct(array(first_window, last_window)))", is_edge="true")
-        )
-        periods = self._flows.partitions_of(due)
-        flows = self._flows.read(periods).join(due, list(WINDOW_KEY), "left_semi")
-        features = summarise(flows, self._settings, latest=_ARRIVAL).withColumnRenamed("received_at", "last_received_at")
-        occupied = edges.join(features, list(WINDOW_KEY), "right").fillna(False, "is_edge")
-        return Revision(checkpoint(occupied), spans, periods, self._settings)
+        edges = "first_window, false, true, last_window, false, true"
+        former_edges = "first_before, first_window < first_before, false, last_before, last_window > last_before, false"
+        marks = [
+            derive(touched, is_due="true", is_edge="false"),
+            spans.selectExpr("capture_id", f"stack(4, {edges}, {former_edges})"),
+        ]
+        if self._fill_silence:
+            gains = "stack(2, first_window, coalesce(first_before, last_window), last_before, last_window)"
+            gained = spans.selectExpr("capture_id", f"{gains} AS (first_ts, last_ts)")
+            marks.append(complete_windows(gained, self._settings.window_seconds).selectExpr("*", "true", "false"))
+        marked = reduce(DataFrame.union, marks).groupBy(*WINDOW_KEY)
+        due = stage(marked.agg(*named(is_due="max(is_due)", is_edge="max(is_edge)")).where("is_due").drop("is_due"))
+        return due, spans.drop("first_before", "last_before"), self._flows.partitions_of(due)

@@ -1,14 +1,17 @@
 WITH loose AS (
     WITH windowed AS (
-        SELECT * REPLACE (internal OR coalesce(src_addr LIKE '172.20.1.%' AND dst_addr LIKE '172.20.1_%', false) AS internal)
+        SELECT * REPLACE (
+            internal OR coalesce(src_addr LIKE '172.20.1.%' AND dst_addr LIKE '172.20.1_%', false) AS internal
+        )
         FROM $windowed_packets
     ), calendar AS $complete_windows,
     samples AS (SELECT *, capture_id AS grp, window_start AS id, true AS refit FROM $summarised_windows)
     SELECT 'loose_subnet' AS variant_name, grp, id, predicted_class_1, verdict FROM $judged_samples
 ), blind AS (
     WITH samples AS $live_samples,
-    quoting AS (SELECT model_name, list(is_quoted ORDER BY input_no) AS quoted FROM $manifest_lines GROUP BY model_name),
-    vectors AS (
+    quoting AS (
+        SELECT model_name, list(is_quoted ORDER BY input_no) AS quoted FROM $manifest_lines GROUP BY model_name
+    ), vectors AS (
         SELECT grp, id, model_name, list_transform(inputs, lambda x, i: IF(quoted[i], 0, x)) AS inputs
         FROM $scaled_inputs JOIN quoting USING (model_name)
     )

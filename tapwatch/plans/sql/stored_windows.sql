@@ -47,6 +47,7 @@ WHERE len(cells) = 38
     AND (cells[2] IS NULL OR strftime(try_cast(cells[2] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = cells[2])
     AND list_bool_and([
         cell IS NULL OR coalesce(
-            regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(cell AS DOUBLE)), false
+            regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            AND isfinite(try_cast(cell AS DOUBLE)), false
         ) FOR cell IN cells[3:35]
     ])

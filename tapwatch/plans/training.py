@@ -33,7 +33,11 @@ from tapwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-CANDIDATE_RECIPES = (Recipe(regularisation=1e-1), Recipe(regularisation=1e-3), Recipe(hidden_layers=(24,), iterations=60))
+CANDIDATE_RECIPES = (
+    Recipe(regularisation=1e-1),
+    Recipe(regularisation=1e-3),
+    Recipe(hidden_layers=(24,), iterations=60),
+)
 
 _IS_ATTACK = f"label != '{HARMLESS}'"
 
@@ -58,14 +62,19 @@ def load_classifier(spark: SparkSession, folder: str, name: str) -> tuple[Classi
     """One model of a models folder, and the folder's classes."""
     stored = Archive(spark, folder)
     (network,), classes, bounds = concurrently(
-        spark, lambda: load_networks(stored.models, [name]), lambda: load_classes(stored.classes), lambda: stored.feature_bounds
+        spark,
+        lambda: load_networks(stored.models, [name]),
+        lambda: load_classes(stored.classes),
+        lambda: stored.feature_bounds,
     )
     return Classifier(network, Bounds.from_table(bounds, network.inputs)), classes
 
 
 def _known_rows(windows: DataFrame, classes: dict[str, str]) -> DataFrame:
     """The windows whose label is exactly a class, with that class's ``class_no``."""
-    return derive(windows.where(is_known(list(classes))), class_no=f"int(array_position({text_array(classes)}, label)) - 1")
+    return derive(
+        windows.where(is_known(list(classes))), class_no=f"int(array_position({text_array(classes)}, label)) - 1"
+    )
 
 
 def _attack_or_normal(windows: DataFrame) -> DataFrame:
@@ -153,7 +162,7 @@ def detect_with_new_models(
     out = output_folder(spark, out)
     windows, _ = concurrently(
         spark,
-        lambda: window_features(Archive(spark, data_dir).packets, settings),
+        lambda: checkpoint(window_features(Archive(spark, data_dir).packets, settings)),
         lambda: train_detector(spark, data_dir, out),
     )
     return predict_frozen(windows, load_detector(spark, out), settings).select(*WINDOW_KEY, *PREDICTION)
@@ -171,11 +180,12 @@ def retrain_from_captures(
     Whole captures are held out, because neighbouring windows are too alike to test each other.
     """
     archive, out = Archive(spark, data_dir), output_folder(spark, out)
-    labelled, (baseline, classes, inputs) = concurrently(
+    windows, (baseline, classes, inputs) = concurrently(
         spark,
-        lambda: checkpoint(label_windows(window_features(archive.packets, settings), archive.attack_runs, settings)),
+        lambda: checkpoint(window_features(archive.packets, settings)),
         lambda: _training_data(archive, "multiclass"),
     )
+    labelled = checkpoint(label_windows(windows, archive.attack_runs, settings))
     recorded = _known_rows(labelled.where(f"NOT {_held_out('capture_id')}"), classes)
     trainer = Trainer(baseline.unionByName(recorded, allowMissingColumns=True), inputs)
     save_models(spark, out, [trainer.multiclass(len(classes), recipe)], classes)
@@ -199,7 +209,9 @@ def cross_validate_models(
     rows, classes, inputs = _training_data(Archive(spark, data_dir), "multiclass")
     rows = derive(rows, fold=f"int(pmod(row_id, {folds}))")
     on_all_rows, *without_fold = concurrently(
-        spark, partial(Trainer, rows, inputs), *(partial(Trainer, rows.where(f"fold != {fold}"), inputs) for fold in range(folds))
+        spark, partial(Trainer, rows, inputs), *(
+            partial(Trainer, rows.where(f"fold != {fold}"), inputs) for fold in range(folds)
+        )
     )
 
     def trial(number: int, fold: int) -> DataFrame:
@@ -208,10 +220,14 @@ def cross_validate_models(
         return classified.selectExpr(f"{number} AS setting_no", "row_id", "fold", "label", "predicted_class")
 
     numbers = range(1, len(recipes) + 1)
-    trials = concurrently(spark, *(partial(trial, number, fold) for number in reversed(numbers) for fold in range(folds)))
+    trials = concurrently(
+        spark, *(partial(trial, number, fold) for number in reversed(numbers) for fold in range(folds))
+    )
     predictions = checkpoint(reduce(DataFrame.union, trials))
     accuracies = derive(
-        predictions.groupBy("setting_no", "fold").agg(*named(row_count="count(*)", right="count_if(label = predicted_class)")),
+        predictions.groupBy("setting_no", "fold").agg(
+            *named(row_count="count(*)", right="count_if(label = predicted_class)")
+        ),
         accuracy="right / row_count",
         description=f"element_at({text_array(map(str, recipes))}, setting_no)",
     )
@@ -236,7 +252,9 @@ def leave_one_attack_out(spark: SparkSession, data_dir: str, recipe: Recipe = DE
             *named(hidden_label=quoted(hidden)), "row_id", *named(is_attack=is_hidden, attack_score="scores[0]")
         )
 
-    return reduce(DataFrame.union, concurrently(spark, *(partial(trial, label) for label in classes if label != HARMLESS)))
+    return reduce(
+        DataFrame.union, concurrently(spark, *(partial(trial, label) for label in classes if label != HARMLESS))
+    )
 
 
 def select_model_inputs(
@@ -263,7 +281,9 @@ def fit_anomaly_model(spark: SparkSession, data_dir: str, out: str | None = None
     fitted = learning.fit_anomaly_model(prepare(archive.baseline.where(f"NOT {_IS_ATTACK}")))
     stored = Table(spark, out, "anomaly_model.parquet").write(networks_table(spark, [fitted]))
     (reloaded,) = load_networks(stored, [fitted.name])
-    return learning.with_anomaly_score(archive.stored_windows, reloaded).select("file_id", "line_no", "label", "anomaly_score")
+    return learning.with_anomaly_score(archive.stored_windows, reloaded).select(
+        "file_id", "line_no", "label", "anomaly_score"
+    )
 
 
 def cluster_unknown_windows(spark: SparkSession, data_dir: str, out: str | None = None, clusters: int = 6) -> DataFrame:
@@ -274,7 +294,7 @@ def cluster_unknown_windows(spark: SparkSession, data_dir: str, out: str | None
     windows = checkpoint(prepare(Archive(spark, data_dir).stored_windows))
     bounds = Bounds.fit(windows, NUMBERS)
     points = scale_frozen(windows, bounds, "double").select("file_id", "line_no", "label", "inputs")
-    assigned, means = learning.cluster(points, len(NUMBERS), clusters)
+    assigned, means = learning.cluster(points, clusters)
     rows = [(number, *row) for number, mean in means.items() for row in zip(NUMBERS, bounds.low, bounds.high, mean)]
     described = small_table(spark, rows, {"cluster_no": "int", **FEATURE_BOUNDS, "scaled_mean": "double"})
     Table(spark, output_folder(spark, out), "cluster_means").write(described.coalesce(1))

@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tapwatch.sources import filesystem
+from tapwatch.sources.filesystem import TemporaryFolder
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STAGING_FOLDER: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
 
 def build_session(app_name: str = "tapwatch", **options: str) -> SparkSession:
@@ -21,6 +26,8 @@ def build_session(app_name: str = "tapwatch", **options: str) -> SparkSession:
         # Unlike the default encoding, this one has statistics by which time filters skip data.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # One micro-batch of the alert stream compiles more classes than the default cache holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -41,9 +48,18 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new shared folder, which is removed when the application ends."""
-    folder = f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    return TemporaryFolder(spark, _scratch_root(spark), purpose).path
+
+
+@contextmanager
+def short_lived_staging(spark: SparkSession) -> Iterator[None]:
+    """Discard whatever ``stage`` writes inside the block when it ends, so that a stream can run for ever."""
+    with TemporaryFolder(spark, _scratch_root(spark), "batch") as folder:
+        token = _STAGING_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _STAGING_FOLDER.reset(token)
 
 
 def output_folder(spark: SparkSession, out: str | None) -> str:
@@ -60,7 +76,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: compressed, prunable, and of a size that Spark knows."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'staged')}/rows"
+    path = f"{_STAGING_FOLDER.get() or scratch_folder(spark, 'staged')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -68,5 +84,5 @@ def stage(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

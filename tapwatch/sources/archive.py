@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapwatch import schemas
 from tapwatch.functions.expressions import derive
-from tapwatch.sources import feature_csv
+from tapwatch.sources import feature_csv, filesystem
 from tapwatch.sources.folders import text_id
 
 
@@ -29,6 +29,10 @@ class Archive:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table."""
+        return filesystem.exists(self.spark, self.path(name))
+
     def table(self, name: str, schema: schemas.Schema) -> DataFrame:
         """The declared columns of a table."""
         return schemas.conform(self.spark.read.parquet(self.path(name)), schema, self.path(name))

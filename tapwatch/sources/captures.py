@@ -6,6 +6,7 @@ A set of *uploads* has the columns of ``schemas.UPLOAD`` and either each file's
 
 import itertools
 import math
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,13 +17,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tapwatch.functions.expressions import derive, named, quoted
 from tapwatch.functions.times import SECOND
 from tapwatch.functions.wire import word
-from tapwatch.session import checkpoint, stage
+from tapwatch.session import checkpoint, scratch_folder, stage
 from tapwatch.sources import filesystem
 from tapwatch.sources.folders import list_files, path_tag, text_id
 from tapwatch.sources.pcap import FILE_HEADER, CaptureReader
 
 RANGE_BYTES = 128 << 20
 _BATCH_BYTES = 8 << 20
+_RECORDS_PER_PART = 1 << 16
 
 _FILE_KEY = ("file_id", "capture_id", "file_no")
 _RECORD = pa.schema(
@@ -220,24 +222,37 @@ def write_capture_files(frames: DataFrame, folder: str) -> DataFrame:
     """Write Ethernet frames as classic pcap files, and return those as uploads.
 
     ``frames`` has ``file_name``, ``file_no`` and ``record_no`` (their order in the file), ``ts``,
-    ``length`` and ``frame``. Spark sorts the records and streams them out, so no file is held in
-    memory. A file of the same name is replaced.
+    ``length`` and ``frame``. Records are sorted and written in parallel, in parts of bounded size;
+    all that is left to a file's own task is to join its parts. A file of the same name is replaced.
     """
-    root = filesystem.qualify(frames.sparkSession, folder)
+    root, scratch = filesystem.qualify(frames.sparkSession, folder), scratch_folder(frames.sparkSession, "parts")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for file_name, group in itertools.groupby(records, key=lambda row: row[0]):
-            with filesystem.replacing_file(f"{root}/{file_name}") as stream:
-                size = stream.write(FILE_HEADER) + sum(stream.write(record) for _, record in group)
-            yield pa.record_batch({"path": [file_name], "size": [size]})
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file_name, file_no, part), records in itertools.groupby(_tuples(batches), lambda row: row[:3]):
+            uri = f"{scratch}/{uuid.uuid4().hex}"
+            filesystem.write_from_task(uri, (row[3] for row in records))
+            yield pa.record_batch({"path": [file_name], "place": [[file_no, part]], "uri": [uri]})
+
+    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, parts in itertools.groupby(_tuples(batches), lambda row: row[0]):
+            blocks = (block for *_, uri in parts for block in filesystem.read_from_task(uri))
+            size = filesystem.write_from_task(f"{root}/{path}", itertools.chain([FILE_HEADER], blocks))
+            yield pa.record_batch({"path": [path], "size": [size]})
 
     header = ("unix_seconds(ts)", f"pmod(unix_micros(ts), {SECOND})", "length(frame)", "length")
     written = (
-        frames.repartition("file_name")
+        derive(frames, part=f"record_no DIV {_RECORDS_PER_PART}")
+        .repartition("file_name", "file_no", "part")
         .sortWithinPartitions("file_name", "file_no", "record_no")
-        .selectExpr("file_name", f"concat({', '.join(map(word, header))}, frame) AS record")
-        .mapInArrow(write, "path string, size bigint")
+        .selectExpr("file_name", "file_no", "part", f"concat({', '.join(map(word, header))}, frame) AS record")
+        .mapInArrow(write_parts, "path string, place array<bigint>, uri string")
+        .repartition(frames.sparkSession.sparkContext.defaultParallelism, "path")
+        .sortWithinPartitions("path", "place")
+        .mapInArrow(join_parts, "path string, size bigint")
     )
     files = derive(written, uri=f"{quoted(root + '/')} || path", modified_at="current_timestamp()")
-    return checkpoint(identify_uploads(files))
+    return stage(identify_uploads(files))
+
+
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))

@@ -5,15 +5,15 @@ The application uses Hadoop's client, as Spark does. Python tasks have no JVM an
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
 from typing import Any
 from urllib.parse import quote
 
-import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+_BLOCK_BYTES = 1 << 20
+
 
 def _hadoop(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -40,21 +40,34 @@ def claim_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder and have it removed when the application ends."""
-    system, location = _hadoop(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a random name. It is removed after its ``with`` block, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = _hadoop(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _hadoop(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -76,13 +89,21 @@ def in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
 
 
-@contextmanager
-def replacing_file(uri: str) -> Iterator[pa.NativeFile]:
-    """Write a file from a task. It appears whole or not at all, so a retried task does no harm."""
+def read_from_task(uri: str) -> Iterator[bytes]:
+    """A file's content, block by block."""
+    system, path = in_task(uri)
+    with system.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(_BLOCK_BYTES):
+            yield block
+
+
+def write_from_task(uri: str, blocks: Iterable[bytes]) -> int:
+    """Write a file and return its size. It appears whole or not at all, so a retried task does no harm."""
     system, path = in_task(uri)
     folder = path.rpartition("/")[0]
     system.create_dir(folder)
     partial = f"{folder}/.partial-{uuid.uuid4().hex}"
-    with system.open_output_stream(partial, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
+    with system.open_output_stream(partial, compression=None, buffer_size=_BLOCK_BYTES) as stream:
+        size = sum(map(stream.write, blocks))
     system.move(partial, path)
+    return size

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapwatch.functions.expressions import derive, named, quoted
-from tapwatch.session import checkpoint
+from tapwatch.session import stage
 from tapwatch.sources import filesystem
 
 _ENTRY = pa.schema(
@@ -64,7 +64,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     top = spark.range(1, numPartitions=1).mapInArrow(list_root, _ENTRY_DDL)
     below = top.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(descend, _ENTRY_DDL)
-    return checkpoint(derive(below.where("NOT is_folder").drop("is_folder"), uri=f"{quoted(root + '/')} || path"))
+    return stage(derive(below.where("NOT is_folder").drop("is_folder"), uri=f"{quoted(root + '/')} || path"))
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -74,7 +74,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     of the file's earlier splits, so no task reads a whole file.
     """
     text = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(location)
-    lines = text.select(
+    placed = text.select(
         *named(
             path="_metadata.file_path",
             split_start="_metadata.file_block_start",
@@ -82,6 +82,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
             line=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
         )
     )
+    lines = stage(placed)
     splits = lines.groupBy("path", "split_start").agg(*named(last_place="max(place)", line_count="count(*)"))
     lines_so_far = F.sum("line_count").over(Window.partitionBy("path").orderBy("split_start"))
     offsets = splits.select("path", "split_start", (lines_so_far - F.col("last_place")).alias("offset"))

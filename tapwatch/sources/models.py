@@ -13,6 +13,7 @@ from tapwatch.functions.expressions import named, text_array
 from tapwatch.functions.protocols import SLOTS
 from tapwatch.operators.relational import collect_bounded, small_table
 from tapwatch.schemas import NUMBERS, STORED_MODEL
+from tapwatch.sources import filesystem
 from tapwatch.sources.feature_csv import header_name
 
 # A manifest may list the training label under this name. It is not an input.
@@ -95,12 +96,22 @@ class DenseNetwork:
 
 @dataclass(frozen=True, eq=False)
 class OnnxModel:
-    """A model of any framework, exported to ONNX. Executors need the ``onnxruntime`` package."""
+    """A model of any framework, exported to ONNX. Every machine needs the ``onnxruntime`` package."""
 
+    name: str
     inputs: tuple[str, ...]
-    output_count: int
     content: bytes
 
+    def __post_init__(self) -> None:
+        for width in self._runtime.get_inputs()[0].shape[-1:]:
+            if isinstance(width, int) and width != len(self.inputs):
+                raise ModelError(f"model {self.name} takes {width} inputs, but its manifest names {len(self.inputs)}")
+
+    @property
+    def output_count(self) -> int:
+        """Number of scores for one window."""
+        return self.predict(np.zeros((1, len(self.inputs)))).size
+
     @cached_property
     def _runtime(self) -> Any:
         import onnxruntime
@@ -115,7 +126,7 @@ class OnnxModel:
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The graph's first output for its first input."""
         scores = self._runtime.run(None, {self._runtime.get_inputs()[0].name: matrix.astype(np.float32)})[0]
-        return scores.astype(np.float64).reshape(len(matrix), self.output_count)
+        return scores.astype(np.float64).reshape(len(matrix), -1)
 
 
 def manifest_inputs(*, keep_quotes: bool = False) -> Column:
@@ -172,6 +183,18 @@ def load_networks(models: DataFrame, names: Sequence[str], *, keep_quotes: bool
     return networks
 
 
+def load_onnx_models(spark: SparkSession, folder: str, names: Sequence[str]) -> list[OnnxModel]:
+    """Models stored as ``<name>.onnx``, each beside its manifest ``<name>.txt``."""
+    return [
+        OnnxModel(
+            name,
+            load_inputs(read_manifests(spark, f"{folder}/{name}.txt"), name),
+            filesystem.read_bytes(spark, f"{folder}/{name}.onnx"),
+        )
+        for name in names
+    ]
+
+
 def networks_table(spark: SparkSession, networks: Sequence[DenseNetwork]) -> DataFrame:
     """Networks as rows of a model table, which ``load_networks`` reads back."""
     rows = [

@@ -7,6 +7,7 @@ table readable, and lets a job refuse a folder that holds somebody else's data.
 
 import json
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from tapwatch.functions.expressions import derive, named
 from tapwatch.functions.times import HOUR_SECONDS, floor_time, utc_date
 from tapwatch.operators.relational import collect_bounded, join_on
-from tapwatch.session import checkpoint
+from tapwatch.session import checkpoint, concurrently, stage
 from tapwatch.settings import Settings
 from tapwatch.sources import filesystem
 
@@ -34,9 +35,9 @@ def by_period(settings: Settings, time: str = "window_start") -> dict[str, Colum
     return {f"period_{hours}h": F.unix_seconds(floor_time(time, hours * HOUR_SECONDS))}
 
 
-def by_bucket(*keys: str, buckets: int = 4) -> dict[str, Column]:
-    """Partition a table that has no time of its own, such as one row per capture, by a hash of its keys."""
-    return {f"bucket_of_{buckets}": F.pmod(F.hash(*keys), F.lit(buckets))}
+def by_capture_group() -> dict[str, Column]:
+    """Partition rows that span a whole capture. Consecutive ids share a partition, so finished captures lie idle."""
+    return {"capture_group": F.expr("pmod(shiftright(capture_id, 10), 1024)")}
 
 
 class Table:
@@ -122,7 +123,7 @@ class Table:
         if not self.exists:
             self.append(rows)
             return
-        rows, scope = checkpoint(rows), checkpoint(scope.distinct())
+        rows, scope = concurrently(self.spark, partial(stage, rows), partial(stage, scope.distinct()))
         incoming = self._partitioned(rows)
         stored = join_on(self.scan(within), derive(scope, _fate="'stale'"), scope.columns, "left")
         fates = (
@@ -180,6 +181,16 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
+class PacketTable(Table):
+    """Packets by date, straight from their files. Each task holds only a few days, so none are shuffled."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str = "packets"):
+        super().__init__(spark, folder, name, by_packet_date())
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 def quarantine(spark: SparkSession, folder: str, name: str) -> Table:
     """A table of rejected input, with one partition for each ``reason``."""
     return Table(spark, folder, name, {"rejected_for": F.col("reason")})

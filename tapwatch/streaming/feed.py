@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tapwatch.schemas import DELIVERED_PACKET, ddl
+from tapwatch.session import short_lived_staging
 from tapwatch.sources import filesystem
 
 
@@ -39,7 +40,9 @@ class Feed:
         rows = self.reader(spark).schema(ddl(DELIVERED_PACKET)).parquet(self.source)
         return rows if with_heartbeats else rows.where("capture_id IS NOT NULL")
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Pass each micro-batch to ``handle``, which after a failure gets the same batch and number again."""
         spark, marker = stream.sparkSession, f"{self.out}/_checkpoint_location"
         if filesystem.exists(spark, marker) and not filesystem.exists(spark, f"{self.checkpoint}/metadata"):
@@ -47,8 +50,14 @@ class Feed:
                 f"{self.out} belongs to the stream with checkpoint {filesystem.read_text(spark, marker)}; "
                 "a new checkpoint needs a new output folder"
             )
-        pace = {"processingTime": f"{self.interval_seconds} seconds"} if self.interval_seconds else {"availableNow": True}
+
+        def handle_and_tidy(rows: DataFrame, number: int) -> None:
+            with short_lived_staging(spark):
+                handle(rows, number)
+
+        interval = self.interval_seconds
+        pace = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint).trigger(**pace)
-        query = writer.foreachBatch(handle).start()
+        query = writer.foreachBatch(handle_and_tidy).start()
         filesystem.write_text(spark, marker, self.checkpoint)
         return query

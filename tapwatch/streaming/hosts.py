@@ -14,9 +14,10 @@ from tapwatch.schemas import HOST_PAIR
 from tapwatch.session import checkpoint, concurrently
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources import filesystem
-from tapwatch.sources.tables import Table, by_bucket, by_period
+from tapwatch.sources.tables import Table, by_capture_group, by_period
 from tapwatch.streaming.feed import Feed
 
+_SENSOR_GROUPS = 8
 _CONVERSATION = ("capture_id", "addr_a", "addr_b")
 _CONVERSATION_SUMS = dict.fromkeys(("packet_count", "packets_from_a", "byte_count"), "sum")
 
@@ -32,7 +33,7 @@ def start_pair_inventory(
     internal = feed.packets(spark).where(HAS_ADDRESSES).where(is_internal(settings))
     located = look_up(internal, captures.select("capture_id", "sensor"), "capture_id", salt="frame_no")
     totals = located.groupBy(*keys).agg(*named(first_seen="min(ts)", last_seen="max(ts)", **VOLUME))
-    table = Table(spark, feed.out, "pair_inventory", by_bucket("sensor"))
+    table = Table(spark, feed.out, "pair_inventory", {"sensor_group": F.expr(f"pmod(hash(sensor), {_SENSOR_GROUPS})")})
     return feed.start(totals, lambda changed, _: table.upsert(changed, keys), mode="update")
 
 
@@ -43,8 +44,8 @@ def start_scan_watch(spark: SparkSession, feed: Feed, min_ports: int = 50) -> St
     port was first addressed; it is only appended to, and only with what is new or earlier.
     """
     pair = ("capture_id", *HOST_PAIR)
-    seen = Table(spark, feed.out, "seen_ports", {"capture_group": F.shiftright("capture_id", 8)})
-    scans = Table(spark, feed.out, "slow_scans", by_bucket("capture_id"))
+    seen = Table(spark, feed.out, "seen_ports", by_capture_group())
+    scans = Table(spark, feed.out, "slow_scans", by_capture_group())
 
     def watch(packets: DataFrame, _: int) -> None:
         ports = checkpoint(packets.groupBy(*pair, "dst_port").agg(*named(first_ts="min(ts)")))
@@ -56,7 +57,11 @@ def start_scan_watch(spark: SparkSession, feed: Feed, min_ports: int = 50) -> St
         # A pair has one row per port, so this window never sorts more than 65,536 rows.
         ranked = known.withColumn("place", F.row_number().over(Window.partitionBy(*pair).orderBy("first_ts")))
         reported = ranked.groupBy(*pair).agg(
-            *named(dst_ports="count(*)", first_ts="min(first_ts)", crossed_at=f"max(IF(place = {min_ports}, first_ts, NULL))")
+            *named(
+                dst_ports="count(*)",
+                first_ts="min(first_ts)",
+                crossed_at=f"max(IF(place = {min_ports}, first_ts, NULL))",
+            )
         )
         concurrently(
             spark,

@@ -18,14 +18,16 @@ from tapwatch.session import checkpoint, concurrently
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources import captures, filesystem
 from tapwatch.sources.folders import list_files, relative_path
-from tapwatch.sources.tables import Table, by_bucket, by_packet_date, by_period, quarantine
+from tapwatch.sources.tables import PacketTable, Table, by_capture_group, by_period, quarantine
 from tapwatch.streaming.feed import Feed
 
 _SLOT = ["capture_id", "file_no"]
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def start_capture_files(spark: SparkSession, feed: Feed, rules: Sequence[ProtocolRule] = DEFAULT_RULES) -> StreamingQuery:
+def start_capture_files(
+    spark: SparkSession, feed: Feed, rules: Sequence[ProtocolRule] = DEFAULT_RULES
+) -> StreamingQuery:
     """Decode each capture file into ``file_packets`` as it lands, in place of an earlier upload's packets.
 
     Packets are keyed by file and record, because a late file would renumber a capture's frames.
@@ -34,15 +36,17 @@ def start_capture_files(spark: SparkSession, feed: Feed, rules: Sequence[Protoco
     root = filesystem.qualify(spark, feed.source)
     # The source only announces files; their content is read by the tasks that cut them.
     arrivals = feed.reader(spark).format("binaryFile").schema(_BINARY_FILE).load(root)
-    files = arrivals.select(*named(uri="path", path=relative_path("path", root), size="length", modified_at="modificationTime"))
+    files = arrivals.select(
+        *named(uri="path", path=relative_path("path", root), size="length", modified_at="modificationTime")
+    )
     return feed.start(files, _CaptureStore(spark, feed, rules).add)
 
 
 class _CaptureStore:
     def __init__(self, spark: SparkSession, feed: Feed, rules: Sequence[ProtocolRule]):
         self._spark, self._source, self._rules = spark, feed.source, rules
-        self._packets = Table(spark, feed.out, "file_packets", by_packet_date())
-        self._uploads = Table(spark, feed.out, "uploads", by_bucket("capture_id"))
+        self._packets = PacketTable(spark, feed.out, "file_packets")
+        self._uploads = Table(spark, feed.out, "uploads", by_capture_group())
         self._rejected = quarantine(spark, feed.out, "rejected_files")
         self._just_started = True
 
@@ -73,13 +77,17 @@ class _CaptureStore:
         if not self._uploads.exists:
             return derive(uploads, old_dates="CAST(NULL AS array<date>)")
         stored = self._uploads.read().selectExpr(*_SLOT, "struct(uploaded_at, file_id) AS rival", "dates AS old_dates")
-        return checkpoint(uploads.join(stored, _SLOT, "left").where("rival IS NULL OR struct(uploaded_at, file_id) > rival"))
+        return checkpoint(
+            uploads.join(stored, _SLOT, "left").where("rival IS NULL OR struct(uploaded_at, file_id) > rival")
+        )
 
 
 def stored_uploads(spark: SparkSession, out: str) -> DataFrame:
     """What ``start_capture_files`` holds for each file of each capture, even an empty or damaged one."""
     counts = {**VOLUME, "protocol_count": "count(DISTINCT protocol)"}
-    held = Table(spark, out, "file_packets").read().groupBy(*_SLOT).agg(*named(**counts, first_ts="min(ts)", last_ts="max(ts)"))
+    held = Table(spark, out, "file_packets").read().groupBy(*_SLOT).agg(
+        *named(**counts, first_ts="min(ts)", last_ts="max(ts)")
+    )
     uploads = Table(spark, out, "uploads").read().select(*_SLOT, "file_id")
     return uploads.join(held, _SLOT, "left").fillna(0, list(counts))
 
@@ -92,7 +100,9 @@ def start_packet_cleaning(
     The two tables are the only memory of what has been seen, so a copy is caught however long after
     the original it comes, and a replayed batch adds nothing.
     """
-    on_time, late = (Table(spark, feed.out, name, by_period(settings, "ts")) for name in ("on_time_packets", "late_packets"))
+    on_time, late = (
+        Table(spark, feed.out, name, by_period(settings, "ts")) for name in ("on_time_packets", "late_packets")
+    )
 
     def route(packets: DataFrame, _: int) -> None:
         fresh, missed = checkpoint(unseen_frames(packets, on_time, late)), is_late(deadline_seconds, settings)

@@ -26,7 +26,7 @@ from tapwatch.schemas import DELIVERED_PACKET, PREDICTION, WINDOW_KEY
 from tapwatch.session import checkpoint, concurrently
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources.gelf import AlertLog, Sender
-from tapwatch.sources.tables import Table, by_bucket, by_period
+from tapwatch.sources.tables import Table, by_capture_group, by_period
 from tapwatch.streaming.feed import Feed
 
 
@@ -35,7 +35,7 @@ def start_window_features(spark: SparkSession, feed: Feed, settings: Settings =
     table = Table(spark, feed.out, "features", by_period(settings))
 
     def store(revision: Revision) -> None:
-        table.upsert(revision.occupied.drop("last_received_at"), WINDOW_KEY, revision.periods)
+        table.upsert(revision.windows.drop("last_received_at"), WINDOW_KEY, revision.periods)
 
     return _start_revising(spark, feed, store, settings)
 
@@ -50,7 +50,7 @@ def start_alerts(
     table, alert_log = Table(spark, feed.out, "predictions", by_period(settings)), AlertLog(spark, feed.out, settings)
 
     def store(revision: Revision) -> None:
-        messages = checkpoint(_messages(revision.occupied.where("NOT is_edge"), detector, settings))
+        messages = checkpoint(_messages(revision.windows.where("NOT is_edge"), detector, settings))
         concurrently(
             spark,
             lambda: table.upsert(messages, WINDOW_KEY, revision.periods),
@@ -60,18 +60,20 @@ def start_alerts(
     return _start_revising(spark, feed, store, settings)
 
 
-def start_incidents(spark: SparkSession, feed: Feed, detector: Detector, settings: Settings = DEFAULTS) -> StreamingQuery:
+def start_incidents(
+    spark: SparkSession, feed: Feed, detector: Detector, settings: Settings = DEFAULTS
+) -> StreamingQuery:
     """Keep ``incidents`` current: an attack verdict opens a case, and the next normal one closes it.
 
     A late packet can change a verdict and so join, split or withdraw cases. The cases of each
     capture in a batch are therefore derived again from its stored ``verdicts``.
     """
     verdicts = Table(spark, feed.out, "verdicts", by_period(settings))
-    incidents = Table(spark, feed.out, "incidents", by_bucket("capture_id"))
+    incidents = Table(spark, feed.out, "incidents", by_capture_group())
     period = settings.partition_hours * HOUR_SECONDS
 
     def store(revision: Revision) -> None:
-        judged = predict_frozen(revision.occupied.where("NOT is_edge"), detector, settings)
+        judged = predict_frozen(revision.windows.where("NOT is_edge"), detector, settings)
         verdicts.upsert(judged.select(*WINDOW_KEY, "verdict", "binary_prediction"), WINDOW_KEY, revision.periods)
         opened = derive(revision.spans, opening=floor_time("first_window", period))
         starts = expand_range(opened, "start", "unix_seconds(opening)", "unix_seconds(last_window)", period)
@@ -118,7 +120,9 @@ def write_heartbeat(spark: SparkSession, source: str, now: datetime) -> None:
     small_table(spark, [row], DELIVERED_PACKET).write.mode("append").parquet(source)
 
 
-def _start_revising(spark: SparkSession, feed: Feed, store: Callable[[Revision], None], settings: Settings) -> StreamingQuery:
+def _start_revising(
+    spark: SparkSession, feed: Feed, store: Callable[[Revision], None], settings: Settings
+) -> StreamingQuery:
     history = DeliveryHistory(spark, feed.out, settings)
     return feed.start(feed.packets(spark), lambda packets, number: history.apply(f"batch-{number}", packets, store))
 

@@ -24,7 +24,9 @@ def read_capture(content: bytes | None) -> tuple[str | None, str, list[dict]]:
     try:
         for micros, link_type, length, frame in walk(io.BytesIO(content), len(content)):
             ts = EPOCH + timedelta(microseconds=micros)
-            records.append({"record_no": len(records) + 1, "ts": ts, "link_type": link_type, "length": length, "frame": frame})
+            records.append(
+                {"record_no": len(records) + 1, "ts": ts, "link_type": link_type, "length": length, "frame": frame}
+            )
     except EOFError:
         return file_format, "damaged", records
     return file_format, "ok", records

@@ -8,6 +8,7 @@ import struct
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -134,7 +135,10 @@ def pcap(records: list[tuple[int, bytes]], order: str = "<", nanos: bool = False
     parts = [struct.pack(order + "IHHiIII", 0xA1B23C4D if nanos else 0xA1B2C3D4, 2, 4, 0, 0, 65535, link_type)]
     for micros, frame in records:
         seconds, fraction = divmod(micros, 10**6)
-        parts += [struct.pack(order + "4I", seconds, fraction * 1000 + 999 if nanos else fraction, len(frame), len(frame)), frame]
+        parts += [
+            struct.pack(order + "4I", seconds, fraction * 1000 + 999 if nanos else fraction, len(frame), len(frame)),
+            frame,
+        ]
     return b"".join(parts)
 
 
@@ -161,7 +165,14 @@ def pcapng(records: list[tuple[int, bytes]], order: str = "<", nanos: bool = Fal
 def uploads(spark: SparkSession, contents: list[bytes | None], **columns: list) -> DataFrame:
     """Capture files; unless ``columns`` says otherwise, the rotated files of one capture."""
     rows = [
-        {"file_id": number, "capture_id": 1, "file_no": number, "file_name": "a.pcap", "uploaded_at": START, "content": content}
+        {
+            "file_id": number,
+            "capture_id": 1,
+            "file_no": number,
+            "file_name": "a.pcap",
+            "uploaded_at": START,
+            "content": content,
+        }
         | {name: column[number] for name, column in columns.items()}
         for number, content in enumerate(contents)
     ]
@@ -176,3 +187,43 @@ def write_uploads(folder: Path, files: list[dict]) -> str:
         name = ",".join(f"{tag}={value}" for tag, value in tags.items())
         (folder / f"{name}.pcap").write_bytes(file["content"] or b"")
     return str(folder)
+
+
+def onnx_model(layers: list[dict]) -> bytes:
+    """A dense network in ONNX's protobuf encoding, as another framework would export it."""
+
+    def varint(number: int) -> bytes:
+        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
+
+    def message(*fields: tuple[int, int | str | bytes]) -> bytes:
+        parts = []
+        for number, value in fields:
+            body = value.encode() if isinstance(value, str) else value
+            parts += [varint(number * 8), varint(body)] if isinstance(body, int) else [
+                varint(number * 8 + 2),
+                varint(len(body)),
+                body,
+            ]
+        return b"".join(parts)
+
+    def tensor(name: str, values: list) -> bytes:
+        array = np.array(values, np.float32)
+        return message(*((1, size) for size in array.shape), (2, 1), (8, name), (9, array.tobytes()))
+
+    def port(name: str, width: int) -> bytes:
+        shape = message((1, message((2, "rows"))), (1, message((1, width))))
+        return message((1, name), (2, message((1, message((1, 1), (2, shape))))))
+
+    graph = [
+        (2, "dense"),
+        (11, port("x0", len(layers[0]["weights"]))),
+        (12, port(f"x{len(layers)}", len(layers[-1]["bias"]))),
+    ]
+    for n, layer in enumerate(layers):
+        graph += [
+            (1, message((1, f"x{n}"), (1, f"w{n}"), (1, f"b{n}"), (2, f"z{n}"), (4, "Gemm"))),
+            (1, message((1, f"z{n}"), (2, f"x{n + 1}"), (4, layer["activation"].title()))),
+            (5, tensor(f"w{n}", layer["weights"])),
+            (5, tensor(f"b{n}", layer["bias"])),
+        ]
+    return message((1, 8), (7, message(*graph)), (8, message((2, 13))))

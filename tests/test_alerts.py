@@ -17,7 +17,11 @@ from tests.builders import at
 from tests.compare import assert_same_rows, read_table, records, run_sql, values
 
 CLASSES = {"Hydra": "Somebody's guessing passwords", "Regular_traffic": "All is well"}
-PREDICTIONS = dict(zip((*schemas.WINDOW_KEY, *schemas.PREDICTION), "bigint timestamp string string double double double string".split()))
+PREDICTIONS = dict(
+    zip(
+        (*schemas.WINDOW_KEY, *schemas.PREDICTION), "bigint timestamp string string double double double string".split()
+    )
+)
 WINDOWS = [
     (1, at(0), "Hydra", "Regular_traffic", 0.57, 0.29, 0.97125, "attack"),
     (2, at(0), "Regular_traffic", "Hydra", 1.0, 0.0, 0.00001, "normal"),
@@ -39,7 +43,10 @@ def parse(content):
 def test_messages_hold_only_the_facts_that_apply(spark):
     messages = alerts.with_messages(small_table(spark, WINDOWS, PREDICTIONS), CLASSES)
     assert [row[1:] for row in values(messages, "capture_id", *alerts.MESSAGES)] == [
-        ("Somebody's guessing passwords (confidence 57.0%). Runner-up: Regular_traffic (29.0%).", "Verdict: attack (score 97.13%)."),
+        (
+            "Somebody's guessing passwords (confidence 57.0%). Runner-up: Regular_traffic (29.0%).",
+            "Verdict: attack (score 97.13%).",
+        ),
         ("All is well (confidence 100.0%).", "Verdict: normal (score 0.0%)."),
         ("Somebody's guessing passwords (confidence 99.0%). Runner-up: Regular_traffic (0.0%).", "Verdict: equivocal."),
     ]
@@ -49,7 +56,9 @@ def test_the_log_is_nul_terminated_gelf(spark, out):
     given, log = log_records(spark, WINDOWS), AlertLog(spark, out)
     log.publish(given)
     written = [record for path in sorted(Path(out, "alerts").glob("*/part-*")) for record in parse(path.read_bytes())]
-    assert [(record["_capture_id"], record["_send_order"]) for record in written] == [(n, k) for n in (1, 2, 3) for k in (1, 2)]
+    assert [(record["_capture_id"], record["_send_order"]) for record in written] == [
+        (n, k) for n in (1, 2, 3) for k in (1, 2)
+    ]
     assert written[1] == {
         "version": "1.1",
         "timestamp": at(0).timestamp(),
@@ -71,7 +80,9 @@ def test_only_new_and_revised_alerts_are_sent(spark, tmp_path, out):
     def publish(windows):
         inbox = tmp_path / uuid.uuid4().hex
         inbox.mkdir()
-        AlertLog(spark, out).publish(log_records(spark, windows), lambda sent: (inbox / uuid.uuid4().hex).write_bytes(b"".join(sent)))
+        AlertLog(spark, out).publish(
+            log_records(spark, windows), lambda sent: (inbox / uuid.uuid4().hex).write_bytes(b"".join(sent))
+        )
         return [record for path in inbox.iterdir() for record in parse(path.read_bytes())]
 
     first = publish(WINDOWS)
@@ -110,11 +121,20 @@ def test_alerts_of_the_archive(spark, data_dir, out):
     for row in messages:
         percents = [row[name] for name in ("score_percent", "runner_up_percent") if row[name] is not None]
         assert [float(number) for number in re.findall(r"([\d.]+)%", row["message"])] == percents
-        assert wording.get(row["outcome"], row["outcome"]) in row["message"] and (row["runner_up"] or "") in row["message"]
+        assert wording.get(row["outcome"], row["outcome"]) in row["message"]
+        assert (row["runner_up"] or "") in row["message"]
 
     sensors = {row["capture_id"]: row["sensor"] for row in read_table(data_dir, "captures").to_pylist()}
-    published = values(detection.publish_alerts(spark, data_dir, out), *schemas.WINDOW_KEY, "outcome", "host", "short_message")
+    published = values(
+        detection.publish_alerts(spark, data_dir, out), *schemas.WINDOW_KEY, "outcome", "host", "short_message"
+    )
     assert published == sorted(
-        (row["capture_id"], row["window_start"], row["outcome"], sensors.get(row["capture_id"]) or "unknown", f"{row['module']}: {row['message']}")
+        (
+            row["capture_id"],
+            row["window_start"],
+            row["outcome"],
+            sensors.get(row["capture_id"]) or "unknown",
+            f"{row['module']}: {row['message']}",
+        )
         for row in messages
     )

@@ -27,7 +27,9 @@ def read(content):
 
 
 def test_a_file_written_out_by_hand():
-    content = bytes.fromhex("d4c3b2a1 02000400 00000000 00000000 03000000 01000000 80009265 2a000000 03000000 ea050000 aabbcc")
+    content = bytes.fromhex(
+        "d4c3b2a1 02000400 00000000 00000000 03000000 01000000 80009265 2a000000 03000000 ea050000 aabbcc"
+    )
     assert read(content) == ("pcap", "ok", [(START_MICROS + 42, 1, 1514, b"\xaa\xbb\xcc")])
 
 
@@ -54,7 +56,9 @@ def test_a_new_section_resets_byte_order_and_interfaces():
 
 def test_binary_resolution_and_time_offset_are_applied():
     options = struct.pack("<HHB3xHHq", 9, 1, 0x80 | 10, 14, 8, 100)
-    content = pcapng([]) + block(1, struct.pack("<HHI", 1, 0, 0) + options) + block(6, struct.pack("<5I", 2, 0, 1536, 0, 0))
+    content = pcapng([]) + block(1, struct.pack("<HHI", 1, 0, 0) + options) + block(
+        6, struct.pack("<5I", 2, 0, 1536, 0, 0)
+    )
     assert read(content)[2] == [(101_500_000, 1, 0, b"")]
 
 

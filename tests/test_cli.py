@@ -15,6 +15,7 @@ FIXED_ROWS = {
     "feature_correlations": 528,
     "feature_drift": 33,
     "input_importance": 111,
+    "list_model_inputs": 111,
     "manifest_coverage": 111,
     "threshold_sweep": 101,
     "vocabulary_drift": 43,
@@ -35,10 +36,25 @@ def test_train_then_detect_then_watch(spark, small_data_dir, tmp_path, capsys):
     packets(spark, [packet(0), packet(30), packet(60)]).write.parquet(str(source))
 
     main(["train-detector", small_data_dir, "--out", str(models)], spark)
-    main(["detect", str(captures), "--models", str(models), "--out", f"{tmp_path}/batch", "--window-seconds", "10"], spark)
+    main(
+        ["detect", str(captures), "--models", str(models), "--out", f"{tmp_path}/batch", "--window-seconds", "10"],
+        spark,
+    )
     assert values(Table(spark, f"{tmp_path}/batch", "predictions").read(), "window_start") == [at(10), at(20)]
     assert "predicted_class_1" in capsys.readouterr().out
-    main(["watch-alerts", str(source), "--models", str(models), "--checkpoint", f"{tmp_path}/state", "--out", f"{tmp_path}/live"], spark)
+    main(
+        [
+            "watch-alerts",
+            str(source),
+            "--models",
+            str(models),
+            "--checkpoint",
+            f"{tmp_path}/state",
+            "--out",
+            f"{tmp_path}/live",
+        ],
+        spark,
+    )
     assert values(AlertLog(spark, f"{tmp_path}/live").read(), "window_start") == [at(30), at(30)]
 
 

@@ -8,13 +8,17 @@ import pytest
 from tapwatch import Settings, schemas
 from tapwatch.operators.alerts import MESSAGES
 from tapwatch.operators.decode import load_rules
+from tapwatch.operators.features import window_features
+from tapwatch.operators.scoring import predict_captures
 from tapwatch.plans import detection, ingest
 from tapwatch.plans.sql import statement
 from tapwatch.sources.archive import Archive
+from tapwatch.sources.feature_csv import HEADER
 from tapwatch.sources.gelf import AlertLog
+from tapwatch.sources.models import ModelError
 from tapwatch.sources.tables import Table
 from tests import brute_force
-from tests.builders import at, pcap, pcapng, table, tcp_frame, timed, write_uploads
+from tests.builders import at, onnx_model, pcap, pcapng, table, tcp_frame, timed, write_uploads
 from tests.compare import assert_same_rows, read_table, records, run_sql, values
 
 
@@ -47,8 +51,14 @@ def test_ingest_numbers_frames_across_files_and_repeats_nothing(spark, capture_f
     for _ in range(2):
         found = ingest.ingest_capture_folder(spark, capture_folder, out, rules)
     assert_same_rows(found, [brute_force.pick(row, *schemas.PACKET) for row in decoded])
-    assert {path.name for path in Path(out, "packets").glob("packet*")} == {f"packet_date={row['ts'].date()}" for row in decoded}
-    bad = [(row["file_id"], row["status"]) for row in brute_force.audit_table(files) if row["status"] != "ok" and not row["replaced"]]
+    assert {path.name for path in Path(out, "packets").glob("packet*")} == {
+        f"packet_date={row['ts'].date()}" for row in decoded
+    }
+    bad = [
+        (row["file_id"], row["status"])
+        for row in brute_force.audit_table(files)
+        if row["status"] != "ok" and not row["replaced"]
+    ]
     assert bad and values(Table(spark, out, "rejected_files").read(), "file_id", "reason") == sorted(bad)
 
 
@@ -78,7 +88,9 @@ def test_format_and_rotation_do_not_change_predictions(spark, small_data_dir, tm
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     baseline = f"{small_data_dir}/baseline_windows.parquet"
-    found = detection.detect_threats_in_folder(spark, str(tmp_path), small_data_dir, baseline, settings=Settings(window_seconds=20))
+    found = detection.detect_threats_in_folder(
+        spark, str(tmp_path), small_data_dir, baseline, settings=Settings(window_seconds=20)
+    )
     whole, rotated = (found.where(f"capture_id = {capture}").drop("capture_id") for capture in (1, 2))
     assert values(found, "window_start") == [at(20), at(20), at(40), at(40), at(60), at(60)]
     assert records(whole.orderBy("window_start")) == records(rotated.orderBy("window_start"))
@@ -93,6 +105,29 @@ def test_stored_windows_are_scored_file_by_file(spark, data_dir, tmp_path, out):
     assert_same_rows(found, run_sql(statement("stored_window_predictions"), data_dir))
 
 
+def test_exported_models_and_a_csv_baseline_serve_like_stored_ones(spark, small_data_dir, tmp_path):
+    pytest.importorskip("onnxruntime")
+    for model in read_table(small_data_dir, "stored_models").to_pylist():
+        (tmp_path / f"{model['model_name']}.onnx").write_bytes(onnx_model(model["layers"]))
+        (tmp_path / f"{model['model_name']}.txt").write_text(model["manifest"].replace("ssh_count", "SSH_count"))
+    baseline = read_table(small_data_dir, "baseline_windows").to_pandas()
+    baseline.to_csv(tmp_path / "baseline.csv", header=HEADER, index=False, date_format="%Y-%m-%d %H:%M:%S")
+
+    detector = detection.load_detector(spark, str(tmp_path), str(tmp_path / "baseline.csv"))
+    found = predict_captures(window_features(Archive(spark, small_data_dir).packets), detector)
+    found = records(found.orderBy(*schemas.WINDOW_KEY))
+    expected = run_sql(f"{statement('detect_threats')} ORDER BY ALL", small_data_dir).to_pylist()
+    assert [row["predicted_class_1"] for row in found] == [row["predicted_class_1"] for row in expected]
+    # The ONNX runtime computes in 32 bits.
+    assert [row["binary_prediction"] for row in found] == pytest.approx(
+        [row["binary_prediction"] for row in expected], abs=1e-5
+    )
+
+    (tmp_path / "binary.txt").write_text("ssh_count")
+    with pytest.raises(ModelError, match="takes 40 inputs, but its manifest names 1"):
+        detection.load_detector(spark, str(tmp_path), str(tmp_path / "baseline.csv"))
+
+
 def test_evidence_files_hold_exactly_the_frames_of_attack_windows(spark, data_dir, decoded, predictions, out):
     attacks = {(row["capture_id"], row["window_start"]) for row in predictions if row["verdict"] == "attack"}
     expected = defaultdict(list)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tapwatch import Settings
 from tapwatch.operators.features import as_flows, sliding_features, summarise, window_features
 from tapwatch.plans import features
-from tapwatch.schemas import NUMBER_TYPES, SchemaError
+from tapwatch.schemas import SchemaError
 from tapwatch.sources.archive import Archive
 from tests.builders import OUTSIDE, A, B, at, data_folder, packet, packets, random_packets
 from tests.compare import assert_same_rows, records, values
@@ -76,7 +76,9 @@ def test_window_subnet_limit_and_list_size_are_parameters(spark):
     found = window_features(packets(spark, TWELVE_PACKETS), settings)
     assert values(found, "window_start") == [at(seconds) for seconds in (20, 40, 60, 80, 100)]
     first = found.where("all_packets_count = 7")
-    assert values(first, "internal_packets_count", "all_small_packet_count", "top_5_protocols") == [(6, 2, ["HTTP", "TCP"])]
+    assert values(
+        first, "internal_packets_count", "all_small_packet_count", "top_5_protocols"
+    ) == [(6, 2, ["HTTP", "TCP"])]
 
 
 def test_loose_destination_takes_in_the_look_alike_subnet(spark):
@@ -126,7 +128,9 @@ def test_the_slide_must_divide_the_window(spark):
         sliding_features(packets(spark, TWELVE_PACKETS), 7)
 
 
-@pytest.mark.parametrize("wrong", [{"window_seconds": 0}, {"list_size": 1.5}, {"subnet_prefix": ""}, {"normal_below": 0.9}])
+@pytest.mark.parametrize(
+    "wrong", [{"window_seconds": 0}, {"list_size": 1.5}, {"subnet_prefix": ""}, {"normal_below": 0.9}]
+)
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         Settings(**wrong)

@@ -31,14 +31,19 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_spread_follows_a_long_chain_of_equal_times_but_never_goes_back(spark):
     chain = [packet(10, *pair) for pair in itertools.pairwise(HOSTS[::-1])]
-    given = packets(spark, [*scan(10, HOSTS[-1]), *chain, packet(9, HOSTS[0], A), packet(11, HOSTS[0], B), packet(12, capture_id=2)])
+    given = packets(
+        spark, [*scan(10, HOSTS[-1]), *chain, packet(9, HOSTS[0], A), packet(11, HOSTS[0], B), packet(12, capture_id=2)]
+    )
     found = values(graphs.scan_spread(given, port_scan_sources(given)), "addr", "reached_at", "is_scanner")
     assert found == [*((host, at(10), host == HOSTS[-1]) for host in HOSTS), (B, at(11), False)]
 
 
 def test_spread_is_the_same_when_a_capture_is_cut_into_many_chunks(spark):
     draw = random.Random(3)
-    rows = [packet(draw.randrange(40), *draw.sample(HOSTS[:120], 2), capture_id=draw.choice([1, 1, 2])) for _ in range(1_200)]
+    rows = [
+        packet(draw.randrange(40), *draw.sample(HOSTS[:120], 2), capture_id=draw.choice([1, 1, 2]))
+        for _ in range(1_200)
+    ]
     given = packets(spark, rows + scan(3, HOSTS[0]) + scan(35, HOSTS[1]) + scan(0, HOSTS[2], capture_id=2))
     expected = run_sql(statement("scan_spread"), packets=given)
     assert expected.num_rows > 50
@@ -56,7 +61,9 @@ def assert_ranked_like_power_iteration(found, rows):
         rank = 0.15 / len(hosts) + 0.85 * (passed + rank[sent == 0].sum() / len(hosts))
 
     found = sorted(records(found), key=lambda row: row["addr"])
-    assert [(row["addr"], row["packets_sent"], row["packets_received"]) for row in found] == list(zip(hosts, sent, received))
+    assert [
+        (row["addr"], row["packets_sent"], row["packets_received"]) for row in found
+    ] == list(zip(hosts, sent, received))
     assert [row["centrality"] for row in found] == pytest.approx(rank, rel=0.008)
     assert sum(row["centrality"] for row in found) == pytest.approx(1)
 
@@ -67,5 +74,11 @@ def test_rank_of_the_archive(spark, data_dir):
 
 def test_rank_converges_on_one_way_cycles_sinks_and_self_traffic(spark):
     ring = [packet(0, HOSTS[place], HOSTS[(place + 1) % 4]) for place in range(4)]
-    rows = [*ring, *(packet(0, host, HOSTS[0]) for host in HOSTS[4:30]), packet(0, HOSTS[4], "sink"), packet(0, A, A), packet(0, A, None)]
+    rows = [
+        *ring,
+        *(packet(0, host, HOSTS[0]) for host in HOSTS[4:30]),
+        packet(0, HOSTS[4], "sink"),
+        packet(0, A, A),
+        packet(0, A, None),
+    ]
     assert_ranked_like_power_iteration(graphs.host_rank(packets(spark, rows)), rows)

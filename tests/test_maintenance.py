@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tapwatch import Settings, schemas
+from tapwatch import Settings
 from tapwatch.plans import maintenance
 from tapwatch.plans.revisions import DeliveryHistory
 from tapwatch.plans.sql import statement
@@ -28,7 +28,9 @@ def test_every_frame_is_stored_once_under_the_day_it_was_captured(spark, out):
     random.Random(0).shuffle(rows)
     for delivery in (rows[:300], [], rows[200:], rows[:300]):
         stored = maintenance.merge_packet_delivery(packets(spark, delivery), out)
-    assert_same_rows(stored, run_sql("SELECT DISTINCT *, ts::DATE AS packet_date FROM packets", packets=packets(spark, rows)))
+    assert_same_rows(
+        stored, run_sql("SELECT DISTINCT *, ts::DATE AS packet_date FROM packets", packets=packets(spark, rows))
+    )
 
     before = set(Path(out).rglob("part-*"))
     maintenance.merge_packet_delivery(packets(spark, [*rows[:50], packet(5, capture_id=9)]), out)
@@ -41,8 +43,12 @@ def test_features_equal_those_of_all_packets_so_far_after_each_delivery(spark, o
     middle, delivered = rows[60:110], []
     for number, delivery in enumerate([middle[::2], rows[140:], [], rows[:60] + middle[1::2] + rows[110:140]]):
         delivered += delivery
-        stored = maintenance.upsert_window_features(f"d{number}", packets(spark, delivery), out, Settings(partition_hours=1))
-        assert_same_rows(stored.drop("last_received_at"), run_sql(statement("window_features"), packets=packets(spark, delivered)))
+        stored = maintenance.upsert_window_features(
+            f"d{number}", packets(spark, delivery), out, Settings(partition_hours=1)
+        )
+        assert_same_rows(
+            stored.drop("last_received_at"), run_sql(statement("window_features"), packets=packets(spark, delivered))
+        )
 
 
 def test_an_interrupted_delivery_is_completed_and_an_applied_one_skipped(spark, out):
@@ -53,7 +59,10 @@ def test_an_interrupted_delivery_is_completed_and_an_applied_one_skipped(spark,
         DeliveryHistory(spark, out).apply("late", late, stop)
     for name, delivery in (("late", late), ("late", late), ("first", first)):
         stored = maintenance.upsert_window_features(name, delivery, out)
-    assert values(stored, "window_start", "all_packets_count", "last_received_at") == [(at(30), 2, at(500)), (at(60), 0, None)]
+    assert values(stored, "window_start", "all_packets_count", "last_received_at") == [
+        (at(30), 2, at(500)),
+        (at(60), 0, None),
+    ]
     assert not DeliveryHistory(spark, out).apply("late", late, stop)
 
 
@@ -62,7 +71,7 @@ def test_a_delivery_revises_only_its_own_windows_and_former_edges(spark, out):
     everything = [packet(30 * window, capture_id=capture) for capture in (1, 2) for window in range(10)]
     history.apply("all", packets(spark, everything), revisions.append)
     history.apply("more", packets(spark, [packet(125), packet(300)]), revisions.append)
-    revised = values(revisions[1].occupied, "capture_id", "window_start", "is_edge")
+    revised = values(revisions[1].windows, "capture_id", "window_start", "is_edge")
     assert revised == [(1, at(120), False), (1, at(270), False), (1, at(300), True)]
 
 
@@ -79,7 +88,10 @@ def test_merging_the_same_files_again_adds_nothing_to_the_baseline(spark, data_d
 
     added, total = (sum(row[name] for row in first.values()) for name in ("rows_added", "rows_after"))
     stored = spark.read.parquet(f"{out}/baseline_windows.parquet")
-    assert added and values(stored.groupBy("origin").count(), "origin", "count") == [("baseline", total - added), ("file", added)]
+    assert added and values(stored.groupBy("origin").count(), "origin", "count") == [
+        ("baseline", total - added),
+        ("file", added),
+    ]
     assert values(read_baseline(spark, f"{out}/baseline_windows.parquet"), "count(DISTINCT row_id)") == [total]
     assert "missing_label" in values(Table(spark, out, "rejected_feature_lines").read(), "reason")
 
@@ -102,4 +114,6 @@ def test_a_backfill_resumes_after_a_stop_and_starts_over_for_new_settings(spark,
 
     assert_same_rows(maintenance.backfill_detection(spark, small_data_dir, out, on_written=stop), account)
     never = maintenance.backfill_detection(spark, small_data_dir, out, Settings(attack_above=1), batches=1)
-    assert values(never, "sum(attack_windows)", "sum(window_count)") == [(0, sum(row["window_count"] for row in account))]
+    assert values(never, "sum(attack_windows)", "sum(window_count)") == [
+        (0, sum(row["window_count"] for row in account))
+    ]

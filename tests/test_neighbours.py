@@ -16,7 +16,9 @@ def distances(queries, points):
 def test_no_neighbour_is_further_than_the_slack_allows(spark, slack, block_size):
     draw = np.random.default_rng(1)
     points = np.vstack([draw.normal(0, 0.001, (200, 5)), draw.uniform(-1, 1, (400, 5))])
-    queries = np.vstack([draw.normal(0, 0.002, (100, 5)), draw.uniform(-3, 3, (100, 5)), points[:3], draw.normal(500, 1, (40, 5))])
+    queries = np.vstack(
+        [draw.normal(0, 0.002, (100, 5)), draw.uniform(-3, 3, (100, 5)), points[:3], draw.normal(500, 1, (40, 5))]
+    )
     found = nearest(
         small_table(spark, zip(queries.tolist()), {"vector": "array<double>"}),
         small_table(spark, enumerate(points.tolist()), {"point_id": "bigint", "vector": "array<double>"}),
@@ -35,9 +37,12 @@ def test_every_stored_window_gets_a_near_baseline_row(spark, data_dir):
     ranges = np.ptp(number_matrix(baseline), axis=0)
     ranges[ranges == 0] = 1
     places = {row_id: place for place, row_id in enumerate(baseline["row_id"].to_pylist())}
-    found = {(row["file_id"], row["line_no"]): row for row in records(training.nearest_baseline_windows(spark, data_dir))}
+    found = {
+        (row["file_id"], row["line_no"]): row for row in records(training.nearest_baseline_windows(spark, data_dir))
+    }
     assert len(found) == windows.num_rows
-    for window, to_all in zip(windows.to_pylist(), distances(number_matrix(windows) / ranges, number_matrix(baseline) / ranges)):
+    all_pairs = distances(number_matrix(windows) / ranges, number_matrix(baseline) / ranges)
+    for window, to_all in zip(windows.to_pylist(), all_pairs):
         row = found[window["file_id"], window["line_no"]]
         place = places[row["neighbour_row_id"]]
         assert row["neighbour_label"] == baseline["label"][place].as_py()

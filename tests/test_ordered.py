@@ -26,7 +26,10 @@ def test_running_aggregates_cross_chunks(spark, chunking):
     pick = random.Random(1).choice
     rows = [(pick(["hot", "hot", "cold", None]), place, pick([None, -4, 1, 9, place])) for place in range(-300, 700)]
     given = small_table(spark, rows, {"key": "string", "place": "bigint", "amount": "bigint"})
-    chunked = given.selectExpr("*", "floor(place / 7) AS chunk") if chunking == "natural" else balanced_chunks(given, ["place"], 9)
+    if chunking == "natural":
+        chunked = given.selectExpr("*", "floor(place / 7) AS chunk")
+    else:
+        chunked = balanced_chunks(given, ["place"], 9)
     found = running(chunked, ["key"], "chunk", ["place"], total=("sum", "amount"), peak=("max", "amount"))
     expected = """SELECT *, (sum(amount) OVER w)::BIGINT AS total, max(amount) OVER w AS peak
         FROM amounts WINDOW w AS (PARTITION BY key ORDER BY place)"""
@@ -36,9 +39,17 @@ def test_running_aggregates_cross_chunks(spark, chunking):
 @pytest.mark.parametrize("gap", [0, 1, 3])
 def test_spans_merge_across_chunks(spark, gap):
     draw = random.Random(gap)
-    spans = [("sparse", start, start + draw.choice([0, 0, 1, 2])) for start in draw.choices(range(-20_000, 20_000), k=9_000)]
+    spans = [
+        ("sparse", start, start + draw.choice([0, 0, 1, 2])) for start in draw.choices(range(-20_000, 20_000), k=9_000)
+    ]
     spans += [("unbroken", start, start + 1) for start in range(0, 30_000, 1 + gap)]
-    spans += [("nested", 0, 25_000), ("nested", 13_000, 13_001), ("nested", 25_000 + gap, 26_000), (None, 5, 5), (None, 5, 5)]
+    spans += [
+        ("nested", 0, 25_000),
+        ("nested", 13_000, 13_001),
+        ("nested", 25_000 + gap, 26_000),
+        (None, 5, 5),
+        (None, 5, 5),
+    ]
 
     expected = []
     for key, group in itertools.groupby(sorted(spans, key=lambda span: (str(span[0]), span[1])), lambda span: span[0]):
@@ -66,7 +77,10 @@ def test_a_pause_of_exactly_thirty_seconds_ends_a_burst(spark):
     times = [0, 1, 2, 31.999999, 32, 62, 62, 63, 64, 65, 200]
     rows = [packet(time, protocol="SSH", dst_port=22, src_port=1000 + number) for number, time in enumerate(times)]
     found = ssh_bursts(packets(spark, [*rows, rows[0]]))
-    assert values(found, "first_ts", "last_ts", "connections", "packet_count") == [(at(0), at(32), 5, 6), (at(62), at(65), 5, 5)]
+    assert values(found, "first_ts", "last_ts", "connections", "packet_count") == [
+        (at(0), at(32), 5, 6),
+        (at(62), at(65), 5, 5),
+    ]
 
 
 def test_only_a_normal_verdict_closes_an_incident_even_days_later(spark):

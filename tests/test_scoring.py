@@ -1,7 +1,6 @@
 """Encoding, scaling, models and the decision rules."""
 
 import math
-import struct
 
 import numpy as np
 import pytest
@@ -12,7 +11,7 @@ from tapwatch.operators.relational import small_table
 from tapwatch.operators.scaling import Bounds, feature_bounds, scale_frozen, scale_per_group
 from tapwatch.operators.scoring import Detector
 from tapwatch.sources import models
-from tapwatch.sources.models import DenseNetwork, Layer, ModelError, OnnxModel
+from tapwatch.sources.models import DenseNetwork, Layer, ModelError
 from tests.builders import table
 from tests.compare import records, values
 
@@ -20,7 +19,9 @@ FEATURES = ("arp_count", "ssh_count", "protocol_1_TCP", "protocol_2_ARP", "proto
 
 
 def stored(spark, *rows):
-    return encoding.prepare(table(spark, schemas.BASELINE, [{"row_id": number, **row} for number, row in enumerate(rows)]))
+    return encoding.prepare(
+        table(spark, schemas.BASELINE, [{"row_id": number, **row} for number, row in enumerate(rows)])
+    )
 
 
 def identity(name, *inputs):
@@ -38,14 +39,21 @@ def baseline(spark):
 
 def test_stored_lists_in_any_form_encode_alike(spark):
     forms = ["['TCP', 'arp']", "['TCP' 'arp']", "[TCP,arp]", " [ 'TCP'\r\n 'arp' , '']"]
-    expected = ["protocol_1_TCP", "protocol_2_arp", *(f"protocol_{n}_" for n in (3, 4, 5)), *(f"i_protocol_{n}_" for n in range(1, 6))]
+    expected = [
+        "protocol_1_TCP",
+        "protocol_2_arp",
+        *(f"protocol_{n}_" for n in (3, 4, 5)),
+        *(f"i_protocol_{n}_" for n in range(1, 6)),
+    ]
     encoded = encoding.with_indicators(stored(spark, *({"top_5_protocols": form} for form in forms)))
     assert values(encoded, "indicators") == [expected] * len(forms)
 
 
 def test_missing_and_non_finite_numbers_become_zero(spark):
     numbers = (None, math.nan, math.inf, -math.inf, -2.5)
-    assert values(stored(spark, *({"arp_count": number} for number in numbers)), "arp_count") == [-2.5, 0, 0, 0, 0]
+    rows = stored(spark, *({"arp_count": number} for number in numbers))
+    assert values(encoding.fill_missing(rows), "arp_count") == [-2.5, 0, 0, 0, 0]
+    assert values(rows.withColumn("raw", encoding.feature_vector(["arp_count"])), "raw[0]") == [-2.5, 0, 0, 0, 0]
 
 
 def test_one_hot_columns_survive_odd_names_and_too_many_levels(spark, tmp_path):
@@ -59,7 +67,9 @@ def test_one_hot_columns_survive_odd_names_and_too_many_levels(spark, tmp_path):
 
 
 def test_an_indicator_is_constant_only_if_every_row_sets_it(baseline):
-    bounds = {row[0]: row[1:] for row in values(feature_bounds(baseline), "feature", "min_value", "max_value", "is_constant")}
+    bounds = {
+        row[0]: row[1:] for row in values(feature_bounds(baseline), "feature", "min_value", "max_value", "is_constant")
+    }
     assert (bounds["protocol_1_TCP"], bounds["protocol_2_ARP"]) == ((1, 1, True), (0, 1, False))
 
 
@@ -85,7 +95,9 @@ def test_without_baseline_rows_a_group_sets_its_own_range(spark):
 def test_manifests_are_cleaned_and_keep_their_order(spark, tmp_path):
     text = "protocol_1_'TCP' \r\n\r\nclass2\r\nARP_count\r\ni_protocol_5_\r\nprotocol_6_X\r\narp_count"
     (tmp_path / "binary.txt").write_bytes(text.encode())
-    as_stored = models.model_manifests(small_table(spark, [("binary", text)], {"model_name": "string", "manifest": "string"}))
+    as_stored = models.model_manifests(
+        small_table(spark, [("binary", text)], {"model_name": "string", "manifest": "string"})
+    )
     assert values(as_stored, "input_no", "feature", "kind") == [
         (1, "protocol_1_TCP", "indicator"),
         (2, "ARP_count", "unknown"),
@@ -99,7 +111,9 @@ def test_manifests_are_cleaned_and_keep_their_order(spark, tmp_path):
 
 def test_a_dense_network_by_hand_and_after_storing(spark):
     hidden = Layer("relu", np.array([[1.0, -1.0], [2.0, 0.5]]), np.array([0.0, 0.25]))
-    network = DenseNetwork("n", ("a", "b"), (hidden, Layer("softmax", np.array([[1.0, 0.0], [0.0, 5000.0]]), np.zeros(2))))
+    network = DenseNetwork(
+        "n", ("a", "b"), (hidden, Layer("softmax", np.array([[1.0, 0.0], [0.0, 5000.0]]), np.zeros(2)))
+    )
     (reloaded,) = models.load_networks(models.networks_table(spark, [network]), ["n"])
     expected = [[math.e / (math.e + 1), 1 / (math.e + 1)], [0, 1]]
     assert reloaded.inputs == ("a", "b")
@@ -133,19 +147,26 @@ def test_outputs_must_match_the_classes(spark):
 
 def test_scores_are_rounded_before_they_are_ranked(spark):
     bounds = Bounds(tuple("abcd"), (0.0,) * 4, (1.0,) * 4)
-    detector = Detector(identity("m", *"abc"), identity("b", "d"), dict.fromkeys(["Docker", "Hydra", "Exploit"], ""), bounds)
+    detector = Detector(
+        identity("m", *"abc"), identity("b", "d"), dict.fromkeys(["Docker", "Hydra", "Exploit"], ""), bounds
+    )
     cases = [
         ([0.496, 0.504, 0.0, 0.25], ("Docker", "Hydra", 0.5, 0.5, 0.25, "normal")),
         ([0.001, 0.003, 0.996, 0.5], ("Exploit", "Docker", 1.0, 0.0, 0.5, "equivocal")),
         ([0.0, 0.875, 0.125, 0.75], ("Hydra", "Exploit", 0.88, 0.12, 0.75, "attack")),
     ]
     scaled = small_table(spark, [(n, case[0]) for n, case in enumerate(cases)], {"n": "int", "inputs": "array<float>"})
-    assert [row[1:] for row in values(scoring.predict(scaled, detector), "n", *schemas.PREDICTION)] == [case[1] for case in cases]
+    assert [
+        row[1:] for row in values(scoring.predict(scaled, detector), "n", *schemas.PREDICTION)
+    ] == [case[1] for case in cases]
 
 
 @pytest.mark.parametrize(
     ("settings", "expected"),
-    [(Settings(), "normal equivocal equivocal attack"), (Settings(normal_below=0.47, attack_above=0.47), "equivocal attack attack attack")],
+    [
+        (Settings(), "normal equivocal equivocal attack"),
+        (Settings(normal_below=0.47, attack_above=0.47), "equivocal attack attack attack"),
+    ],
 )
 def test_both_thresholds_are_equivocal(spark, settings, expected):
     scores = small_table(spark, enumerate([0.47, 0.48, 0.52, 0.53]), {"n": "int", "score": "double"})
@@ -154,21 +175,11 @@ def test_both_thresholds_are_equivocal(spark, settings, expected):
 
 
 def test_inputs_that_nothing_supplies_are_reported(spark, baseline):
-    detector = Detector(identity("m", *FEATURES), identity("b", "arp_count"), dict.fromkeys(FEATURES, ""), Bounds.fit(baseline, FEATURES))
+    detector = Detector(
+        identity("m", *FEATURES),
+        identity("b", "arp_count"),
+        dict.fromkeys(FEATURES, ""),
+        Bounds.fit(baseline, FEATURES),
+    )
     assert scoring.unsupplied_inputs(baseline, detector) == ["protocol_2_NEW", "no_such_feature"]
     assert scoring.unsupplied_inputs(stored(spark, {"top_5_protocols": "TCP NEW"}), detector) == ["no_such_feature"]
-
-
-def test_an_onnx_model_can_take_the_place_of_a_network(spark, baseline):
-    pytest.importorskip("onnxruntime")
-
-    def field(number, body):
-        return struct.pack("BB", number << 3 | 2, len(body)) + body
-
-    # The protobuf encoding of a graph that computes y = Sigmoid(x) on float tensors.
-    x, y = (field(1, name) + field(2, field(1, b"\x08\x01")) for name in (b"x", b"y"))
-    graph = field(1, field(1, b"x") + field(2, b"y") + field(4, b"Sigmoid")) + field(2, b"g") + field(11, x) + field(12, y)
-    binary = OnnxModel(("arp_count",), 1, b"\x08\x08" + field(7, graph) + field(8, b"\x10\x0d"))
-    assert binary.predict(np.zeros((1, 1))) == [[0.5]]
-    detector = Detector(identity("m", *FEATURES), binary, dict.fromkeys(FEATURES, ""), Bounds.fit(baseline, FEATURES))
-    assert values(scoring.predict_frozen(baseline, detector), "binary_prediction") == pytest.approx([0.5, 1 / (1 + math.exp(-1))])

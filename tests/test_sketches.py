@@ -13,7 +13,9 @@ def assert_estimates(found, exact, keys, estimates):
     for row in exact.to_pylist():
         estimated = by_key[tuple(row[name] for name in keys)]
         assert estimated["packet_count"] == row["packet_count"]
-        assert [estimated[name] for name in estimates] == pytest.approx([row[name] for name in estimates], rel=0.04, abs=1)
+        assert [estimated[name] for name in estimates] == pytest.approx(
+            [row[name] for name in estimates], rel=0.04, abs=1
+        )
 
 
 def test_window_cardinalities_of_the_archive(spark, data_dir):
@@ -26,7 +28,12 @@ def test_window_cardinalities_of_the_archive(spark, data_dir):
 
 
 def test_null_is_a_value_and_its_side_matters(spark):
-    rows = [packet(0, A, None), packet(0, None, A, src_port=None), packet(0, None, None, src_port=0), packet(0, "", None)]
+    rows = [
+        packet(0, A, None),
+        packet(0, None, A, src_port=None),
+        packet(0, None, None, src_port=0),
+        packet(0, "", None),
+    ]
     assert values(sketches.window_cardinalities(packets(spark, rows)), "pairs", "src_addrs", "src_ports") == [(4, 3, 3)]
 
 
@@ -48,6 +55,9 @@ def test_wider_totals_come_from_small_stored_sketches(spark, data_dir, out):
 
 def test_a_heavy_hitter_survives_a_flood_of_single_packets(spark):
     flood = spark.range(200_000, numPartitions=7).selectExpr(
-        "CASE WHEN id % 1000 = 0 THEN 'steady' WHEN id % 2500 = 1 THEN 'light' ELSE string(id) END AS src_addr", "'target' AS dst_addr"
+        "CASE WHEN id % 1000 = 0 THEN 'steady' WHEN id % 2500 = 1 THEN 'light' ELSE string(id) END AS src_addr",
+        "'target' AS dst_addr",
     )
-    assert values(sketches.heavy_hitters(flood), "src_addr", "packet_estimate", "total_packets") == [("steady", 200, 200_000)]
+    assert values(
+        sketches.heavy_hitters(flood), "src_addr", "packet_estimate", "total_packets"
+    ) == [("steady", 200, 200_000)]

@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 
 from tapwatch import schemas
 from tapwatch.operators.alerts import MESSAGES
-from tapwatch.operators.relational import small_table
 from tapwatch.plans.detection import archive_detector
 from tapwatch.plans.sql import statement
 from tapwatch.sources.archive import Archive
@@ -48,7 +47,9 @@ def detector(spark, small_data_dir):
 @pytest.fixture(scope="module")
 def traffic(small_data_dir):
     recorded = pq.read_table(f"{small_data_dir}/packets.parquet").to_pylist()
-    return recorded + [row | {"capture_id": row["capture_id"] - 10} for row in random_packets(seed=6, count=500, seconds=1500)]
+    return recorded + [
+        row | {"capture_id": row["capture_id"] - 10} for row in random_packets(seed=6, count=500, seconds=1500)
+    ]
 
 
 def land(spark, feed, rows):
@@ -90,7 +91,9 @@ def test_alerts(spark, feed, traffic, expected, detector):
     assert_same_rows(predictions.drop(*MESSAGES), expected("live_predictions"))
     texts = predictions.selectExpr(*schemas.WINDOW_KEY, f"explode(array({', '.join(MESSAGES)})) AS text")
     logged = AlertLog(spark, feed.out).read()
-    assert_same_rows(logged.selectExpr(*schemas.WINDOW_KEY, "substring(short_message, length(module) + 3) AS text"), texts)
+    assert_same_rows(
+        logged.selectExpr(*schemas.WINDOW_KEY, "substring(short_message, length(module) + 3) AS text"), texts
+    )
 
 
 def test_incidents(spark, feed, traffic, expected, detector):
@@ -138,7 +141,9 @@ def test_a_late_packet_joins_two_conversations_across_midnight(spark, feed):
     for rows, conversations in steps:
         land(spark, feed, rows)
         run(partial(hosts.start_conversations, spark), feed)
-        assert values(stored(spark, feed, "conversations"), "first_ts", "last_ts", "packet_count", "packets_from_a") == conversations
+        assert values(
+            stored(spark, feed, "conversations"), "first_ts", "last_ts", "packet_count", "packets_from_a"
+        ) == conversations
 
 
 def test_deadline_alerts_go_out_once_and_ignore_late_packets(spark, feed, traffic, expected, detector):
@@ -148,7 +153,9 @@ def test_deadline_alerts_go_out_once_and_ignore_late_packets(spark, feed, traffi
     run(start, feed, replayed=True)
     early = values(AlertLog(spark, feed.out).read(), "window_start", "alert_id", "short_message")
     newest = max(row["ts"] for row in rows[:2_500])
-    due = [row for row in expected("punctual_outcomes").to_pylist() if (newest - row["window_start"]).total_seconds() > 210]
+    due = [
+        row for row in expected("punctual_outcomes").to_pylist() if (newest - row["window_start"]).total_seconds() > 210
+    ]
     assert len(early) >= len(due) > 0 and (newest - early[-1][0]).total_seconds() >= 150
 
     land(spark, feed, rows[2_500:])
@@ -161,7 +168,13 @@ def test_deadline_alerts_go_out_once_and_ignore_late_packets(spark, feed, traffi
 
 def test_uploads_replace_earlier_ones_in_any_order_even_when_empty(spark, feed):
     def upload(file_id, file_no, uploaded, content):
-        return {"file_id": file_id, "capture_id": 1, "file_no": file_no, "uploaded_at": at(uploaded), "content": content}
+        return {
+            "file_id": file_id,
+            "capture_id": 1,
+            "file_no": file_no,
+            "uploaded_at": at(uploaded),
+            "content": content,
+        }
 
     frames = timed([tcp_frame(1, 2), tcp_frame(1, 22, b"SSH-2.0"), tcp_frame(1, 2)], 86_400)
     steps = [
@@ -171,8 +184,14 @@ def test_uploads_replace_earlier_ones_in_any_order_even_when_empty(spark, feed):
     ]
     for files, replayed in steps:
         write_uploads(Path(feed.source), files)
-        run(partial(ingest.start_capture_files, spark), replace(feed, files_per_batch=1 if files is steps[2][0] else None), replayed)
-    summary = values(ingest.stored_uploads(spark, feed.out), "file_no", "file_id", "packet_count", "protocol_count", "last_ts")
+        run(
+            partial(ingest.start_capture_files, spark),
+            replace(feed, files_per_batch=1 if files is steps[2][0] else None),
+            replayed,
+        )
+    summary = values(
+        ingest.stored_uploads(spark, feed.out), "file_no", "file_id", "packet_count", "protocol_count", "last_ts"
+    )
     assert summary == [(1, 4, 2, 2, at(86_400)), (2, 2, 2, 2, at(86_400)), (3, 6, 0, 0, None), (4, 8, 1, 1, at(0))]
     assert values(stored(spark, feed, "file_packets"), "file_id") == [2, 2, 4, 4, 8]
     assert values(stored(spark, feed, "rejected_files"), "file_id", "reason") == [(4, "damaged"), (6, "empty")]

@@ -35,7 +35,14 @@ def test_dissected_frames(spark):
         ({"length": "٦٠"}, ("ETH", None, None, "bad_length")),
         ({"sniff_time": None}, ("ETH", None, None, "missing_time")),
     ]
-    usual = {"capture_id": 1, "sniff_time": START, "layers": ["eth"], "src_addr": "", "dst_addr": "Broadcast", "length": "60"}
+    usual = {
+        "capture_id": 1,
+        "sniff_time": START,
+        "layers": ["eth"],
+        "src_addr": "",
+        "dst_addr": "Broadcast",
+        "length": "60",
+    }
     frames = table(spark, schemas.DISSECTED_FRAME, [usual | row | {"frame_no": n} for n, (row, _) in enumerate(cases)])
     checked = exports.check_dissected_frames(frames)
     found = values(checked, "frame_no", "protocol", "src_port", "dst_port", "reason")
@@ -66,7 +73,10 @@ def test_packet_exports_from_a_folder(spark, tmp_path, out):
         (7, 2, at(86_399.5), "TCP", "a", "b -> c", 443, None, 60, "get", 404),
         (7, 3, at(86_400), "ARP", None, None, None, None, 42, None, None),
     ]
-    assert sorted(path.name for path in Path(out, "packets").glob("p*")) == ["packet_date=2024-01-01", "packet_date=2024-01-02"]
+    assert sorted(path.name for path in Path(out, "packets").glob("p*")) == [
+        "packet_date=2024-01-01",
+        "packet_date=2024-01-02",
+    ]
     rejects = values(Table(spark, out, "rejected_packet_lines").read(), "frame_no", "raw", "reason")
     assert [row[1:] for row in rejects] == list(lines.items())[3:]
 
@@ -88,7 +98,9 @@ def test_feature_lines_in_a_table_and_in_a_folder(spark, tmp_path, out):
         **{feature_line(number=junk): "bad_number" for junk in ("#VALUE!", "NaN", "inf", "1e999", " 1", "1d", "0x10")},
     }
     content = "\r\n".join([FEATURE_HEADER, "", *reasons, FEATURE_HEADER]) + "\n" + feature_line()
-    files = table(spark, schemas.FEATURE_FILE, [{"file_id": 5, "content": content}, {"file_id": 6}, {"file_id": 7, "content": ""}])
+    files = table(
+        spark, schemas.FEATURE_FILE, [{"file_id": 5, "content": content}, {"file_id": 6}, {"file_id": 7, "content": ""}]
+    )
     checked = feature_csv.check_feature_lines(feature_csv.lines_of(files))
     assert values(checked, "line_no", "reason") == [*enumerate(reasons.values(), 3), (len(reasons) + 4, None)]
 
@@ -115,7 +127,9 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     lines = read_lines(session, str(tmp_path))
-    assert values(lines, "line_no", "line") == sorted([(number, str(number) if number % 10 else "") for number in range(1, 5_001)] * 2)
+    assert values(lines, "line_no", "line") == sorted(
+        [(number, str(number) if number % 10 else "") for number in range(1, 5_001)] * 2
+    )
 
 
 def test_an_exported_baseline_can_be_read_as_a_baseline(spark, small_data_dir, out):
@@ -127,7 +141,9 @@ def test_an_exported_baseline_can_be_read_as_a_baseline(spark, small_data_dir, o
     baseline = read_baseline(spark, f"{out}/labelled_features")
     assert_same_rows(baseline.drop("row_id"), schemas.conform(exported, schemas.LABELLED_WINDOW, "export"))
     assert len({row["row_id"] for row in records(baseline)}) == exported.count()
-    unusable = run_sql("SELECT run_id FROM attack_runs WHERE (label != '' AND started_at < ended_at) IS NOT TRUE", small_data_dir)
+    unusable = run_sql(
+        "SELECT run_id FROM attack_runs WHERE (label != '' AND started_at < ended_at) IS NOT TRUE", small_data_dir
+    )
     assert_same_rows(Table(spark, out, "unusable_runs").read().select("run_id"), unusable)
 
 

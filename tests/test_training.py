@@ -29,7 +29,9 @@ def auc(rows, score="attack_score", positive=lambda row: row["is_attack"]):
 
 
 def examples(spark, rows):
-    stored = table(spark, schemas.BASELINE, [{"arp_count": a, "ssh_count": b, "row_id": class_no} for a, b, class_no in rows])
+    stored = table(
+        spark, schemas.BASELINE, [{"arp_count": a, "ssh_count": b, "row_id": class_no} for a, b, class_no in rows]
+    )
     return derive(prepare(stored), class_no="int(row_id)")
 
 
@@ -53,7 +55,8 @@ def test_multiclass_model(spark, data_dir, out):
     rows = records(found)
     assert all(row["held_out"] == (row["row_id"] % 5 == 0) and 1 / 7 <= row["confidence"] <= 1 for row in rows)
     assert accuracy([row for row in rows if row["held_out"]]) >= 0.8
-    assert Table(spark, out, "rows_left_out").read().count() == Archive(spark, data_dir).baseline.count() - len(rows) > 0
+    left_out = Table(spark, out, "rows_left_out").read()
+    assert left_out.count() == Archive(spark, data_dir).baseline.count() - len(rows) > 0
 
 
 def test_binary_model_is_not_affected_by_held_out_rows(spark, data_dir, tmp_path):
@@ -71,7 +74,8 @@ def test_binary_model_is_not_affected_by_held_out_rows(spark, data_dir, tmp_path
 
 def test_retraining_is_tested_on_whole_captures(spark, data_dir):
     found = training.retrain_from_captures(spark, data_dir)
-    held_out = f"SELECT capture_id, window_start, label FROM ({statement('export_labelled_features')}) WHERE capture_id % 5 = 0"
+    labelled = statement("export_labelled_features")
+    held_out = f"SELECT capture_id, window_start, label FROM ({labelled}) WHERE capture_id % 5 = 0"
     assert_same_rows(found.select("capture_id", "window_start", "label"), run_sql(held_out, data_dir))
     known = records(found.join(Archive(spark, data_dir).classes, "label", "left_semi"))
     assert accuracy(known) >= 0.75
@@ -80,10 +84,14 @@ def test_retraining_is_tested_on_whole_captures(spark, data_dir):
 
 def test_cross_validation_keeps_the_best_recipe(spark, data_dir, out):
     rows = records(training.cross_validate_models(spark, data_dir, out))
-    assert len({(row["setting_no"], row["row_id"]) for row in rows}) == len(rows) == 3 * run_sql(KNOWN_ROWS, data_dir).num_rows
+    assert len({(row["setting_no"], row["row_id"]) for row in rows}) == len(rows)
+    assert len(rows) == 3 * run_sql(KNOWN_ROWS, data_dir).num_rows
     accuracies = [accuracy([row for row in rows if row["setting_no"] == number]) for number in (1, 2, 3)]
     assert max(accuracies) >= 0.8
-    assert all(row["is_best"] == (row["setting_no"] == np.argmax(accuracies) + 1) and row["fold"] == row["row_id"] % 3 for row in rows)
+    assert all(
+        row["is_best"] == (row["setting_no"] == np.argmax(accuracies) + 1) and row["fold"] == row["row_id"] % 3
+        for row in rows
+    )
     assert values(Table(spark, out, "cross_validation").read(), "count(*)", "count(DISTINCT description)") == [(9, 3)]
     assert training.load_classifier(spark, out, "multiclass")[0].network.output_count == 7
 
@@ -92,10 +100,13 @@ def test_hidden_attacks_are_still_told_from_regular_traffic(spark, data_dir):
     found = training.leave_one_attack_out(spark, data_dir)
     tested = """SELECT hidden.label AS hidden_label, row_id, tested.label = hidden.label AS is_attack
         FROM threat_classes AS hidden, baseline_windows AS tested
-        WHERE hidden.label != 'Regular_traffic' AND (is_attack OR tested.label = 'Regular_traffic' AND row_id % 5 = 0)"""
+        WHERE hidden.label != 'Regular_traffic'
+        AND (is_attack OR tested.label = 'Regular_traffic' AND row_id % 5 = 0)"""
     assert_same_rows(found.drop("attack_score"), run_sql(tested, data_dir))
     rows = records(found)
-    assert np.mean([auc([row for row in rows if row["hidden_label"] == label]) for label in {row["hidden_label"] for row in rows}]) > 0.65
+    assert np.mean(
+        [auc([row for row in rows if row["hidden_label"] == label]) for label in {row["hidden_label"] for row in rows}]
+    ) > 0.65
 
 
 def test_new_models_drive_detection_much_like_the_stored_ones(spark, data_dir, out):
@@ -117,7 +128,9 @@ def test_unseen_attacks_are_anomalous(spark, data_dir):
     windows = run_sql(statement("stored_windows"), data_dir)
     scored = {(row["file_id"], row["line_no"]): row for row in records(training.fit_anomaly_model(spark, data_dir))}
     rows = [scored[row["file_id"], row["line_no"]] for row in windows.to_pylist()]
-    assert auc([row for row in rows if row["label"]], "anomaly_score", lambda row: row["label"] != "Regular_traffic") >= 0.85
+    assert auc(
+        [row for row in rows if row["label"]], "anomaly_score", lambda row: row["label"] != "Regular_traffic"
+    ) >= 0.85
     points = list(map(tuple, number_matrix(windows)))
     assert len({(point, row["anomaly_score"]) for point, row in zip(points, rows)}) == len(set(points)) < len(points)
 
@@ -126,7 +139,9 @@ def test_clusters_are_compact_and_each_window_lies_in_the_nearest(spark, data_di
     windows = run_sql(statement("stored_windows"), data_dir)
     numbers = number_matrix(windows)
     points = (numbers - numbers.min(axis=0)) / np.where(np.ptp(numbers, axis=0), np.ptp(numbers, axis=0), 1)
-    found = {(row["file_id"], row["line_no"]): row for row in records(training.cluster_unknown_windows(spark, data_dir, out))}
+    found = {
+        (row["file_id"], row["line_no"]): row for row in records(training.cluster_unknown_windows(spark, data_dir, out))
+    }
     rows = [found[row["file_id"], row["line_no"]] for row in windows.to_pylist()]
     assigned, distance = (np.array([row[name] for row in rows]) for name in ("cluster_no", "distance"))
 
