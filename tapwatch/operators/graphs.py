@@ -104,7 +104,9 @@ def scan_spread(
         )
         reached = merged.drop("before")
         unsettled = merged.where("NOT reached <=> before").join(divided, "capture_id", "left_semi")
-        contacts = checkpoint(join_on(contacts, unsettled.select("capture_id").distinct(), ["capture_id"], "left_semi"))
+        # A contact whose sender had been reached in time has done all that it can.
+        unused = seeded.where("reached IS NULL OR reached > time").drop("reached")
+        contacts = checkpoint(join_on(unused, stage(unsettled.select("capture_id").distinct()), ["capture_id"], "semi"))
     flagged = reached.join(scanners.selectExpr(*_HOST, "true AS is_scanner"), _HOST, "left")
     return flagged.selectExpr(*_HOST, "timestamp_micros(reached) AS reached_at", "is_scanner <=> true AS is_scanner")
 
@@ -133,8 +135,8 @@ def host_rank(packets: DataFrame, damping: float = 0.85, tolerance: float = 0.00
     """The PageRank of every address, weighted by packets, with a relative error below ``tolerance``.
 
     Solves ``score = 1 + damping * received`` and normalises at the end, which equals letting silent
-    hosts share their rank with everybody. If no score moves by more than e in a plain step, each
-    lies within a factor e of the solution, so the error bound is proven and not estimated.
+    hosts share their rank with everybody. Spoofed sources receive nothing and so score 1, and dead
+    scan targets pass nothing on, so only the hosts that both send and receive are iterated.
     """
     edges = checkpoint(packets.where(HAS_ADDRESSES).groupBy(*HOST_PAIR).agg(*named(weight="count(*)")))
     hosts = stage(
@@ -142,38 +144,52 @@ def host_rank(packets: DataFrame, damping: float = 0.85, tolerance: float = 0.00
         .groupBy("addr")
         .agg(*named(packets_sent="sum(sent)", packets_received="sum(received)"))
     )
-    shares = edges.join(hosts, F.col("src_addr") == F.col("addr")).selectExpr(
-        *HOST_PAIR, f"{damping!r}D * weight / packets_sent AS share"
+    shares = edges.join(hosts.withColumnRenamed("addr", "src_addr"), "src_addr").selectExpr(
+        *HOST_PAIR, f"{damping!r}D * weight / packets_sent AS share", "packets_received > 0 AS is_relayed"
     )
-    # A link without a share from each host to itself hands on the host's previous score.
-    loops = hosts.selectExpr("addr AS src_addr", "addr AS dst_addr")
-    links = stage(shares.unionByName(loops, allowMissingColumns=True))
+    relays = hosts.where("packets_sent > 0 AND packets_received > 0").selectExpr("addr AS dst_addr")
+    inward = shares.join(relays, "dst_addr", "left_semi")
+    bases = inward.groupBy("dst_addr").agg(*named(base="1 + sum(IF(is_relayed, 0D, share))"))
+    links = derive(bases, src_addr="dst_addr").unionByName(inward.where("is_relayed"), allowMissingColumns=True)
+    solved = _solve(stage(links), damping, tolerance / (2 + tolerance))
+
+    inflows = (
+        join_on(shares, solved, ["src_addr"], "left")
+        .groupBy(*named(addr="dst_addr"))
+        .agg(*named(inflow="sum(share * coalesce(score, 1D))"))
+    )
+    scores = checkpoint(derive(hosts.join(inflows, "addr", "left"), score="1 + coalesce(inflow, 0D)"))
+    centrality = F.col("score") / scores.select(F.sum("score")).scalar()
+    return scores.select("addr", centrality.alias("centrality"), "packets_sent", "packets_received")
+
 
-    # Traffic is mostly answered, so Chebyshev step sizes converge about three times as fast as plain
-    # steps. On a graph where they do worse than plain steps are sure to, the sweep is undone.
+def _solve(links: DataFrame, damping: float, error: float) -> DataFrame:
+    """Each ``src_addr``'s ``score``, which is its ``base`` plus the shares that it gets of others' scores.
+
+    If no score moves by more than ``error`` in a plain step, each lies within that fraction of the
+    solution. Traffic is mostly answered, so Chebyshev step sizes get there two to three times as
+    fast as plain steps. On a graph where they do worse than plain steps would, the sweep is undone.
+    """
     plain = [1.0] * _STEPS_PER_SWEEP
     sizes = [1 / (1 - damping * math.cos(math.pi * (step + 0.5) / len(plain))) for step in range(len(plain))]
-    scores, change = _sweep(hosts.selectExpr("addr", "1D AS score"), links, [])
-    while change > tolerance / (2 + tolerance):
+    scores, change = _sweep(links.where("base IS NOT NULL").selectExpr("src_addr", "base AS score"), links, [])
+    while change > error:
         trial, trial_change = _sweep(scores, links, sizes)
         if sizes is plain or trial_change <= change * damping ** len(plain):
             scores, change = trial, trial_change
         else:
             sizes = plain
-    centrality = F.col("score") / scores.select(F.sum("score")).scalar()
-    return scores.join(hosts, "addr").select("addr", centrality.alias("centrality"), "packets_sent", "packets_received")
+    return scores
 
 
 def _sweep(scores: DataFrame, links: DataFrame, sizes: list[float]) -> tuple[DataFrame, float]:
     """Take steps of the given sizes and then a plain one. Returns the scores and their last greatest change."""
+    # The link that carries a host's base comes from the host itself, and so hands on its previous score.
+    step = named(before="sum(IF(base IS NULL, 0D, score))", after="sum(coalesce(base, share * score))")
     for size in (*sizes, 1.0):
-        scores = (
-            join_on(links, scores.selectExpr("addr AS src_addr", "score"), ["src_addr"])
-            .groupBy("dst_addr")
-            .agg(*named(before="sum(IF(share IS NULL, score, 0D))", after="1 + coalesce(sum(share * score), 0D)"))
-            .selectExpr(
-                "dst_addr AS addr", f"before + {size!r}D * (after - before) AS score", "after - before AS change"
-            )
+        moved = join_on(links, scores, ["src_addr"]).groupBy("dst_addr").agg(*step)
+        scores = moved.select(
+            *named(src_addr="dst_addr", score=f"before + {size!r}D * (after - before)", change="after - before")
         )
     scores = stage(scores)
     return scores, scores.selectExpr("coalesce(max(abs(change)), 0D)").first()[0]

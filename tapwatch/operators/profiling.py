@@ -208,6 +208,7 @@ def explained_variance(labelled: DataFrame, labels: Sequence[str]) -> DataFrame:
         .agg(
             *named(
                 total="sum(value)",
+                is_constant=f"count(*) = {row_count} AND min(value) = max(value)",
                 # The squares around the mean of the rows seen, plus what the unseen zeros add.
                 squares=f"count(*) * (var_pop(value) + pow(avg(value), 2) * (1 - count(*) / {row_count}))",
                 **{name: f"sum(IF(label = {quoted(label)}, value, 0D))" for label, name in sums.items()},
@@ -220,7 +221,7 @@ def explained_variance(labelled: DataFrame, labels: Sequence[str]) -> DataFrame:
         for members in filter(None, groups):
             size, total = sum(sizes[label] for label in members), " + ".join(sums[label] for label in members)
             between.append(f"{size} * pow(({total}) / {size} - total / {row_count}, 2)")
-        return f"coalesce(round(try_divide({' + '.join(between)}, squares), 8), 0D)"
+        return f"IF(is_constant, 0D, round(try_divide({' + '.join(between)}, squares), 8))"
 
     regular_and_rest = [[label for label in sizes if (label == HARMLESS) == regular] for regular in (True, False)]
     scores = named(class_score=score([[label] for label in sizes]), attack_score=score(regular_and_rest))

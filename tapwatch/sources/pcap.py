@@ -37,7 +37,7 @@ _VALID_MICROS = range(-62_135_596_800 * SECOND, 253_402_300_800 * SECOND)
 FILE_HEADER = struct.pack(">IHHiIII", 0xA1B2C3D4, 2, 4, 0, 0, _MAX_SNAP_LENGTH, ETHERNET)
 
 # Epoch microseconds, link type, original length, captured bytes.
-Record = tuple[int | None, int, int, bytes]
+Record = tuple[int, int, int, bytes]
 
 
 class _Interface(NamedTuple):
@@ -129,7 +129,9 @@ class CaptureReader:
                     break
                 link_type, ticks, offset = self._interfaces[interface]
                 micros = (high << 32 | low) * SECOND // ticks + offset * SECOND
-                yield micros if micros in _VALID_MICROS else None, link_type, length, data[at + 28 : at + 28 + captured]
+                if micros not in _VALID_MICROS:
+                    break
+                yield micros, link_type, length, data[at + 28 : at + 28 + captured]
             at += size
         return at
 

@@ -9,6 +9,7 @@ from tapwatch import schemas
 from tapwatch.functions.expressions import derive
 from tapwatch.operators.encoding import prepare
 from tapwatch.operators.learning import Recipe, Trainer
+from tapwatch.operators.profiling import explained_variance
 from tapwatch.plans import training
 from tapwatch.plans.sql import statement
 from tapwatch.sources.archive import Archive
@@ -151,3 +152,9 @@ def test_clusters_are_compact_and_each_window_lies_in_the_nearest(spark, data_di
     assert (to_means.argmin(axis=1) == assigned).mean() >= 0.98
     assert (distance**2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
     assert Table(spark, out, "cluster_means").read().count() == 6 * 33
+
+
+def test_a_constant_feature_explains_nothing(spark):
+    rows = [{"label": "ab"[n % 3 == 0], "pairs_ratio": 0.1, "arp_count": float(n % 3 == 0)} for n in range(301)]
+    scores = explained_variance(prepare(table(spark, schemas.BASELINE, rows).repartition(7)), ["a", "b"])
+    assert values(scores.where("class_score != 0"), "feature", "class_score") == [("arp_count", 1.0)]
