@@ -75,6 +75,13 @@ def window_features(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return summarise(as_flows(packets, settings), settings, windows)
 
 
+def protocol_rankings(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Only the two lists of ``window_features``, for a sixth of the work."""
+    windows = complete_windows(recorded_times(packets), settings.window_seconds)
+    ranked = summarise(as_flows(packets, settings), settings, windows, kinds=[_Kind.PROTOCOL])
+    return ranked.select(*WINDOW_KEY, *PROTOCOL_LISTS)
+
+
 def multi_length_features(packets: DataFrame, lengths: Sequence[int], settings: Settings = DEFAULTS) -> DataFrame:
     """``window_features`` for several lengths in seconds. The packets are condensed once for all of them."""
     packets = conform(packets, PACKET, "packets")
@@ -149,7 +156,11 @@ def condense(flows: DataFrame, latest: Sequence[str] = ()) -> DataFrame:
 
 
 def summarise(
-    flows: DataFrame, settings: Settings = DEFAULTS, windows: DataFrame | None = None, latest: Sequence[str] = ()
+    flows: DataFrame,
+    settings: Settings = DEFAULTS,
+    windows: DataFrame | None = None,
+    latest: Sequence[str] = (),
+    kinds: Sequence[_Kind] = tuple(_Kind),
 ) -> DataFrame:
     """The features of every window that holds flows. Works on streams as well as on tables.
 
@@ -160,7 +171,8 @@ def summarise(
     leading = WINDOW_KEY if windows is None else windows.columns
     keys = [name for name in leading if name in flows.columns]
     carried = {name: f"max({name})" for name in latest}
-    tallies = derive(_per_kind(_per_value(flows, keys, carried), keys, carried), wanted=F.lit(windows is None))
+    counted = derive(flows, kind=f"explode(array({', '.join(map(str, kinds))}))")
+    tallies = derive(_per_kind(_per_value(counted, keys, carried), keys, carried), wanted=F.lit(windows is None))
     if windows is not None:
         tallies = tallies.unionByName(derive(windows, wanted="true"), allowMissingColumns=True)
 
@@ -195,10 +207,8 @@ def _per_value(flows: DataFrame, keys: Sequence[str], carried: dict[str, str]) -
         f"WHEN {_Kind.PROTOCOL} THEN traits ELSE 0 END",
     )
     internal_packets = f"sum(IF(traits & {_Trait.INTERNAL} > 0, packets, 0))"
-    return (
-        derive(flows, kind=f"explode(array({', '.join(map(str, _Kind))}))")
-        .groupBy(*keys, "kind", *value)
-        .agg(*named(packets="sum(packets)", bytes="sum(bytes)", internal_packets=internal_packets, **carried))
+    return flows.groupBy(*keys, "kind", *value).agg(
+        *named(packets="sum(packets)", bytes="sum(bytes)", internal_packets=internal_packets, **carried)
     )
 
 

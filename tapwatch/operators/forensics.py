@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapwatch.functions.expressions import derive, named
 from tapwatch.functions.times import SECOND, floor_time
 from tapwatch.functions.traffic import HAS_ADDRESSES, in_subnet
+from tapwatch.operators.features import as_flows, complete_windows, recorded_times, summarise
 from tapwatch.operators.ordered import expand_range, merge_spans, running
 from tapwatch.operators.relational import join_on
 from tapwatch.operators.traffic import with_window
@@ -17,13 +18,20 @@ _HAS_ENDPOINTS = f"{HAS_ADDRESSES} AND src_port IS NOT NULL AND dst_port IS NOT
 _TIME_SPAN = {"first_ts": "min(ts)", "last_ts": "max(ts)"}
 
 
-def port_scan_windows(windows: DataFrame, count: int = 25) -> DataFrame:
-    """The windows with the most distinct destination ports, with their ``scan_rank``."""
-    order = (F.desc("all_dst_ports_count"), *WINDOW_KEY)
-    leaders = windows.orderBy(*order).limit(count)
-    return leaders.select(
-        *WINDOW_KEY,
-        F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).alias("scan_rank"),
+def port_scan_windows(packets: DataFrame, count: int = 25, settings: Settings = DEFAULTS) -> DataFrame:
+    """The complete windows with the most distinct destination ports, with their ``scan_rank``.
+
+    Only that count is taken for every window; the other features are computed for the leaders alone.
+    """
+    per_window = with_window(packets, settings).groupBy(*WINDOW_KEY)
+    ports = per_window.agg(*named(ports="count(DISTINCT dst_port) + max(int(dst_port IS NULL))"))
+    windows = complete_windows(recorded_times(packets), settings.window_seconds).join(ports, list(WINDOW_KEY), "left")
+    order = (F.desc_nulls_last("ports"), *WINDOW_KEY)
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    leaders = checkpoint(windows.orderBy(*order).limit(count).select(*WINDOW_KEY, rank.alias("scan_rank")))
+    flows = as_flows(packets, settings).join(F.broadcast(leaders), list(WINDOW_KEY), "left_semi")
+    return summarise(flows, settings, leaders).select(
+        *leaders.columns,
         "all_dst_ports_count",
         "all_src_ports_count",
         "ports_ratio",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapwatch.functions.expressions import derive, named, quoted, text_array
 from tapwatch.functions.numbers import finite_or_zero, is_finite
+from tapwatch.functions.protocols import indicator_names
 from tapwatch.functions.vectors import to_matrix
 from tapwatch.operators.encoding import feature_values, fill_missing, number_values
 from tapwatch.operators.ordered import balanced_chunks, running
@@ -56,32 +57,26 @@ def capture_bounds(windows: DataFrame, baseline: Bounds) -> DataFrame:
     )
 
 
-def _supply(baseline: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per feature, the number of baseline rows and of live windows in which it is not 0."""
-    values = derive(feature_values(baseline), live="false").unionByName(derive(feature_values(windows), live="true"))
-    counts = named(baseline_rows="count_if(NOT live)", live_windows="count_if(live)")
-    return values.where("value != 0").groupBy("feature").agg(*counts)
+def _supply(baseline: DataFrame, live: DataFrame) -> DataFrame:
+    """How often each ``feature`` occurs on either side."""
+    both = baseline.selectExpr("feature", "false AS live").union(live.selectExpr("feature", "true AS live"))
+    return both.groupBy("feature").agg(*named(baseline_rows="count_if(NOT live)", live_windows="count_if(live)"))
 
 
 def manifest_coverage(manifests: DataFrame, baseline: DataFrame, windows: DataFrame) -> DataFrame:
-    """How often each model input is supplied, by the prepared baseline and by live windows."""
-    supplied = manifests.join(_supply(baseline, windows), "feature", "left").fillna(0)
-    return supplied.selectExpr(
-        "model_name",
-        "input_no",
-        "feature",
-        "baseline_rows",
-        "live_windows",
-        "baseline_rows + live_windows = 0 AS always_zero",
+    """In how many rows of the prepared baseline, and in how many live windows, each model input is not 0."""
+    supply = _supply(*(feature_values(rows).where("value != 0") for rows in (baseline, windows)))
+    supplied = manifests.join(supply, "feature", "left").fillna(0)
+    return supplied.select(
+        "model_name", "input_no", *supply.columns, *named(always_zero="baseline_rows + live_windows = 0")
     )
 
 
 def vocabulary_drift(manifests: DataFrame, baseline: DataFrame, windows: DataFrame) -> DataFrame:
     """Every indicator that the baseline, live traffic or a model knows, and whether it is new or gone."""
-    used = manifests.where("kind = 'indicator'").groupBy("feature").agg(
-        *named(model_count="int(count(DISTINCT model_name))")
-    )
-    seen = _supply(baseline, windows).where(f"NOT array_contains({text_array(NUMBERS)}, feature)")
+    indicators = manifests.where("kind = 'indicator'")
+    used = indicators.groupBy("feature").agg(*named(model_count="int(count(DISTINCT model_name))"))
+    seen = _supply(*(rows.select(F.explode(indicator_names()).alias("feature")) for rows in (baseline, windows)))
     status = """CASE
         WHEN baseline_rows > 0 AND live_windows > 0 THEN 'both'
         WHEN live_windows > 0 THEN 'new'

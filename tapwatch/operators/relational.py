@@ -4,15 +4,13 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapwatch.schemas import Schema, ddl
 
-# Compressed input per core below which a scan leaves most cores without a row group to read.
-_SPREAD_BYTES_PER_CORE = 8 << 20
 _BROADCAST_BYTES = 10 << 20
 _SALTS = 64
 
@@ -36,7 +34,7 @@ def look_up(
     A small table is broadcast. A larger one is copied several times, and the stream's ``salt``
     column spreads each key over the copies.
     """
-    if estimated_bytes(table) <= broadcast_bytes:
+    if _estimated_bytes(table) <= broadcast_bytes:
         return stream.join(F.broadcast(table), key, "left")
     copies = table.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
     salted = stream.withColumn("_salt", F.pmod(F.hash(salt), F.lit(_SALTS)))
@@ -58,18 +56,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Sche
     return spark.createDataFrame(table, struct)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
+def _estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate, which for a file scan comes from the file sizes."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work.
-
-    Parquet splits only between row groups, so a small table is read by one or two tasks. A large
-    one already has enough splits and is returned as it is, without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _SPREAD_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, *keys)

@@ -76,9 +76,9 @@ def extend_baseline(spark: SparkSession, data_dir: str, out: str | None = None)
     )
     rejects = exports.rejected(checked, "file_id", "file_name", "line_no")
     before, _ = concurrently(
-        spark, lambda: _stored_copy(table, archive.baseline), lambda: Table(
-            spark, out, "rejected_feature_lines"
-        ).write(rejects)
+        spark,
+        lambda: _stored_copy(table, archive.baseline),
+        lambda: Table(spark, out, "rejected_feature_lines").write(rejects),
     )
 
     offered = feature_csv.stored_windows(checked)

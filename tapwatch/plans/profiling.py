@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapwatch.functions.expressions import derive
 from tapwatch.operators import profiling
 from tapwatch.operators.encoding import prepare
-from tapwatch.operators.features import window_features
+from tapwatch.operators.features import protocol_rankings, window_features
 from tapwatch.operators.scaling import Bounds
 from tapwatch.operators.scoring import MODEL_NAMES
 from tapwatch.schemas import NUMBERS
@@ -43,7 +43,7 @@ def manifest_coverage(spark: SparkSession, data_dir: str, settings: Settings = D
 def vocabulary_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The protocol indicators of current traffic against those that the baseline and the models know."""
     archive = Archive(spark, data_dir)
-    windows = window_features(archive.packets, settings)
+    windows = protocol_rankings(archive.packets, settings)
     return profiling.vocabulary_drift(model_manifests(archive.models), prepare(archive.baseline), windows)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapwatch.operators import decode, features, forensics, graphs, sketches, traffic
+from tapwatch.operators import decode, forensics, graphs, sketches, traffic
 from tapwatch.session import output_folder
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources import captures
@@ -62,7 +62,7 @@ def traffic_spikes(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def port_scan_windows(spark: SparkSession, data_dir: str, count: int = 25, settings: Settings = DEFAULTS) -> DataFrame:
     """The complete windows that look most like a port scan, across all captures."""
-    return forensics.port_scan_windows(features.window_features(Archive(spark, data_dir).packets, settings), count)
+    return forensics.port_scan_windows(Archive(spark, data_dir).packets, count, settings)
 
 
 def port_scan_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -72,9 +72,8 @@ def load_classifier(spark: SparkSession, folder: str, name: str) -> tuple[Classi
 
 def _known_rows(windows: DataFrame, classes: dict[str, str]) -> DataFrame:
     """The windows whose label is exactly a class, with that class's ``class_no``."""
-    return derive(
-        windows.where(is_known(list(classes))), class_no=f"int(array_position({text_array(classes)}, label)) - 1"
-    )
+    known = windows.where(is_known(list(classes)))
+    return derive(known, class_no=f"int(array_position({text_array(classes)}, label)) - 1")
 
 
 def _attack_or_normal(windows: DataFrame) -> DataFrame:
@@ -208,11 +207,8 @@ def cross_validate_models(
     out = output_folder(spark, out)
     rows, classes, inputs = _training_data(Archive(spark, data_dir), "multiclass")
     rows = derive(rows, fold=f"int(pmod(row_id, {folds}))")
-    on_all_rows, *without_fold = concurrently(
-        spark, partial(Trainer, rows, inputs), *(
-            partial(Trainer, rows.where(f"fold != {fold}"), inputs) for fold in range(folds)
-        )
-    )
+    subsets = [rows, *(rows.where(f"fold != {fold}") for fold in range(folds))]
+    on_all_rows, *without_fold = concurrently(spark, *(partial(Trainer, subset, inputs) for subset in subsets))
 
     def trial(number: int, fold: int) -> DataFrame:
         fitted = without_fold[fold].multiclass(len(classes), recipes[number - 1])
@@ -220,10 +216,8 @@ def cross_validate_models(
         return classified.selectExpr(f"{number} AS setting_no", "row_id", "fold", "label", "predicted_class")
 
     numbers = range(1, len(recipes) + 1)
-    trials = concurrently(
-        spark, *(partial(trial, number, fold) for number in reversed(numbers) for fold in range(folds))
-    )
-    predictions = checkpoint(reduce(DataFrame.union, trials))
+    trials = [partial(trial, number, fold) for fold in range(folds) for number in numbers]
+    predictions = checkpoint(reduce(DataFrame.union, concurrently(spark, *trials)))
     accuracies = derive(
         predictions.groupBy("setting_no", "fold").agg(
             *named(row_count="count(*)", right="count_if(label = predicted_class)")
@@ -252,9 +246,8 @@ def leave_one_attack_out(spark: SparkSession, data_dir: str, recipe: Recipe = DE
             *named(hidden_label=quoted(hidden)), "row_id", *named(is_attack=is_hidden, attack_score="scores[0]")
         )
 
-    return reduce(
-        DataFrame.union, concurrently(spark, *(partial(trial, label) for label in classes if label != HARMLESS))
-    )
+    trials = [partial(trial, label) for label in classes if label != HARMLESS]
+    return reduce(DataFrame.union, concurrently(spark, *trials))
 
 
 def select_model_inputs(
@@ -281,9 +274,8 @@ def fit_anomaly_model(spark: SparkSession, data_dir: str, out: str | None = None
     fitted = learning.fit_anomaly_model(prepare(archive.baseline.where(f"NOT {_IS_ATTACK}")))
     stored = Table(spark, out, "anomaly_model.parquet").write(networks_table(spark, [fitted]))
     (reloaded,) = load_networks(stored, [fitted.name])
-    return learning.with_anomaly_score(archive.stored_windows, reloaded).select(
-        "file_id", "line_no", "label", "anomaly_score"
-    )
+    scored = learning.with_anomaly_score(archive.stored_windows, reloaded)
+    return scored.select("file_id", "line_no", "label", "anomaly_score")
 
 
 def cluster_unknown_windows(spark: SparkSession, data_dir: str, out: str | None = None, clusters: int = 6) -> DataFrame:

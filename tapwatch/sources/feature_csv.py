@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 from tapwatch.functions.expressions import derive, named, once
 from tapwatch.functions.numbers import is_finite
 from tapwatch.functions.times import parse_utc
-from tapwatch.operators.relational import spread
 from tapwatch.schemas import FEATURE_FILE, LABELLED_WINDOW, NUMBER_TYPES, NUMBERS, PROTOCOL_LISTS, conform, ddl
 from tapwatch.sources.exports import accepted
 from tapwatch.sources.folders import path_tag, read_lines, text_id
@@ -32,12 +31,12 @@ HEADER = ("", "Date", *map(header_name, (*NUMBERS, *PROTOCOL_LISTS)), "class")
 
 
 def lines_of(files: DataFrame) -> DataFrame:
-    """The numbered lines of CSV files that a table holds as text."""
+    """The numbered lines of CSV files that a table holds as text, shared out so that no task parses a whole file."""
     lines = conform(files, FEATURE_FILE, "feature files").selectExpr(
         "file_id", "file_name", r"posexplode(split(content, r'\r?\n')) AS (place, line)"
     )
     numbered = lines.selectExpr("file_id", "file_name", "place + 1L AS line_no", "line")
-    return spread(numbered, "file_id", F.expr("line_no DIV 256"))
+    return numbered.repartition("file_id", F.expr("line_no DIV 256"))
 
 
 def read_feature_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -12,6 +12,9 @@ def spark():
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g "
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
