@@ -32,7 +32,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
 # Command-line options by the name of the job parameter that they set.
 _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     "data_dir": {"data_dir": {"help": "folder of the input tables"}},
-    "capture_folder": {"capture_folder": {"help": "folder of pcap and pcapng files"}},
+    "capture_folder": {"capture_folder": {"help": "pcap or pcapng file, or folder of them"}},
     "csv_folder": {"csv_folder": {"help": "CSV file, or folder of them"}},
     "delivery": {"delivery": {"help": "a name for the delivery; one that was applied before is skipped"}},
     "packets": {"packets": {"help": "Parquet table of delivered packets"}},

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapwatch.functions.expressions import derive, named
+from tapwatch.functions.times import HOUR_SECONDS, floor_time
 from tapwatch.operators.encoding import feature_vector, prepare, with_indicators
 from tapwatch.operators.features import window_features
 from tapwatch.operators.relational import join_on
@@ -30,9 +31,12 @@ def unseen_frames(packets: DataFrame, *tables: Table) -> DataFrame:
     """The first copy of each frame that none of the packet tables holds, which are all partitioned alike."""
     fresh = packets.groupBy(*PACKET).agg(*named(received_at="min(received_at)"))
     if existing := [table for table in tables if table.exists]:
-        partitions = existing[0].partitions_of(packets)
-        for table in existing:
-            fresh = fresh.join(table.read(partitions), _FRAME_KEY, "left_anti")
+        # Only stored frames with numbers close to a delivered one are shuffled, not whole days.
+        block = F.shiftright("frame_no", 8).alias("block")
+        blocks = stage(packets.select("capture_id", block, *named(ts=floor_time("ts", HOUR_SECONDS))).distinct())
+        partitions = existing[0].partitions_of(blocks)
+        stored = reduce(DataFrame.union, (table.read(partitions).select(*_FRAME_KEY, block) for table in existing))
+        fresh = fresh.join(stored.join(blocks, ["capture_id", "block"], "left_semi"), _FRAME_KEY, "left_anti")
     return fresh
 
 

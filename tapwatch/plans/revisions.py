@@ -73,8 +73,13 @@ class DeliveryHistory:
             lambda: self._find_due(flows.select(*WINDOW_KEY)),
         )
         stored = self._flows.read(periods).join(due, list(WINDOW_KEY), "left_semi")
-        store(Revision(checkpoint(summarise(stored, self._settings, due, _ARRIVAL)), spans, periods))
-        self._spans.upsert(spans, ["capture_id"], self._spans.partitions_of(spans))
+        windows, capture_groups = concurrently(
+            self._spark,
+            lambda: checkpoint(summarise(stored, self._settings, due, _ARRIVAL)),
+            lambda: self._spans.partitions_of(spans),
+        )
+        store(Revision(windows, spans, periods))
+        self._spans.upsert(spans, ["capture_id"], capture_groups)
         filesystem.write_text(self._spark, receipt, "")
         return True
 

@@ -60,16 +60,17 @@ def identify_uploads(files: DataFrame) -> DataFrame:
     Tags decide first: ``capture_id=7/file_no=2,file_id=31,uploaded_at=<epoch microseconds>.pcap``.
     Without them the usual names of rotated files are understood (``rec_7_00002.pcap``,
     ``lab_00002_20240304120000.pcapng``, ``lab.pcap2``), and any other file is a recording of its own.
+    Ids that a name does not give are hashed from the whole URI, so equal names in two folders differ.
     """
 
     def part(pattern: str, group: int, kind: str) -> str:
-        return f"try_cast(nullif(regexp_extract(path, r'{pattern}', {group}), '') AS {kind})"
+        return f"try_cast(nullif(regexp_extract(uri, r'{pattern}', {group}), '') AS {kind})"
 
-    recording = f"coalesce({part(_RING_BUFFER, 1, 'string')}, {part(_NUMBERED_SUFFIX, 1, 'string')}, path)"
+    recording = f"coalesce({part(_RING_BUFFER, 1, 'string')}, {part(_NUMBERED_SUFFIX, 1, 'string')}, uri)"
     rotations = ", ".join(part(pattern, 2, "int") for pattern in (_NUMBERED_RECORDING, _RING_BUFFER, _NUMBERED_SUFFIX))
     return files.select(
         *named(
-            file_id=f"coalesce({path_tag('file_id')}, {text_id('path')})",
+            file_id=f"coalesce({path_tag('file_id')}, {text_id('uri')})",
             capture_id=f"coalesce({path_tag('capture_id')}, {part(_NUMBERED_RECORDING, 1, 'bigint')}, "
             f"{text_id(recording)})",
             file_no=f"coalesce(try_cast({path_tag('file_no')} AS int), {rotations}, 0)",

@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether what exists at the path is a file."""
+    system, location = _hadoop(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def claim_folder(spark: SparkSession, path: str) -> None:
     """Make a folder, or accept an empty one. Anything else at the path belongs to somebody else."""
     system, location = _hadoop(spark, path)

@@ -37,16 +37,19 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """A snapshot of the files below a folder: ``uri``, relative ``path``, ``size`` and ``modified_at``.
 
     Subfolders are walked in parallel. Unlike Spark's file sources this reports empty files, which
-    matter because an empty upload replaces an earlier one. Hidden files are left out.
+    matter because an empty upload replaces an earlier one. Hidden files are left out. A single file
+    may stand in for the folder.
     """
     root = filesystem.qualify(spark, folder)
     if not filesystem.exists(spark, root):
         raise FileNotFoundError(folder)
+    root, only_file = root.rsplit("/", 1) if filesystem.is_file(spark, root) else (root, None)
 
     def entries(path: str, recursive: bool) -> pa.RecordBatch:
         system, base = filesystem.in_task(root)
         found = []
-        for info in system.get_file_info(pyarrow.fs.FileSelector(f"{base}/{path}", recursive=recursive)):
+        selector = pyarrow.fs.FileSelector(f"{base}/{path}", recursive=recursive)
+        for info in system.get_file_info([f"{base}/{only_file}"] if only_file else selector):
             relative = info.path[len(base) :].lstrip("/")
             if not any(part.startswith(("_", ".")) for part in relative.split("/")):
                 millis = (info.mtime_ns or 0) // 10**6

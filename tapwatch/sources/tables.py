@@ -6,6 +6,7 @@ table readable, and lets a job refuse a folder that holds somebody else's data.
 """
 
 import json
+import secrets
 from collections.abc import Sequence
 from functools import partial
 from typing import Any
@@ -168,7 +169,9 @@ class Table:
 
     def _store(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
         writer = self._writer(self._arrange(rows)).partitionBy(*self.partitions)
-        writer.mode(mode).option("partitionOverwriteMode", overwrite_mode).save(self.path)
+        # Under the default attempt number, Hadoop would also commit the tasks that a killed job had finished.
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        writer.mode(mode).options(partitionOverwriteMode=overwrite_mode, **attempt).save(self.path)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files. Adaptive execution splits a partition that is large."""

@@ -56,7 +56,7 @@ class Feed:
                 handle(rows, number)
 
         interval = self.interval_seconds
-        pace = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
+        pace = {"availableNow": True} if interval is None else {"processingTime": f"{interval} seconds"}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint).trigger(**pace)
         query = writer.foreachBatch(handle_and_tidy).start()
         filesystem.write_text(spark, marker, self.checkpoint)

@@ -164,6 +164,17 @@ def test_file_names_tell_recording_and_rotation(spark, tmp_path):
     assert found[names[0]]["uploaded_at"] == at(5)
 
 
+def test_a_single_file_is_the_same_capture_as_in_its_folder_but_not_as_its_namesake(spark, tmp_path):
+    for day in ("monday", "tuesday"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "dump.pcap").touch()
+    monday, alone, tuesday = (
+        values(captures.list_uploads(spark, f"{tmp_path}/{path}"), "capture_id", "file_id")
+        for path in ("monday", "monday/dump.pcap", "tuesday")
+    )
+    assert monday == alone and not set(monday[0]) & set(tuesday[0])
+
+
 def test_written_files_hold_the_frames_in_order_and_replace_older_ones(spark, tmp_path):
     frames = captures.only_records(captures.cut_records(uploads(spark, [pcapng(RECORDS[:2]), pcap(RECORDS[2:])])))
     for rows in (frames.limit(1), frames.repartition(3)):

@@ -53,6 +53,17 @@ def test_a_replacement_moves_and_withdraws_rows(spark, out):
     assert content(table) == {("a", 1, "old"), ("b", 16, "new"), ("c", 15, "old")} and table.read().count() == 3
 
 
+def test_files_left_by_a_killed_job_never_enter_the_table(spark, out):
+    table = open_table(spark, out)
+    table.append(rows(spark, ("a", 1, "old")))
+    # What a job leaves behind if it dies after a task has finished but before the job is committed.
+    orphan = Path(out, "notes", "_temporary", "0", "task_202401010000_0001_m_000000", "week=0", "part-orphan.parquet")
+    orphan.parent.mkdir(parents=True)
+    orphan.write_bytes(min(files(out, 0)).read_bytes())
+    table.append(rows(spark, ("b", 2, "new")))
+    assert values(table.read(), "key") == ["a", "b"]
+
+
 def test_a_table_without_rows_is_still_readable(spark, out):
     with pytest.raises(FileNotFoundError):
         open_table(spark, out).read()
