@@ -38,7 +38,7 @@ def host_components(packets: DataFrame) -> DataFrame:
     merges = []
     while not merges or not links.isEmpty():
         merges.append(checkpoint(_choose_groups(links, seed=len(merges))))
-        links = checkpoint(_contract(links, merges[-1]))
+        links = checkpoint(_shrink(links, merges[-1]))
 
     groups = merges.pop()
     for earlier in reversed(merges):
@@ -57,7 +57,7 @@ def _choose_groups(links: DataFrame, seed: int) -> DataFrame:
     return join_on(ends, one_hop, ["capture_id", "peer"]).groupBy(*_HOST).agg(*named(group="min(best).host"))
 
 
-def _contract(links: DataFrame, groups: DataFrame) -> DataFrame:
+def _shrink(links: DataFrame, groups: DataFrame) -> DataFrame:
     for end in ("low", "high"):
         links = join_on(
             links, groups.selectExpr("capture_id", f"addr AS {end}", f"group AS {end}_group"), ["capture_id", end]

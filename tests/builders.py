@@ -1,7 +1,10 @@
 """Small inputs for tests. All addresses, payloads and damaged files here are made up."""
 
+import csv
+import io
 import ipaddress
 import itertools
+import math
 import random
 import shutil
 import struct
@@ -13,7 +16,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tapwatch.operators.relational import small_table
-from tapwatch.schemas import CAPTURE_FILE, DELIVERED_PACKET, Schema
+from tapwatch.schemas import CAPTURE_FILE, DELIVERED_PACKET, NUMBERS, Schema
+from tapwatch.sources.feature_csv import HEADER
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 START_MICROS = int(START.timestamp()) * 10**6
@@ -79,6 +83,45 @@ def random_packets(seed: int, count: int, seconds: int = 600) -> list[dict]:
     return rows
 
 
+def random_windows(seed: int, count: int) -> list[dict]:
+    """Awkward labelled windows: non-finite and negative numbers, a constant, odd lists and labels, and repeats."""
+    draw = random.Random(seed)
+    lists = [
+        None,
+        "",
+        "[]",
+        "['TCP', 'ARP']",
+        "[TCP\tARP]",
+        "['tcp' 'É\u00a0X']",
+        "['A' 'B' 'C' 'D' 'E' 'F']",
+        "A,B,C,D,E",
+    ]
+    rows = []
+    while len(rows) < count:
+        numbers = [None, math.nan, math.inf, -0.0, -3.5, 1.0, *(draw.uniform(0, 50) for _ in range(20))]
+        row = {name: draw.choice(numbers) for name in NUMBERS} | {
+            "window_start": draw.choice([None, START]),
+            "http_5xx_count": 0.1,
+            "top_5_protocols": draw.choice(lists),
+            "top_5_internal_protocols": draw.choice(lists[3:5]),
+            "label": draw.choice([None, "", "Hydra", "hydra", "Docker", "Regular_traffic", "Regular_traffic", "new"]),
+        }
+        rows += [row] * draw.choice([1, 1, 2])
+    return [row | {"row_id": number} for number, row in enumerate(rows, -7)]
+
+
+def feature_csv_text(windows: list[dict]) -> str:
+    """Windows as a feature CSV file, in which a non-finite number is left blank."""
+    text = io.StringIO()
+    writer = csv.writer(text)
+    writer.writerow(HEADER)
+    for row in windows:
+        date = row["window_start"] and f"{row['window_start']:%Y-%m-%d %H:%M:%S}"
+        numbers = (row[name] if math.isfinite(row[name] or 0) else None for name in NUMBERS)
+        writer.writerow([0, date, *numbers, row["top_5_protocols"], row["top_5_internal_protocols"], row["label"]])
+    return text.getvalue()
+
+
 def data_folder(folder: Path, base: str, **tables: DataFrame) -> str:
     """A data folder with the given tables, and the others taken from ``base``."""
     folder.mkdir(exist_ok=True)

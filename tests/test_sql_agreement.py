@@ -1,22 +1,48 @@
 """Every job that SQL can state returns what its plain SQL statement returns."""
 
+import itertools
+
 import pytest
 
 from tapwatch import schemas
+from tapwatch.operators.relational import small_table
 from tapwatch.plans import detection, evaluation, features, ingest, maintenance, profiling, traffic, training, triage
 from tapwatch.plans.sql import statement
-from tests.builders import at, data_folder, packets, random_packets, table
-from tests.compare import assert_same_rows, run_sql
+from tests.builders import at, data_folder, feature_csv_text, packets, random_packets, random_windows, table
+from tests.compare import assert_same_rows, read_table, run_sql
 
-PACKET_JOBS = [
+JOBS = [
     detection.detect_threats,
+    detection.detect_threats_from_dissector,
+    detection.model_inputs,
+    detection.score_baseline,
+    detection.score_windows,
     evaluation.attack_run_detection,
+    evaluation.attack_score_auc,
+    evaluation.confusion_matrix,
     evaluation.false_alarm_rates,
+    evaluation.input_importance,
+    evaluation.legacy_rule_impact,
+    evaluation.scaling_mode_comparison,
+    evaluation.threshold_sweep,
+    evaluation.unknown_attack_summary,
+    features.baseline_bounds,
     features.encode_protocols,
     features.export_labelled_features,
+    features.load_baseline,
     features.multi_length_features,
     features.sliding_window_features,
     features.window_features,
+    ingest.ingest_dissected_frames,
+    ingest.ingest_packet_lines,
+    maintenance.extend_baseline,
+    profiling.capture_bounds,
+    profiling.class_feature_profiles,
+    profiling.feature_correlations,
+    profiling.feature_drift,
+    profiling.manifest_coverage,
+    profiling.validate_stored_features,
+    profiling.vocabulary_drift,
     traffic.approx_length_quantiles,
     traffic.first_packets,
     traffic.flow_counts,
@@ -35,35 +61,10 @@ PACKET_JOBS = [
     traffic.traffic_rollup,
     traffic.traffic_spikes,
     traffic.unusual_http_packets,
-    triage.alert_top_talkers,
-    triage.attack_incidents,
-]
-OTHER_JOBS = [
-    detection.detect_threats_from_dissector,
-    detection.model_inputs,
-    detection.score_baseline,
-    detection.score_windows,
-    evaluation.attack_score_auc,
-    evaluation.confusion_matrix,
-    evaluation.input_importance,
-    evaluation.legacy_rule_impact,
-    evaluation.scaling_mode_comparison,
-    evaluation.threshold_sweep,
-    evaluation.unknown_attack_summary,
-    features.baseline_bounds,
-    features.load_baseline,
-    ingest.ingest_dissected_frames,
-    ingest.ingest_packet_lines,
-    maintenance.extend_baseline,
-    profiling.capture_bounds,
-    profiling.class_feature_profiles,
-    profiling.feature_correlations,
-    profiling.feature_drift,
-    profiling.manifest_coverage,
-    profiling.validate_stored_features,
-    profiling.vocabulary_drift,
     training.select_model_inputs,
     triage.alert_rollup,
+    triage.alert_top_talkers,
+    triage.attack_incidents,
     triage.model_disagreements,
 ]
 
@@ -72,7 +73,7 @@ def name_of(job):
     return job.__name__
 
 
-@pytest.mark.parametrize("job", PACKET_JOBS + OTHER_JOBS, ids=name_of)
+@pytest.mark.parametrize("job", JOBS, ids=name_of)
 def test_job_agrees_with_its_statement(spark, data_dir, job):
     expected = run_sql(statement(job.__name__), data_dir)
     assert expected.num_rows
@@ -91,14 +92,24 @@ def awkward_dir(spark, small_data_dir, tmp_path_factory):
         (7, 2, "Exploit", None, at(90)),
         (8, 99, "Exploit", at(0), at(90)),
     ]
+    windows = random_windows(seed=2, count=120)
+    files = [(1, "a.csv", feature_csv_text(windows[60:100])), (2, "a.csv", feature_csv_text(windows[90:]))]
+    # Manifests with a repeated name, an unknown one and a quoted number.
+    renamed = {"ports_ratio": "ssh_count", "tcp_packet_ratio": "TCP_packet_ratio", "http_4xx_count": "'http_4xx_count'"}
+    models = read_table(small_data_dir, "stored_models").to_pylist()
+    for model, (old, new) in itertools.product(models, renamed.items()):
+        model["manifest"] = model["manifest"].replace(old, new)
     return data_folder(
         tmp_path_factory.mktemp("awkward"),
         small_data_dir,
         packets=packets(spark, random_packets(seed=1, count=6000)),
-        attack_runs=table(spark, schemas.ATTACK_RUN, [dict(zip(schemas.ATTACK_RUN, run)) for run in runs]),
+        baseline_windows=table(spark, schemas.BASELINE, windows[:80]),
+        feature_files=small_table(spark, files, schemas.FEATURE_FILE),
+        stored_models=table(spark, schemas.STORED_MODEL, models),
+        attack_runs=small_table(spark, runs, schemas.ATTACK_RUN),
     )
 
 
-@pytest.mark.parametrize("job", PACKET_JOBS, ids=name_of)
-def test_job_agrees_with_its_statement_on_awkward_packets(spark, awkward_dir, job):
+@pytest.mark.parametrize("job", JOBS, ids=name_of)
+def test_job_agrees_with_its_statement_on_awkward_tables(spark, awkward_dir, job):
     assert_same_rows(job(spark, awkward_dir), run_sql(statement(job.__name__), awkward_dir))
