@@ -19,7 +19,7 @@ from tapwatch.session import checkpoint, concurrently, output_folder, stage
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources import captures, filesystem
 from tapwatch.sources.archive import Archive, read_baseline
-from tapwatch.sources.gelf import AlertLog, Sender, send
+from tapwatch.sources.gelf import AlertLog, Sender
 from tapwatch.sources.models import Model, load_networks, load_onnx_models, manifest_text
 from tapwatch.sources.pcap import ETHERNET
 from tapwatch.sources.tables import Table, by_period, quarantine
@@ -130,7 +130,7 @@ def detect_threats_in_folder(
     """The main job: a folder of raw capture files in, a prediction and two alerts per window out.
 
     Writes ``predictions``, ``alerts`` and ``rejected_files``, in which a rerun replaces the rows of
-    the folder's captures, and hands the alerts to ``sender``. Damaged files never fail the run.
+    the folder's captures, and hands new alerts to ``sender``. Damaged files never fail the run.
     Returns this run's predictions with both messages.
     """
     out = output_folder(spark, out)
@@ -146,15 +146,15 @@ def detect_threats_in_folder(
     )
     predictions = checkpoint(scoring.predict_captures(windows, detector, settings).select(*WINDOW_KEY, *PREDICTION))
     messages = alerts.with_messages(predictions, detector.classes)
-    log_records = alerts.as_log_records(messages)
+    alert_log, log_records = AlertLog(spark, out, settings), alerts.as_log_records(messages)
+    if sender:
+        alert_log.send_unlogged(log_records, sender)
     concurrently(
         spark,
         lambda: predictions_table(spark, out, settings).replace(predictions, scope),
-        lambda: AlertLog(spark, out, settings).replace(log_records, scope),
+        lambda: alert_log.replace(log_records, scope),
         lambda: report_filled_inputs(windows, detector, out),
     )
-    if sender:
-        send(log_records, sender)
     return messages
 
 

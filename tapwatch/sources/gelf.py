@@ -40,18 +40,25 @@ class AlertLog(Table):
         super().__init__(spark, folder, "alerts", by_period(settings))
 
     def publish(self, records: DataFrame, sender: Sender | None = None, within: Sequence[int] | None = None) -> None:
-        """Log the records, and hand those that are new or changed to ``sender``.
+        """Log the records in place of earlier versions, and hand the new and changed ones to ``sender``.
 
         Records are sent before they are logged, so a failure can repeat an alert but never lose one.
         """
         if sender:
-            news = records = checkpoint(records)
-            if self.exists:
-                within = self.partitions_of(records) if within is None else within
-                news = join_on(records, self.read(within), records.columns, "left_anti")
-            send(news, sender)
+            records = checkpoint(records)
+            self.send_unlogged(records, sender)
         self.upsert(records, (*WINDOW_KEY, "send_order"), within)
 
+    def send_unlogged(self, records: DataFrame, sender: Sender) -> None:
+        """Deliver, from the executors, the records that the log does not hold in exactly this form.
+
+        A window's two records go to the same task, the multiclass one first.
+        """
+        if self.exists:
+            records = join_on(records, self.read(self.partitions_of(records)), records.columns, "left_anti")
+        ordered = records.repartition(*WINDOW_KEY).sortWithinPartitions("window_start", "capture_id", "send_order")
+        ordered.selectExpr(_RECORD).foreachPartition(lambda rows: sender(row[0].encode() + b"\0" for row in rows))
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return super()._arrange(rows).sortWithinPartitions(self.partition_column, *WINDOW_KEY, "send_order")
 
@@ -68,12 +75,6 @@ class AlertLog(Table):
         return derive(rows, **self.partitions).select(*schema.names)
 
 
-def send(records: DataFrame, sender: Sender) -> None:
-    """Deliver records from the executors. A window's two records stay together, the multiclass one first."""
-    ordered = records.repartition(*WINDOW_KEY).sortWithinPartitions("window_start", "capture_id", "send_order")
-    ordered.selectExpr(_RECORD).foreachPartition(lambda rows: sender(row[0].encode() + b"\0" for row in rows))
-
-
 def tcp_sender(host: str, port: int, timeout_seconds: float = 30) -> Sender:
     """A sender for a log server's GELF TCP input. A task without records opens no connection."""
 

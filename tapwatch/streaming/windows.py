@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapwatch.functions.expressions import derive
+from tapwatch.functions.expressions import derive, named
 from tapwatch.functions.times import HOUR_SECONDS, add_seconds, floor_time
 from tapwatch.functions.traffic import is_late
 from tapwatch.operators import alerts
@@ -23,7 +23,7 @@ from tapwatch.operators.relational import join_on, small_table
 from tapwatch.operators.scoring import Detector, predict_frozen
 from tapwatch.plans.revisions import DeliveryHistory, Revision
 from tapwatch.schemas import DELIVERED_PACKET, PREDICTION, WINDOW_KEY
-from tapwatch.session import checkpoint, concurrently
+from tapwatch.session import checkpoint, concurrently, stage
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources.gelf import AlertLog, Sender
 from tapwatch.sources.tables import Table, by_capture_group, by_period
@@ -65,26 +65,38 @@ def start_incidents(
 ) -> StreamingQuery:
     """Keep ``incidents`` current: an attack verdict opens a case, and the next normal one closes it.
 
-    A late packet can change a verdict and so join, split or withdraw cases. The cases of each
-    capture in a batch are therefore derived again from its stored ``verdicts``.
+    A late packet can change a verdict and so join, split or withdraw cases. Those that had not closed
+    before a capture's earliest revised window are therefore derived again from the stored ``verdicts``.
     """
     verdicts = Table(spark, feed.out, "verdicts", by_period(settings))
     incidents = Table(spark, feed.out, "incidents", by_capture_group())
-    period = settings.partition_hours * HOUR_SECONDS
 
     def store(revision: Revision) -> None:
         judged = predict_frozen(revision.windows.where("NOT is_edge"), detector, settings)
-        verdicts.upsert(judged.select(*WINDOW_KEY, "verdict", "binary_prediction"), WINDOW_KEY, revision.periods)
-        opened = derive(revision.spans, opening=floor_time("first_window", period))
-        starts = expand_range(opened, "start", "unix_seconds(opening)", "unix_seconds(last_window)", period)
-        periods = verdicts.partitions_of(derive(starts, window_start="timestamp_seconds(start)"))
-        captures = revision.spans.select("capture_id")
-        history = join_on(verdicts.read(periods), captures, ["capture_id"], "left_semi")
-        incidents.replace(verdict_incidents(history), captures)
+        revised = checkpoint(judged.select(*WINDOW_KEY, "verdict", "binary_prediction"))
+        verdicts.upsert(revised, WINDOW_KEY, revision.periods)
+        if incidents.exists:
+            _revise_incidents(incidents, verdicts, revision, settings)
+        else:
+            incidents.append(verdict_incidents(revised))
 
     return _start_revising(spark, feed, store, settings)
 
 
+def _revise_incidents(incidents: Table, verdicts: Table, revision: Revision, settings: Settings) -> None:
+    earliest = revision.windows.groupBy("capture_id").agg(*named(since="min(window_start)"))
+    doubtful = join_on(incidents.read(), earliest, ["capture_id"]).where("closed_at IS NULL OR closed_at >= since")
+    starts = earliest.union(doubtful.select("capture_id", "opened_at")).groupBy("capture_id")
+    ranges = stage(starts.agg(*named(since="min(since)")).join(revision.spans, "capture_id"))
+
+    period = settings.partition_hours * HOUR_SECONDS
+    opened = derive(ranges, opening=floor_time("since", period))
+    covered = expand_range(opened, "start", "unix_seconds(opening)", "unix_seconds(last_window)", period)
+    stored = verdicts.read(verdicts.partitions_of(derive(covered, window_start="timestamp_seconds(start)")))
+    recent = join_on(stored, ranges, ["capture_id"]).where("window_start >= since")
+    incidents.replace(verdict_incidents(recent), doubtful.select("capture_id", "opened_at"))
+
+
 def start_deadline_alerts(
     spark: SparkSession,
     feed: Feed,

@@ -5,16 +5,20 @@ from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapwatch import schemas
 from tapwatch.operators.alerts import MESSAGES
+from tapwatch.operators.scaling import Bounds
+from tapwatch.operators.scoring import Detector
 from tapwatch.plans.detection import archive_detector
 from tapwatch.plans.sql import statement
 from tapwatch.sources.archive import Archive
 from tapwatch.sources.gelf import AlertLog
+from tapwatch.sources.models import DenseNetwork, Layer
 from tapwatch.sources.tables import Table
 from tapwatch.streaming import SQL_FOLDER, hosts, ingest, windows
 from tapwatch.streaming.feed import Feed
@@ -146,6 +150,30 @@ def test_a_late_packet_joins_two_conversations_across_midnight(spark, feed):
         ) == conversations
 
 
+def test_late_packets_split_join_and_withdraw_incidents(spark, feed, detector):
+    # A made-up model whose attack score is the share of small packets.
+    inputs = ("small_packet_ratio",)
+    share = DenseNetwork("binary", inputs, (Layer("linear", np.ones((1, 1)), np.zeros(1)),))
+    flat = DenseNetwork("multiclass", inputs, (Layer("softmax", np.zeros((1, 7)), np.zeros(7)),))
+    start = partial(
+        windows.start_incidents, spark, detector=Detector(flat, share, detector.classes, Bounds(inputs, (0.0,), (1.0,)))
+    )
+
+    def days(length, *numbers):
+        return [packet(86_400 * day, length=length) for day in numbers]
+
+    steps = [
+        (days(60, 0, 1, 3, 4, 5, 7, 9) + days(900, 2, 6), [(1, 2, 1), (3, 6, 3), (7, None, 1)]),
+        (days(900, 4, 4) + days(60, 6), [(1, 2, 1), (3, 4, 1), (5, None, 2)]),
+        (days(900, 1) + days(60, 10), [(3, 4, 1), (5, None, 3)]),
+    ]
+    for rows, cases in steps:
+        land(spark, feed, rows)
+        run(start, feed)
+        found = values(stored(spark, feed, "incidents"), "opened_at", "closed_at", "attack_windows")
+        assert found == [(at(86_400 * opened), closed and at(86_400 * closed), n) for opened, closed, n in cases]
+
+
 def test_deadline_alerts_go_out_once_and_ignore_late_packets(spark, feed, traffic, expected, detector):
     start = partial(windows.start_deadline_alerts, spark, detector=detector)
     rows = sorted(traffic, key=lambda row: row["received_at"])
