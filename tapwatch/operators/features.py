@@ -123,7 +123,7 @@ def complete_windows(recordings: DataFrame, seconds: int | str, slide: int | Non
     """
     edges = derive(recordings, first_ts=floor_time("first_ts", seconds), last_ts=floor_time("last_ts", seconds))
     first, last = f"unix_seconds(first_ts) + {seconds}", f"unix_seconds(last_ts) - {seconds}"
-    starts = expand_range(edges, "window_start", first, last, slide or seconds)
+    starts = expand_range(edges, "window_start", first, last, slide or seconds, share_out=True)
     return derive(starts, window_start="timestamp_seconds(window_start)").drop("first_ts", "last_ts")
 
 

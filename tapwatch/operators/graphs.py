@@ -1,6 +1,7 @@
 """Hosts as a graph: what is connected, what an intruder could have reached, and what is central.
 
-Each algorithm repeats joins until it has converged, and checkpoints between passes.
+Each algorithm repeats joins until it has converged. Passes are staged as tables, because a checkpoint
+would inherit its plan's size estimate, and estimates of joins multiply without bound from pass to pass.
 """
 
 import heapq
@@ -37,8 +38,8 @@ def host_components(packets: DataFrame) -> DataFrame:
     )
     merges = []
     while not merges or not links.isEmpty():
-        merges.append(checkpoint(_choose_groups(links, seed=len(merges))))
-        links = checkpoint(_shrink(links, merges[-1]))
+        merges.append(stage(_choose_groups(links, seed=len(merges))))
+        links = stage(_shrink(links, merges[-1]))
 
     groups = merges.pop()
     for earlier in reversed(merges):
@@ -96,7 +97,7 @@ def scan_spread(
     while not contacts.isEmpty():
         seeded = contacts.join(reached.withColumnRenamed("addr", "src_addr"), ["capture_id", "src_addr"], "left")
         found = seeded.groupBy("chunk").applyInArrow(_earliest_arrivals, "capture_id long, addr string, reached long")
-        merged = checkpoint(
+        merged = stage(
             derive(reached, before="reached")
             .unionByName(found, allowMissingColumns=True)
             .groupBy(*_HOST)

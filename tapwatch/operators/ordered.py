@@ -17,13 +17,19 @@ from tapwatch.session import checkpoint
 _BLOCK = 4_096
 
 
-def expand_range(rows: DataFrame, name: str, first: str, last: str, step: int | str = 1) -> DataFrame:
+def expand_range(
+    rows: DataFrame, name: str, first: str, last: str, step: int | str = 1, *, share_out: bool = False
+) -> DataFrame:
     """Repeat each row for every whole number from ``first`` to ``last``, none if the range is empty.
 
-    The range is generated block by block, so a long one never becomes one huge array.
+    The range is generated block by block, so a long one never becomes one huge array. Where few
+    rows yield very many, ``share_out`` has all cores expand the blocks; Spark would size the stage
+    by its small input and use one.
     """
     ranged = derive(rows, _first=f"bigint({first})", _last=f"bigint({last})", _step=f"bigint({step})")
     blocks = derive(ranged.where("_first <= _last"), _block=f"explode(sequence(_first, _last, _step * {_BLOCK}))")
+    if share_out:
+        blocks = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *blocks.columns)
     numbers = f"explode(sequence(_block, least(_block + _step * {_BLOCK - 1}, _last), _step))"
     return derive(blocks, **{name: numbers}).drop("_first", "_last", "_step", "_block")
 

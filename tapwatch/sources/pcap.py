@@ -28,8 +28,9 @@ _BYTE_ORDERS = {b"\x1a\x2b\x3c\x4d": ">", b"\x4d\x3c\x2b\x1a": "<"}
 _RESOLUTION_OPTION, _OFFSET_OPTION = 9, 14
 
 _MAX_SNAP_LENGTH = 262_144
-# Far more than any capture tool puts into one record, so a record that does not fit is damaged.
-_READ_BYTES = 32 << 20
+_READ_BYTES = 16 * _MAX_SNAP_LENGTH
+# More than any capture tool puts into one record, so a record that does not fit is damaged.
+_LARGEST_RECORD = 256 << 20
 # The years 1 to 9999, which a timestamp column can hold.
 _VALID_MICROS = range(-62_135_596_800 * SECOND, 253_402_300_800 * SECOND)
 
@@ -74,6 +75,7 @@ class CaptureReader:
         walk = self._walk_pcap if self.file_format == "pcap" else self._walk_pcapng
         while self.status == "ok" and self._position < stop:
             used = yield from walk(self._read(_READ_BYTES), stop - self._position)
+            used = used or (yield from walk(self._read(_LARGEST_RECORD), 1))
             self._position += used
             if not used:
                 self.status = "damaged"
@@ -89,7 +91,7 @@ class CaptureReader:
         next(self.records(), None)
         if self.status == "ok":
             self._position = start
-            data = self._read(16 * _MAX_SNAP_LENGTH)
+            data = self._read(_READ_BYTES)
             plausible = self._looks_like_pcap if self.file_format == "pcap" else self._looks_like_pcapng
             self._position += next((at for at in range(_MAX_SNAP_LENGTH) if plausible(data, at)), 0)
 

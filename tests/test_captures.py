@@ -49,6 +49,13 @@ def test_a_file_cut_anywhere_keeps_its_whole_records(write):
         assert read(content[:size]) == (file_format, status, read(content)[2][: len(expected)])
 
 
+@pytest.mark.parametrize("write", [pcap, pcapng])
+def test_records_may_straddle_or_exceed_one_read(write):
+    sizes = [3 << 20, 3 << 20, 9 << 20, 60]
+    _, status, found = read(write(timed([bytes(size) for size in sizes])))
+    assert (status, [len(record[3]) for record in found]) == ("ok", sizes)
+
+
 def test_a_new_section_resets_byte_order_and_interfaces():
     _, status, found = read(pcapng(RECORDS[:2], "<") + pcapng(RECORDS[2:], ">", nanos=True))
     assert (status, [record[0] for record in found]) == ("ok", [micros for micros, _ in RECORDS])

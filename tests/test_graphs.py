@@ -19,14 +19,11 @@ def scan(seconds, scanner, **fields):
 
 
 def test_a_long_chain_is_one_component(spark):
-    chain = [packet(0, *pair) for pair in itertools.pairwise(HOSTS)]
-    others = [packet(0, "alone", "alone"), packet(0, "unheard", None), packet(0, HOSTS[5], "é", capture_id=2)]
-    found = graphs.host_components(packets(spark, chain + others))
-    assert values(found.groupBy("capture_id", "component", "component_size").count(), "*", "0") == [
-        (1, HOSTS[0], 1_500, 1_500, 0),
-        (1, "alone", 1, 1, 0),
-        (2, HOSTS[5], 2, 2, 0),
-    ]
+    chain = spark.range(60_000).selectExpr("1L AS capture_id", "string(id) AS src_addr", "string(id + 1) AS dst_addr")
+    others = [packet(0, "alone", "alone"), packet(0, "unheard", None), packet(0, "5", "é", capture_id=2)]
+    found = graphs.host_components(chain.unionByName(packets(spark, others), allowMissingColumns=True))
+    sizes = found.groupBy("capture_id", "component", "component_size").count()
+    assert values(sizes, *sizes.columns) == [(1, "0", 60_001, 60_001), (1, "alone", 1, 1), (2, "5", 2, 2)]
 
 
 def test_spread_follows_a_long_chain_of_equal_times_but_never_goes_back(spark):
