@@ -160,7 +160,7 @@ def compare_predictions(standard: DataFrame, variant: DataFrame) -> DataFrame:
     """Per capture, how a variant's predictions for the same windows differ from the standard ones."""
     other = variant.select(*WINDOW_KEY, F.struct(*_OUTCOME).alias("other"))
     return (
-        standard.join(other, list(WINDOW_KEY))
+        standard.join(other.hint("merge"), list(WINDOW_KEY))
         .groupBy("capture_id")
         .agg(
             *named(

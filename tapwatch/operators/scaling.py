@@ -82,7 +82,8 @@ def scale_per_group(windows: DataFrame, bounds: Bounds, group: str, position: st
             high=f"zip_with(high, {double_array(bounds.high)}, (own, known) -> greatest(own, known))",
         ),
     )
-    scaled = derive(rows.join(widened, [group, "chunk"]), inputs=_scaled("low", "high"))
+    # Spark's estimates know nothing of silent windows, so left to itself it might broadcast the rows.
+    scaled = derive(rows.join(widened.hint("shuffle_hash"), [group, "chunk"]), inputs=_scaled("low", "high"))
     return scaled.drop("raw", "chunk", "low", "high")
 
 
