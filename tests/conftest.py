@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,6 @@ def spark():
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # Tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g "
-        "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
@@ -42,3 +40,27 @@ def small_data_dir(data_root):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def running_jobs():
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_of(request, spark, running_jobs):
+    """A job's rows. Small jobs leave most cores idle, so a test's other ``job`` cases are started along with it."""
+    pool, futures = running_jobs
+
+    def run(job, folder):
+        return job(spark, folder).toArrow()
+
+    def result(job, folder):
+        if (job, folder) not in futures:
+            cases = [item.callspec.params["job"] for item in request.session.items if item.function is request.function]
+            futures.update({(case, folder): pool.submit(run, case, folder) for case in cases})
+        return futures.pop((job, folder)).result()
+
+    return result

@@ -69,6 +69,6 @@ def empty_dir(spark, small_data_dir, tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("empty"), small_data_dir, **emptied)
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - {"train_detector"}))
-def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("job", [pytest.param(job, id=name) for name, job in JOBS.items() if name != "train_detector"])
+def test_every_job_copes_with_empty_tables(result_of, empty_dir, job):
+    assert result_of(job, empty_dir).num_rows == FIXED_ROWS.get(job.__name__, 0)

@@ -74,10 +74,10 @@ def name_of(job):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=name_of)
-def test_job_agrees_with_its_statement(spark, data_dir, job):
+def test_job_agrees_with_its_statement(result_of, data_dir, job):
     expected = run_sql(statement(job.__name__), data_dir)
     assert expected.num_rows
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(result_of(job, data_dir), expected)
 
 
 @pytest.fixture(scope="module")
@@ -111,5 +111,5 @@ def awkward_dir(spark, small_data_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=name_of)
-def test_job_agrees_with_its_statement_on_awkward_tables(spark, awkward_dir, job):
-    assert_same_rows(job(spark, awkward_dir), run_sql(statement(job.__name__), awkward_dir))
+def test_job_agrees_with_its_statement_on_awkward_tables(result_of, awkward_dir, job):
+    assert_same_rows(result_of(job, awkward_dir), run_sql(statement(job.__name__), awkward_dir))
