@@ -75,10 +75,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: compressed, prunable, and of a size that Spark knows."""
-    spark = rows.sparkSession
-    path = f"{_STAGING_FOLDER.get() or scratch_folder(spark, 'staged')}/{uuid.uuid4().hex}"
+    return _write_and_read(rows, _staging_path(rows.sparkSession))
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``build`` returns, and discard whatever it staged on the way."""
+    path = _staging_path(spark)
+    with short_lived_staging(spark):
+        return _write_and_read(build(), path)
+
+
+def _staging_path(spark: SparkSession) -> str:
+    return f"{_STAGING_FOLDER.get() or scratch_folder(spark, 'staged')}/{uuid.uuid4().hex}"
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

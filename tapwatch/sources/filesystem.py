@@ -80,10 +80,15 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _hadoop(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
