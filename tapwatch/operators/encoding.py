@@ -4,7 +4,6 @@ A *prepared* window has the 33 numbers and both protocol lists as arrays. Live w
 form already; ``prepare`` brings stored ones into it.
 """
 
-import logging
 from collections import Counter
 from collections.abc import Sequence
 
@@ -14,11 +13,10 @@ from pyspark.sql import functions as F
 from tapwatch.functions.expressions import derive, named, quoted, text_array
 from tapwatch.functions.numbers import finite_or_zero
 from tapwatch.functions.protocols import SLOTS, indicator_names, parse_list, slot_of, slot_values
+from tapwatch.operators.relational import collect_bounded
 from tapwatch.schemas import NUMBERS, PROTOCOL_LISTS
 
-log = logging.getLogger(__name__)
-
-MAX_INDICATOR_COLUMNS = 5_000
+_MAX_INDICATORS = 1_000_000
 
 
 def prepare(stored: DataFrame) -> DataFrame:
@@ -68,18 +66,14 @@ def feature_values(windows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return listed.selectExpr(*keys, "inline_outer(entries)")
 
 
-def one_hot(windows: DataFrame, keys: Sequence[str], max_columns: int = MAX_INDICATOR_COLUMNS) -> DataFrame:
+def one_hot(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys, the 33 numbers and one 0/1 column for each indicator that any window sets.
 
-    If there are too many indicators for a wide table, the sparse ``indicators`` column, which says
-    the same, stands in for them. Spark's column names ignore case, so indicators that differ only
-    in case get the suffixes ``#2``, ``#3`` and so on, in byte order.
+    Spark's column names ignore case, so indicators that differ only in case get the suffixes ``#2``,
+    ``#3`` and so on, in byte order. More indicators than any table could have columns are an error.
     """
     encoded = with_indicators(windows)
-    observed = encoded.select(F.explode("indicators")).distinct().limit(max_columns + 1).collect()
-    if len(observed) > max_columns:
-        log.warning("more than %d indicators; keeping them as a list per row", max_columns)
-        return encoded.select(*keys, *NUMBERS, "indicators")
+    observed = collect_bounded(encoded.select(F.explode("indicators")).distinct(), _MAX_INDICATORS, "indicators")
     spellings, columns = Counter(), []
     for indicator in sorted((row[0] for row in observed), key=lambda name: (slot_of(name), name)):
         spellings[indicator.lower()] += 1

@@ -24,6 +24,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the data folders sf0.001 and sf0.01", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -56,14 +56,18 @@ def test_missing_and_non_finite_numbers_become_zero(spark):
     assert values(rows.withColumn("raw", encoding.feature_vector(["arp_count"])), "raw[0]") == [-2.5, 0, 0, 0, 0]
 
 
-def test_one_hot_columns_survive_odd_names_and_too_many_levels(spark, tmp_path):
+def test_one_hot_columns_survive_odd_names(spark, tmp_path):
     rows = stored(spark, *({"top_5_protocols": name} for name in ("TCP", "tcp", "_WS.MALFORMED", "a`b")))
     encoding.one_hot(rows, ["row_id"]).write.parquet(str(tmp_path / "wide"))
     wide = records(spark.read.parquet(str(tmp_path / "wide")).orderBy("row_id"))
     set_columns = [[name for name, value in row.items() if name.startswith("protocol_1") and value] for row in wide]
     assert set_columns == [["protocol_1_TCP"], ["protocol_1_tcp#2"], ["protocol_1__WS.MALFORMED"], ["protocol_1_a`b"]]
     assert {sum(list(row.values())[34:]) for row in wide} == {10}
-    assert encoding.one_hot(rows, ["row_id"], max_columns=5).columns[-1] == "indicators"
+
+
+def test_thousands_of_indicators_get_a_column_each(spark):
+    rows = stored(spark, *({"top_5_protocols": f"A{n} B{n} C{n} D{n} E{n}"} for n in range(1_039)))
+    assert len(encoding.one_hot(rows, ["row_id"]).columns) == 34 + 5_200
 
 
 def test_an_indicator_is_constant_only_if_every_row_sets_it(baseline):
