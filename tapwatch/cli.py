@@ -11,20 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapwatch.operators.decode import DEFAULT_RULES, ProtocolRule, load_rules
-from tapwatch.plans import detection, evaluation, features, ingest, maintenance, profiling, traffic, training, triage
+from tapwatch.plans import (
+    detection,
+    dissection,
+    evaluation,
+    features,
+    ingest,
+    maintenance,
+    profiling,
+    traffic,
+    training,
+    triage,
+)
 from tapwatch.schemas import CAPTURE, PROTOCOL_RULE, conform
 from tapwatch.session import build_session
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources.gelf import Sender, tcp_sender
 from tapwatch.sources.tables import Table
-from tapwatch.streaming import hosts, windows
+from tapwatch.streaming import hosts, uploads, windows
 from tapwatch.streaming.feed import Feed
-from tapwatch.streaming.ingest import start_capture_files, start_packet_cleaning
+from tapwatch.streaming.ingest import start_packet_cleaning
 
+_PLANS = (detection, dissection, evaluation, features, ingest, maintenance, profiling, traffic, training, triage)
 # Every job and report that works on a data folder, by name.
 JOBS: dict[str, Callable[..., DataFrame | None]] = {
     name: job
-    for module in (detection, evaluation, features, ingest, maintenance, profiling, traffic, training, triage)
+    for module in _PLANS
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
 }
@@ -40,6 +52,13 @@ _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     "models_dir": {"--models": {"dest": "models_dir", "required": True, "help": "folder of models and classes"}},
     "baseline": {"--baseline": {"help": "table or CSV that sets the scaling; default: the models' stored bounds"}},
     "rules": {"--rules": {"help": "Parquet table of protocol rules; default: well-known ports"}},
+    "any_recorder": {
+        "--any-recorder": {
+            "action": argparse.BooleanOptionalAction,
+            "default": True,
+            "help": "read gzip files and Linux cooked, raw IP and loopback frames as well as Ethernet",
+        }
+    },
     "sender": {"--gelf": {"metavar": "HOST:PORT", "help": "also send alerts to this GELF TCP input"}},
     "feed": {
         "source": {"help": "folder in which new files appear"},
@@ -62,6 +81,7 @@ _OPTIONS["detector"] = _OPTIONS["models_dir"] | _OPTIONS["baseline"]
 
 COMMANDS: dict[str, Callable[..., Any]] = {
     "detect": detection.detect_threats_in_folder,
+    "detect-reassembled": dissection.detect_with_reassembly,
     "score-csv": detection.score_feature_folder,
     "ingest-captures": ingest.ingest_capture_folder,
     "ingest-packet-csv": ingest.ingest_packet_folder,
@@ -72,7 +92,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "watch-deadline-alerts": windows.start_deadline_alerts,
     "watch-incidents": windows.start_incidents,
     "watch-features": windows.start_window_features,
-    "watch-captures": start_capture_files,
+    "watch-captures": uploads.start_capture_files,
+    "watch-capture-alerts": uploads.start_file_alerts,
     "watch-late-packets": start_packet_cleaning,
     "watch-scans": hosts.start_scan_watch,
     "watch-pairs": hosts.start_pair_inventory,

@@ -9,16 +9,19 @@ from tapwatch.functions.expressions import derive, named, quoted
 from tapwatch.functions.wire import as_text, field, ipv4_address, ipv6_address, mac_address, starts_with, unsigned
 from tapwatch.operators.ordered import running
 from tapwatch.operators.relational import collect_bounded
-from tapwatch.schemas import PACKET
 from tapwatch.session import stage
 from tapwatch.sources.pcap import ETHERNET
 
+DECODED = ("protocol", "src_addr", "dst_addr", "src_port", "dst_port", "http_method", "http_status")
 _MAX_RULES = 10_000
 
 # Ethernet type fields: customer and service VLAN tags, then the network protocols that are decoded.
 _VLAN_TAGS = ("8100", "88A8")
 _IPV4, _ARP, _IPV6 = "X'0800'", "X'0806'", "X'86DD'"
 _FIRST_ETHER_TYPE = "X'0600'"
+# Link types beside Ethernet: Linux cooked headers, and those with IP at a fixed offset (raw IP and loopback).
+_COOKED, _COOKED_V2, _COOKED_LLC = 113, 276, "X'0004'"
+_IP_OFFSETS = {0: 4, 101: 0, 108: 4, 228: 0, 229: 0}
 # IP protocol numbers.
 _ICMP, _TCP, _UDP, _ICMPV6 = "X'01'", "X'06'", "X'11'", "X'3A'"
 # Hardware type, protocol type and the sizes of both addresses at the start of an ARP message.
@@ -86,36 +89,56 @@ def load_rules(rules: DataFrame) -> list[ProtocolRule]:
     return [ProtocolRule(*(row[name] for name in ProtocolRule._fields)) for row in rows]
 
 
-def decode_link(records: DataFrame) -> DataFrame:
-    """Add ``is_ethernet``, ``network_at`` (the offset behind any VLAN tags) and ``ether_type``."""
+def decode_link(records: DataFrame, any_link: bool = False) -> DataFrame:
+    """Add ``link``, ``network_at`` (the offset behind any VLAN tags), ``ether_type`` and ``src_mac_at``.
 
-    def is_tag(offset: int) -> str:
-        return f"{field('frame', offset, 2)} IN ({', '.join(f'X{quoted(tag)}' for tag in _VLAN_TAGS)})"
+    ``link`` names a whole link header: ETH, or with ``any_link`` also SLL. Raw IP and loopback frames have
+    none, and their ``ether_type`` then follows from the IP version.
+    """
+    if not any_link:
+        header = {"link": f"IF(link_type = {ETHERNET} AND length(frame) >= 14, 'ETH', NULL)", "src_mac_at": "6"}
+        return _skip_tags(derive(records, **header, link_size="14", type_at="12"))
 
-    tag_run = f"regexp_extract(hex(substring(frame, 13)), '^(?:(?:{'|'.join(_VLAN_TAGS)}).{{4}})*+', 0)"
-    tag_bytes = (
-        f"CASE WHEN NOT {is_tag(12)} THEN 0 WHEN NOT {is_tag(16)} THEN 4 WHEN NOT {is_tag(20)} THEN 8 "
-        f"ELSE int(length({tag_run}) / 2) END"
-    )
-    located = derive(
+    sizes = {ETHERNET: 14, _COOKED: 16, _COOKED_V2: 20, **_IP_OFFSETS}
+    sized = derive(
         records,
-        is_ethernet=f"(link_type = {ETHERNET} AND length(frame) >= 14) <=> true",
-        network_at=f"14 + {tag_bytes}",
+        link_size=f"CASE link_type {' '.join(f'WHEN {link} THEN {size}' for link, size in sizes.items())} END",
+        type_at=f"IF(link_type = {_COOKED_V2}, 0, IF(link_type = {_COOKED}, 14, 12))",
+        src_mac_at=f"""CASE WHEN link_type = {ETHERNET} THEN 6
+            WHEN link_type = {_COOKED} AND {field("frame", 4, 2)} = X'0006' THEN 6
+            WHEN link_type = {_COOKED_V2} AND {field("frame", 11, 1)} = X'06' THEN 12 END""",
     )
-    ether_type = f"IF(is_ethernet AND length(frame) >= network_at, {field('frame', 'network_at - 2', 2)}, NULL)"
-    return derive(located, ether_type=ether_type)
+    link = f"""CASE WHEN length(frame) < link_size THEN NULL
+        WHEN link_type = {ETHERNET} THEN 'ETH' WHEN link_type IN ({_COOKED}, {_COOKED_V2}) THEN 'SLL' END"""
+    by_version = f"CASE left(hex({field('frame', 'link_size', 1)}), 1) WHEN '4' THEN {_IPV4} WHEN '6' THEN {_IPV6} END"
+    linked = _skip_tags(derive(sized, link=link))
+    return derive(linked, ether_type=f"IF(link_type IN {tuple(_IP_OFFSETS)}, {by_version}, ether_type)")
+
+
+def _skip_tags(frames: DataFrame) -> DataFrame:
+    def is_tag(offset: str) -> str:
+        return f"{field('frame', offset, 2)} IN ({', '.join(f'X{quoted(tag)}' for tag in _VLAN_TAGS)})"
+
+    later_tags = f"regexp_extract(hex(substring(frame, link_size + 3)), '^(?:(?:{'|'.join(_VLAN_TAGS)}).{{4}})*+', 0)"
+    tag_bytes = f"""CASE WHEN link IS NULL OR NOT {is_tag("type_at")} THEN 0
+        WHEN NOT {is_tag("link_size + 2")} THEN 4 WHEN NOT {is_tag("link_size + 6")} THEN 8
+        ELSE 4 + int(length({later_tags}) / 2) END"""
+    located = derive(frames, network_at=f"link_size + {tag_bytes}")
+    last_type = field("frame", "IF(network_at = link_size, type_at, network_at - 2)", 2)
+    return derive(located, ether_type=f"IF(link IS NOT NULL AND length(frame) >= network_at, {last_type}, NULL)")
 
 
-def decode_headers(records: DataFrame) -> DataFrame:
+def decode_headers(records: DataFrame, any_link: bool = False) -> DataFrame:
     """Add ``layer``, addresses, ports, ``payload`` and the offsets ``transport_at`` and ``payload_at``.
 
     ``layer`` is the innermost layer reached. A header counts only if all of it was captured, and
     decoding stops at IPv6 extension headers and at IPv4 fragments other than the first. The payload
     ends at ``datagram_end``, where the IP header says it does, so Ethernet padding is no part of it.
+    Only Ethernet frames are decoded, or with ``any_link`` also Linux cooked, raw IP and loopback frames.
     """
     ipv4_size = "int(shiftright(ip_start, 48) & 15) * 4"
     rows = derive(
-        decode_link(records),
+        decode_link(records, any_link),
         ip_start=f"IF(ether_type IN ({_IPV4}, {_IPV6}), {unsigned('frame', 'network_at', 7)}, NULL)",
     )
     rows = derive(
@@ -152,9 +175,8 @@ def decode_headers(records: DataFrame) -> DataFrame:
         WHEN is_ipv4 THEN 'IP'
         WHEN is_ipv6 THEN 'IPV6'
         WHEN ether_type = {_ARP} THEN 'ARP'
-        WHEN ether_type < {_FIRST_ETHER_TYPE} THEN 'LLC'
-        WHEN is_ethernet THEN 'ETH'
-        ELSE 'UNKNOWN' END"""
+        WHEN IF(link = 'ETH', ether_type < {_FIRST_ETHER_TYPE}, ether_type = {_COOKED_LLC}) THEN 'LLC'
+        ELSE coalesce(link, 'UNKNOWN') END"""
     return rows.select(
         *records.columns,
         "transport_at",
@@ -162,8 +184,8 @@ def decode_headers(records: DataFrame) -> DataFrame:
         "datagram_end",
         *named(
             layer=layer,
-            src_addr=_address("src_ipv4", ipv6_at=8, mac_at=6),
-            dst_addr=_address("dst_ipv4", ipv6_at=24, mac_at=0),
+            src_addr=_address("src_ipv4", ipv6_at=8, mac_at="src_mac_at", has_mac="isnotnull(link) AND src_mac_at > 0"),
+            dst_addr=_address("dst_ipv4", ipv6_at=24, mac_at="0", has_mac="link = 'ETH'"),
             src_port="int(shiftright(ports, 16))",
             dst_port="int(ports & 65535)",
             payload=field("frame", "payload_at", "greatest(datagram_end - payload_at, 0)"),
@@ -171,11 +193,11 @@ def decode_headers(records: DataFrame) -> DataFrame:
     )
 
 
-def _address(ipv4: str, ipv6_at: int, mac_at: int) -> str:
+def _address(ipv4: str, ipv6_at: int, mac_at: str, has_mac: str) -> str:
     return (
         f"CASE WHEN is_ipv4 THEN {ipv4_address(ipv4)} "
         f"WHEN is_ipv6 THEN {ipv6_address('frame', f'network_at + {ipv6_at}')} "
-        f"WHEN is_ethernet THEN {mac_address('frame', mac_at)} END"
+        f"WHEN {has_mac} THEN {mac_address('frame', mac_at)} END"
     )
 
 
@@ -192,24 +214,19 @@ def first_match(rules: Sequence[ProtocolRule], payload: str = "payload") -> str:
     return f"CASE {' '.join(cases)} END" if cases else "CAST(NULL AS string)"
 
 
-def label_frames(records: DataFrame, rules: Sequence[ProtocolRule]) -> DataFrame:
-    """Add every column of the packet table but ``frame_no``. A frame without payload keeps its layer's name."""
-    labelled = derive(
-        decode_headers(records), protocol=f"coalesce(IF(length(payload) > 0, {first_match(rules)}, NULL), layer)"
-    )
+def apply_rules(decoded: DataFrame, rules: Sequence[ProtocolRule]) -> DataFrame:
+    """Add ``protocol`` and the HTTP fields to decoded frames. A frame without payload keeps its layer's name."""
+    labelled = derive(decoded, protocol=f"coalesce(IF(length(payload) > 0, {first_match(rules)}, NULL), layer)")
 
     def http_field(pattern: str) -> str:
         return f"IF(protocol = 'HTTP', nullif(regexp_extract({as_text('payload')}, r'{pattern}'), ''), NULL)"
 
-    return labelled.select(
-        *records.columns,
-        "protocol",
-        "src_addr",
-        "dst_addr",
-        "src_port",
-        "dst_port",
-        *named(http_method=http_field(_HTTP_METHOD), http_status=f"int({http_field(_HTTP_STATUS)})"),
-    )
+    return derive(labelled, http_method=http_field(_HTTP_METHOD), http_status=f"int({http_field(_HTTP_STATUS)})")
+
+
+def label_frames(records: DataFrame, rules: Sequence[ProtocolRule], any_link: bool = False) -> DataFrame:
+    """Add every column of the packet table but ``frame_no``."""
+    return apply_rules(decode_headers(records, any_link), rules).select(*records.columns, *DECODED)
 
 
 def number_frames(records: DataFrame) -> DataFrame:
@@ -219,16 +236,12 @@ def number_frames(records: DataFrame) -> DataFrame:
     are read twice, so callers stage them first.
     """
     counts = records.groupBy("file_id", "capture_id", "file_no").agg(*named(record_count="count(*)"))
-    totals = running(counts, ["capture_id"], "shiftright(file_no, 12)", ["file_no"], so_far=("sum", "record_count"))
+    in_order = ["file_no", "file_id"]
+    totals = running(counts, ["capture_id"], "shiftright(file_no, 12)", in_order, so_far=("sum", "record_count"))
     offsets = stage(totals.selectExpr("file_id", "so_far - record_count AS frames_before"))
     return derive(records.join(offsets, "file_id"), frame_no="frames_before + record_no").drop("frames_before")
 
 
-def packet_table(labelled: DataFrame) -> DataFrame:
-    """The packet table of staged, labelled records."""
-    return number_frames(labelled).select(*PACKET)
-
-
 def arp_claims(records: DataFrame) -> DataFrame:
     """Each whole Ethernet-and-IPv4 ARP message in which ``mac_addr`` says that it holds ``ip_addr``."""
     messages = decode_link(records).where(

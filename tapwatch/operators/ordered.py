@@ -48,9 +48,11 @@ def running(
     keys: Sequence[str],
     chunk: str | Column,
     order: Sequence[str | Column],
+    *,
+    inclusive: bool = True,
     **totals: tuple[str, str],
 ) -> DataFrame:
-    """Add running aggregates over each group's rows, up to and including the current one.
+    """Add running aggregates over each group's rows, up to the current one, which counts if ``inclusive``.
 
     Each keyword names a new column and gives ``(function, expression)``, the function being
     ``sum``, ``min`` or ``max``. ``chunk`` must never fall as ``order`` rises. The rows are read
@@ -69,7 +71,7 @@ def running(
     so_far = (
         Window.partitionBy(*keys, "_chunk")
         .orderBy(F.desc("_seed"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
     seeded = chunked.unionByName(seeds, allowMissingColumns=True)
     totalled = derive(seeded, **{name: aggregate.over(so_far) for name, aggregate in aggregates.items()})

@@ -1,30 +1,42 @@
-"""Protocol labels that need more than one frame: TCP reassembly and conversation state.
+"""Protocol labels that need more than one frame: reassembled messages and conversation state.
 
 Port and prefix rules see each frame alone. They miss a service on an unusual port once its opening
 has passed, and an opening that is split over segments, and they count retransmissions as new
-application traffic. Here segments are put back in sequence, each message is identified by its
-signature, and a conversation remembers what it was last seen to speak. No step holds a whole
-connection, so one that carries most of a capture is still spread over many tasks.
+application traffic. Here a frame is labelled by the message that it completes. Other payload is
+identified by the signature of its reassembled bytes, and a conversation remembers what it was last
+seen to speak. The rules are the last resort. No step holds a whole connection.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import re
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame
 
 from tapwatch.functions.expressions import derive, named
 from tapwatch.functions.wire import as_text, field, unsigned
-from tapwatch.operators.decode import PORT_RULES, decode_headers, first_match, number_frames
+from tapwatch.operators.decode import DECODED, ProtocolRule, apply_rules, decode_headers
+from tapwatch.operators.messages import MESSAGE_KEY, Messages
 from tapwatch.operators.ordered import running
-from tapwatch.session import stage
-
-_ENDPOINTS = ("src_addr", "dst_addr", "src_port", "dst_port")
-_FRAME_KEY = ("capture_id", "frame_no")
-_FRAME_CHUNK = "shiftright(frame_no, 16)"
-
-# TCP flags.
-_FIN, _SYN, _PUSH, _ACK = 0x01, 0x02, 0x08, 0x10
-_SEQUENCE_SPACE = 1 << 32
-_SEQUENCE_CHUNK = 1 << 24
-_LARGEST_SEGMENT = 1 << 16
+from tapwatch.operators.relational import join_on
+from tapwatch.operators.streams import (
+    ACK,
+    ENDPOINTS,
+    FRAME_CHUNK,
+    FRAME_KEY,
+    STREAM_KEY,
+    SYN,
+    Reassembly,
+    with_tcp_fields,
+)
+from tapwatch.operators.walks import walk_rows
+from tapwatch.schemas import PACKET
+from tapwatch.session import concurrently, stage
+
+_ENDS = "src_addr || ' ' || src_port, dst_addr || ' ' || dst_port"
+_BOTH_ENDS = f"least({_ENDS}) || ' ' || greatest({_ENDS})"
+
+# Assigned numbers of the RPC programs that have labels of their own.
+_RPC_PROGRAMS = {100_000: "PORTMAP", 100_003: "NFS"}
 
 # How the messages of each protocol open, as patterns over their bytes. The first match decides.
 _RPC_CALL = r"(?:.{4}){1,2}\x00{7}\x02"
@@ -42,121 +54,129 @@ _SIGNATURES = {
     "GQUIC": r"\x0d(?:.{8})?Q0",
     "QUIC": r"[\xc0-\xff]\x00\x00\x00\x01",
 }
-# No signature needs more of a message than this.
-_SIGNATURE_BYTES = 32
-_JSON_CONTENT = r"(?i)^(?:[^\r\n]++\r\n)+?content-type: *application/(?:\w+\+)?json"
+_ANY_SIGNATURE = re.compile("|".join(f"(?P<{name}>{text})" for name, text in _SIGNATURES.items()).encode(), re.DOTALL)
+
+
+def dissect(records: DataFrame, rules: Sequence[ProtocolRule], any_link: bool = False) -> DataFrame:
+    """Like ``decode.label_frames``, with ``layer``, the TCP fields and ``payload`` in place of the frame."""
+    labelled = with_tcp_fields(apply_rules(decode_headers(records, any_link), rules))
+    return labelled.select(*records.columns, *DECODED, "layer", "seq", "flags", "payload").drop("frame")
 
 
-def label_conversations(records: DataFrame) -> DataFrame:
-    """One row per record, with its endpoints, ``layer``, ``application``, ``protocol`` and ``evidence``.
+def label_conversations(frames: DataFrame, rebuilt: Reassembly, messages: Messages) -> DataFrame:
+    """The packet table of dissected, numbered frames, with ``layer``, ``application`` and ``evidence``.
 
-    ``application`` is what the frame's payload belongs to, and null without payload. ``protocol``
-    is the label a dissector shows: a retransmission, or a segment that does not end its message,
-    stays TCP. ``evidence`` is ``signature``, ``conversation``, ``port``, ``segment``,
-    ``retransmission`` or ``header``.
+    ``application`` is what the frame's payload belongs to, and null if that is unknown. ``protocol`` is
+    the label a dissector shows: a retransmission, or a segment that does not end its message, stays TCP.
+    A frame that completes several messages goes by the first. ``evidence`` is ``message``, ``signature``,
+    ``conversation``, ``rule``, ``segment``, ``retransmission`` or ``header``.
     """
-    frames = stage(_with_connections(number_frames(stage(_transport_fields(records)))))
-    with_roles = frames.join(_reassemble(frames), list(_FRAME_KEY), "left")
-    opening = as_text("IF(layer = 'UDP', head, message_head)")
-    matches = " ".join(
-        f"WHEN opening RLIKE r'(?s)^(?:{pattern})' THEN '{name}'" for name, pattern in _SIGNATURES.items()
+    connected, framed, bursts = concurrently(
+        frames.sparkSession,
+        lambda: stage(_with_connections(frames)),
+        lambda: stage(_message_frames(rebuilt, messages)),
+        lambda: stage(_burst_frames(rebuilt)),
     )
-    matched = derive(derive(with_roles, opening=opening), signature=f"CASE {matches} END")
-    signed = stage(
-        derive(matched, signature="IF(signature = 'HTTP' AND declares_json, 'JSON', signature)").drop(
-            "opening", "head", "message_head"
-        )
+    known = derive(
+        connected.join(framed, FRAME_KEY, "left").join(bursts, FRAME_KEY, "left"),
+        signature="coalesce(completed.label, part_of, burst_signature, signature)",
     )
-
     remembered = running(
-        signed,
-        ("capture_id", "conversation", "connection"),
-        _FRAME_CHUNK,
+        stage(known.drop("burst_signature")),
+        ("capture_id", "layer", "conversation", "connection"),
+        FRAME_CHUNK,
         ["frame_no"],
         last_seen=("max", "IF(signature IS NULL, NULL, struct(frame_no, signature))"),
     )
-    named_frames = derive(
-        remembered, application=f"IF(size > 0, coalesce(last_seen.signature, {first_match(PORT_RULES)}), NULL)"
-    )
-    evidence = """CASE
-        WHEN layer = 'TCP' AND size > 0 AND ends_message IS NULL THEN 'retransmission'
-        WHEN NOT ends_message THEN 'segment'
-        WHEN application IS NULL THEN 'header'
-        WHEN signature IS NOT NULL THEN 'signature'
-        WHEN last_seen IS NOT NULL THEN 'conversation'
-        ELSE 'port' END"""
-    return derive(named_frames, evidence=evidence).select(
-        *_FRAME_KEY,
-        "ts",
-        *_ENDPOINTS,
-        "layer",
-        "application",
-        *named(protocol="IF(evidence IN ('signature', 'conversation', 'port'), application, layer)"),
-        "evidence",
+    judged = derive(
+        remembered,
+        application="IF(has_payload, coalesce(last_seen.signature, nullif(protocol, layer)), NULL)",
+        evidence="""CASE
+            WHEN NOT has_payload THEN 'header'
+            WHEN completed IS NOT NULL THEN 'message'
+            WHEN layer = 'TCP' AND ends_burst IS NULL THEN 'retransmission'
+            WHEN part_of IS NOT NULL OR NOT ends_burst THEN 'segment'
+            WHEN signature IS NOT NULL THEN 'signature'
+            WHEN last_seen IS NOT NULL THEN 'conversation'
+            WHEN protocol != layer THEN 'rule'
+            ELSE 'header' END""",
     )
+    is_named = "evidence IN ('message', 'signature', 'conversation', 'rule')"
+    http_fields = {
+        name: f"CASE WHEN completed IS NOT NULL THEN completed.{name} "
+        f"WHEN {is_named} AND application = 'HTTP' THEN {name} END"
+        for name in ("http_method", "http_status")
+    }
+    labelled = derive(judged, protocol=f"IF({is_named}, application, layer)", **http_fields)
+    return labelled.select(*PACKET, "layer", "application", "evidence")
 
 
-def _transport_fields(records: DataFrame) -> DataFrame:
-    """What later steps need of each frame. ``size`` is the payload sent, which a snapped frame has only part of."""
-    ends = "src_addr || ' ' || src_port, dst_addr || ' ' || dst_port"
-    return decode_headers(records).select(
-        "file_id",
-        "capture_id",
-        "file_no",
-        "record_no",
-        "ts",
+def _with_connections(frames: DataFrame) -> DataFrame:
+    """Tell apart connections that reuse the same ports, by their opening SYN, and give datagrams their signature."""
+    matches = " ".join(f"WHEN datagram RLIKE r'(?s)^(?:{text})' THEN '{name}'" for name, text in _SIGNATURES.items())
+    signed = derive(frames, datagram=as_text("IF(layer = 'UDP', payload, NULL)")).select(
+        *PACKET,
         "layer",
-        *_ENDPOINTS,
         *named(
-            conversation=f"concat_ws(' ', layer, least({ends}), greatest({ends}))",
-            seq=f"IF(layer = 'TCP', {unsigned('frame', 'transport_at + 4', 4)}, NULL)",
-            flags=f"IF(layer = 'TCP', {unsigned('frame', 'transport_at + 13', 1)}, NULL)",
-            size="greatest(datagram_end - payload_at, 0)",
-            head=field("payload", 0, _SIGNATURE_BYTES),
-            declares_json=f"{as_text('payload')} RLIKE r'{_JSON_CONTENT}'",
+            conversation=_BOTH_ENDS,
+            opening=f"IF(flags & {SYN | ACK} = {SYN}, struct(frame_no, seq), NULL)",
+            has_payload="(length(payload) > 0) <=> true",
+            signature=f"CASE {matches} END",
         ),
     )
+    keys = ("capture_id", "layer", "conversation")
+    opened = running(signed, keys, FRAME_CHUNK, ["frame_no"], connection=("max", "opening"))
+    return derive(opened, connection="connection.seq").drop("opening")
+
+
+def _message_frames(rebuilt: Reassembly, messages: Messages) -> DataFrame:
+    """Per frame in any complete message: the first message that it ``completed``, and one that it is ``part_of``."""
+    others = derive(messages.whole.where("kind != 'RPC'"), label="kind")
+    labelled = others.unionByName(_label_rpc(messages.whole.where("kind = 'RPC'"), rebuilt).select(others.columns))
+    described = labelled.selectExpr(*MESSAGE_KEY, "frame_no", "struct(start, label, http_method, http_status) AS about")
+    return (
+        join_on(messages.frames(), described, MESSAGE_KEY)
+        .groupBy("capture_id", "supplier")
+        .agg(*named(completed="min(IF(supplier = frame_no, about, NULL))", part_of="min(about).label"))
+        .withColumnRenamed("supplier", "frame_no")
+    )
 
 
-def _with_connections(frames: DataFrame) -> DataFrame:
-    """Tell apart connections that reuse the same ports, by the sequence number of their opening SYN."""
-    opening = f"IF(flags & {_SYN | _ACK} = {_SYN}, struct(frame_no, seq), NULL)"
-    opened = running(frames, ("capture_id", "conversation"), _FRAME_CHUNK, ["frame_no"], connection=("max", opening))
-    return derive(opened, connection="connection.seq")
+def _label_rpc(records: DataFrame, rebuilt: Reassembly) -> DataFrame:
+    """A call names its program. A reply has that of the latest call with its id in the opposite direction."""
+    direction = field("rpc_header", 4, 4)
+    is_call = f"{direction} = X'00000000' AND length(rpc_header) >= 16"
+    forward, backward = "src_addr, src_port, dst_addr, dst_port", "dst_addr, dst_port, src_addr, src_port"
+    keyed = derive(
+        join_on(records, rebuilt.streams.select(*STREAM_KEY, *ENDPOINTS), STREAM_KEY),
+        xid=field("rpc_header", 0, 4),
+        caller=f"CASE WHEN {is_call} THEN concat_ws(' ', {forward}) "
+        f"WHEN {direction} = X'00000001' THEN concat_ws(' ', {backward}) END",
+    )
+    call = f"IF({is_call}, struct(frame_no, start, {unsigned('rpc_header', 12, 4)} AS program), NULL)"
+    matched = running(keyed, ("capture_id", "caller", "xid"), FRAME_CHUNK, ["frame_no", "start"], call=("max", call))
+    names = " ".join(f"WHEN {number} THEN '{name}'" for number, name in _RPC_PROGRAMS.items())
+    return derive(matched, label=f"CASE call.program {names} ELSE 'RPC' END")
 
 
-def _reassemble(frames: DataFrame) -> DataFrame:
-    """For the first copy of each TCP segment: whether it ends a message, and how any that it opens begins.
+def _burst_frames(rebuilt: Reassembly) -> DataFrame:
+    """Per frame that supplied bytes: whether it ends a burst, and the signature of one that it opens.
 
-    Segments are ordered by sequence number, in chunks that overlap by one segment on either side
-    and wrap around with the numbers. A message ends where the sender pushes or data is missing.
+    A burst lasts until the sender pushes or the stretch ends.
     """
-    stream = ("capture_id", *_ENDPOINTS, "connection")
-    first_copy = f"min(struct(frame_no, size, head, flags & {_PUSH | _FIN} != 0 AS pushed))"
-    segments = (
-        frames.where("layer = 'TCP' AND size > 0")
-        .groupBy(*stream, "seq")
-        .agg(*named(first_copy=first_copy))
-        .select(*stream, "seq", "first_copy.*")
-    )
-    nearby = ", ".join(f"floor((seq + {reach}) / {_SEQUENCE_CHUNK})" for reach in (-_LARGEST_SEGMENT, _LARGEST_SEGMENT))
-    placed = derive(
-        derive(segments, near=f"explode(array_distinct(array({nearby})))"),
-        place=f"seq - near * {_SEQUENCE_CHUNK}",
-        chunk=f"pmod(near, {_SEQUENCE_SPACE // _SEQUENCE_CHUNK})",
-    )
-    in_sequence = Window.partitionBy(*stream, "chunk").orderBy("place")
-    linked = derive(
-        placed,
-        continued_at=F.expr("lag(IF(pushed, NULL, place + size))").over(in_sequence),
-        next_place=F.lead("place").over(in_sequence),
-        parts=F.expr("collect_list(struct(place, head))").over(in_sequence.rangeBetween(0, _SIGNATURE_BYTES - 1)),
-    )
-    joined = "aggregate(parts, X'', (known, part) -> IF(part.place = place + length(known), known || part.head, known))"
-    return linked.where(f"place >= 0 AND place < {_SEQUENCE_CHUNK}").select(
-        *_FRAME_KEY,
-        *named(
-            message_head=f"IF(continued_at <=> place, NULL, {joined})",
-            ends_message="pushed OR NOT next_place <=> place + size",
-        ),
-    )
+    result = "capture_id bigint, frame_no bigint, ends_burst boolean, signature string"
+    pieces = walk_rows(rebuilt.stretches, lambda rows: (piece for row in rows for piece in _pieces(row)), result)
+    return pieces.groupBy(*FRAME_KEY).agg(*named(ends_burst="bool_or(ends_burst)", burst_signature="min(signature)"))
+
+
+def _pieces(stretch: dict) -> Iterator[dict]:
+    opens_at = 0
+    for frame_no, end, pushed in zip(stretch["frames"], stretch["ends"], stretch["pushed"]):
+        match = None if opens_at is None else _ANY_SIGNATURE.match(stretch["content"], opens_at)
+        yield {
+            "capture_id": stretch["capture_id"],
+            "frame_no": frame_no,
+            "ends_burst": pushed or end == stretch["ends"][-1],
+            "signature": match and match.lastgroup,
+        }
+        opens_at = end - stretch["position"] if pushed else None

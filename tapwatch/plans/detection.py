@@ -13,7 +13,7 @@ from tapwatch.operators.encoding import prepare
 from tapwatch.operators.features import window_features
 from tapwatch.operators.scaling import Bounds
 from tapwatch.operators.scoring import IS_ATTACK, Detector
-from tapwatch.plans.ingest import decode_uploads, ingest_dissected_frames, ingest_feature_folder
+from tapwatch.plans.ingest import decode_uploads, ingest_dissected_frames, ingest_feature_folder, report_files
 from tapwatch.schemas import PREDICTION, WINDOW_KEY
 from tapwatch.session import checkpoint, concurrently, output_folder, stage
 from tapwatch.settings import DEFAULTS, Settings
@@ -126,33 +126,41 @@ def detect_threats_in_folder(
     settings: Settings = DEFAULTS,
     rules: Sequence[ProtocolRule] = DEFAULT_RULES,
     sender: Sender | None = None,
+    any_recorder: bool = False,
 ) -> DataFrame:
     """The main job: a folder of raw capture files in, a prediction and two alerts per window out.
 
-    Writes ``predictions``, ``alerts`` and ``rejected_files``, in which a rerun replaces the rows of
-    the folder's captures, and hands new alerts to ``sender``. Damaged files never fail the run.
+    Writes ``predictions``, ``alerts``, ``rejected_files`` and ``file_report``, in which a rerun replaces
+    the rows of the folder's captures, and hands new alerts to ``sender``. Damaged files never fail the
+    run. With ``any_recorder``, gzip files and Linux cooked, raw IP and loopback frames are read too.
     Returns this run's predictions with both messages.
     """
     out = output_folder(spark, out)
-    uploads = captures.current_uploads(captures.list_uploads(spark, capture_folder))
-    scope = uploads.select("capture_id")
+    uploads = captures.list_uploads(spark, capture_folder)
     records, detector = concurrently(
-        spark, lambda: decode_uploads(uploads, rules), lambda: load_detector(spark, models_dir, baseline)
+        spark,
+        lambda: decode_uploads(captures.current_uploads(uploads), rules, any_recorder),
+        lambda: load_detector(spark, models_dir, baseline),
     )
-    windows, _ = concurrently(
+    messages, _ = concurrently(
         spark,
-        lambda: _record_features(records, settings),
-        lambda: quarantine(spark, out, "rejected_files").replace(captures.unreadable(records, uploads), scope),
+        lambda: raise_alerts(_record_features(records, settings), detector, uploads, out, settings, sender),
+        lambda: report_files(uploads, records, out),
     )
+    return messages
+
+
+def raise_alerts(
+    windows: DataFrame, detector: Detector, scope: DataFrame, out: str, settings: Settings, sender: Sender | None
+) -> DataFrame:
+    """Score windows, replace the ``predictions`` and ``alerts`` of the captures in ``scope``, and return both."""
+    spark, scope = windows.sparkSession, scope.select("capture_id")
     predictions = checkpoint(scoring.predict_captures(windows, detector, settings).select(*WINDOW_KEY, *PREDICTION))
     messages = alerts.with_messages(predictions, detector.classes)
-    alert_log, log_records = AlertLog(spark, out, settings), alerts.as_log_records(messages)
-    if sender:
-        alert_log.send_unlogged(log_records, sender)
     concurrently(
         spark,
         lambda: predictions_table(spark, out, settings).replace(predictions, scope),
-        lambda: alert_log.replace(log_records, scope),
+        lambda: AlertLog(spark, out, settings).publish(alerts.as_log_records(messages), sender, scope),
         lambda: report_filled_inputs(windows, detector, out),
     )
     return messages
@@ -247,12 +255,13 @@ def publish_alerts(
 ) -> DataFrame:
     """Write two GELF records per window to ``alerts``, and return them as read back.
 
-    ``sender`` gets only the records that the log does not hold yet, so a rerun repeats nothing.
-    Without one, no connection is opened.
+    A rerun replaces all records of the captures that it reads. ``sender`` gets only those that the log
+    does not hold yet; without one, no connection is opened.
     """
     archive = Archive(spark, data_dir)
     alert_log = AlertLog(spark, output_folder(spark, out), settings)
-    alert_log.publish(alerts.as_log_records(_archive_messages(archive, settings), archive.captures), sender)
+    records = alerts.as_log_records(_archive_messages(archive, settings), archive.captures)
+    alert_log.publish(records, sender, archive.packets)
     return alert_log.read()
 
 
@@ -266,9 +275,11 @@ def export_alert_evidence(
 ) -> DataFrame:
     """Write the Ethernet frames of each window judged an attack to a pcap file of its own in ``evidence``.
 
-    Returns a description of each file as read back. A rerun replaces the files.
+    Returns a description of each file in that folder that holds frames, as read back. A rerun replaces
+    all files of the captures that it reads: one whose window is no longer an attack is written again
+    without frames. ``evidence_files`` lists every file that the job has written.
     """
-    archive = Archive(spark, data_dir)
+    archive, out = Archive(spark, data_dir), output_folder(spark, out)
     uploads = captures.current_uploads(archive.capture_files)
     records, detector = concurrently(
         spark, lambda: decode_uploads(uploads, load_rules(archive.protocol_rules)), lambda: archive_detector(archive)
@@ -282,11 +293,18 @@ def export_alert_evidence(
 
     # Frames are cut a second time, but only from the files that hold evidence.
     holders = uploads.join(stage(in_attacks(records).select("file_id").distinct()), "file_id", "left_semi")
-    frames = derive(
-        in_attacks(captures.cut_records(holders)),
-        file_name="concat('capture_id=', capture_id, ',window=', unix_seconds(window_start), '.pcap')",
-    )
-    written = captures.write_capture_files(frames, f"{output_folder(spark, out)}/evidence")
+    file_name = "concat('capture_id=', capture_id, ',window=', unix_seconds(window_start), '.pcap')"
+    frames = derive(in_attacks(captures.cut_records(holders)), file_name=file_name)
+
+    # Names are listed before their files are written, so that no stop leaves a file unlisted.
+    own_files = Table(spark, out, "evidence_files")
+    names = in_attacks(records).selectExpr("capture_id", f"{file_name} AS file_name").distinct()
+    own_files.append(stage(names.exceptAll(own_files.read())) if own_files.exists else names)
+    due = own_files.read().join(uploads, "capture_id", "left_semi")
+    filesystem.make_folder(spark, folder := f"{out}/evidence")
+    captures.write_capture_files(frames.unionByName(due, allowMissingColumns=True), folder)
+
+    written = captures.list_uploads(spark, folder).join(own_files.read(), "file_name", "left_semi")
     read_back = captures.only_records(captures.cut_records(written, with_frames=False))
     totals = {
         "record_count": "count(*)",

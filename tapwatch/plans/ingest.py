@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapwatch.functions.expressions import derive, named
+from tapwatch.functions.expressions import named
 from tapwatch.functions.traffic import pair_text
-from tapwatch.operators import decode, reassembly
+from tapwatch.operators import decode
 from tapwatch.operators.decode import DEFAULT_RULES, ProtocolRule
+from tapwatch.schemas import PACKET, UPLOAD
 from tapwatch.session import concurrently, output_folder, stage
 from tapwatch.sources import captures, exports, feature_csv
 from tapwatch.sources.archive import Archive
@@ -16,28 +17,54 @@ from tapwatch.sources.tables import PacketTable, Table, quarantine
 
 
 def ingest_capture_folder(
-    spark: SparkSession, capture_folder: str, out: str | None = None, rules: Sequence[ProtocolRule] = DEFAULT_RULES
+    spark: SparkSession,
+    capture_folder: str,
+    out: str | None = None,
+    rules: Sequence[ProtocolRule] = DEFAULT_RULES,
+    any_recorder: bool = False,
 ) -> DataFrame:
     """Decode a folder of rotated pcap and pcapng files into the ``packets`` table, and return that.
 
-    Of repeated uploads only the latest counts. A damaged file is listed in ``rejected_files``, but
-    its whole records are kept. A rerun replaces the packets of the captures in the folder.
+    Of repeated uploads only the latest counts. A damaged file is reported, but its whole records are
+    kept. A rerun replaces the packets of the captures in the folder. With ``any_recorder``, gzip files
+    are unpacked, Linux cooked, raw IP and loopback frames are decoded, and packets have a ``link_type``.
     """
     out = output_folder(spark, out)
-    uploads = captures.current_uploads(captures.list_uploads(spark, capture_folder))
-    records = decode_uploads(uploads, rules)
-    return _store_packets(
-        decode.packet_table(captures.only_records(records)),
-        captures.unreadable(records, uploads),
-        "rejected_files",
-        uploads,
-        out,
+    uploads = captures.list_uploads(spark, capture_folder)
+    records = decode_uploads(captures.current_uploads(uploads), rules, any_recorder)
+    packets = decode.number_frames(captures.only_records(records)).select(*PACKET, *["link_type"] * any_recorder)
+    table = PacketTable(spark, out)
+    concurrently(
+        spark, lambda: table.replace(packets, uploads.select("capture_id")), lambda: report_files(uploads, records, out)
     )
+    return table.read()
 
 
-def decode_uploads(uploads: DataFrame, rules: Sequence[ProtocolRule]) -> DataFrame:
+def decode_uploads(uploads: DataFrame, rules: Sequence[ProtocolRule], any_recorder: bool = False) -> DataFrame:
     """The uploads' labelled records and receipts, staged so that the raw bytes are read only once."""
-    return stage(decode.label_frames(captures.cut_records(uploads), rules).drop("frame"))
+    records = captures.cut_records(uploads, unpack=any_recorder)
+    return stage(decode.label_frames(records, rules, any_link=any_recorder).drop("frame"))
+
+
+def report_files(uploads: DataFrame, records: DataFrame, out: str) -> None:
+    """Account for all input that did not become decoded packets, in place of earlier reports on the same captures.
+
+    ``rejected_files`` lists the damaged files with a reason. ``file_report`` has a row for every upload:
+    the one that it is ``replaced_by``, or else its numbers of ``frames`` and of ``undecoded_frames``.
+    """
+    spark, scope = uploads.sparkSession, uploads.select("capture_id")
+    counts = named(frames="count(record_no)", undecoded_frames="count(IF(protocol = 'UNKNOWN', record_no, NULL))")
+    report = (
+        uploads.select(*UPLOAD)
+        .join(captures.replaced_ids(uploads), "file_id", "left")
+        .join(records.groupBy("file_id").agg(*counts), "file_id", "left")
+    )
+    fate = {"fate": F.expr("IF(replaced_by IS NULL, 'read', 'replaced')")}
+    concurrently(
+        spark,
+        lambda: quarantine(spark, out, "rejected_files").replace(captures.unreadable(records, uploads), scope),
+        lambda: Table(spark, out, "file_report", fate).replace(report, scope),
+    )
 
 
 def ingest_dissected_frames(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -120,23 +147,17 @@ def decode_frame_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reassembled_protocol_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label archived frames as a stateful dissector does, from reassembled messages and their conversation."""
-    uploads = captures.current_uploads(Archive(spark, data_dir).capture_files)
-    return reassembly.label_conversations(captures.only_records(captures.cut_records(uploads)))
-
-
 def capture_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every archived capture file: format, damage, replacement, snapped frames and time covered."""
     uploads = Archive(spark, data_dir).capture_files
-    replaced = derive(captures.replaced_ids(uploads), replaced="true")
+    replaced = captures.replaced_ids(uploads)
     audited = captures.audit(captures.cut_records(uploads, with_frames=False)).join(replaced, "file_id", "left")
     return audited.select(
         "file_id",
         "capture_id",
         "file_format",
         "status",
-        *named(replaced=F.col("replaced").isNotNull()),
+        *named(replaced=F.col("replaced_by").isNotNull()),
         "record_count",
         "snapped_records",
         "first_ts",

@@ -1,8 +1,9 @@
-"""Jobs that keep stored tables current. Each can be stopped at any point and run again."""
+"""Jobs that keep stored tables current. One that was stopped is completed by running it again."""
 
 import hashlib
 import itertools
 import pickle
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -20,24 +21,17 @@ from tapwatch.plans.revisions import DeliveryHistory, Revision
 from tapwatch.schemas import DELIVERED_PACKET, LABELLED_WINDOW, NUMBERS, PACKET, PREDICTION, WINDOW_KEY, conform
 from tapwatch.session import checkpoint, concurrently, output_folder, stage
 from tapwatch.settings import DEFAULTS, Settings
-from tapwatch.sources import exports, feature_csv
+from tapwatch.sources import exports, feature_csv, filesystem
 from tapwatch.sources.archive import Archive
-from tapwatch.sources.tables import Table, by_packet_date, by_period
+from tapwatch.sources.journal import Journal, by_window
+from tapwatch.sources.tables import Table, by_packet_date
 
 _FRAME_KEY = ["capture_id", "frame_no"]
 
 
-def unseen_frames(packets: DataFrame, *tables: Table) -> DataFrame:
-    """The first copy of each frame that none of the packet tables holds, which are all partitioned alike."""
-    fresh = packets.groupBy(*PACKET).agg(*named(received_at="min(received_at)"))
-    if existing := [table for table in tables if table.exists]:
-        # Only stored frames with numbers close to a delivered one are shuffled, not whole days.
-        block = F.shiftright("frame_no", 8).alias("block")
-        blocks = stage(packets.select("capture_id", block, *named(ts=floor_time("ts", HOUR_SECONDS))).distinct())
-        partitions = existing[0].partitions_of(blocks)
-        stored = reduce(DataFrame.union, (table.read(partitions).select(*_FRAME_KEY, block) for table in existing))
-        fresh = fresh.join(stored.join(blocks, ["capture_id", "block"], "left_semi"), _FRAME_KEY, "left_anti")
-    return fresh
+def first_copies(packets: DataFrame) -> DataFrame:
+    """Each delivered frame once, with the time at which it first arrived."""
+    return packets.groupBy(*PACKET).agg(*named(received_at="min(received_at)"))
 
 
 def merge_packet_delivery(packets: DataFrame, out: str) -> DataFrame:
@@ -47,7 +41,14 @@ def merge_packet_delivery(packets: DataFrame, out: str) -> DataFrame:
     no stored file is rewritten, so applying a delivery again changes nothing.
     """
     table = Table(packets.sparkSession, out, "delivered_packets", by_packet_date())
-    table.append(unseen_frames(conform(packets, DELIVERED_PACKET, "delivery"), table))
+    fresh = first_copies(conform(packets, DELIVERED_PACKET, "delivery"))
+    if table.exists:
+        # Only stored frames with numbers close to a delivered one are shuffled, not whole days.
+        block = F.shiftright("frame_no", 8).alias("block")
+        blocks = stage(packets.select("capture_id", block, *named(ts=floor_time("ts", HOUR_SECONDS))).distinct())
+        stored = table.read(table.partitions_of(blocks)).select(*_FRAME_KEY, block)
+        fresh = fresh.join(stored.join(blocks, ["capture_id", "block"], "left_semi"), _FRAME_KEY, "left_anti")
+    table.append(fresh)
     return table.scan()
 
 
@@ -57,10 +58,10 @@ def upsert_window_features(delivery: str, packets: DataFrame, out: str, settings
     Afterwards it equals the window features of all packets delivered so far. Only windows that the
     delivery touches or completes are computed, and a name that was applied before is skipped.
     """
-    table = Table(packets.sparkSession, out, "current_features", by_period(settings))
+    table = Journal(packets.sparkSession, out, "current_features", WINDOW_KEY, by_window(settings))
 
     def store(revision: Revision) -> None:
-        table.upsert(revision.windows.where("NOT is_edge").drop("is_edge"), WINDOW_KEY, revision.periods)
+        table.add(revision.batch, revision.windows.where("NOT is_edge").drop("is_edge"))
 
     DeliveryHistory(packets.sparkSession, out, settings, fill_silence=True).apply(delivery, packets, store)
     return table.read()
@@ -126,14 +127,15 @@ def backfill_detection(
     """Rescore the archive into ``predictions`` in batches of whole captures, and account for every capture.
 
     ``backfill_ledger`` lists the finished captures for each version of models, baseline and settings.
-    A restart skips those and replaces half-finished output; a new version rescores everything.
+    A restart skips those and replaces half-finished output. Any change of version, even back to an
+    earlier one, rescores everything.
     ``on_written`` is called with each batch's number before that batch is marked done.
     """
     archive, out = Archive(spark, data_dir), output_folder(spark, out)
     detector, recorded = concurrently(
         spark, lambda: archive_detector(archive), lambda: stage(archive.packets.select("capture_id").distinct())
     )
-    version = hashlib.sha256(pickle.dumps((detector, settings))).hexdigest()[:16]
+    version = _begin_version(spark, out, hashlib.sha256(pickle.dumps((detector, settings))).hexdigest()[:16])
     ledger = Table(spark, out, "backfill_ledger", {"version": F.lit(version)})
     table = predictions_table(spark, out, settings)
 
@@ -163,6 +165,16 @@ def backfill_detection(
     )
 
 
+def _begin_version(spark: SparkSession, out: str, fingerprint: str) -> str:
+    """The name of the version last begun in a folder if it has this fingerprint, and otherwise a new one."""
+    note = f"{out}/_backfill_version"
+    version = filesystem.read_text(spark, note) if filesystem.exists(spark, note) else ""
+    if not version.startswith(fingerprint):
+        version = f"{fingerprint}-{uuid.uuid4().hex[:8]}"
+        filesystem.write_text(spark, note, version)
+    return version
+
+
 def _id_ranges(captures: DataFrame, count: int) -> list[str]:
     """Predicates that share captures out evenly. Unlike hash buckets, ranges let a scan skip other batches' data."""
     shares = [step / count for step in range(1, count)]

@@ -2,7 +2,7 @@
 
 Distinct counts cannot be updated from a window's old value. So each delivery is condensed to flows,
 which add up in any order, and a window that a delivery touches is summarised again from the flows
-of all deliveries. This state lies in partitioned tables and not in executor memory, so no
+of all deliveries. This state lies in journals and not in executor memory, so no
 watermark is needed to bound it, and no packet is ever too late.
 """
 
@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapwatch.functions.expressions import derive, named
 from tapwatch.operators.features import as_flows, complete_windows, condense, summarise, window_spans
@@ -20,7 +19,7 @@ from tapwatch.schemas import DELIVERED_PACKET, WINDOW_KEY, conform
 from tapwatch.session import checkpoint, concurrently, stage
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources import filesystem
-from tapwatch.sources.tables import Table, by_capture_group, by_period
+from tapwatch.sources.journal import Journal, Region, by_capture, by_window
 
 _ARRIVAL = ["last_received_at"]
 
@@ -30,15 +29,17 @@ class Revision:
     """What one delivery changed.
 
     Attributes:
+        batch: The delivery's number, from 1.
         windows: The current features of each window that got packets or is no longer an edge of its
             capture, with ``is_edge`` and ``last_received_at``.
         spans: The ``first_window`` and ``last_window`` of each capture in the delivery.
-        periods: The partitions, by ``tables.by_period``, into which the windows fall.
+        region: Where those windows lie in a journal that is laid out ``by_window``.
     """
 
+    batch: int
     windows: DataFrame
     spans: DataFrame
-    periods: list[int]
+    region: Region
 
 
 class DeliveryHistory:
@@ -50,43 +51,43 @@ class DeliveryHistory:
     def __init__(self, spark: SparkSession, out: str, settings: Settings = DEFAULTS, *, fill_silence: bool = False):
         self._spark, self._settings, self._fill_silence = spark, settings, fill_silence
         self._applied = f"{out}/applied_deliveries"
-        self._flows = Table(spark, out, "delivered_flows", {**by_period(settings), "delivery": F.col("delivery")})
-        self._spans = Table(spark, out, "capture_spans", by_capture_group())
+        self._flows = Journal(spark, out, "delivered_flows", layout=by_window(settings))
+        self._spans = Journal(spark, out, "capture_spans", ["capture_id"], by_capture())
 
     def apply(self, delivery: str, packets: DataFrame, store: Callable[[Revision], None]) -> bool:
-        """Add a delivery and pass its revision to ``store``, unless that has been done. Returns whether it ran.
+        """Apply a named delivery as the next batch, unless that has been done. Returns whether it ran.
 
-        A delivery is recorded as applied only at the very end, and every step before that can be
-        repeated. After a stop, apply the same delivery again.
+        A delivery is recorded as applied only at the very end. One that was interrupted is superseded
+        by the next one, be that the same or another.
         """
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", delivery, re.ASCII):
             raise ValueError(f"a delivery's name must be usable as a file name, unlike {delivery!r}")
         receipt = f"{self._applied}/{delivery}"
         if filesystem.exists(self._spark, receipt):
             return False
+        batch = filesystem.count_files(self._spark, self._applied) + 1
+        self.apply_batch(batch, conform(packets, DELIVERED_PACKET, f"delivery {delivery}"), store)
+        filesystem.write_text(self._spark, receipt, "")
+        return True
 
-        packets = conform(packets, DELIVERED_PACKET, f"delivery {delivery}").withColumnRenamed("received_at", *_ARRIVAL)
-        flows = as_flows(packets, self._settings, _ARRIVAL)
-        _, (due, spans, periods) = concurrently(
+    def apply_batch(self, batch: int, packets: DataFrame, store: Callable[[Revision], None]) -> None:
+        """Add a numbered batch of packets and pass its revision to ``store``. Doing so again gives the same."""
+        flows = as_flows(packets.withColumnRenamed("received_at", *_ARRIVAL), self._settings, _ARRIVAL)
+        _, (due, spans, region) = concurrently(
             self._spark,
-            lambda: self._flows.write_partitions(condense(flows, _ARRIVAL).withColumn("delivery", F.lit(delivery))),
-            lambda: self._find_due(flows.select(*WINDOW_KEY)),
+            lambda: self._flows.add(batch, condense(flows, _ARRIVAL)),
+            lambda: self._find_due(batch, flows.select(*WINDOW_KEY)),
         )
-        stored = self._flows.read(periods).join(due, list(WINDOW_KEY), "left_semi")
-        windows, capture_groups = concurrently(
-            self._spark,
-            lambda: checkpoint(summarise(stored, self._settings, due, _ARRIVAL)),
-            lambda: self._spans.partitions_of(spans),
+        stored = self._flows.before(batch + 1, region).join(due, list(WINDOW_KEY), "left_semi")
+        windows = summarise(stored, self._settings, due, _ARRIVAL)
+        concurrently(
+            self._spark, lambda: store(Revision(batch, windows, spans, region)), lambda: self._spans.add(batch, spans)
         )
-        store(Revision(windows, spans, periods))
-        self._spans.upsert(spans, ["capture_id"], capture_groups)
-        filesystem.write_text(self._spark, receipt, "")
-        return True
 
-    def _find_due(self, touched: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
-        """The windows to compute, their captures' new spans, and their periods."""
+    def _find_due(self, batch: int, touched: DataFrame) -> tuple[DataFrame, DataFrame, Region]:
+        """The windows to compute, their captures' new spans, and their region."""
         spans = window_spans(touched)
-        known = self._spans.read() if self._spans.exists else spans.limit(0)
+        known = self._spans.before(batch, self._spans.layout.around(touched)) if batch > 1 else spans.limit(0)
         spans = checkpoint(
             derive(
                 spans.join(known.toDF("capture_id", "first_before", "last_before"), "capture_id", "left"),
@@ -106,4 +107,4 @@ class DeliveryHistory:
             marks.append(complete_windows(gained, self._settings.window_seconds).selectExpr("*", "true", "false"))
         marked = reduce(DataFrame.union, marks).groupBy(*WINDOW_KEY)
         due = stage(marked.agg(*named(is_due="max(is_due)", is_edge="max(is_edge)")).where("is_due").drop("is_due"))
-        return due, spans.drop("first_before", "last_before"), self._flows.partitions_of(due)
+        return due, spans.drop("first_before", "last_before"), self._flows.layout.around(due)

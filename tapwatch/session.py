@@ -75,17 +75,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: compressed, prunable, and of a size that Spark knows."""
-    return _write_and_read(rows, _staging_path(rows.sparkSession))
+    return _write_and_read(rows, staging_path(rows.sparkSession))
 
 
 def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage the rows that ``build`` returns, and discard whatever it staged on the way."""
-    path = _staging_path(spark)
+    path = staging_path(spark)
     with short_lived_staging(spark):
         return _write_and_read(build(), path)
 
 
-def _staging_path(spark: SparkSession) -> str:
+def staging_path(spark: SparkSession) -> str:
+    """An unused path in shared storage, which lasts as long as a staged table."""
     return f"{_STAGING_FOLDER.get() or scratch_folder(spark, 'staged')}/{uuid.uuid4().hex}"
 
 

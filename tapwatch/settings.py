@@ -19,8 +19,8 @@ class Settings:
         attack_above: Attack scores above this bound are judged an attack.
         loose_destination: Let any character stand for the prefix's last one in a destination, so
             that 172.20.10.5 lies inside 172.20.1. Only for comparison with older deployments.
-        partition_hours: Time covered by one partition of a stored table. A revision rewrites
-            whole partitions, so busy streams want a short span.
+        partition_hours: Time covered by one partition of a stored table. A stream looks at the file
+            footers of the partitions that a batch touches, so a busy one wants a short span.
     """
 
     window_seconds: int = 30

@@ -62,6 +62,11 @@ class Archive:
         """Uploaded pcap and pcapng files, with their bytes."""
         return self.table("capture_files", schemas.CAPTURE_FILE)
 
+    @cached_property
+    def mixed_capture_files(self) -> DataFrame:
+        """Uploads from any recorder, plain or gzipped and of many link types, with their bytes."""
+        return self.table("mixed_capture_files", schemas.CAPTURE_FILE)
+
     @cached_property
     def dissected_frames(self) -> DataFrame:
         """Packets as an external dissector reports them."""

@@ -1,26 +1,29 @@
 """Raw capture files, held in a table or in a folder, as a DataFrame of records.
 
 A set of *uploads* has the columns of ``schemas.UPLOAD`` and either each file's ``content`` or its
-``uri`` and ``size``. Files in a folder may be of any size: a large one is read in byte ranges.
+``uri`` and ``size``. Files in a folder may be of any size: a large one is read in byte ranges. Such
+files also have a ``slot``, which only uploads that replace each other share.
 """
 
 import itertools
+import json
 import math
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapwatch.functions.expressions import derive, named, quoted
 from tapwatch.functions.times import SECOND
 from tapwatch.functions.wire import word
-from tapwatch.session import checkpoint, scratch_folder, stage
+from tapwatch.session import checkpoint, scratch_folder, stage, staging_path
 from tapwatch.sources import filesystem
 from tapwatch.sources.folders import list_files, path_tag, text_id
-from tapwatch.sources.pcap import FILE_HEADER, CaptureReader
+from tapwatch.sources.packed import Unpacked, is_packed
+from tapwatch.sources.pcap import FILE_HEADER, CaptureReader, Survey
 
 RANGE_BYTES = 128 << 20
 _BATCH_BYTES = 8 << 20
@@ -31,7 +34,7 @@ _RECORD = pa.schema(
     {
         "file_id": pa.int64(),
         "capture_id": pa.int64(),
-        "file_no": pa.int32(),
+        "file_no": pa.int64(),
         "record_no": pa.int64(),
         "ts": pa.timestamp("us", "UTC"),
         "link_type": pa.int32(),
@@ -43,10 +46,10 @@ _RECORD = pa.schema(
     }
 )
 
-# How capture tools name rotated files. Group 1 is the recording and group 2 the rotation number.
-_NUMBERED_RECORDING = r"(?:^|/)rec_(\d+)_(\d+)\.\w+$"
-_RING_BUFFER = r"^(.*)_(\d{5})_\d{14}\.\w+$"
-_NUMBERED_SUFFIX = r"^(.*\.(?:pcapng|pcap|cap))(\d*)$"
+# How capture tools name rotated files: the recording, the rotation number and, in a ring buffer, the time.
+_NUMBERED_RECORDING = r"^(.*/rec_\d+)_(\d+)\.\w+(?:\.gz)?$"
+_RING_BUFFER = r"^(.*)_(\d{5})_(\d{14})\.\w+(?:\.gz)?$"
+_NUMBERED_SUFFIX = r"^(.*\.(?:pcapng|pcap|cap))(\d*)(?:\.gz)?$"
 
 
 def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,22 +63,27 @@ def identify_uploads(files: DataFrame) -> DataFrame:
     Tags decide first: ``capture_id=7/file_no=2,file_id=31,uploaded_at=<epoch microseconds>.pcap``.
     Without them the usual names of rotated files are understood (``rec_7_00002.pcap``,
     ``lab_00002_20240304120000.pcapng``, ``lab.pcap2``), and any other file is a recording of its own.
-    Ids that a name does not give are hashed from the whole URI, so equal names in two folders differ.
+    Ids that a name does not give are hashed from the URI, so equal names in two folders differ. A ring
+    buffer's files go by their time first, since its numbers start again with every restart. Only files
+    that are tagged with the same capture and file number replace each other.
     """
 
-    def part(pattern: str, group: int, kind: str) -> str:
-        return f"try_cast(nullif(regexp_extract(uri, r'{pattern}', {group}), '') AS {kind})"
+    def part(pattern: str, group: int) -> str:
+        return f"nullif(regexp_extract(uri, r'{pattern}', {group}), '')"
 
-    recording = f"coalesce({part(_RING_BUFFER, 1, 'string')}, {part(_NUMBERED_SUFFIX, 1, 'string')}, uri)"
-    rotations = ", ".join(part(pattern, 2, "int") for pattern in (_NUMBERED_RECORDING, _RING_BUFFER, _NUMBERED_SUFFIX))
+    names = (_NUMBERED_RECORDING, _RING_BUFFER, _NUMBERED_SUFFIX)
+    recording = f"coalesce({', '.join(part(pattern, 1) for pattern in names)}, uri)"
+    own_number = r"try_cast(regexp_extract(path, r'^rec_(\d+)_\d+\.[^/]+$') AS bigint)"
+    in_ring = f"{part(_RING_BUFFER, 3)} || {part(_RING_BUFFER, 2)}"
+    rotation = f"try_cast(coalesce({part(_NUMBERED_RECORDING, 2)}, {in_ring}, {part(_NUMBERED_SUFFIX, 2)}) AS bigint)"
     return files.select(
         *named(
             file_id=f"coalesce({path_tag('file_id')}, {text_id('uri')})",
-            capture_id=f"coalesce({path_tag('capture_id')}, {part(_NUMBERED_RECORDING, 1, 'bigint')}, "
-            f"{text_id(recording)})",
-            file_no=f"coalesce(try_cast({path_tag('file_no')} AS int), {rotations}, 0)",
+            capture_id=f"coalesce({path_tag('capture_id')}, {own_number}, {text_id(recording)})",
+            file_no=f"coalesce({path_tag('file_no')}, {rotation}, 0L)",
             file_name="path",
             uploaded_at=f"coalesce(timestamp_micros({path_tag('uploaded_at')}), modified_at)",
+            slot=text_id(f"coalesce({path_tag('capture_id')} || '/' || {path_tag('file_no')}, uri)"),
         ),
         "uri",
         "size",
@@ -83,47 +91,62 @@ def identify_uploads(files: DataFrame) -> DataFrame:
 
 
 def replaced_ids(uploads: DataFrame) -> DataFrame:
-    """The ``file_id`` of every upload that a later one with the same capture and file number replaces."""
-    latest = uploads.groupBy("capture_id", "file_no").agg(*named(file_id="max(struct(uploaded_at, file_id)).file_id"))
-    return uploads.select("file_id").join(latest, "file_id", "left_anti")
+    """The ``file_id`` of every upload that a later one of the same file replaces, and that one as ``replaced_by``."""
+    slot = ["slot"] if "slot" in uploads.columns else ["capture_id", "file_no"]
+    latest = uploads.groupBy(*slot).agg(*named(replaced_by="max(struct(uploaded_at, file_id)).file_id"))
+    return uploads.select("file_id", *slot).join(latest, slot).where("file_id != replaced_by").drop(*slot)
+
+
+def replaced_uploads(uploads: DataFrame) -> DataFrame:
+    """The uploads that do not count, each with the one that it is ``replaced_by``."""
+    return uploads.select(*_FILE_KEY, "file_name", "uploaded_at").join(replaced_ids(uploads), "file_id")
 
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
     """The uploads that have not been replaced."""
-    if "content" in uploads.columns:
+    if "slot" not in uploads.columns:
         # Knowing how few the ids are, Spark broadcasts them instead of shuffling the files' content.
         return uploads.join(stage(replaced_ids(uploads)), "file_id", "left_anti")
-    latest = uploads.groupBy("capture_id", "file_no").agg(
+    latest = uploads.groupBy("slot").agg(
         *named(upload=f"max_by(struct({', '.join(uploads.columns)}), struct(uploaded_at, file_id))")
     )
     return checkpoint(latest.select("upload.*"))
 
 
-def cut_records(uploads: DataFrame, *, with_frames: bool = True, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def cut_records(
+    uploads: DataFrame, *, with_frames: bool = True, unpack: bool = False, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """One row for each whole record, and for each file at least one *receipt*.
 
     A receipt has no ``record_no``, but gives the file's ``file_format`` and ``status``. So one pass
     over the bytes yields both the packets (``only_records``) and the damage report (``audit``).
+    With ``unpack``, a gzip file stands for its content, as far as that can be decoded.
     """
     if "content" in uploads.columns:
         ranges = uploads.select(*_FILE_KEY, "content")
     else:
-        ranges = _byte_ranges(uploads.select(*_FILE_KEY, "uri", "size"), range_bytes)
+        ranges = _byte_ranges(uploads.select(*_FILE_KEY, "uri", "size"), range_bytes, unpack)
 
     def rows_of(piece: dict) -> Iterator[tuple]:
-        file_key = [piece[name] for name in _FILE_KEY]
+        file_key, is_damaged = [piece[name] for name in _FILE_KEY], piece.get("is_damaged")
         with _open(piece) as source:
-            reader = CaptureReader(source)
-            reader.seek(piece.get("start", 0))
-            numbered = enumerate(reader.records(piece.get("stop")), piece.get("records_before", 0) + 1)
+            if piece.get("state"):
+                reader = CaptureReader(source)
+                reader.resume(piece["state"])
+            elif unpack and is_packed(source):
+                reader = CaptureReader(content := Unpacked(source))
+                is_damaged = content.is_damaged
+            else:
+                reader = CaptureReader(source)
+            numbered = enumerate(reader.records(piece.get("stop")), (piece.get("records_before") or 0) + 1)
             for record_no, (micros, link_type, length, frame) in numbered:
                 kept = frame if with_frames else b""
                 yield *file_key, record_no, micros, link_type, length, len(frame), kept, None, None
-        yield *file_key, None, None, None, None, None, b"", reader.file_format, reader.status
+        status = "damaged" if is_damaged else reader.status
+        yield *file_key, None, None, None, None, None, b"", reader.file_format, status
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in batch.to_pylist())
-        return _in_batches(itertools.chain.from_iterable(map(rows_of, pieces)))
+        return _in_batches(itertools.chain.from_iterable(map(rows_of, _dicts(batches))))
 
     return ranges.mapInArrow(cut, from_arrow_schema(_RECORD))
 
@@ -149,7 +172,7 @@ def audit(records: DataFrame) -> DataFrame:
 
 def unreadable(records: DataFrame, uploads: DataFrame) -> DataFrame:
     """The files that could not be read to their end, each with the ``reason``."""
-    reasons = records.where("status != 'ok'").selectExpr("file_id", "status AS reason")
+    reasons = records.where("status != 'ok'").selectExpr("file_id", "status AS reason").distinct()
     return uploads.select(*_FILE_KEY, "file_name", "uploaded_at").join(reasons, "file_id")
 
 
@@ -172,67 +195,81 @@ def _in_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*held)), _RECORD)
 
 
-def _byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
-    """Share files out among tasks by size, cutting each large one into ranges that are read in parallel."""
+def _byte_ranges(files: DataFrame, range_bytes: int, unpack: bool) -> DataFrame:
+    """Share files out among tasks by size, cutting each large one into ranges that are read in parallel.
+
+    A task gets neighbouring files of a capture, and so writes packets of only a few days.
+    """
     total, largest = files.agg(F.sum("size"), F.max("size")).first()
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / range_bytes))
-    ranges = derive(files.where(f"size <= {range_bytes}"), start="0L", stop="size", records_before="0L")
-    if (largest or 0) > range_bytes:
-        ranges = ranges.unionByName(_split(files.where(f"size > {range_bytes}"), range_bytes, tasks))
-    return ranges.repartition(tasks, "uri", "start")
-
+    small = files.where(f"size <= {range_bytes}").repartitionByRange(tasks, "capture_id", "file_no", "file_id")
+    if (largest or 0) <= range_bytes:
+        return small
+    large = derive(files.where(f"size > {range_bytes}"), is_damaged="false")
+    ranges = _split(_unpack_large(large, tasks) if unpack else large, range_bytes, tasks)
+    return small.unionByName(ranges.repartition(tasks, "uri", "stop"), allowMissingColumns=True)
 
-def _split(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
-    """Cut large files into ranges whose record boundaries are proven.
 
-    Each range is walked from a guessed boundary. The guess holds if the range before ends in the
-    very state in which this one began. From the first guess that fails, a file is read in one go.
-    """
+def _unpack_large(files: DataFrame, tasks: int) -> DataFrame:
+    """Put the content of gzip files into shared storage. Only the unpacking is then left to a single task."""
+    folder = filesystem.qualify(files.sparkSession, staging_path(files.sparkSession))
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries, counts, exits = [], [], []
-            for piece in batch.to_pylist():
-                with _open(piece) as source:
-                    reader = CaptureReader(source)
-                    reader.seek(piece["start"])
-                    entries.append(reader.state)
-                    counts.append(sum(1 for _ in reader.records(piece["start"] + range_bytes)))
-                    exits.append(reader.state)
-            yield (
-                batch.append_column("entry_state", pa.array(entries, pa.string()))
-                .append_column("record_count", pa.array(counts, pa.int64()))
-                .append_column("exit_state", pa.array(exits, pa.string()))
-            )
-
-    guesses = derive(files, start=f"explode(sequence(0L, size - 1, {range_bytes}L))").repartition(tasks, "uri", "start")
-    probed = guesses.mapInArrow(
-        probe, f"{guesses.schema.toDDL()}, entry_state string, record_count bigint, exit_state string"
-    )
-    in_file = Window.partitionBy("uri").orderBy("start")
-    follows = (F.col("start") == 0) | (F.col("entry_state") == F.lag("exit_state").over(in_file)).eqNullSafe(True)
-    proven = probed.withColumn("follows", follows).withColumn("proven", F.min("follows").over(in_file)).where("proven")
-    return proven.select(
-        *guesses.columns,
-        F.coalesce(F.lead("start").over(in_file), "size").alias("stop"),
-        (F.sum("record_count").over(in_file) - F.col("record_count")).alias("records_before"),
+            for file in batch.to_pylist():
+                with _open(file) as source:
+                    if is_packed(source):
+                        content, uri = Unpacked(source), f"{folder}/{uuid.uuid4().hex}"
+                        size = filesystem.write_from_task(uri, content.blocks())
+                        file |= {"uri": uri, "size": size, "is_damaged": content.is_damaged}
+                yield pa.RecordBatch.from_pylist([file], batch.schema)
+
+    return stage(files.repartition(tasks, "uri").mapInArrow(unpack, files.schema))
+
+
+def _split(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
+    """Cut large files into ranges whose record boundaries are proven. Only a summary per range meets in one task."""
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in _dicts(batches):
+            with _open(piece) as source:
+                found = CaptureReader(source).survey(piece["stop"] - range_bytes, piece["stop"])
+            yield pa.record_batch({"uri": [piece["uri"]], "stop": [piece["stop"]], "survey": [json.dumps(found)]})
+
+    def prove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri, pieces in itertools.groupby(_dicts(batches), lambda piece: piece["uri"]):
+            parsed = ((piece["stop"], json.loads(piece["survey"])) for piece in pieces)
+            with _open({"uri": uri}) as source:
+                for state, stop, before in CaptureReader(source).ranges((s, f and Survey(*f)) for s, f in parsed):
+                    yield pa.record_batch({"uri": [uri], "state": [state], "stop": [stop], "records_before": [before]})
+
+    stops = f"explode(sequence({range_bytes}L, greatest(size, 1) + {range_bytes - 1}, {range_bytes}L)) AS stop"
+    proven = (
+        files.selectExpr("uri", stops)
+        .repartition(tasks, "uri", "stop")
+        .mapInArrow(survey, "uri string, stop bigint, survey string")
+        .repartition(tasks, "uri")
+        .sortWithinPartitions("uri", "stop")
+        .mapInArrow(prove, "uri string, state string, stop bigint, records_before bigint")
     )
+    return files.join(proven, "uri")
 
 
 def write_capture_files(frames: DataFrame, folder: str) -> DataFrame:
     """Write Ethernet frames as classic pcap files, and return those as uploads.
 
     ``frames`` has ``file_name``, ``file_no`` and ``record_no`` (their order in the file), ``ts``,
-    ``length`` and ``frame``. Records are sorted and written in parallel, in parts of bounded size;
-    all that is left to a file's own task is to join its parts. A file of the same name is replaced.
+    ``length`` and ``frame``. A row with nothing but a name makes sure that the file is written, even
+    without records. Records are sorted and written in parallel, in parts of bounded size; all that is
+    left to a file's own task is to join its parts. A file of the same name is replaced.
     """
     root, scratch = filesystem.qualify(frames.sparkSession, folder), scratch_folder(frames.sparkSession, "parts")
 
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (file_name, file_no, part), records in itertools.groupby(_tuples(batches), lambda row: row[:3]):
             uri = f"{scratch}/{uuid.uuid4().hex}"
-            filesystem.write_from_task(uri, (row[3] for row in records))
-            yield pa.record_batch({"path": [file_name], "place": [[file_no, part]], "uri": [uri]})
+            filesystem.write_from_task(uri, (row[3] or b"" for row in records))
+            yield pa.record_batch({"path": [file_name], "place": [[file_no or 0, part or 0]], "uri": [uri]})
 
     def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, parts in itertools.groupby(_tuples(batches), lambda row: row[0]):
@@ -257,3 +294,7 @@ def write_capture_files(frames: DataFrame, folder: str) -> DataFrame:
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+
+
+def _dicts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())

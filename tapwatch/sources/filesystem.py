@@ -3,6 +3,7 @@
 The application uses Hadoop's client, as Spark does. Python tasks have no JVM and use Arrow's.
 """
 
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -38,6 +39,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """How many files lie below a folder; none if it does not exist."""
+    system, location = _hadoop(spark, path)
+    return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it exists."""
+    system, location = _hadoop(spark, path)
+    system.mkdirs(location)
+
+
 def claim_folder(spark: SparkSession, path: str) -> None:
     """Make a folder, or accept an empty one. Anything else at the path belongs to somebody else."""
     system, location = _hadoop(spark, path)
@@ -47,20 +60,25 @@ def claim_folder(spark: SparkSession, path: str) -> None:
 
 
 class TemporaryFolder:
-    """A new folder with a random name. It is removed after its ``with`` block, or when the application ends."""
+    """A new folder with a random name. It is removed after its ``with`` block, or when the application ends.
+
+    One that is ``kept_on_failure`` is removed only after a block that succeeds.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, *, kept_on_failure: bool = False):
+        self.path, self._kept_on_failure = f"{parent}/{prefix}-{uuid.uuid4().hex}", kept_on_failure
         self._system, self._location = _hadoop(spark, self.path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+        if not kept_on_failure:
+            self._system.deleteOnExit(self._location)
 
     def __enter__(self) -> str:
         return self.path
 
-    def __exit__(self, *_: object) -> None:
-        self._system.delete(self._location, True)
-        self._system.cancelDeleteOnExit(self._location)
+    def __exit__(self, failure: type | None, *_: object) -> None:
+        if not (failure and self._kept_on_failure):
+            self._system.delete(self._location, True)
+            self._system.cancelDeleteOnExit(self._location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -100,6 +118,18 @@ def in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
 
 
+def list_from_task(uri: str) -> Iterator[pyarrow.fs.FileInfo]:
+    """The entries of a folder, or a file itself. A mounted folder is streamed; Arrow fetches a remote one whole."""
+    system, path = in_task(uri)
+    if (own := system.get_file_info(path)).is_file:
+        yield own
+    elif isinstance(system, pyarrow.fs.LocalFileSystem):
+        with os.scandir(path) as found:
+            yield from (system.get_file_info(entry.path) for entry in found if entry.is_file() or entry.is_dir())
+    else:
+        yield from system.get_file_info(pyarrow.fs.FileSelector(path))
+
+
 def read_from_task(uri: str) -> Iterator[bytes]:
     """A file's content, block by block."""
     system, path = in_task(uri)

@@ -1,10 +1,12 @@
 """Folders of raw files as DataFrames: their listing, their numbered lines and tags in their paths."""
 
+import itertools
+import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapwatch.functions.expressions import derive, named, quoted
@@ -15,6 +17,9 @@ _ENTRY = pa.schema(
     {"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
 )
 _ENTRY_DDL = "path string, is_folder boolean, size bigint, modified_at timestamp"
+_ENTRIES_PER_PAGE = 10_000
+# Names of the markers, checksums and unfinished files that writers leave beside their data.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|\..*\.crc|\.partial-.*|.*\._COPYING_", re.DOTALL)
 
 
 def path_tag(name: str) -> str:
@@ -33,41 +38,39 @@ def relative_path(uri: str, root: str) -> str:
     return f"substring({one_slash.format(uri)}, length({one_slash.format(quoted(root))}) + 2)"
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A snapshot of the files below a folder: ``uri``, relative ``path``, ``size`` and ``modified_at``.
+def list_files(spark: SparkSession, folder: str, only: str = "true") -> DataFrame:
+    """A snapshot of the files below a folder that meet ``only``: ``uri``, relative ``path``, ``size``, ``modified_at``.
 
-    Subfolders are walked in parallel. Unlike Spark's file sources this reports empty files, which
-    matter because an empty upload replaces an earlier one. Hidden files are left out. A single file
-    may stand in for the folder.
+    The folders of each level are listed in parallel, page by page. Unlike Spark's file sources this
+    reports empty files, and those whose names start with a dot or an underscore; only the bookkeeping
+    of writers is left out. A single file may stand in for the folder.
     """
     root = filesystem.qualify(spark, folder)
     if not filesystem.exists(spark, root):
         raise FileNotFoundError(folder)
-    root, only_file = root.rsplit("/", 1) if filesystem.is_file(spark, root) else (root, None)
-
-    def entries(path: str, recursive: bool) -> pa.RecordBatch:
-        system, base = filesystem.in_task(root)
-        found = []
-        selector = pyarrow.fs.FileSelector(f"{base}/{path}", recursive=recursive)
-        for info in system.get_file_info([f"{base}/{only_file}"] if only_file else selector):
-            relative = info.path[len(base) :].lstrip("/")
-            if not any(part.startswith(("_", ".")) for part in relative.split("/")):
-                millis = (info.mtime_ns or 0) // 10**6
-                found.append(dict(zip(_ENTRY.names, (relative, not info.is_file, info.size, millis * 1000))))
-        return pa.RecordBatch.from_pylist(found, _ENTRY)
+    root, first = root.rsplit("/", 1) if filesystem.is_file(spark, root) else (root, "")
 
-    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield entries("", recursive=False)
+    def entries(paths: list[str]) -> Iterator[tuple]:
+        base = filesystem.in_task(root)[1]
+        for info in (info for path in paths for info in filesystem.list_from_task(f"{root}/{path}")):
+            if not _BOOKKEEPING.fullmatch(info.base_name):
+                millis = (info.mtime_ns or 0) // 10**6
+                yield info.path[len(base) :].lstrip("/"), not info.is_file, info.size, millis * 1000
 
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.cast(_ENTRY)
-            for path in batch["path"].filter(batch["is_folder"]).to_pylist():
-                yield entries(path, recursive=True)
-
-    top = spark.range(1, numPartitions=1).mapInArrow(list_root, _ENTRY_DDL)
-    below = top.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(descend, _ENTRY_DDL)
-    return stage(derive(below.where("NOT is_folder").drop("is_folder"), uri=f"{quoted(root + '/')} || path"))
+            for page in itertools.batched(entries(batch["path"].to_pylist()), _ENTRIES_PER_PAGE):
+                yield pa.record_batch(list(zip(*page)), _ENTRY)
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit(first).alias("path"))
+    while folders is not None:
+        seen = Observation()
+        listed = folders.mapInArrow(list_level, _ENTRY_DDL).where(f"is_folder OR {only}")
+        levels.append(stage(listed.observe(seen, *named(folders="count_if(is_folder)"))))
+        below = levels[-1].where("is_folder").select("path").repartition(spark.sparkContext.defaultParallelism, "path")
+        folders = below if seen.get["folders"] else None
+    files = reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+    return derive(files, uri=f"{quoted(root + '/')} || path")
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:

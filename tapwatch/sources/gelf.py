@@ -1,9 +1,10 @@
 """Alerts as GELF records: UTF-8 JSON objects, each ended by a NUL byte, as log servers take them."""
 
 import socket
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapwatch.functions.expressions import derive, named
@@ -27,52 +28,99 @@ _FIELDS = {
     "send_order": ("_send_order", "int"),
     "outcome": ("_outcome", "string"),
 }
-_RECORD = (
-    "to_json(struct('1.1' AS version, unix_seconds(window_start) AS timestamp, "
-    f"{', '.join(f'{column} AS {field}' for column, (field, _) in _FIELDS.items())}))"
-)
+# A live log also says which of an alert's records is the latest, and whether that takes the alert back.
+_LIVE_FIELDS = {**_FIELDS, "revision": ("_revision", "bigint"), "withdrawn": ("_withdrawn", "int")}
+_SEND_ORDER = ("window_start", "capture_id", "send_order")
+Fields = dict[str, tuple[str, str]]
+
+
+def _as_json(fields: Fields) -> str:
+    members = ", ".join(f"{column} AS {field}" for column, (field, _) in fields.items())
+    return f"to_json(struct('1.1' AS version, unix_seconds(window_start) AS timestamp, {members}))"
+
+
+def _parse(spark: SparkSession, folders: list[str], fields: Fields) -> DataFrame:
+    layout = ", ".join(["timestamp bigint", *(" ".join(field) for field in fields.values())])
+    text = spark.read.schema("value string").text(folders, lineSep="\0", recursiveFileLookup=True)
+    records = text.selectExpr(f"from_json(value, '{layout}', map('mode', 'FAILFAST')) AS record")
+    columns = {column: f"record.{field}" for column, (field, _) in fields.items()}
+    return records.select(*named(window_start="timestamp_seconds(record.timestamp)", **columns))
+
+
+def _send(records: DataFrame, fields: Fields, sender: Sender) -> None:
+    """Deliver records from the executors. A window's two go to the same task, the multiclass one first."""
+    ordered = records.repartition(*WINDOW_KEY).sortWithinPartitions(*_SEND_ORDER).selectExpr(_as_json(fields))
+    ordered.foreachPartition(lambda rows: sender(row[0].encode() + b"\0" for row in rows))
 
 
 class AlertLog(Table):
-    """The ``alerts`` table of an output folder. Its files can be piped to a log server as they are."""
+    """The ``alerts`` table of a batch job's output folder. Its files can be piped to a log server as they are."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, "alerts", by_period(settings))
 
-    def publish(self, records: DataFrame, sender: Sender | None = None, within: Sequence[int] | None = None) -> None:
+    def publish(self, records: DataFrame, sender: Sender | None = None, captures: DataFrame | None = None) -> None:
         """Log the records in place of earlier versions, and hand the new and changed ones to ``sender``.
 
-        Records are sent before they are logged, so a failure can repeat an alert but never lose one.
+        Given ``captures``, the records replace all that was logged about those. Records are sent
+        before they are logged, so a failure can repeat an alert but never lose one.
         """
         if sender:
-            records = checkpoint(records)
-            self.send_unlogged(records, sender)
-        self.upsert(records, (*WINDOW_KEY, "send_order"), within)
-
-    def send_unlogged(self, records: DataFrame, sender: Sender) -> None:
-        """Deliver, from the executors, the records that the log does not hold in exactly this form.
-
-        A window's two records go to the same task, the multiclass one first.
-        """
-        if self.exists:
-            records = join_on(records, self.read(self.partitions_of(records)), records.columns, "left_anti")
-        ordered = records.repartition(*WINDOW_KEY).sortWithinPartitions("window_start", "capture_id", "send_order")
-        ordered.selectExpr(_RECORD).foreachPartition(lambda rows: sender(row[0].encode() + b"\0" for row in rows))
+            unlogged = records = checkpoint(records)
+            if self.exists:
+                unlogged = join_on(records, self.read(self.partitions_of(records)), records.columns, "left_anti")
+            _send(unlogged, _FIELDS, sender)
+        if captures is None:
+            self.upsert(records, (*WINDOW_KEY, "send_order"))
+        else:
+            self.replace(records, captures.select("capture_id"))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return super()._arrange(rows).sortWithinPartitions(self.partition_column, *WINDOW_KEY, "send_order")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partitions = [name for name in self.partitions if name in rows.columns]
-        return rows.select(*named(value=_RECORD), *partitions).write.format("text").option("lineSep", "\0")
+        return rows.select(*named(value=_as_json(_FIELDS)), *partitions).write.format("text").option("lineSep", "\0")
+
+    def _load(self, schema: StructType, folders: list[str]) -> DataFrame:
+        return derive(_parse(self.spark, folders, _FIELDS), **self.partitions).select(*schema.names)
+
+
+class LiveAlertLog(Table):
+    """The ``alerts`` table of a stream's output folder. A record, once written, is never edited.
+
+    A revision or withdrawal is a further record under the same id. Its ``revision`` is its batch's number.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, "alerts", {"batch": F.col("revision")})
+
+    def publish(
+        self, batch: int, records: DataFrame, sender: Sender | None = None, withdrawn: DataFrame | None = None
+    ) -> None:
+        """Send and then log a batch's records, and take others back. A replayed batch sends again, but logs once."""
+        records = derive(records, withdrawn="0")
+        if withdrawn is not None:
+            taken_back = derive(withdrawn, withdrawn="1", short_message="module || ': Alert withdrawn.'")
+            records = records.unionByName(taken_back)
+        records = derive(records, revision=f"{batch}L")
+        if sender:
+            _send(records, _LIVE_FIELDS, sender)
+        self.write_partitions(records)
+
+    def current(self) -> DataFrame:
+        """The latest record of every alert that has not been withdrawn."""
+        latest = self.read().groupBy("alert_id").agg(*named(record="max_by(struct(*), revision)")).select("record.*")
+        return latest.where("withdrawn = 0").drop("withdrawn", "revision")
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(*WINDOW_KEY).sortWithinPartitions("batch", *_SEND_ORDER)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*named(value=_as_json(_LIVE_FIELDS)), "batch").write.format("text").option("lineSep", "\0")
 
     def _load(self, schema: StructType, folders: list[str]) -> DataFrame:
-        layout = ", ".join(["timestamp bigint", *(" ".join(field) for field in _FIELDS.values())])
-        text = self.spark.read.schema("value string").text(folders, lineSep="\0", recursiveFileLookup=True)
-        records = text.selectExpr(f"from_json(value, '{layout}', map('mode', 'FAILFAST')) AS record")
-        columns = {column: f"record.{field}" for column, (field, _) in _FIELDS.items()}
-        rows = records.select(*named(window_start="timestamp_seconds(record.timestamp)", **columns))
-        return derive(rows, **self.partitions).select(*schema.names)
+        return derive(_parse(self.spark, folders, _LIVE_FIELDS), **self.partitions).select(*schema.names)
 
 
 def tcp_sender(host: str, port: int, timeout_seconds: float = 30) -> Sender:

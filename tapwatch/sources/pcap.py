@@ -4,13 +4,12 @@ Each record's position depends on the size of the one before, so this step canno
 expression. It only cuts a file into frames; Spark decodes what is inside them.
 """
 
+import json
 import struct
-from collections.abc import Generator, Iterator
-from typing import NamedTuple
+from collections.abc import Generator, Iterable, Iterator
+from typing import NamedTuple, Protocol
 
-import pyarrow as pa
-
-from tapwatch.functions.times import SECOND
+from tapwatch.functions.times import DAY_SECONDS, SECOND
 
 ETHERNET = 1
 
@@ -29,8 +28,8 @@ _RESOLUTION_OPTION, _OFFSET_OPTION = 9, 14
 
 _MAX_SNAP_LENGTH = 262_144
 _READ_BYTES = 16 * _MAX_SNAP_LENGTH
-# More than any capture tool puts into one record, so a record that does not fit is damaged.
-_LARGEST_RECORD = 256 << 20
+# This many sensible headers in a row are taken for real ones, until that is proven or disproven.
+_CONVINCING_RUN = 8
 # The years 1 to 9999, which a timestamp column can hold.
 _VALID_MICROS = range(-62_135_596_800 * SECOND, 253_402_300_800 * SECOND)
 
@@ -47,14 +46,40 @@ class _Interface(NamedTuple):
     offset_seconds: int = 0
 
 
+class Source(Protocol):
+    """The bytes of a file."""
+
+    def size(self) -> int: ...
+
+    def read_at(self, count: int, position: int) -> bytes: ...
+
+
+class Survey(NamedTuple):
+    """What a walk over the framing of a byte range finds, without knowing the interfaces declared before it.
+
+    ``exit`` is None if the framing breaks. ``witnesses`` are the positions of the few blocks that must
+    be read to carry the interfaces across the range, and to know that all its packets are valid.
+    """
+
+    entry: int
+    order: str
+    exit: int | None
+    records: int
+    witnesses: list[int]
+
+
 class CaptureReader:
-    """Reads the records of one file in bounded memory, and stops quietly where it is damaged."""
+    """Reads the records of one file, one at a time, and stops quietly where it is damaged.
+
+    A large file is read in parallel in three steps: each byte range gets a ``survey``, one reader
+    turns those into proven ``ranges``, and each of these is read after a ``resume``.
+    """
 
-    def __init__(self, source: pa.NativeFile):
+    def __init__(self, source: Source):
         self._source, self._size = source, source.size()
         self._position, self._order, self._interfaces = 0, "<", []
         self.file_format, self.status = None, "unknown_format" if self._size else "empty"
-        head = self._read(24)
+        head = self._read(0, 24)
         if head[:4] == _SECTION.to_bytes(4, "big"):
             self.file_format, self.status = "pcapng", "ok"
         elif head[:4] in _PCAP_MAGICS:
@@ -64,40 +89,71 @@ class CaptureReader:
                 self._interfaces = [_Interface(*struct.unpack_from(self._order + "i", head, 20), ticks)]
                 self._position = 24
 
-    @property
-    def state(self) -> str | None:
-        """Two readers of a file in the same state go on to read the same records. None once stopped."""
-        return repr((self._position, self._order, self._interfaces)) if self.status == "ok" else None
-
     def records(self, stop: int | None = None) -> Iterator[Record]:
         """The records from the current position on that start before byte ``stop``."""
         stop = self._size if stop is None else min(stop, self._size)
         walk = self._walk_pcap if self.file_format == "pcap" else self._walk_pcapng
         while self.status == "ok" and self._position < stop:
-            used = yield from walk(self._read(_READ_BYTES), stop - self._position)
-            used = used or (yield from walk(self._read(_LARGEST_RECORD), 1))
+            data = self._read(self._position, min(_READ_BYTES, stop - self._position + _MAX_SNAP_LENGTH))
+            used = yield from walk(data, stop - self._position)
+            if not used:
+                kind, size, _ = self._framing(data, 0, self._order)
+                if len(data) < size <= self._size - self._position:
+                    used = (yield from walk(self._read(self._position, size), 1)) if kind in _LEAST_SIZE else size
             self._position += used
             if not used:
                 self.status = "damaged"
 
-    def seek(self, start: int) -> None:
-        """Move a new reader to what looks like the first record at or after byte ``start``.
+    def survey(self, start: int, stop: int) -> Survey | None:
+        """Walk a range from what looks like its first record. Records carry no marker, so that is a guess."""
+        if self.status != "ok":
+            return None
+        entry = self._guess(start, min(stop - start, 2 * _MAX_SNAP_LENGTH)) if start else (self._position, self._order)
+        return entry and self._survey_from(*entry, stop)
+
+    def ranges(self, surveys: Iterable[tuple[int, Survey | None]]) -> Iterator[tuple[str, int, int]]:
+        """From each range's stop and survey, in order, its state to ``resume``, its stop and the records before it.
 
-        Records carry no marker, so this is a guess. It is confirmed when a reader that comes from
-        the start of the file reaches the same ``state``.
+        A survey holds if it begins where the one before ended. Only a range whose survey does not is
+        walked again.
         """
-        if not start:
-            return
-        next(self.records(), None)
-        if self.status == "ok":
-            self._position = start
-            data = self._read(_READ_BYTES)
-            plausible = self._looks_like_pcap if self.file_format == "pcap" else self._looks_like_pcapng
-            self._position += next((at for at in range(_MAX_SNAP_LENGTH) if plausible(data, at)), 0)
-
-    def _read(self, size: int) -> bytes:
-        size = min(size, self._size - self._position)
-        return self._source.read_at(size, self._position) if size > 0 else b""
+        before = 0
+        for number, (stop, survey) in enumerate(surveys):
+            if number and self._position >= stop:
+                continue
+            yield json.dumps([self._position, self._order, self._interfaces]), stop, before
+            if self.status != "ok":
+                return
+            if not survey or (survey.entry, survey.order) != (self._position, self._order):
+                survey = self._survey_from(self._position, self._order, stop)
+            for witness in survey.witnesses:
+                self._position = witness
+                list(self.records(witness + 1))
+            if self.status != "ok" or survey.exit is None:
+                return
+            self._position, before = survey.exit, before + survey.records
+
+    def resume(self, state: str) -> None:
+        """Go on from the start of one of the ``ranges``."""
+        self._position, self._order, interfaces = json.loads(state)
+        self._interfaces = [_Interface(*interface) for interface in interfaces]
+
+    def _read(self, position: int, size: int) -> bytes:
+        size = min(size, self._size - position)
+        return self._source.read_at(size, position) if size > 0 else b""
+
+    def _framing(self, data: bytes, at: int, order: str) -> tuple[int, int, str]:
+        """The kind, size and byte order of the record or block at a place. The size is 0 if there can be none."""
+        if self.file_format == "pcap":
+            return _PACKET, 16 + struct.unpack_from(order + "I", data, at + 8)[0] if at + 16 <= len(data) else 0, order
+        if at + 12 > len(data):
+            return 0, 0, order
+        if data[at : at + 4] == _SECTION.to_bytes(4, "big"):
+            if data[at + 8 : at + 12] not in _BYTE_ORDERS:
+                return _SECTION, 0, order
+            order = _BYTE_ORDERS[data[at + 8 : at + 12]]
+        kind, size = struct.unpack_from(order + "2I", data, at)
+        return kind, size if size >= _LEAST_SIZE.get(kind, 12) else 0, order
 
     def _walk_pcap(self, data: bytes, stop: int) -> Generator[Record, None, int]:
         header = struct.Struct(self._order + "4I").unpack_from
@@ -152,21 +208,57 @@ class CaptureReader:
             at += 4 + size + -size % 4
         return interface
 
-    def _looks_like_pcap(self, data: bytes, at: int) -> bool:
-        """Eight sensible headers in a row, or fewer that end with the data, all within a day."""
-        times = []
-        while len(times) < 8 and at + 16 <= len(data):
+    def _survey_from(self, entry: int, entry_order: str, stop: int) -> Survey:
+        position, order, records = entry, entry_order, 0
+        data, base, declarations, earliest, latest = b"", entry, [], {}, {}
+        while position < min(stop, self._size):
+            if position - base + 20 > len(data):
+                data, base = self._read(position, _READ_BYTES), position
+            kind, size, order = self._framing(data, position - base, order)
+            if not size or position + size > self._size:
+                return Survey(entry, entry_order, None, records, [])
+            records += kind == _PACKET
+            if kind in (_SECTION, _INTERFACE):
+                declarations.append(position)
+            elif kind == _PACKET and self.file_format == "pcapng":
+                interface, *stamp = struct.unpack_from(order + "3I", data, position - base + 8)
+                clock, packet = (len(declarations), interface), (stamp, position)
+                earliest[clock] = min(earliest.get(clock, packet), packet)
+                latest[clock] = max(latest.get(clock, packet), packet)
+            position += size
+        extremes = {place for _, place in (*earliest.values(), *latest.values())}
+        return Survey(entry, entry_order, position, records, sorted({*declarations, *extremes}))
+
+    def _guess(self, start: int, run_up: int) -> tuple[int, str] | None:
+        """The likely first boundary from ``start`` on, and its byte order.
+
+        The search takes a run-up. A trail that begins inside a frame, as when a capture file is being
+        transferred, has then either broken off or joined the true one.
+        """
+        base = max(start - run_up, self._position)
+        data = self._read(base, start - base + 4 * _MAX_SNAP_LENGTH)
+        at, last, found = 0, 0, []
+        while at < len(data) and len(found) < _CONVINCING_RUN:
+            size, order = self._sensible_header(data, at, base)
+            if not size:
+                at, last, found = last + 1, last + 1, []
+                continue
+            if base + at >= start:
+                found.append((base + at, order))
+            at, last = at + size, at
+        return found[0] if found else None
+
+    def _sensible_header(self, data: bytes, at: int, base: int) -> tuple[int, str]:
+        """The size and byte order of what a capture tool might have written at a place, or else size 0."""
+        if self.file_format == "pcap" and at + 16 <= len(data):
             seconds, fraction, captured, length = struct.unpack_from(self._order + "4I", data, at)
-            times.append(seconds)
-            sensible = fraction < self._interfaces[0].ticks_per_second and abs(seconds - times[0]) < 86_400
-            if not (sensible and seconds and captured <= length <= _MAX_SNAP_LENGTH):
-                return False
-            at += 16 + captured
-        return len(times) == 8 or at == len(data)
-
-    def _looks_like_pcapng(self, data: bytes, at: int) -> bool:
-        """An aligned block of a standard type that repeats its size at its end, or the end of the data."""
-        if (self._position + at) % 4 or at + 12 > len(data):
-            return at == len(data)
-        kind, size = struct.unpack_from(self._order + "2I", data, at)
-        return 0 < kind <= 10 and size >= 12 and data[at + size - 4 : at + size] == data[at + 4 : at + 8]
+            if seconds and fraction < self._interfaces[0].ticks_per_second and captured <= length <= _MAX_SNAP_LENGTH:
+                following = at + 16 + captured if at + 20 + captured <= len(data) else at
+                is_close = abs(struct.unpack_from(self._order + "I", data, following)[0] - seconds) < DAY_SECONDS
+                return (16 + captured) * is_close, self._order
+        elif self.file_format == "pcapng" and (base + at) % 4 == 0:
+            for kind, size, order in (self._framing(data, at, order) for order in "<>"):
+                is_standard = size and (0 < kind <= 10 or kind == _SECTION)
+                if is_standard and data[at + size - 4 : at + size] == data[at + 4 : at + 8]:
+                    return size, order
+        return 0, self._order

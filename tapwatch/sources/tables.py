@@ -36,9 +36,25 @@ def by_period(settings: Settings, time: str = "window_start") -> dict[str, Colum
     return {f"period_{hours}h": F.unix_seconds(floor_time(time, hours * HOUR_SECONDS))}
 
 
-def by_capture_group() -> dict[str, Column]:
-    """Partition rows that span a whole capture. Consecutive ids share a partition, so finished captures lie idle."""
-    return {"capture_group": F.expr("pmod(shiftright(capture_id, 10), 1024)")}
+class Declaration:
+    """The note that a table is this library's, with the ``layout`` of its columns, or None before the first write."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self._spark, self._table, self._path = spark, f"{folder}/{name}", f"{folder}/_tables/{name}.json"
+        is_declared = filesystem.exists(spark, self._path) and filesystem.exists(spark, self._table)
+        self.layout = json.loads(filesystem.read_text(spark, self._path) or "null") if is_declared else None
+
+    def declare(self, rows: DataFrame, may_change: bool = False, **details: Any) -> None:
+        """Declare the table, or check rows against its declaration."""
+        layout = {"schema": ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in rows.dtypes), **details}
+        if layout == self.layout:
+            return
+        if self.layout is None:
+            filesystem.claim_folder(self._spark, self._table)
+        elif not may_change:
+            raise ValueError(f"{self._table} was written with other columns or partitions: {self.layout}")
+        filesystem.write_text(self._spark, self._path, json.dumps(layout))
+        self.layout = layout
 
 
 class Table:
@@ -52,16 +68,20 @@ class Table:
         self.spark = spark
         self.path = f"{folder}/{name}"
         self.partitions = partitions or {}
-        self._declaration = f"{folder}/_tables/{name}.json"
-        self._layout = None
-        if filesystem.exists(spark, self._declaration) and filesystem.exists(spark, self.path):
-            self._layout = json.loads(filesystem.read_text(spark, self._declaration))
+        self._declaration = Declaration(spark, folder, name)
+        self._swaps, self._swap_note = f"{folder}/_tables", f"{folder}/_tables/{name}.swap"
+        if self.exists and filesystem.exists(spark, self._swap_note):
+            self._finish_swap()
 
     @property
     def exists(self) -> bool:
         """Whether the table has ever been written, even without rows."""
         return self._layout is not None
 
+    @property
+    def _layout(self) -> dict[str, Any] | None:
+        return self._declaration.layout
+
     @property
     def partition_column(self) -> str:
         """The outermost partition column."""
@@ -100,33 +120,28 @@ class Table:
         """Make these rows the content of the innermost partitions they fall into."""
         self._store(self._partitioned(rows), "overwrite", "dynamic")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], within: Sequence[Any] | None = None) -> None:
-        """Add rows in place of any with the same keys, which must determine the partition.
-
-        A caller who knows partitions that cover all the rows passes them as ``within``.
-        """
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add rows in place of any with the same keys, which must determine the partition."""
         if not self.exists:
             self.append(rows)
             return
-        if within is None:
-            rows = checkpoint(rows)
-            within = self.partitions_of(rows)
-        if within:
+        rows = checkpoint(rows)
+        if within := self.partitions_of(rows):
             kept = join_on(self.read(within), rows.select(*keys), keys, "left_anti")
-            self.write_partitions(kept.unionByName(rows))
+            self._swap_in(self._partitioned(kept.unionByName(rows)))
 
-    def replace(self, rows: DataFrame, scope: DataFrame, within: Sequence[Any] | None = None) -> None:
+    def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Add rows in place of all stored rows that match a row of ``scope`` in its columns.
 
-        Only partitions that hold such rows are rewritten; the others are appended to. ``within``
-        limits the search for them. Repeating an interrupted call completes it.
+        Only partitions that hold such rows are rewritten; the others are appended to.
+        Repeating an interrupted call completes it.
         """
         if not self.exists:
             self.append(rows)
             return
         rows, scope = concurrently(self.spark, partial(stage, rows), partial(stage, scope.distinct()))
         incoming = self._partitioned(rows)
-        stored = join_on(self.scan(within), derive(scope, _fate="'stale'"), scope.columns, "left")
+        stored = join_on(self.scan(), derive(scope, _fate="'stale'"), scope.columns, "left")
         fates = (
             stored.select(self.partition_column, *named(fate="coalesce(_fate, 'kept')"))
             .union(incoming.select(self.partition_column, F.lit("new")))
@@ -140,35 +155,41 @@ class Table:
         emptied = holding["stale"] - holding["kept"] - holding["new"]
         if holding["stale"] - emptied:
             kept = join_on(self.scan(sorted(holding["stale"] & holding["kept"])), scope, scope.columns, "left_anti")
-            self._store(kept.unionByName(incoming.where(stale)), "overwrite", "dynamic")
+            self._swap_in(kept.unionByName(incoming.where(stale)))
         # Dynamic overwrite skips a partition that receives no row, so those are rewritten by name.
         for partition in emptied:
             self._writer(rows.limit(0)).mode("overwrite").save(self._folder_of(partition))
         if holding["new"] - holding["stale"]:
             self._store(incoming.where(~stale), "append", "static")
 
+    def _swap_in(self, rows: DataFrame) -> None:
+        """Overwrite partitions with rows that were partly read from them.
+
+        Spark deletes a partition before it moves the new one in. So the rows are saved first, and
+        whoever opens the table after a stop completes the swap from that copy.
+        """
+        with filesystem.TemporaryFolder(self.spark, self._swaps, "swap", kept_on_failure=True) as folder:
+            rows.write.parquet(f"{folder}/rows")
+            filesystem.write_text(self.spark, self._swap_note, folder.rpartition("/")[2])
+            self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        if saved := filesystem.read_text(self.spark, self._swap_note):
+            rows = self.spark.read.schema(self._layout["schema"]).parquet(f"{self._swaps}/{saved}/rows")
+            self._store(rows, "overwrite", "dynamic")
+            filesystem.write_text(self.spark, self._swap_note, "")
+
     def _folder_of(self, partition: Any) -> str:
         return f"{self.path}/{self.partition_column}={partition}"
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns, and declare the table or check the rows against its declaration."""
         rows = derive(rows, **self.partitions)
-        layout = {
-            "schema": ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in rows.dtypes),
-            "partitions": list(self.partitions),
-        }
-        if not self.exists:
-            filesystem.claim_folder(self.spark, self.path)
-            filesystem.write_text(self.spark, self._declaration, json.dumps(layout))
-        elif layout != self._layout:
-            if self.partitions:
-                raise ValueError(f"{self.path} was written with other columns or partitions: {self._layout}")
-            filesystem.write_text(self.spark, self._declaration, json.dumps(layout))
-        self._layout = layout
+        self._declaration.declare(rows, may_change=not self.partitions, partitions=list(self.partitions))
         return rows
 
     def _store(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
-        writer = self._writer(self._arrange(rows)).partitionBy(*self.partitions)
+        writer = self._writer(self._arrange(rows)).partitionBy(*self._layout["partitions"])
         # Under the default attempt number, Hadoop would also commit the tasks that a killed job had finished.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
         writer.mode(mode).options(partitionOverwriteMode=overwrite_mode, **attempt).save(self.path)
@@ -185,7 +206,7 @@ class Table:
 
 
 class PacketTable(Table):
-    """Packets by date, straight from their files. Each task holds only a few days, so none are shuffled."""
+    """Packets by date, unshuffled. Tasks read neighbouring files or rows, and so each holds only a few days."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str = "packets"):
         super().__init__(spark, folder, name, by_packet_date())

@@ -40,10 +40,20 @@ class Feed:
         rows = self.reader(spark).schema(ddl(DELIVERED_PACKET)).parquet(self.source)
         return rows if with_heartbeats else rows.where("capture_id IS NOT NULL")
 
+    def announced_files(self, spark: SparkSession, batch: int) -> DataFrame:
+        """The ``uri`` and ``modified_at`` of a batch's files, from the source's log in the checkpoint.
+
+        An empty file starts a batch but gives no row in it, so this is the only cheap way to learn of it.
+        """
+        log = f"{self.checkpoint}/sources/0/{batch - 1}"
+        entries = spark.read.schema("path string, timestamp bigint, batchId bigint")
+        own = entries.json(log if filesystem.exists(spark, log) else f"{log}.compact").where(f"batchId = {batch - 1}")
+        return own.selectExpr("url_decode(replace(path, '+', '%2B')) AS uri", "timestamp_millis(timestamp) modified_at")
+
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Pass each micro-batch to ``handle``, which after a failure gets the same batch and number again."""
+        """Pass each micro-batch and its number, from 1, to ``handle``, which after a failure gets both again."""
         spark, marker = stream.sparkSession, f"{self.out}/_checkpoint_location"
         if filesystem.exists(spark, marker) and not filesystem.exists(spark, f"{self.checkpoint}/metadata"):
             raise ValueError(
@@ -53,7 +63,7 @@ class Feed:
 
         def handle_and_tidy(rows: DataFrame, number: int) -> None:
             with short_lived_staging(spark):
-                handle(rows, number)
+                handle(rows, number + 1)
 
         interval = self.interval_seconds
         pace = {"availableNow": True} if interval is None else {"processingTime": f"{interval} seconds"}

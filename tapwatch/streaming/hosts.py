@@ -1,8 +1,14 @@
 """Streams that follow pairs of hosts across window bounds. None of them drops a packet for being late."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tapwatch.functions.expressions import derive, named
 from tapwatch.functions.times import SECOND, add_seconds, floor_time
@@ -10,14 +16,18 @@ from tapwatch.functions.traffic import HAS_ADDRESSES, is_internal
 from tapwatch.operators.ordered import merge_spans
 from tapwatch.operators.relational import join_on, look_up
 from tapwatch.operators.traffic import VOLUME
-from tapwatch.schemas import HOST_PAIR
-from tapwatch.session import checkpoint, concurrently
+from tapwatch.schemas import HOST_PAIR, ddl
+from tapwatch.session import checkpoint
 from tapwatch.settings import DEFAULTS, Settings
-from tapwatch.sources import filesystem
-from tapwatch.sources.tables import Table, by_capture_group, by_period
+from tapwatch.sources.journal import GROUPS, Journal, Layout, by_capture
 from tapwatch.streaming.feed import Feed
 
-_SENSOR_GROUPS = 8
+_CAPTURED_PAIR = ["capture_id", *HOST_PAIR]
+_SLOW_SCAN = {
+    "capture_id": "bigint",
+    **dict.fromkeys(HOST_PAIR, "string"),
+    **dict.fromkeys(("dst_ports", "first_ts", "crossed_at"), "bigint"),
+}
 _CONVERSATION = ("capture_id", "addr_a", "addr_b")
 _CONVERSATION_SUMS = dict.fromkeys(("packet_count", "packets_from_a", "byte_count"), "sum")
 
@@ -27,76 +37,85 @@ def start_pair_inventory(
 ) -> StreamingQuery:
     """Keep ``pair_inventory`` current: which internal hosts talk to each other at each sensor, and since when.
 
-    Spark's state store holds the running totals, and each batch upserts the pairs that it changed.
+    Spark's state store holds the running totals, and each batch writes the pairs that it changed.
     """
     keys = ("sensor", *HOST_PAIR)
     internal = feed.packets(spark).where(HAS_ADDRESSES).where(is_internal(settings))
     located = look_up(internal, captures.select("capture_id", "sensor"), "capture_id", salt="frame_no")
     totals = located.groupBy(*keys).agg(*named(first_seen="min(ts)", last_seen="max(ts)", **VOLUME))
-    table = Table(spark, feed.out, "pair_inventory", {"sensor_group": F.expr(f"pmod(hash(sensor), {_SENSOR_GROUPS})")})
-    return feed.start(totals, lambda changed, _: table.upsert(changed, keys), mode="update")
+    table = Journal(spark, feed.out, "pair_inventory", keys, Layout("0", f"pmod(hash(sensor), {GROUPS})"))
+    return feed.start(totals, lambda changed, batch: table.add(batch, changed), mode="update")
 
 
 def start_scan_watch(spark: SparkSession, feed: Feed, min_ports: int = 50) -> StreamingQuery:
     """Report in ``slow_scans`` the host pairs that reach many ports over a whole capture, however slowly.
 
-    A pair appears in the batch in which it reaches the limit. ``seen_ports`` remembers when each
-    port was first addressed; it is only appended to, and only with what is new or earlier.
+    A pair appears in the batch in which it reaches the limit. Spark's state store holds each pair's
+    ports, and the first times of the earliest ``min_ports`` of them. Packets are reduced to first times
+    before they are shuffled, so a flood between two hosts does not gather in one task.
     """
-    pair = ("capture_id", *HOST_PAIR)
-    seen = Table(spark, feed.out, "seen_ports", by_capture_group())
-    scans = Table(spark, feed.out, "slow_scans", by_capture_group())
-
-    def watch(packets: DataFrame, _: int) -> None:
-        ports = checkpoint(packets.groupBy(*pair, "dst_port").agg(*named(first_ts="min(ts)")))
-        known = derive(ports, known_ts="CAST(NULL AS timestamp)")
-        if seen.exists:
-            stored = join_on(seen.read(seen.partitions_of(ports)), ports.select(*pair).distinct(), pair, "left_semi")
-            both = known.unionByName(derive(stored, known_ts="first_ts")).groupBy(*pair, "dst_port")
-            known = checkpoint(both.agg(*named(first_ts="min(first_ts)", known_ts="min(known_ts)")))
-        # A pair has one row per port, so this window never sorts more than 65,536 rows.
-        ranked = known.withColumn("place", F.row_number().over(Window.partitionBy(*pair).orderBy("first_ts")))
-        reported = ranked.groupBy(*pair).agg(
-            *named(
-                dst_ports="count(*)",
-                first_ts="min(first_ts)",
-                crossed_at=f"max(IF(place = {min_ports}, first_ts, NULL))",
-            )
-        )
-        concurrently(
-            spark,
-            lambda: scans.upsert(reported.where(f"dst_ports >= {min_ports}"), pair),
-            lambda: seen.append(known.where("NOT first_ts <=> known_ts").drop("known_ts")),
+    packets = feed.packets(spark).where(f"{HAS_ADDRESSES} AND dst_port IS NOT NULL")
+    probes = packets.selectExpr(*_CAPTURED_PAIR, "dst_port", "unix_micros(ts) AS time")
+    reports = (
+        probes.mapInArrow(_first_probes, probes.schema)
+        .groupBy(*_CAPTURED_PAIR)
+        .applyInPandasWithState(
+            partial(_track_ports, min_ports),
+            ddl(_SLOW_SCAN),
+            "ports binary, earliest binary",
+            "update",
+            GroupStateTimeout.NoTimeout,
         )
+    )
+    timed = derive(reports, first_ts="timestamp_micros(first_ts)", crossed_at="timestamp_micros(crossed_at)")
+    table = Journal(spark, feed.out, "slow_scans", _CAPTURED_PAIR, by_capture())
+    return feed.start(timed, lambda changed, batch: table.add(batch, changed), mode="update")
 
-    return feed.start(feed.packets(spark).where(f"{HAS_ADDRESSES} AND dst_port IS NOT NULL"), watch)
 
+def _first_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys = [*_CAPTURED_PAIR, "dst_port"]
+    for batch in batches:
+        firsts = pa.table(batch).group_by(keys, use_threads=False).aggregate([("time", "min")])
+        yield from firsts.select([*keys, "time_min"]).rename_columns(batch.column_names).to_batches()
 
-def start_conversations(
-    spark: SparkSession, feed: Feed, settings: Settings = DEFAULTS, pause_seconds: int = 30
-) -> StreamingQuery:
+
+def _track_ports(limit: int, pair: tuple, probes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    ports, earliest = (np.frombuffer(stored, np.int64) for stored in state.getOption or (b"", b""))
+    earliest = earliest.reshape(-1, 2)
+    for some in probes:
+        met = np.concatenate([earliest, np.column_stack([some["dst_port"], some["time"]])])
+        met = met[met[:, 1].argsort()]
+        distinct, firsts = np.unique(met[:, 0], return_index=True)
+        ports, earliest = np.union1d(ports, distinct), met[np.sort(firsts)[:limit]]
+    state.update((ports.tobytes(), earliest.tobytes()))
+    if len(ports) >= limit:
+        yield pd.DataFrame([(*pair, len(ports), earliest[0, 1], earliest[-1, 1])], columns=list(_SLOW_SCAN))
+
+
+def start_conversations(spark: SparkSession, feed: Feed, pause_seconds: int = 30) -> StreamingQuery:
     """Keep ``conversations`` current: two-way exchanges between hosts that end after a longer pause.
 
     Spark's session windows would hold a conversation back until a watermark passes, and drop later
     packets. Here open conversations are visible at once, and a late packet can join two.
     """
-    table = Table(spark, feed.out, "conversations", by_period(settings, "last_ts"))
-    journal, journal_number = Table(spark, feed.out, "latest_changes"), f"{feed.out}/_latest_changes_batch"
-
-    def extend(packets: DataFrame, number: int) -> None:
-        # Adding counts twice would be wrong, so a batch's changes are worked out once and written down.
-        if not filesystem.exists(spark, journal_number) or filesystem.read_text(spark, journal_number) != str(number):
-            journal.write(_conversation_changes(packets, table, pause_seconds))
-            filesystem.write_text(spark, journal_number, str(number))
-        changes = journal.read()
-        scope = changes.select(*_CONVERSATION, "first_ts")
-        table.replace(changes.where("is_current").drop("is_current"), scope, table.partitions_of(changes))
+    keys = [*_CONVERSATION, "first_ts", "last_ts"]
+    table = Journal(spark, feed.out, "conversations", keys, by_capture("unix_micros(first_ts)", "unix_micros(last_ts)"))
+
+    def extend(packets: DataFrame, batch: int) -> None:
+        spans = checkpoint(_spans(packets, pause_seconds))
+        bounds = spans.groupBy(*_CONVERSATION).agg(*named(since="min(first_ts)", until="max(last_ts)"))
+        reach = derive(bounds, since=add_seconds("since", -pause_seconds), until=add_seconds("until", pause_seconds))
+        stored = table.before(batch, by_capture("unix_micros(since)", "unix_micros(until)").around(reach), like=spans)
+        near = join_on(stored, reach, _CONVERSATION).where("last_ts >= since AND first_ts <= until")
+        near = checkpoint(near.select(spans.columns))
+        merged = checkpoint(merge_spans(spans.union(near), _CONVERSATION, pause_seconds * SECOND, **_CONVERSATION_SUMS))
+        table.add(batch, merged, near.join(merged, keys, "left_anti"))
 
     return feed.start(feed.packets(spark).where(HAS_ADDRESSES), extend)
 
 
-def _conversation_changes(packets: DataFrame, table: Table, pause_seconds: int) -> DataFrame:
-    """The conversations that these packets start or extend, and, not ``is_current``, those they supersede."""
+def _spans(packets: DataFrame, pause_seconds: int) -> DataFrame:
+    """The packets of two hosts within each slice of time that is too short to hold a pause."""
     hosts = named(addr_a="least(src_addr, dst_addr)", addr_b="greatest(src_addr, dst_addr)")
     measures = named(
         first_ts="min(ts)",
@@ -106,14 +125,4 @@ def _conversation_changes(packets: DataFrame, table: Table, pause_seconds: int)
         byte_count="sum(length)",
     )
     slices = packets.groupBy("capture_id", *hosts, *named(slice=floor_time("ts", pause_seconds)))
-    spans = checkpoint(slices.agg(*measures).drop("slice"))
-
-    superseded = spans.limit(0)
-    if table.exists:
-        reach = derive(spans, last_ts=add_seconds("first_ts", -pause_seconds))
-        earliest_period = reach.select(F.min(table.partitions[table.partition_column])).first()[0]
-        recent = table.scan().where(F.col(table.partition_column) >= earliest_period).select(*spans.columns)
-        pairs = reach.groupBy(*_CONVERSATION).agg(*named(since="min(last_ts)"))
-        superseded = checkpoint(join_on(recent, pairs, _CONVERSATION).where("last_ts >= since").drop("since"))
-    merged = merge_spans(spans.unionByName(superseded), _CONVERSATION, pause_seconds * SECOND, **_CONVERSATION_SUMS)
-    return derive(merged, is_current="true").unionByName(derive(superseded, is_current="false"))
+    return slices.agg(*measures).drop("slice")

@@ -1,95 +1,19 @@
-"""Streams that fill the packet store, from uploaded capture files or from delivered packets."""
-
-from collections.abc import Sequence
+"""A stream that cleans delivered packets of copies and latecomers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapwatch.functions.expressions import derive, named
-from tapwatch.functions.times import utc_date
 from tapwatch.functions.traffic import is_late
-from tapwatch.operators.decode import DEFAULT_RULES, ProtocolRule
-from tapwatch.operators.traffic import VOLUME, with_window
-from tapwatch.plans.ingest import decode_uploads
-from tapwatch.plans.maintenance import unseen_frames
-from tapwatch.schemas import UPLOAD, WINDOW_KEY
+from tapwatch.operators.traffic import with_window
+from tapwatch.plans.maintenance import first_copies
+from tapwatch.schemas import WINDOW_KEY
 from tapwatch.session import checkpoint, concurrently
 from tapwatch.settings import DEFAULTS, Settings
-from tapwatch.sources import captures, filesystem
-from tapwatch.sources.folders import list_files, relative_path
-from tapwatch.sources.tables import PacketTable, Table, by_capture_group, by_period, quarantine
+from tapwatch.sources.journal import Journal, by_window
 from tapwatch.streaming.feed import Feed
 
-_SLOT = ["capture_id", "file_no"]
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def start_capture_files(
-    spark: SparkSession, feed: Feed, rules: Sequence[ProtocolRule] = DEFAULT_RULES
-) -> StreamingQuery:
-    """Decode each capture file into ``file_packets`` as it lands, in place of an earlier upload's packets.
-
-    Packets are keyed by file and record, because a late file would renumber a capture's frames.
-    ``uploads`` lists the upload that counts for each file number, ``rejected_files`` the damaged ones.
-    """
-    root = filesystem.qualify(spark, feed.source)
-    # The source only announces files; their content is read by the tasks that cut them.
-    arrivals = feed.reader(spark).format("binaryFile").schema(_BINARY_FILE).load(root)
-    files = arrivals.select(
-        *named(uri="path", path=relative_path("path", root), size="length", modified_at="modificationTime")
-    )
-    return feed.start(files, _CaptureStore(spark, feed, rules).add)
-
-
-class _CaptureStore:
-    def __init__(self, spark: SparkSession, feed: Feed, rules: Sequence[ProtocolRule]):
-        self._spark, self._source, self._rules = spark, feed.source, rules
-        self._packets = PacketTable(spark, feed.out, "file_packets")
-        self._uploads = Table(spark, feed.out, "uploads", by_capture_group())
-        self._rejected = quarantine(spark, feed.out, "rejected_files")
-        self._just_started = True
-
-    def add(self, files: DataFrame, _: int) -> None:
-        # An empty file starts a batch but gives no row in it, so those are looked up in the folder.
-        empty = list_files(self._spark, self._source).where("size = 0")
-        winners = self._newer(captures.current_uploads(captures.identify_uploads(files.unionByName(empty))))
-        records = decode_uploads(winners, self._rules)
-        packets = captures.only_records(records).drop("link_type", "captured_length")
-        dates = packets.groupBy("file_id").agg(F.collect_set(utc_date("ts")).alias("dates"))
-        entries = checkpoint(winners.join(dates, "file_id", "left"))
-
-        # The ledger knows on which days a file's packets lie, unless a stop came before it was updated.
-        within = None
-        if not self._just_started:
-            days = entries.selectExpr("explode(concat(coalesce(dates, array()), coalesce(old_dates, array()))) AS day")
-            within = self._packets.partitions_of(derive(days, ts="timestamp_seconds(unix_date(day) * 86400L)"))
-        concurrently(
-            self._spark,
-            lambda: self._packets.replace(packets, entries.select(*_SLOT), within),
-            lambda: self._rejected.replace(captures.unreadable(records, winners), entries.select(*_SLOT)),
-        )
-        self._uploads.upsert(entries.select(*UPLOAD, "dates"), _SLOT)
-        self._just_started = False
-
-    def _newer(self, uploads: DataFrame) -> DataFrame:
-        """The uploads that beat the stored one of their file number, with that one's ``old_dates``."""
-        if not self._uploads.exists:
-            return derive(uploads, old_dates="CAST(NULL AS array<date>)")
-        stored = self._uploads.read().selectExpr(*_SLOT, "struct(uploaded_at, file_id) AS rival", "dates AS old_dates")
-        return checkpoint(
-            uploads.join(stored, _SLOT, "left").where("rival IS NULL OR struct(uploaded_at, file_id) > rival")
-        )
-
-
-def stored_uploads(spark: SparkSession, out: str) -> DataFrame:
-    """What ``start_capture_files`` holds for each file of each capture, even an empty or damaged one."""
-    counts = {**VOLUME, "protocol_count": "count(DISTINCT protocol)"}
-    held = Table(spark, out, "file_packets").read().groupBy(*_SLOT).agg(
-        *named(**counts, first_ts="min(ts)", last_ts="max(ts)")
-    )
-    uploads = Table(spark, out, "uploads").read().select(*_SLOT, "file_id")
-    return uploads.join(held, _SLOT, "left").fillna(0, list(counts))
+_FRAME_KEY = ["capture_id", "frame_no"]
 
 
 def start_packet_cleaning(
@@ -97,23 +21,28 @@ def start_packet_cleaning(
 ) -> StreamingQuery:
     """Pass each frame once to ``on_time_packets``, or to ``late_packets`` if it missed its window's deadline.
 
-    The two tables are the only memory of what has been seen, so a copy is caught however long after
-    the original it comes, and a replayed batch adds nothing.
+    ``seen_frames`` remembers every frame, so a copy is caught however long after the original it comes.
     """
-    on_time, late = (
-        Table(spark, feed.out, name, by_period(settings, "ts")) for name in ("on_time_packets", "late_packets")
-    )
+    on_time, late = (Journal(spark, feed.out, name) for name in ("on_time_packets", "late_packets"))
+    seen = Journal(spark, feed.out, "seen_frames", layout=by_window(settings, "ts"))
 
-    def route(packets: DataFrame, _: int) -> None:
-        fresh, missed = checkpoint(unseen_frames(packets, on_time, late)), is_late(deadline_seconds, settings)
-        concurrently(spark, lambda: on_time.append(fresh.where(~missed)), lambda: late.append(fresh.where(missed)))
+    def route(packets: DataFrame, batch: int) -> None:
+        known = seen.before(batch, seen.layout.around(packets), like=packets)
+        fresh = checkpoint(first_copies(packets).join(known, _FRAME_KEY, "left_anti"))
+        missed = is_late(deadline_seconds, settings)
+        concurrently(
+            spark,
+            lambda: on_time.add(batch, fresh.where(~missed)),
+            lambda: late.add(batch, fresh.where(missed)),
+            lambda: seen.add(batch, fresh.select(*_FRAME_KEY, "ts")),
+        )
 
     return feed.start(feed.packets(spark), route)
 
 
 def lateness_report(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per window, the frames that ``start_packet_cleaning`` put into each table, and the longest delay."""
-    on_time, late = (Table(spark, out, name).read() for name in ("on_time_packets", "late_packets"))
+    on_time, late = (Journal(spark, out, name).read() for name in ("on_time_packets", "late_packets"))
     frames = derive(on_time, late="false").unionByName(derive(late, late="true"))
     return (
         with_window(frames, settings)

@@ -13,29 +13,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapwatch.functions.expressions import derive, named
-from tapwatch.functions.times import HOUR_SECONDS, add_seconds, floor_time
+from tapwatch.functions.times import HOUR_SECONDS, SECOND
 from tapwatch.functions.traffic import is_late
 from tapwatch.operators import alerts
-from tapwatch.operators.features import as_flows, summarise
+from tapwatch.operators.features import as_flows, condense, summarise
 from tapwatch.operators.incidents import verdict_incidents
-from tapwatch.operators.ordered import expand_range
 from tapwatch.operators.relational import join_on, small_table
 from tapwatch.operators.scoring import Detector, predict_frozen
 from tapwatch.plans.revisions import DeliveryHistory, Revision
 from tapwatch.schemas import DELIVERED_PACKET, PREDICTION, WINDOW_KEY
 from tapwatch.session import checkpoint, concurrently, stage
 from tapwatch.settings import DEFAULTS, Settings
-from tapwatch.sources.gelf import AlertLog, Sender
-from tapwatch.sources.tables import Table, by_capture_group, by_period
+from tapwatch.sources import filesystem
+from tapwatch.sources.gelf import LiveAlertLog, Sender
+from tapwatch.sources.journal import Journal, Region, by_capture, by_window
 from tapwatch.streaming.feed import Feed
 
+# Epoch seconds beyond those of any timestamp.
+_EVER = 10**13
+_FIRST_LOOK_AHEAD = 16
+_NAMED_SHELVES = 1_000
+
+
+class LivePredictions:
+    """The ``predictions`` and ``alerts`` of a stream. A window's alerts go out again only if its messages change."""
+
+    def __init__(self, spark: SparkSession, out: str, settings: Settings, sender: Sender | None):
+        self._table = Journal(spark, out, "predictions", WINDOW_KEY, by_window(settings))
+        self._log, self._sender = LiveAlertLog(spark, out), sender
+
+    def revise(self, batch: int, messages: DataFrame, region: Region, void: DataFrame | None = None) -> None:
+        """Store the messages of some windows of a region, and withdraw what is stored about the ``void`` ones."""
+        messages = checkpoint(messages)
+        earlier = self._table.before(batch, region, like=messages)
+        changed = alerts.as_log_records(messages.join(earlier, [*WINDOW_KEY, *alerts.MESSAGES], "left_anti"))
+        gone = None if void is None else earlier.join(void, list(WINDOW_KEY), "left_semi")
+        taken_back = None if gone is None else alerts.as_log_records(gone)
+        concurrently(
+            messages.sparkSession,
+            lambda: self._table.add(batch, messages, gone),
+            lambda: self._log.publish(batch, changed, self._sender, taken_back),
+        )
+
+
+def frozen_messages(windows: DataFrame, detector: Detector, settings: Settings, *kept: str) -> DataFrame:
+    """Each window's key, the ``kept`` expressions, its prediction under frozen scaling and its two messages."""
+    predictions = predict_frozen(windows, detector, settings).selectExpr(*WINDOW_KEY, *kept, *PREDICTION)
+    return alerts.with_messages(predictions, detector.classes)
+
 
 def start_window_features(spark: SparkSession, feed: Feed, settings: Settings = DEFAULTS) -> StreamingQuery:
     """Keep ``features`` current for every occupied window. ``is_edge`` marks a capture's first and last."""
-    table = Table(spark, feed.out, "features", by_period(settings))
+    table = Journal(spark, feed.out, "features", WINDOW_KEY, by_window(settings))
 
     def store(revision: Revision) -> None:
-        table.upsert(revision.windows.drop("last_received_at"), WINDOW_KEY, revision.periods)
+        table.add(revision.batch, revision.windows.drop("last_received_at"))
 
     return _start_revising(spark, feed, store, settings)
 
@@ -45,17 +77,13 @@ def start_alerts(
 ) -> StreamingQuery:
     """Keep ``predictions`` and ``alerts`` current for every complete window that holds packets.
 
-    A revised alert keeps its id, and is handed to ``sender`` again only if it changed.
+    Revised alerts keep their ids, and are logged and handed to ``sender`` again only if they changed.
     """
-    table, alert_log = Table(spark, feed.out, "predictions", by_period(settings)), AlertLog(spark, feed.out, settings)
+    live = LivePredictions(spark, feed.out, settings, sender)
 
     def store(revision: Revision) -> None:
-        messages = checkpoint(_messages(revision.windows.where("NOT is_edge"), detector, settings))
-        concurrently(
-            spark,
-            lambda: table.upsert(messages, WINDOW_KEY, revision.periods),
-            lambda: alert_log.publish(alerts.as_log_records(messages), sender, revision.periods),
-        )
+        messages = frozen_messages(revision.windows.where("NOT is_edge"), detector, settings)
+        live.revise(revision.batch, messages, revision.region)
 
     return _start_revising(spark, feed, store, settings)
 
@@ -65,36 +93,56 @@ def start_incidents(
 ) -> StreamingQuery:
     """Keep ``incidents`` current: an attack verdict opens a case, and the next normal one closes it.
 
-    A late packet can change a verdict and so join, split or withdraw cases. Those that had not closed
-    before a capture's earliest revised window are therefore derived again from the stored ``verdicts``.
+    A late packet can change a verdict and so join, split or withdraw cases. They are therefore derived
+    again from the stored ``verdicts``, from the case open at a capture's earliest revised window to the
+    first normal verdict after its latest one.
     """
-    verdicts = Table(spark, feed.out, "verdicts", by_period(settings))
-    incidents = Table(spark, feed.out, "incidents", by_capture_group())
+    verdicts = Journal(spark, feed.out, "verdicts", WINDOW_KEY, by_capture("unix_seconds(window_start)"))
+    case_key = ["capture_id", "opened_at", "closed_at"]
+    lifetime = by_capture("unix_seconds(opened_at)", f"coalesce(unix_seconds(closed_at), {_EVER})")
+    incidents = Journal(spark, feed.out, "incidents", case_key, lifetime)
 
     def store(revision: Revision) -> None:
-        judged = predict_frozen(revision.windows.where("NOT is_edge"), detector, settings)
+        batch, judged = revision.batch, predict_frozen(revision.windows.where("NOT is_edge"), detector, settings)
         revised = checkpoint(judged.select(*WINDOW_KEY, "verdict", "binary_prediction"))
-        verdicts.upsert(revised, WINDOW_KEY, revision.periods)
-        if incidents.exists:
-            _revise_incidents(incidents, verdicts, revision, settings)
-        else:
-            incidents.append(verdict_incidents(revised))
+        verdicts.add(batch, revised)
+        ranges = _until_normal(revised, revision, verdicts, settings)
+
+        stored = incidents.before(batch, by_capture("since", "until").around(ranges), like=verdict_incidents(revised))
+        overlaps = f"{lifetime.first} <= until AND {lifetime.last} >= since"
+        doubtful = stage(join_on(stored, ranges, ["capture_id"]).where(overlaps).select(stored.columns))
+        openings = doubtful.groupBy("capture_id").agg(*named(opening=f"min({lifetime.first})"))
+        widened = derive(ranges.join(openings, "capture_id", "left"), since="least(since, opening)")
+        cases = checkpoint(verdict_incidents(checkpoint(_verdicts_between(verdicts, batch, widened))))
+        incidents.add(batch, cases, join_on(doubtful, cases.select(case_key), case_key, "left_anti"))
 
     return _start_revising(spark, feed, store, settings)
 
 
-def _revise_incidents(incidents: Table, verdicts: Table, revision: Revision, settings: Settings) -> None:
-    earliest = revision.windows.groupBy("capture_id").agg(*named(since="min(window_start)"))
-    doubtful = join_on(incidents.read(), earliest, ["capture_id"]).where("closed_at IS NULL OR closed_at >= since")
-    starts = earliest.union(doubtful.select("capture_id", "opened_at")).groupBy("capture_id")
-    ranges = stage(starts.agg(*named(since="min(since)")).join(revision.spans, "capture_id"))
+def _verdicts_between(verdicts: Journal, batch: int, ranges: DataFrame) -> DataFrame:
+    """Each capture's verdicts from the second ``since`` to the second ``until``, as they are after a batch."""
+    stored = verdicts.before(batch + 1, by_capture("since", "until").around(ranges))
+    return join_on(stored, ranges, ["capture_id"]).where("unix_seconds(window_start) BETWEEN since AND until")
+
 
-    period = settings.partition_hours * HOUR_SECONDS
-    opened = derive(ranges, opening=floor_time("since", period))
-    covered = expand_range(opened, "start", "unix_seconds(opening)", "unix_seconds(last_window)", period)
-    stored = verdicts.read(verdicts.partitions_of(derive(covered, window_start="timestamp_seconds(start)")))
-    recent = join_on(stored, ranges, ["capture_id"]).where("window_start >= since")
-    incidents.replace(verdict_incidents(recent), doubtful.select("capture_id", "opened_at"))
+def _until_normal(revised: DataFrame, revision: Revision, verdicts: Journal, settings: Settings) -> DataFrame:
+    """Per capture, ``since`` its first revised window ``until`` the next normal one after all of them, or its last.
+
+    The search looks ever further ahead, so it reads about as many verdicts as lie between.
+    """
+    bounds = named(since="unix_seconds(min(window_start))", latest="unix_seconds(max(window_start))")
+    spanned = revised.groupBy("capture_id").agg(*bounds).join(revision.spans, "capture_id")
+    ranges = stage(derive(derive(spanned, ending="unix_seconds(last_window)"), until="bigint(NULL)"))
+    reach = _FIRST_LOOK_AHEAD * settings.window_seconds
+    while True:
+        ranges = derive(ranges, until=f"coalesce(until, IF(latest + {reach} >= ending, ending, NULL))")
+        ahead = ranges.where("until IS NULL").selectExpr("capture_id", "latest + 1 AS since", f"latest + {reach} until")
+        if ahead.isEmpty():
+            return ranges.select("capture_id", "since", "until")
+        normal = _verdicts_between(verdicts, revision.batch, ahead).where("verdict = 'normal'")
+        found = normal.groupBy("capture_id").agg(*named(found="unix_seconds(min(window_start))"))
+        ranges = stage(derive(ranges.join(found, "capture_id", "left"), until="coalesce(until, found)").drop("found"))
+        reach *= _FIRST_LOOK_AHEAD
 
 
 def start_deadline_alerts(
@@ -104,26 +152,38 @@ def start_deadline_alerts(
     settings: Settings = DEFAULTS,
     sender: Sender | None = None,
     deadline_seconds: int = 120,
-    clock_skew_seconds: int = 29,
 ) -> StreamingQuery:
-    """Write and send the two ``alerts`` of each occupied window once, soon after its deadline, and never revise them.
+    """Write and send the two ``alerts`` of each occupied window once, right after its deadline, and never revise them.
 
-    A packet counts if it was received within the deadline of its window's end. One whose sensor
-    clock runs further ahead than the skew is dropped as well, since it would close other sensors'
-    windows early. A window is scored as soon as traffic shows that deadline and skew have passed,
-    and its state is then released. On a link that falls silent, ``write_heartbeat`` shows that.
+    Time is told by the collector's clock: a window closes when any packet is received more than the
+    deadline after its end. So a sensor whose clock is fast closes nobody's windows, and its own only
+    close later. Packets that miss their window go to ``late_packets``. On a link that falls silent,
+    ``write_heartbeat`` moves the clock on.
     """
-    in_time = ~is_late(deadline_seconds, settings) & (F.col("ts") <= add_seconds("received_at", clock_skew_seconds))
-    flows = as_flows(feed.packets(spark, with_heartbeats=True).where(in_time), settings)
-    patience = settings.window_seconds + deadline_seconds + clock_skew_seconds + 1
-    closed = summarise(flows.withWatermark("window_start", f"{patience} seconds"), settings)
-    alert_log = AlertLog(spark, feed.out, settings)
-
-    def publish(windows: DataFrame, _: int) -> None:
-        messages = _messages(checkpoint(windows).where("capture_id IS NOT NULL"), detector, settings)
-        alert_log.publish(alerts.as_log_records(messages), sender)
+    flows = Journal(spark, feed.out, "punctual_flows", layout=by_window(settings))
+    late, alert_log = Journal(spark, feed.out, "late_packets"), LiveAlertLog(spark, feed.out)
+    length, period = settings.window_seconds, settings.partition_hours * HOUR_SECONDS
+
+    def publish(rows: DataFrame, batch: int) -> None:
+        # The start, in epoch seconds, of the first window that is still open, before and after this batch.
+        was_open = int(filesystem.read_text(spark, f"{feed.out}/_open_from/{batch - 1}")) if batch > 1 else -_EVER
+        clock = rows.selectExpr(f"coalesce(max(ceil(unix_micros(received_at) / {SECOND}BD)), -{_EVER})").first()[0]
+        is_open = max(was_open, -((length + deadline_seconds - int(clock)) // length) * length)
+
+        packets = rows.where("capture_id IS NOT NULL")
+        missed = is_late(deadline_seconds, settings) | (F.unix_seconds("ts") < was_open)
+        concurrently(
+            spark,
+            lambda: flows.add(batch, condense(as_flows(packets.where(~missed), settings))),
+            lambda: late.add(batch, packets.where(missed)),
+        )
+        shelves = range(was_open // period, is_open // period + 1)
+        closing = Region(f"_first >= {was_open} AND _first < {is_open}", shelves if len(shelves) < _NAMED_SHELVES else None)
+        messages = frozen_messages(summarise(flows.before(batch + 1, closing), settings), detector, settings)
+        alert_log.publish(batch, alerts.as_log_records(checkpoint(messages)), sender)
+        filesystem.write_text(spark, f"{feed.out}/_open_from/{batch}", str(is_open))
 
-    return feed.start(closed, publish)
+    return feed.start(feed.packets(spark, with_heartbeats=True), publish)
 
 
 def write_heartbeat(spark: SparkSession, source: str, now: datetime) -> None:
@@ -136,9 +196,4 @@ def _start_revising(
     spark: SparkSession, feed: Feed, store: Callable[[Revision], None], settings: Settings
 ) -> StreamingQuery:
     history = DeliveryHistory(spark, feed.out, settings)
-    return feed.start(feed.packets(spark), lambda packets, number: history.apply(f"batch-{number}", packets, store))
-
-
-def _messages(windows: DataFrame, detector: Detector, settings: Settings) -> DataFrame:
-    predictions = predict_frozen(windows, detector, settings).select(*WINDOW_KEY, *PREDICTION)
-    return alerts.with_messages(predictions, detector.classes)
+    return feed.start(feed.packets(spark), lambda packets, batch: history.apply_batch(batch, packets, store))

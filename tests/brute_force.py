@@ -4,6 +4,7 @@ import hashlib
 import io
 import ipaddress
 import re
+import zlib
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 
@@ -107,22 +108,53 @@ def decode(frame: bytes, link_type: int = 1) -> dict:
         found["layer"], size = "UDP", 8
     elif protocol == 6 and len(rest) >= 20 and 20 <= rest[12] // 16 * 4 <= len(rest):
         found["layer"], size = "TCP", rest[12] // 16 * 4
+        found |= {"seq": int.from_bytes(rest[4:8]), "is_syn": bool(rest[13] & 2)}
     else:
         return found
     payload = rest[size : max(total - header_size, 0)]
     return found | {"src_port": int.from_bytes(rest[:2]), "dst_port": int.from_bytes(rest[2:4]), "payload": payload}
 
 
+def decode_any(frame: bytes, link_type: int) -> dict:
+    """Decode a frame of any known link type by dressing it as Ethernet."""
+    if link_type in (0, 101, 108, 228, 229):
+        datagram = frame[4:] if link_type in (0, 108) else frame
+        found = decode(bytes(12) + {"4": b"\x08\x00", "6": b"\x86\xdd"}.get(datagram.hex()[:1], b"??") + datagram)
+        return decode(b"") if found["layer"] == "ETH" else found
+    if link_type == 113 and len(frame) >= 16:
+        address, rest = int.from_bytes(frame[4:6]) == 6 and frame[6:12], frame[14:]
+    elif link_type == 276 and len(frame) >= 20:
+        address, rest = frame[11] == 6 and frame[12:18], frame[:2] + frame[20:]
+    else:
+        return decode(frame, link_type)
+    found = decode(bytes(12) + rest)
+    if found["layer"] not in ("ETH", "LLC", "ARP"):
+        return found
+    layer = "ARP" if found["layer"] == "ARP" else "LLC" if rest[:2] == b"\0\4" else "SLL"
+    return found | {"layer": layer, "src_addr": address.hex(":") if address else None, "dst_addr": None}
+
+
+def gunzip(content: bytes | None) -> bytes | None:
+    """The members of a gzip file that may be cut off; any other content as it is."""
+    if not content or content[:2] != b"\x1f\x8b":
+        return content
+    unpacked = b""
+    while content:
+        member = zlib.decompressobj(31)
+        unpacked, content = unpacked + member.decompress(content), member.unused_data
+    return unpacked
+
+
 def pick(row: dict, *names: str) -> dict:
     return {name: row[name] for name in names}
 
 
-def decoded_records(files: list[dict]) -> list[dict]:
+def decoded_records(files: list[dict], any_recorder: bool = False) -> list[dict]:
     """Every record with its file's columns and its decoded headers."""
     return [
-        file | record | decode(record["frame"], record["link_type"])
+        file | record | (decode_any if any_recorder else decode)(record["frame"], record["link_type"])
         for file in files
-        for record in read_capture(file["content"])[2]
+        for record in read_capture(gunzip(file["content"]) if any_recorder else file["content"])[2]
     ]
 
 
@@ -168,10 +200,10 @@ def audit_table(files: list[dict]) -> list[dict]:
     return rows
 
 
-def labelled_packets(files: list[dict], rules: list[dict]) -> list[dict]:
+def labelled_packets(files: list[dict], rules: list[dict], any_recorder: bool = False) -> list[dict]:
     """The decoded records of the current files, with all columns of the packet table."""
     frame_counts, rows = Counter(), []
-    for record in decoded_records(current_files(files)):
+    for record in decoded_records(current_files(files), any_recorder):
         payload = record["payload"] or b""
         matching = [
             (rule["rule_no"], rule["protocol"])

@@ -29,6 +29,7 @@ ALL_TABLES = (
     "captures",
     "attack_runs",
     "capture_files",
+    "mixed_capture_files",
     "dissected_frames",
     "packet_lines",
     "baseline_windows",
@@ -137,6 +138,19 @@ def ethernet(ether_type: int, body: bytes, tags: int = 0) -> bytes:
     return bytes.fromhex("0200000000bb0200000000aa") + b"\x81\x00\x00\x07" * tags + struct.pack(">H", ether_type) + body
 
 
+def link_frame(link_type: int, datagram: bytes) -> bytes:
+    """An IP datagram as a recorder of that link type would store it."""
+    ether_type, address = 0x86DD if datagram[:1] == b"\x60" else 0x0800, bytes.fromhex("0200000000aa0000")
+    headers = {
+        0: b"\2\0\0\0",
+        1: ethernet(ether_type, b""),
+        108: b"\0\0\0\2",
+        113: struct.pack(">3H8sH", 0, 1, 6, address, ether_type),
+        276: struct.pack(">2HIH2B8s", ether_type, 0, 1, 1, 0, 6, address),
+    }
+    return headers.get(link_type, b"") + datagram
+
+
 def ipv4(protocol: int, body: bytes, src: str = A, dst: str = B, options: bytes = b"", fragment: int = 0) -> bytes:
     size = 20 + len(options)
     header = struct.pack(">BBHHHBBH", 0x40 | size // 4, 0, size + len(body), 1, fragment, 64, protocol, 0)

@@ -1,13 +1,15 @@
 """Comparing results as bags of rows, with each other and with plain SQL."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tapwatch.schemas import NUMBERS
 
@@ -59,6 +61,23 @@ def number_matrix(windows: pa.Table) -> np.ndarray:
     return np.nan_to_num(windows.select(NUMBERS).to_pandas().to_numpy(float), posinf=0, neginf=0)
 
 
+@contextmanager
+def counted_rows(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Once the block has ended, how many rows its tasks have ``read`` from files and ``written`` to them."""
+    context, counts = spark.sparkContext._jsc.sc(), {"read": 0, "written": 0}
+
+    def next_stage() -> int:
+        return context.dagScheduler().nextStageId()
+
+    first = next_stage()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage in filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage())):
+        metrics = context.statusStore().lastStageAttempt(stage)
+        counts["read"] += metrics.inputRecords()
+        counts["written"] += metrics.outputRecords()
+
+
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same columns and rows, in any order of rows and up to floating-point noise."""
     actual, expected = (sorted(records(rows), key=lambda row: _order(row.values())) for rows in (actual, expected))

@@ -7,7 +7,7 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from tapwatch import schemas
+from tapwatch import Settings, schemas
 from tapwatch.operators import alerts
 from tapwatch.operators.relational import small_table
 from tapwatch.plans import detection
@@ -138,3 +138,12 @@ def test_alerts_of_the_archive(spark, data_dir, out):
         )
         for row in messages
     )
+
+
+def test_a_rerun_with_other_windows_leaves_no_stale_alerts(spark, small_data_dir, out):
+    first, second, third = (
+        records(detection.publish_alerts(spark, small_data_dir, out, Settings(window_seconds=seconds)))
+        for seconds in (30, 60, 30)
+    )
+    assert 0 < len(second) < len(first) / 2 and all(row["window_start"].second == 0 for row in second)
+    assert_same_rows(third, first)

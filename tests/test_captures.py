@@ -1,8 +1,10 @@
 """Cutting capture files into records. Every damaged file here is made up for the test."""
 
+import gzip
 import os
 import random
 import struct
+import zlib
 
 import pyarrow as pa
 import pytest
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tapwatch.plans import ingest
 from tapwatch.sources import captures
+from tapwatch.sources.packed import Unpacked
 from tapwatch.sources.pcap import CaptureReader
+from tapwatch.sources.tables import Table
 from tests import brute_force
 from tests.builders import START_MICROS, at, block, pcap, pcapng, tcp_frame, timed, uploads
 from tests.compare import assert_same_rows, read_table, records, values
@@ -134,6 +138,7 @@ def test_large_files_are_read_in_ranges_with_the_same_result(spark, tmp_path):
         pcap(many[:150]) + struct.pack("<4I", 1, 1, 2**31, 60) + pcap(many[150:])[24:],
         pcapng(many)[:-50],
         draw.randbytes(30_000),
+        pcapng(many[:9]) + block(1, struct.pack("<HHI", 113, 0, 0)) + block(6, struct.pack("<5I", 2, 0, 0, 0, 0)) * 3_000,
     ]
     for number, content in enumerate(contents):
         (tmp_path / f"capture_id=1,file_no={number},file_id={number}.pcap").write_bytes(content)
@@ -143,7 +148,72 @@ def test_large_files_are_read_in_ranges_with_the_same_result(spark, tmp_path):
     assert_same_rows(captures.only_records(in_ranges), captures.only_records(whole))
     assert_same_rows(captures.audit(in_ranges), captures.audit(whole))
     receipts = dict(values(in_ranges.where("record_no IS NULL").groupBy("file_id").count(), "file_id", "count"))
-    assert receipts[0] >= 9 and receipts[1] >= 9
+    assert all(receipts[whole_file] >= len(contents[whole_file]) // 9_000 for whole_file in (0, 1, 2, 3, 7))
+
+
+@pytest.mark.parametrize("write", [pcap, pcapng])
+def test_boundaries_are_guessed_right_inside_the_transfer_of_a_capture_file(write):
+    inner = write(timed([tcp_frame(1, 2, bytes(size % 90)) for size in range(1_500)]))
+    content = write(timed([tcp_frame(40000, 20, inner[at : at + 1_460]) for at in range(0, len(inner), 1_460)]))
+    starts = range(0, len(content) - 9_000, 9_000)
+    surveys = [CaptureReader(pa.BufferReader(content)).survey(start, start + 9_000) for start in starts]
+    assert [survey.entry for survey in surveys[1:]] == [survey.exit for survey in surveys[:-1]]
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.sampled_from([pcap, pcapng]), st.lists(st.tuples(st.integers(0, 900), st.integers(0, 255)), max_size=4))
+def test_reading_in_ranges_equals_reading_in_one_go_whatever_the_damage(write, changes):
+    content = bytearray(write(RECORDS[:4] * 5))
+    for place, value in changes:
+        content[place] = value
+    source, found = pa.BufferReader(bytes(content)), []
+    surveys = [(start + 200, CaptureReader(source).survey(start, start + 200)) for start in range(0, len(content), 200)]
+    for state, stop, before in CaptureReader(source).ranges(surveys):
+        (reader := CaptureReader(source)).resume(state)
+        assert before == len(found)
+        found += reader.records(stop)
+    assert (reader.file_format, reader.status, found) == read(bytes(content))
+
+
+def test_a_huge_block_without_packets_is_passed_over(tmp_path):
+    size, head = 300 << 20, pcapng(RECORDS[:2])
+    with open(tmp_path / "sparse", "wb") as file:
+        file.write(head + struct.pack("<2I", 0xBAD, size))
+        file.seek(len(head) + size)
+        file.write(pcapng(RECORDS[2:]))
+    reader = CaptureReader(pa.OSFile(str(tmp_path / "sparse")))
+    assert (len(list(reader.records())), reader.status) == (5, "ok")
+
+
+def test_gzip_members_are_joined_up_to_any_damage():
+    data = random.Random(0).randbytes(50_000)
+    packed = gzip.compress(data[:20_000]) + gzip.compress(data[20_000:])
+    readable = 20_000 + len(zlib.decompressobj(31).decompress(gzip.compress(data[20_000:])[:-500]))
+    cases = [(packed + bytes(9), 50_000, False), (packed[:-500], readable, True), (packed[:-8] + bytes(8), 50_000, True)]
+    for content, size, is_damaged in cases:
+        found = Unpacked(pa.BufferReader(content))
+        assert (found.size(), found.is_damaged) == (size, is_damaged)
+        assert (found.read_at(9, 40_000), found.read_at(10**6, 5)) == (data[40_000:40_009], data[5:size])
+
+
+def test_a_large_gzip_file_is_cut_in_ranges_too(spark, tmp_path):
+    draw = random.Random(1)
+    content = gzip.compress(pcap(timed([draw.randbytes(100) for _ in range(400)])))
+    (tmp_path / "lab.pcap.gz").write_bytes(content[:-4])
+    found = captures.cut_records(captures.list_uploads(spark, str(tmp_path)), unpack=True, range_bytes=9_000)
+    assert values(found, "count(DISTINCT record_no)", "count(status)", "min(status)") == [(400, 6, "damaged")]
+
+
+def test_files_with_similar_names_never_replace_each_other(spark, tmp_path, out):
+    names = ["lab_00001_20240304120000.pcapng", "lab_00001_20240305090000.pcapng", "a/rec_1_1.pcap", "b/rec_1_1.pcap"]
+    tagged = [f"capture_id=5,file_no=1,file_id={number},uploaded_at={number}.pcap" for number in (1, 2)]
+    for path in (tmp_path / "in" / name for name in (*names, "a/rec_1_01.pcap", *tagged)):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(pcap(RECORDS * 20))
+    found = ingest.ingest_capture_folder(spark, str(tmp_path / "in"), out)
+    assert values(found, "count(DISTINCT capture_id, frame_no)", "count(DISTINCT capture_id)") == [(600, 4)]
+    report = values(Table(spark, out, "file_report").read(), "replaced_by", "frames")
+    assert report == [(2, None), *[(None, 100)] * 6]
 
 
 def test_file_names_tell_recording_and_rotation(spark, tmp_path):
@@ -155,16 +225,17 @@ def test_file_names_tell_recording_and_rotation(spark, tmp_path):
         "dump.pcap",
         "dump.pcap1",
         "traffic2_29_04.pcap",
+        "_old/.lab.pcap",
         ".partial-upload",
-        "_logs/notes.txt",
+        "_temporary/lab.pcap",
     ]
     for name in names:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).touch()
         os.utime(tmp_path / name, (0, at(5).timestamp()))
     found = {row["file_name"]: row for row in records(captures.list_uploads(spark, str(tmp_path)))}
-    assert set(found) == set(names[:7])
-    assert [found[name]["file_no"] for name in names[:7]] == [2, 3, 1, 2, 0, 1, 0]
+    assert set(found) == set(names[:8])
+    assert [found[name]["file_no"] for name in names[:7]] == [2, 3, 20240304120000_00001, 20240304121000_00002, 0, 1, 0]
     ids = [found[name]["capture_id"] for name in names[:7]]
     assert ids[:2] == [7, 8] and ids[2] == ids[3] and ids[4] == ids[5] and len(set(ids)) == 5
     assert (found[names[1]]["file_id"], found[names[1]]["uploaded_at"].timestamp()) == (31, 1)

@@ -4,7 +4,7 @@ import pytest
 
 from tapwatch.cli import COMMANDS, JOBS, main
 from tapwatch.sources.archive import Archive
-from tapwatch.sources.gelf import AlertLog
+from tapwatch.sources.gelf import LiveAlertLog
 from tapwatch.sources.tables import Table
 from tests.builders import ALL_TABLES, at, data_folder, packet, packets, pcap, tcp_frame, timed
 from tests.compare import values
@@ -55,7 +55,7 @@ def test_train_then_detect_then_watch(spark, small_data_dir, tmp_path, capsys):
         ],
         spark,
     )
-    assert values(AlertLog(spark, f"{tmp_path}/live").read(), "window_start") == [at(30), at(30)]
+    assert values(LiveAlertLog(spark, f"{tmp_path}/live").read(), "window_start") == [at(30), at(30)]
 
 
 def test_a_report_is_stored_under_its_name(spark, small_data_dir, out):

@@ -136,8 +136,10 @@ def test_evidence_files_hold_exactly_the_frames_of_attack_windows(spark, data_di
         if window in attacks and row["link_type"] == 1:
             expected[window].append(brute_force.pick(row, "ts", "length", "frame"))
 
-    for _ in range(2):
-        described = records(detection.export_alert_evidence(spark, data_dir, out))
+    detection.export_alert_evidence(spark, data_dir, out)
+    assert detection.export_alert_evidence(spark, data_dir, out, Settings(attack_above=1)).isEmpty()
+    assert not any(brute_force.read_capture(path.read_bytes())[2] for path in Path(out, "evidence").iterdir())
+    described = records(detection.export_alert_evidence(spark, data_dir, out))
     assert len(described) == len(expected) == len(list(Path(out, "evidence").iterdir())) > 0
     for row in described:
         frames = expected[row["capture_id"], row["window_start"]]

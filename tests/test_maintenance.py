@@ -96,7 +96,7 @@ def test_merging_the_same_files_again_adds_nothing_to_the_baseline(spark, data_d
     assert "missing_label" in values(Table(spark, out, "rejected_feature_lines").read(), "reason")
 
 
-def test_a_backfill_resumes_after_a_stop_and_starts_over_for_new_settings(spark, small_data_dir, out):
+def test_a_backfill_resumes_after_a_stop_and_starts_over_for_any_change_of_settings(spark, small_data_dir, out):
     def stop_at_second(number):
         if number == 2:
             raise Stop
@@ -117,3 +117,4 @@ def test_a_backfill_resumes_after_a_stop_and_starts_over_for_new_settings(spark,
     assert values(never, "sum(attack_windows)", "sum(window_count)") == [
         (0, sum(row["window_count"] for row in account))
     ]
+    assert_same_rows(maintenance.backfill_detection(spark, small_data_dir, out, batches=1), account)

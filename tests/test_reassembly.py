@@ -4,16 +4,16 @@ import struct
 
 import pytest
 
-from tapwatch.operators.reassembly import label_conversations
-from tapwatch.plans import ingest
-from tapwatch.sources.captures import cut_records, only_records
+from tapwatch.operators.decode import PORT_RULES
+from tapwatch.plans import dissection
 from tests import brute_force
 from tests.builders import A, B, arp, ethernet, ipv4, pcap, tcp_frame, timed, udp, uploads
 from tests.compare import read_table, records
 
 MORE, SYN = 0x10, 0x02
 TLS_HELLO = b"\x16\x03\x01\x00\x05hello"
-JSON_REQUEST = b"POST /v1 HTTP/1.1\r\nHost: lab.test\r\nContent-Type: application/json\r\n\r\n"
+JSON_REQUEST = b"POST /v1 HTTP/1.1\r\nHost: lab.test\r\nContent-Type: application/json\r\nContent-Length: 6\r\n\r\n"
+JSON_RESPONSE = b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\nContent-Type: application/json\r\n\r\n{}"
 
 
 def client(payload=b"", seq=1, **fields):
@@ -36,7 +36,7 @@ SCENES = {
     "an opening split over segments": [
         (client(b"G", 1, flags=MORE), "TCP", "segment"),
         (client(b"ET", 2, flags=MORE), "TCP", "segment"),
-        (client(b" / HTTP/1.1\r\n\r\n", 4), "HTTP", "conversation"),
+        (client(b" / HTTP/1.1\r\n\r\n", 4), "HTTP", "message"),
     ],
     "segments out of order": [
         (client(b"SS", 1, flags=MORE), "TCP", "segment"),
@@ -49,28 +49,41 @@ SCENES = {
     ],
     "a service on an unusual port is remembered": [
         (client(b"before", 1), "TCP", "header"),
-        (client(TLS_HELLO, 7), "TLS", "signature"),
+        (client(TLS_HELLO, 7), "TLS", "message"),
         (server(b"\x99 opaque bytes"), "TLS", "conversation"),
         (client(seq=17, flags=MORE), "TCP", "header"),
     ],
     "a retransmission": [
-        (client(TLS_HELLO), "TLS", "signature"),
+        (client(TLS_HELLO), "TLS", "message"),
         (client(TLS_HELLO), "TCP", "retransmission"),
     ],
     "reused ports start afresh": [
         (client(seq=0, flags=SYN), "TCP", "header"),
-        (client(TLS_HELLO), "TLS", "signature"),
+        (client(TLS_HELLO), "TLS", "message"),
         (client(seq=5000, flags=SYN), "TCP", "header"),
         (client(b"something else", 5001), "TCP", "header"),
     ],
     "a signature in the middle of a message": [
-        (client(TLS_HELLO, 1, flags=MORE), "TCP", "segment"),
-        (client(b"GET / HTTP/1.1", 11), "TLS", "conversation"),
+        (client(b"\x17\x03\x03\x00\x13hello", 1), "TCP", "segment"),
+        (client(b"GET / HTTP/1.1", 11), "TLS", "message"),
+    ],
+    "a signature that needs many bytes": [(client(b"{" + b" " * 40 + b'"a":1}'), "JSON", "signature")],
+    **{
+        f"a message split after byte {cut}": [
+            (server(JSON_RESPONSE[:cut]), "TCP", "segment"),
+            (server(JSON_RESPONSE[cut:], 1 + cut), "JSON", "message"),
+        ]
+        for cut in range(1, len(JSON_RESPONSE))
+    },
+    "replies take the program of their call": [
+        (tcp_frame(900, 111, b"\x80\x00\x00\x18" + rpc_call(100_000)), "PORTMAP", "message"),
+        (tcp_frame(111, 900, struct.pack(">3I", 2**31 + 8, 78, 1), B, A), "RPC", "message"),
+        (tcp_frame(111, 900, struct.pack(">3I", 2**31 + 8, 77, 1), B, A, seq=13), "PORTMAP", "message"),
     ],
     "a JSON body": [
         (client(JSON_REQUEST, 1, flags=MORE), "TCP", "segment"),
-        (client(b"[1, 2]", 1 + len(JSON_REQUEST)), "JSON", "conversation"),
-        (server(b"HTTP/1.1 204 Done\r\n\r\n"), "HTTP", "signature"),
+        (client(b"[1, 2]", 1 + len(JSON_REQUEST)), "JSON", "message"),
+        (server(b"HTTP/1.1 204 Done\r\n\r\n"), "HTTP", "message"),
     ],
     "remote procedure calls and their replies": [
         (client(b"\x80\x00\x00\x18" + rpc_call(100_021)), "RPC", "signature"),
@@ -94,7 +107,7 @@ def labelled(spark):
         for record in timed([frame for frame, _, _ in scene])
     ]
     given = uploads(spark, [content for _, content in files], capture_id=[capture for capture, _ in files])
-    return records(label_conversations(only_records(cut_records(given))).orderBy("frame_no"))
+    return records(dissection.Dissection(given, PORT_RULES).packets.orderBy("frame_no"))
 
 
 @pytest.mark.parametrize("scene", SCENES)
@@ -106,7 +119,7 @@ def test_scene(labelled, scene):
 def test_every_archived_frame_is_labelled_and_mostly_as_by_the_rules(spark, data_dir):
     files, rules = (read_table(data_dir, name).to_pylist() for name in ("capture_files", "protocol_rules"))
     by_rules = {(row["capture_id"], row["frame_no"]): row for row in brute_force.labelled_packets(files, rules)}
-    found = records(ingest.reassembled_protocol_labels(spark, data_dir))
+    found = records(dissection.reassembled_protocol_labels(spark, data_dir))
     pairs = [(row, by_rules.pop((row["capture_id"], row["frame_no"]))) for row in found]
     assert not by_rules
     assert all(row["layer"] == other["layer"] and row["ts"] == other["ts"] for row, other in pairs)

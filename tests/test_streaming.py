@@ -3,6 +3,8 @@
 import random
 from dataclasses import replace
 from functools import partial
+from inspect import signature
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,13 +19,13 @@ from tapwatch.operators.scoring import Detector
 from tapwatch.plans.detection import archive_detector
 from tapwatch.plans.sql import statement
 from tapwatch.sources.archive import Archive
-from tapwatch.sources.gelf import AlertLog
+from tapwatch.sources.gelf import LiveAlertLog
+from tapwatch.sources.journal import Journal
 from tapwatch.sources.models import DenseNetwork, Layer
-from tapwatch.sources.tables import Table
-from tapwatch.streaming import SQL_FOLDER, hosts, ingest, windows
+from tapwatch.streaming import SQL_FOLDER, hosts, ingest, uploads, windows
 from tapwatch.streaming.feed import Feed
-from tests.builders import A, B, at, packet, packets, pcap, random_packets, tcp_frame, timed, write_uploads
-from tests.compare import assert_same_rows, run_sql, values
+from tests.builders import START_MICROS, A, B, at, packet, packets, pcap, random_packets, tcp_frame, timed, write_uploads
+from tests.compare import assert_same_rows, counted_rows, run_sql, values
 
 
 class FailingFeed(Feed):
@@ -76,7 +78,7 @@ def run_shuffled(spark, start, feed, rows):
 
 
 def stored(spark, feed, name):
-    return Table(spark, feed.out, name).read()
+    return Journal(spark, feed.out, name).read()
 
 
 @pytest.fixture
@@ -94,7 +96,7 @@ def test_alerts(spark, feed, traffic, expected, detector):
     predictions = stored(spark, feed, "predictions")
     assert_same_rows(predictions.drop(*MESSAGES), expected("live_predictions"))
     texts = predictions.selectExpr(*schemas.WINDOW_KEY, f"explode(array({', '.join(MESSAGES)})) AS text")
-    logged = AlertLog(spark, feed.out).read()
+    logged = LiveAlertLog(spark, feed.out).current()
     assert_same_rows(
         logged.selectExpr(*schemas.WINDOW_KEY, "substring(short_message, length(module) + 3) AS text"), texts
     )
@@ -179,7 +181,7 @@ def test_deadline_alerts_go_out_once_and_ignore_late_packets(spark, feed, traffi
     rows = sorted(traffic, key=lambda row: row["received_at"])
     land(spark, feed, [*rows[:2_500], packet(10**8, received_at=at(0))])
     run(start, feed, replayed=True)
-    early = values(AlertLog(spark, feed.out).read(), "window_start", "alert_id", "short_message")
+    early = values(LiveAlertLog(spark, feed.out).current(), "window_start", "alert_id", "short_message")
     newest = max(row["ts"] for row in rows[:2_500])
     due = [
         row for row in expected("punctual_outcomes").to_pylist() if (newest - row["window_start"]).total_seconds() > 210
@@ -189,21 +191,53 @@ def test_deadline_alerts_go_out_once_and_ignore_late_packets(spark, feed, traffi
     land(spark, feed, rows[2_500:])
     windows.write_heartbeat(spark, feed.source, at(10**8))
     run(start, feed)
-    final = AlertLog(spark, feed.out).read()
+    final = LiveAlertLog(spark, feed.out).current()
     assert set(early) < set(values(final, "window_start", "alert_id", "short_message"))
     assert_same_rows(final.select(*schemas.WINDOW_KEY, "send_order", "outcome"), expected("punctual_outcomes"))
 
 
-def test_uploads_replace_earlier_ones_in_any_order_even_when_empty(spark, feed):
-    def upload(file_id, file_no, uploaded, content):
-        return {
-            "file_id": file_id,
-            "capture_id": 1,
-            "file_no": file_no,
-            "uploaded_at": at(uploaded),
-            "content": content,
-        }
+def test_a_fast_sensor_gets_its_alerts_and_late_packets_are_set_aside(spark, feed, detector):
+    twins = [
+        packet(time + ahead, capture_id=capture, received_at=at(time + 1))
+        for capture, ahead in ((1, 0), (2, 40))
+        for time in range(0, 180, 30)
+    ]
+    land(spark, feed, [*twins, packet(-600, received_at=at(100))])
+    windows.write_heartbeat(spark, feed.source, at(1_000))
+    run(partial(windows.start_deadline_alerts, spark, detector=detector), feed)
+    assert values(LiveAlertLog(spark, feed.out).current(), "capture_id") == [1] * 12 + [2] * 12
+    assert values(stored(spark, feed, "late_packets"), "ts") == [at(-600)]
+
+
+def upload(file_id, file_no, uploaded, content, capture_id=1):
+    ids = {"file_id": file_id, "capture_id": capture_id, "file_no": file_no}
+    return ids | {"uploaded_at": at(uploaded), "content": content}
+
+
+def test_alerts_from_files_are_revised_and_withdrawn_with_their_uploads(spark, feed, detector):
+    def traffic(*seconds, ports=(80,)):
+        return pcap([(START_MICROS + time * 10**6, tcp_frame(1, port, flags=2)) for time in seconds for port in ports])
+
+    start, log = partial(uploads.start_file_alerts, spark, detector=detector), partial(LiveAlertLog, spark, feed.out)
+    steps = [
+        ([upload(1, 1, 0, traffic(0, 40)), upload(2, 2, 0, traffic(45, 100, 130))], {30: 2, 60: 0, 90: 1}, [30, 60, 90], []),
+        ([upload(3, 3, 0, traffic(160)), upload(4, 1, -1, b"")], {30: 2, 60: 0, 90: 1, 120: 1}, [120], []),
+        ([upload(5, 2, 9, traffic(45, 95, ports=range(300))), upload(6, 3, 9, b"")], {30: 301, 60: 0}, [30], [90, 120]),
+    ]
+    for revision, (files, counts, sent, withdrawn) in enumerate(steps, 1):
+        write_uploads(Path(feed.source), files)
+        run(start, feed, replayed=revision == 3)
+        assert values(stored(spark, feed, "predictions"), "window_start", "packet_count") == [
+            (at(time), count) for time, count in counts.items()
+        ]
+        assert values(log().read([revision]), "withdrawn", "window_start", "send_order") == [
+            (flag, at(time), order) for flag, times in enumerate((sent, withdrawn)) for time in times for order in (1, 2)
+        ]
+    assert values(log().current(), "window_start") == [at(30), at(30), at(60), at(60)]
+    assert values(stored(spark, feed, "replaced_uploads"), "file_id", "replaced_by") == [(2, 5), (3, 6), (4, 1)]
+
 
+def test_uploads_replace_earlier_ones_in_any_order_even_when_empty(spark, feed):
     frames = timed([tcp_frame(1, 2), tcp_frame(1, 22, b"SSH-2.0"), tcp_frame(1, 2)], 86_400)
     steps = [
         ([upload(1, 1, 0, pcap(frames)), upload(2, 2, 50, pcap(frames[:2])), upload(3, 3, 0, pcap(frames))], False),
@@ -213,18 +247,53 @@ def test_uploads_replace_earlier_ones_in_any_order_even_when_empty(spark, feed):
     for files, replayed in steps:
         write_uploads(Path(feed.source), files)
         run(
-            partial(ingest.start_capture_files, spark),
+            partial(uploads.start_capture_files, spark),
             replace(feed, files_per_batch=1 if files is steps[2][0] else None),
             replayed,
         )
+    store = uploads.UploadStore(spark, feed.out)
     summary = values(
-        ingest.stored_uploads(spark, feed.out), "file_no", "file_id", "packet_count", "protocol_count", "last_ts"
+        store.summary(), "file_no", "file_id", "packet_count", "protocol_count", "last_ts"
     )
     assert summary == [(1, 4, 2, 2, at(86_400)), (2, 2, 2, 2, at(86_400)), (3, 6, 0, 0, None), (4, 8, 1, 1, at(0))]
-    assert values(stored(spark, feed, "file_packets"), "file_id") == [2, 2, 4, 4, 8]
+    assert values(store.packets(), "file_id") == [2, 2, 4, 4, 8]
     assert values(stored(spark, feed, "rejected_files"), "file_id", "reason") == [(4, "damaged"), (6, "empty")]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        windows.start_window_features,
+        windows.start_alerts,
+        windows.start_incidents,
+        windows.start_deadline_alerts,
+        ingest.start_packet_cleaning,
+        hosts.start_scan_watch,
+        hosts.start_pair_inventory,
+        hosts.start_conversations,
+        uploads.start_capture_files,
+        uploads.start_file_alerts,
+    ],
+)
+def test_one_more_packet_costs_a_small_part_of_the_history(spark, feed, detector, small_data_dir, start):
+    """The history has 20,000 host pairs in one capture and day. At most a few Parquet pages of it may be read."""
+    given = {"detector": detector, "captures": Archive(spark, small_data_dir).captures}
+    start = partial(start, spark, **{name: value for name, value in given.items() if name in signature(start).parameters})
+
+    def deliver(numbers):
+        if start.func.__module__ == uploads.__name__:
+            parts = batched(((START_MICROS + n * 10**5, tcp_frame(1, n)) for n in numbers), 500)
+            write_uploads(Path(feed.source), [upload(part[0][0], part[0][0], 0, pcap(part)) for part in parts])
+        else:
+            land(spark, feed, [packet(n / 10, f"172.20.1.{n}", dst_port=n) for n in numbers])
+        with counted_rows(spark) as counts:
+            run(start, feed)
+        return counts
+
+    history, one_more = deliver(range(20_000)), deliver([20_000])
+    assert history["read"] >= 20_000 and one_more["read"] < 4_000 and one_more["written"] < 30
+
+
 def test_an_output_folder_is_not_reused_with_a_new_checkpoint(spark, feed, tmp_path):
     land(spark, feed, [packet(0)])
     run(partial(ingest.start_packet_cleaning, spark), feed)

@@ -53,6 +53,19 @@ def test_a_replacement_moves_and_withdraws_rows(spark, out):
     assert content(table) == {("a", 1, "old"), ("b", 16, "new"), ("c", 15, "old")} and table.read().count() == 3
 
 
+def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, out, monkeypatch):
+    def die_after_the_delete(*_):
+        for path in files(out, 0):
+            path.unlink()
+        raise SystemError
+
+    open_table(spark, out).append(rows(spark, ("a", 1, "old"), ("b", 2, "old")))
+    with monkeypatch.context() as patch, pytest.raises(SystemError):
+        patch.setattr(Table, "_store", die_after_the_delete)
+        open_table(spark, out).replace(rows(spark, ("b", 3, "new")), keys(spark, "b"))
+    assert content(open_table(spark, out)) == {("a", 1, "old"), ("b", 3, "new")}
+
+
 def test_files_left_by_a_killed_job_never_enter_the_table(spark, out):
     table = open_table(spark, out)
     table.append(rows(spark, ("a", 1, "old")))
