@@ -65,7 +65,7 @@ class LanguageModel:
     pair_machines: dict[tuple[str, str], np.ndarray]
 
     def predict(self, text: str) -> tuple[str, float]:
-        """The language, and a confidence that falls with the family's lead and with the language's closest duel."""
+        """The language, and a confidence that falls with the family's margin and lead and the closest duel."""
         if not self.families or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         places, values = features(text)
@@ -79,7 +79,7 @@ class LanguageModel:
             duels[one].append(margin)
             duels[other].append(-margin)
         winner = max(languages, key=lambda name: (sum(margin > 0 for margin in duels[name]), min(duels[name])))
-        return winner, _confidence((best - second) / 2) * _confidence(min(duels[winner]))
+        return winner, _confidence(min(best, (best - second) / 2)) * _confidence(min(duels[winner]))
 
 
 def _confidence(margin: float) -> float:
@@ -166,8 +166,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, _prediction(docs, model))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, to which ``identify_languages`` gives a language with at least ``min_score``."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
+    """The rows, unchanged, to which ``identify_languages`` gives a language with at least ``min_score``.
+
+    A text right on a machine's boundary, as one in an unknown script is, scores about 0.5.
+    """
     name = private_name()
     judged = docs.withColumn(name, _prediction(docs, model))
     return judged.where((F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)).drop(name)
