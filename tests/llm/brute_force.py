@@ -1,5 +1,6 @@
 """Slow, plain versions of the corpus operators, which share no code with them."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -9,6 +10,10 @@ import numpy as np
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def fold(text):
     return re.sub("[A-Z]+", lambda match: match[0].lower(), text or "")
 
