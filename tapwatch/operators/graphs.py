@@ -4,10 +4,10 @@ Each algorithm repeats joins until it has converged. Passes are staged as tables
 would inherit its plan's size estimate, and estimates of joins multiply without bound from pass to pass.
 """
 
-import heapq
+import itertools
 import math
-from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from tapwatch.settings import DEFAULTS, Settings
 
 _HOST = ["capture_id", "addr"]
 CONTACTS_PER_CHUNK = 250_000
+_PASSES_PER_SWEEP = 4
 _STEPS_PER_SWEEP = 12
 
 
@@ -75,61 +76,84 @@ def scan_spread(
 ) -> DataFrame:
     """The earliest time at which each internal host could have been reached from a scanner in ``scans``.
 
-    Contacts are cut by time into chunks of bounded size. A pass follows chains of any length within
-    each chunk and then shares the results, so the number of passes depends on how many chunks a
-    capture has, and not on the length of its chains.
+    Contacts are staged once. A pass joins them, for two hops, to only the hosts whose time has just
+    improved, until none has. Most spreads end within a few passes. One that does not is a long chain,
+    and is followed to its end by a single sweep through time.
     """
     scanners = stage(
         scans.groupBy("capture_id", *named(addr="src_addr")).agg(*named(reached="unix_micros(min(first_ts))"))
     )
     starts = scanners.groupBy("capture_id").agg(*named(start="min(reached)"))
     inside = packets.where(in_subnet("src_addr", settings) & in_subnet("dst_addr", settings))
-    contacts = checkpoint(
+    contacts = stage(
         join_on(inside.selectExpr("capture_id", *HOST_PAIR, "unix_micros(ts) AS time"), starts, ["capture_id"])
         .where("time >= start")
-        .drop("start")
+        .selectExpr("capture_id", "src_addr AS addr", "dst_addr", "time")
         .distinct()
     )
-    contacts = balanced_chunks(contacts, ("capture_id", "time", *HOST_PAIR), contacts.count() // chunk_size + 1)
-    divided = contacts.groupBy("capture_id").agg(*named(is_divided="min(chunk) < max(chunk)")).where("is_divided")
 
-    reached = scanners
-    while not contacts.isEmpty():
-        seeded = contacts.join(reached.withColumnRenamed("addr", "src_addr"), ["capture_id", "src_addr"], "left")
-        found = seeded.groupBy("chunk").applyInArrow(_earliest_arrivals, "capture_id long, addr string, reached long")
+    def hop(hosts: DataFrame) -> DataFrame:
+        usable = join_on(contacts, hosts, _HOST).where("time >= reached")
+        return usable.groupBy("capture_id", *named(addr="dst_addr")).agg(*named(reached="min(time)"))
+
+    reached = frontier = scanners
+    for passes in itertools.count(1):
+        if frontier.isEmpty():
+            break
+        near = hop(frontier)
+        found = near.union(hop(near))
+        if passes % _PASSES_PER_SWEEP == 0:
+            found = found.union(_sweep_time(contacts, frontier, chunk_size))
         merged = stage(
             derive(reached, before="reached")
             .unionByName(found, allowMissingColumns=True)
             .groupBy(*_HOST)
             .agg(*named(reached="min(reached)", before="min(before)"))
         )
-        reached = merged.drop("before")
-        unsettled = merged.where("NOT reached <=> before").join(divided, "capture_id", "left_semi")
-        # A contact whose sender had been reached in time has done all that it can.
-        unused = seeded.where("reached IS NULL OR reached > time").drop("reached")
-        contacts = checkpoint(join_on(unused, stage(unsettled.select("capture_id").distinct()), ["capture_id"], "semi"))
+        reached, frontier = merged.drop("before"), merged.where("NOT reached <=> before").drop("before")
     flagged = reached.join(scanners.selectExpr(*_HOST, "true AS is_scanner"), _HOST, "left")
     return flagged.selectExpr(*_HOST, "timestamp_micros(reached) AS reached_at", "is_scanner <=> true AS is_scanner")
 
 
+def _sweep_time(contacts: DataFrame, frontier: DataFrame, chunk_size: int) -> DataFrame:
+    """Hosts that the frontier reaches. A capture's contacts are followed once, in time order, in bounded chunks."""
+    starts = frontier.groupBy("capture_id").agg(*named(start="min(reached)"))
+    later = join_on(contacts, starts, ["capture_id"]).where("time >= start").drop("start")
+    chunked = balanced_chunks(later, ("capture_id", "time", "addr", "dst_addr"), later.count() // chunk_size + 1)
+    firsts = chunked.groupBy("capture_id").agg(*named(first_chunk="min(chunk)"))
+    steps = stage(derive(join_on(chunked, firsts, ["capture_id"]), step="chunk - first_chunk"), "step")
+
+    def sweep(first: int, end: int, known: DataFrame) -> DataFrame:
+        """The later half of the steps is told only of the hosts that send in it, so no step sees all hosts."""
+        if end - first == 1:
+            seeded = steps.where(f"step = {first}").join(known, _HOST, "left").groupBy("capture_id")
+            return stage(seeded.applyInArrow(_earliest_arrivals, "capture_id long, addr string, reached long"))
+        middle = (first + end) // 2
+        early = sweep(first, middle, known)
+        senders = known.union(early).join(steps.where(f"step >= {middle} AND step < {end}"), _HOST, "left_semi")
+        return early.union(sweep(middle, end, stage(senders.groupBy(*_HOST).agg(*named(reached="min(reached)")))))
+
+    return sweep(0, steps.selectExpr("coalesce(max(step), 0) + 1").first()[0], frontier)
+
+
 def _earliest_arrivals(contacts: pa.Table) -> pa.Table:
-    """Dijkstra's search over one chunk, from the senders that are known to have been reached."""
-    sent, known = defaultdict(list), set()
-    columns = (contacts[name].to_pylist() for name in ("capture_id", *HOST_PAIR, "time", "reached"))
-    for capture, sender, receiver, time, reached in zip(*columns):
-        sent[capture, sender].append((time, capture, receiver))
-        if reached is not None:
-            known.add((reached, capture, sender))
-    frontier, arrivals = sorted(known), {}
-    while frontier:
-        time, capture, host = heapq.heappop(frontier)
-        if (capture, host) not in arrivals:
-            arrivals[capture, host] = {"capture_id": capture, "addr": host, "reached": time}
-            for contact in sent[capture, host]:
-                if contact[0] >= time:
-                    heapq.heappush(frontier, contact)
-    schema = pa.schema({"capture_id": pa.int64(), "addr": pa.string(), "reached": pa.int64()})
-    return pa.Table.from_pylist(list(arrivals.values()), schema)
+    """Spread through one chunk of one capture. Each step takes all contacts of the hosts that the last one improved."""
+    contacts, never = contacts.sort_by("addr"), np.iinfo(np.int64).max
+    hosts = pa.concat_arrays([*contacts["addr"].chunks, *contacts["dst_addr"].chunks]).dictionary_encode()
+    senders, receivers = hosts.indices.to_numpy().reshape(2, -1)
+    times, bounds = contacts["time"].to_numpy(), np.searchsorted(senders, np.arange(len(hosts.dictionary) + 1))
+    reached = np.full(len(hosts.dictionary), never)
+    reached[senders] = contacts["reached"].fill_null(never).to_numpy()
+    frontier = np.flatnonzero(reached < never)
+    while len(frontier):
+        counts = bounds[frontier + 1] - bounds[frontier]
+        sent = np.arange(counts.sum()) + np.repeat(bounds[frontier + 1] - counts.cumsum(), counts)
+        sent = sent[(reached[senders[sent]] <= times[sent]) & (times[sent] < reached[receivers[sent]])]
+        np.minimum.at(reached, receivers[sent], times[sent])
+        frontier = np.unique(receivers[sent])
+    found = np.flatnonzero(reached < never)
+    capture_ids = pa.repeat(contacts["capture_id"][0], len(found))
+    return pa.table({"capture_id": capture_ids, "addr": hosts.dictionary.take(found), "reached": reached[found]})
 
 
 def host_rank(packets: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:

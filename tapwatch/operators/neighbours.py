@@ -1,8 +1,8 @@
-"""Near-neighbour search between two large sets of vectors, with a guaranteed error bound.
+"""Approximate near-neighbour search between two large sets of vectors.
 
-The known points are divided into cells around pivots. A query searches its own cell first, and then
-only the cells whose bounding box could hold a point that is closer by more than the allowed slack.
-No candidate is ever dropped for being one too many.
+The known points are divided into small cells around pivots, and the pivots form a tree. A query
+descends the tree with a beam of fixed width and searches only the cells in which it ends, so its
+cost hardly depends on the number of points.
 """
 
 import math
@@ -12,73 +12,97 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapwatch.functions.expressions import derive, named, once
-from tapwatch.functions.vectors import elementwise, to_matrix
-from tapwatch.operators.relational import collect_bounded, small_table
-from tapwatch.session import checkpoint
-
-_MAX_CELLS = 32_768
+from tapwatch.functions.expressions import derive, named
+from tapwatch.functions.vectors import to_matrix
+from tapwatch.operators.relational import small_table
+from tapwatch.session import broadcast, checkpoint
+
+_POINTS_PER_CELL = 64
+# Pivots are broadcast. Beyond this many, cells grow instead.
+_MAX_CELLS = 1 << 19
+_FAN_OUT = 32
+_POINT_BEAM = 4
+PROBES = 8
 # Vectors from either side that one task compares. Larger cells are cut into blocks.
 BLOCK_SIZE = 20_000
 _DISTANCES_AT_ONCE = 4_000_000
+_DESCENTS_AT_ONCE = 256
 
 
-def nearest(queries: DataFrame, points: DataFrame, slack: float = 1.25, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For each ``vector`` of ``queries``, the ``point_id`` and ``distance`` of a near row of ``points``.
+class PivotTree:
+    """Distinct pivots in random order. Each level is a longer prefix, hung on the nearest pivots above."""
 
-    The distance is at most ``slack`` times the smallest one, so a slack of 1 makes the search exact.
-    Both sides must be free of repeated vectors. Without points there are no rows.
-    """
-    points = checkpoint(points)
-    cell_count = min(4 * math.isqrt(points.count()), _MAX_CELLS)
-    if not cell_count:
-        return queries.limit(0).selectExpr("vector", "0L AS point_id", "0D AS distance")
+    def __init__(self, pivots: np.ndarray):
+        self._pivots, self._levels, size = pivots, [], 1
+        while size < len(pivots):
+            parents = np.concatenate([np.arange(size), self.descend(pivots[size : size * _FAN_OUT], _POINT_BEAM, 1)[1]])
+            children = parents.argsort(kind="stable")
+            self._levels.append((children, np.searchsorted(parents[children], np.arange(size + 1))))
+            size = len(parents)
+
+    def descend(self, vectors: np.ndarray, beam: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Up to ``count`` near pivots for each vector, as the numbers of the vectors, in order, and of the pivots."""
+        found = []
+        for first in range(0, len(vectors), _DESCENTS_AT_ONCE):
+            rows = np.arange(first, min(first + _DESCENTS_AT_ONCE, len(vectors)))
+            nodes = places = np.zeros_like(rows)
+            for children, bounds in self._levels:
+                counts = bounds[nodes + 1] - bounds[nodes]
+                nodes = children[np.arange(counts.sum()) + np.repeat(bounds[nodes + 1] - counts.cumsum(), counts)]
+                rows = np.repeat(rows, counts)
+                gaps = vectors[rows] - self._pivots[nodes]
+                nodes = nodes[np.lexsort([np.einsum("ij,ij->i", gaps, gaps), rows])]
+                places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+                rows, nodes, places = rows[places < beam], nodes[places < beam], places[places < beam]
+            found.append([rows[places < count], nodes[places < count]])
+        return tuple(np.concatenate(found, axis=1))
+
+
+def assign_cells(queries: DataFrame, points: DataFrame, probes: int = PROBES) -> tuple[DataFrame, DataFrame]:
+    """The queries, repeated for each ``cell`` that they search, and the points, of which there must be some."""
+    count = points.count()
+    cells = min(math.ceil(count / _POINTS_PER_CELL), _MAX_CELLS)
     # Pivots drawn from the points lie densest where the points do, which keeps the cells of similar size.
-    pivots = np.array([row.vector for row in points.orderBy(F.xxhash64("vector")).limit(cell_count).collect()])
-    width = pivots.shape[1]
+    drawn = derive(points, draw="xxhash64(vector) / pow(2, 64) + 0.5").where(f"draw <= {(2 * cells + 64) / count}")
+    pivots = drawn.orderBy("draw").limit(cells).toArrow()["vector"]
+    width = len(pivots[0])
+    tree = broadcast(points.sparkSession, PivotTree(to_matrix(pivots, width)))
 
-    @F.arrow_udf("bigint")
-    def nearest_pivot(vectors: pa.Array) -> pa.Array:
-        return pa.array(_closest(to_matrix(vectors, width), pivots))
+    def with_cells(rows: DataFrame, beam: int, wanted: int) -> DataFrame:
+        @F.arrow_udf("array<bigint>")
+        def near_cells(vectors: pa.Array) -> pa.Array:
+            owners, found = tree.value.descend(to_matrix(vectors, width), beam, wanted)
+            return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(vectors) + 1)), found)
 
-    points = checkpoint(points.withColumn("cell", nearest_pivot("vector")))
-    corners = elementwise("vector", "min", "max")
-    boxes = collect_bounded(points.groupBy("cell").agg(*named(size="count(*)", **corners)), cell_count, "cells")
-    cells, sizes, lows, highs = (np.array(column) for column in zip(*boxes))
+        return checkpoint(rows.withColumn("cell", F.explode_outer(near_cells("vector"))))
 
-    @F.arrow_udf("bigint")
-    def home_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells[_closest(to_matrix(vectors, width), pivots[cells])])
+    # A descent may miss a point's own pivot. Adding the pivots makes sure that no cell is empty.
+    own = small_table(points.sparkSession, enumerate(pivots.to_pylist()), {"cell": "bigint", "vector": "array<double>"})
+    placed = with_cells(points, _POINT_BEAM, 1).unionByName(points.join(F.broadcast(own), "vector"))
+    return with_cells(queries, probes, probes), placed
 
-    @F.arrow_udf("array<bigint>")
-    def promising_cells(vectors: pa.Array, distances: pa.Array) -> pa.Array:
-        found = []
-        for vector, best in zip(to_matrix(vectors, width), distances.to_numpy()):
-            gaps = np.clip(vector, lows, highs) - vector
-            found.append(cells[np.einsum("ij,ij->i", gaps, gaps) < (best / slack) ** 2])
-        return pa.array(found, pa.list_(pa.int64()))
-
-    point_counts = dict(zip(cells.tolist(), sizes.tolist()))
-    at_home = checkpoint(
-        _search(queries.withColumn("cell", once(home_cell("vector"))), points, point_counts, block_size)
-    )
-    probes = at_home.select("vector", *named(home="cell", cell=F.explode(promising_cells("vector", "distance"))))
-    abroad = _search(probes.where("cell != home"), points, point_counts, block_size)
-    best = at_home.unionByName(abroad).groupBy("vector").agg(*named(best="min(struct(distance, point_id))"))
+
+def nearest(queries: DataFrame, points: DataFrame, probes: int = PROBES, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """For each ``vector`` of ``queries``, the ``point_id`` and true ``distance`` of a near row of ``points``.
+
+    More ``probes`` find the nearest row more often. Both sides must be free of repeated vectors. Without
+    points there are no rows.
+    """
+    points = checkpoint(points)
+    if points.isEmpty():
+        return queries.limit(0).selectExpr("vector", "0L AS point_id", "0D AS distance")
+    found = _search(*assign_cells(queries, points, probes), block_size)
+    best = found.groupBy("vector").agg(*named(best="min(struct(distance, point_id))"))
     return best.select("vector", "best.point_id", "best.distance")
 
 
-def _search(probes: DataFrame, points: DataFrame, point_counts: dict[int, int], block_size: int) -> DataFrame:
+def _search(probes: DataFrame, points: DataFrame, block_size: int) -> DataFrame:
     """The nearest point in each block of the cell that a probe names."""
-    probes = checkpoint(probes.select("vector", "cell"))
-    blocks = small_table(
-        probes.sparkSession,
-        [
-            (cell, math.ceil(count / block_size), math.ceil(point_counts[cell] / block_size))
-            for cell, count in collect_bounded(probes.groupBy("cell").count(), _MAX_CELLS, "cells")
-        ],
-        {"cell": "bigint", "probe_blocks": "bigint", "point_blocks": "bigint"},
+    probe_blocks, point_blocks = (
+        rows.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias(name))
+        for rows, name in ((probes, "probe_blocks"), (points, "point_blocks"))
     )
+    blocks = checkpoint(probe_blocks.join(point_blocks, "cell"))
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
         places = {

@@ -18,7 +18,7 @@ from tapwatch.operators.evaluation import is_known
 from tapwatch.operators.features import window_features
 from tapwatch.operators.labels import label_windows
 from tapwatch.operators.learning import DEFAULT_RECIPE, Classifier, Recipe, Trainer
-from tapwatch.operators.neighbours import nearest
+from tapwatch.operators.neighbours import PROBES, nearest
 from tapwatch.operators.relational import collect_bounded, join_on, small_table
 from tapwatch.operators.scaling import Bounds, scale_frozen
 from tapwatch.operators.scoring import load_classes, predict_frozen, verdict
@@ -293,8 +293,8 @@ def cluster_unknown_windows(spark: SparkSession, data_dir: str, out: str | None
     return assigned.drop("inputs")
 
 
-def nearest_baseline_windows(spark: SparkSession, data_dir: str, slack: float = 1.25) -> DataFrame:
-    """Explain each CSV window by a baseline row that is at most ``slack`` times as far as the nearest."""
+def nearest_baseline_windows(spark: SparkSession, data_dir: str, probes: int = PROBES) -> DataFrame:
+    """Explain each CSV window by the most similar baseline row in the ``probes`` cells nearest to it."""
     archive = Archive(spark, data_dir)
     baseline = prepare(archive.baseline)
     bounds = Bounds.fit(baseline, NUMBERS)
@@ -304,7 +304,7 @@ def nearest_baseline_windows(spark: SparkSession, data_dir: str, slack: float =
 
     queries = checkpoint(vectors(prepare(archive.stored_windows), "file_id", "line_no"))
     points = vectors(baseline, "row_id").groupBy("vector").agg(*named(point_id="min(row_id)"))
-    found = nearest(queries.select("vector").distinct(), points, slack)
+    found = nearest(queries.select("vector").distinct(), points, probes)
     labelled = found.join(baseline.selectExpr("row_id AS point_id", "label"), "point_id")
     return join_on(queries, labelled, ["vector"], "left").selectExpr(
         "file_id", "line_no", "point_id AS neighbour_row_id", "label AS neighbour_label", "distance"

@@ -1,5 +1,6 @@
 """The Spark session and the shared scratch space that belongs to it."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -8,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tapwatch.sources.filesystem import TemporaryFolder
@@ -73,9 +74,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partitions: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: compressed, prunable, and of a size that Spark knows."""
-    return _write_and_read(rows, staging_path(rows.sparkSession))
+    return _write_and_read(rows, staging_path(rows.sparkSession), *partitions)
 
 
 def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -90,11 +91,24 @@ def staging_path(spark: SparkSession) -> str:
     return f"{_STAGING_FOLDER.get() or scratch_folder(spark, 'staged')}/{uuid.uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+    rows.write.partitionBy(*partitions).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class _WithItsCode:
+    def __init__(self, value: Any):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast(spark: SparkSession, value: Any) -> Broadcast:
+    """Send an object of bounded size to the executors, along with its class, which they may be unable to import."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=12) as pool:

@@ -9,7 +9,7 @@ from tapwatch.operators.forensics import port_scan_sources
 from tapwatch.plans import traffic
 from tapwatch.plans.sql import statement
 from tests.builders import OUTSIDE, A, B, at, packet, packets
-from tests.compare import assert_same_rows, read_table, records, run_sql, values
+from tests.compare import assert_same_rows, counted_rows, read_table, records, run_sql, values
 
 HOSTS = [f"172.20.1.{number:04}" for number in range(1_500)]
 
@@ -47,6 +47,16 @@ def test_spread_is_the_same_when_a_capture_is_cut_into_many_chunks(spark):
     assert_same_rows(graphs.scan_spread(given, port_scan_sources(given), chunk_size=150), expected)
 
 
+def test_a_chain_through_many_chunks_costs_work_in_proportion_to_its_length(spark):
+    def work(length):
+        given = packets(spark, [*scan(0, HOSTS[0]), *(packet(n, HOSTS[n], HOSTS[n + 1]) for n in range(length))])
+        with counted_rows(spark) as counts:
+            assert graphs.scan_spread(given, port_scan_sources(given), chunk_size=100).count() == length + 1
+        return counts["read"] + counts["written"]
+
+    assert work(1_000) < 15 * work(100)
+
+
 def assert_ranked_like_power_iteration(found, rows):
     pairs = [(row["src_addr"], row["dst_addr"]) for row in rows if None not in (row["src_addr"], row["dst_addr"])]
     hosts, ends = np.unique(pairs, return_inverse=True)

@@ -1,30 +1,34 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from tapwatch.operators.neighbours import nearest
+from tapwatch.operators.neighbours import assign_cells, nearest
 from tapwatch.operators.relational import small_table
 from tapwatch.plans import training
 from tapwatch.plans.sql import statement
-from tests.compare import number_matrix, read_table, records, run_sql
+from tests.compare import number_matrix, read_table, records, run_sql, values
 
 
 def distances(queries, points):
     return np.linalg.norm(queries[:, None] - points[None], axis=2)
 
 
-@pytest.mark.parametrize(("slack", "block_size"), [(1.0, 7), (1.25, 20_000)])
-def test_no_neighbour_is_further_than_the_slack_allows(spark, slack, block_size):
+def tables(spark, queries, points):
+    return (
+        small_table(spark, zip(queries.tolist()), {"vector": "array<double>"}),
+        small_table(spark, enumerate(points.tolist()), {"point_id": "bigint", "vector": "array<double>"}),
+    )
+
+
+@pytest.mark.parametrize(("probes", "slack", "block_size"), [(10, 1.0, 30), (8, 1.25, 20_000)])
+def test_neighbours_are_near_and_exact_if_every_cell_is_probed(spark, probes, slack, block_size):
     draw = np.random.default_rng(1)
     points = np.vstack([draw.normal(0, 0.001, (200, 5)), draw.uniform(-1, 1, (400, 5))])
     queries = np.vstack(
         [draw.normal(0, 0.002, (100, 5)), draw.uniform(-3, 3, (100, 5)), points[:3], draw.normal(500, 1, (40, 5))]
     )
-    found = nearest(
-        small_table(spark, zip(queries.tolist()), {"vector": "array<double>"}),
-        small_table(spark, enumerate(points.tolist()), {"point_id": "bigint", "vector": "array<double>"}),
-        slack,
-        block_size,
-    )
+    found = nearest(*tables(spark, queries, points), probes, block_size)
     by_vector = {tuple(row["vector"]): row for row in records(found)}
     for query, to_all in zip(queries, distances(queries, points)):
         row = by_vector[tuple(query)]
@@ -32,6 +36,15 @@ def test_no_neighbour_is_further_than_the_slack_allows(spark, slack, block_size)
         assert row["distance"] <= slack * to_all.min() + 1e-12
 
 
+def test_ten_times_the_data_means_about_ten_times_the_comparisons(spark):
+    def comparisons(count):
+        probes, points = assign_cells(*tables(spark, *np.random.default_rng(2).uniform(size=(2, count, 8))))
+        sizes = Counter(values(points, "cell"))
+        return sum(sizes[cell] for cell in values(probes, "cell"))
+
+    assert comparisons(10_000) < 12 * comparisons(1_000)
+
+
 def test_every_stored_window_gets_a_near_baseline_row(spark, data_dir):
     baseline, windows = read_table(data_dir, "baseline_windows"), run_sql(statement("stored_windows"), data_dir)
     ranges = np.ptp(number_matrix(baseline), axis=0)
