@@ -178,6 +178,8 @@ class Page:
             depth = self._depths[tag][-1]
             if tag in _BLOCKS or self._open[depth][1] is self._open[-1][1]:
                 self._close(depth)
+        elif tag == "p":
+            self._end_block()
 
     def _innermost(self, tags: tuple[str, ...]) -> int:
         return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tapwatch.llm.batches import map_texts, private_name, with_fields
 from tapwatch.operators.relational import collect_bounded, small_table
+from tapwatch.session import broadcast
 
 UNDETERMINED = "und"
 
@@ -151,7 +152,7 @@ def _train(examples: pa.Table, seed: int) -> pa.Table:
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     """The model has a fixed number of weights per machine, and a bounded number of languages."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
     return map_texts(F.col("text"), lambda text: shared.value.predict(text), "lang_pred string, score double")
 
 

@@ -115,7 +115,7 @@ class LicenseScanner:
                 yield Finding(best.start, best.end, self._labels[template], template, coverage)
 
     def _best_fitting(self, notices: list[Finding]) -> list[Finding]:
-        """Related licences share most words. Of overlapping findings, that with most covered less missing ones stays."""
+        """Of overlapping findings, as related licences give, that with most covered less missing words stays."""
         is_taken, chosen = bytearray(max((notice.end for notice in notices), default=0)), []
         for notice in sorted(notices, key=lambda n: ((1 - 2 * n.coverage) * self._sizes[n.template], n)):
             if 1 not in is_taken[notice.start : notice.end]:

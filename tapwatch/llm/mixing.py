@@ -184,7 +184,9 @@ def _stretches(
     last = tested.where("2 * `end` - size < 2 * cut").groupBy("number", "cut").agg(F.max("draw"))
     last_draws = {(number, cut): draw for number, cut, draw in last.collect()}
     return {
-        pattern: [(source, ends[number, source][0], last_draws.get((number, ends[number, source][1]))) for source in given]
+        pattern: [
+            (source, ends[number, source][0], last_draws.get((number, ends[number, source][1]))) for source in given
+        ]
         for number, (pattern, given) in enumerate(routes.items())
     }
 

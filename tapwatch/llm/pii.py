@@ -111,7 +111,8 @@ RECOGNISERS = (
     Recogniser("phone", r"\+[0-9][ ().0-9-]+[0-9]", clue=r"\+", score=0.7, context=_PHONE_WORDS, confirm=_is_phone),
     Recogniser(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: [0-9][A-Z0-9]{0,2})?)\b",
+        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}"
+        r"| [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: [0-9][A-Z0-9]{0,2})?)\b",
         clue="[A-Z][A-Z][0-9][0-9]",
         score=0.9,
         context=("iban", "bank", "account", "transfer", "konto", "compte", "cuenta"),

@@ -26,7 +26,7 @@ from tapwatch.functions.expressions import derive, named
 from tapwatch.llm.batches import Columns, map_batches, map_groups, numbers, offsets_of, ranges
 from tapwatch.llm.centroid_graph import CELLS_AT_ONCE, CentroidGraph, balanced_centroids, nearest, squared_distances
 from tapwatch.llm.vectors import matrix, unit_rows, usable_vectors
-from tapwatch.session import stage, stage_result
+from tapwatch.session import broadcast, stage, stage_result
 
 _PARTIAL_ANSWERS = "query_id long, ids array<long>, scores array<double>"
 _ANSWERS = "query_id long, rank int, vec_id long, score double"
@@ -102,7 +102,7 @@ class PostingIndex:
         sample = space.points(_sample(vectors, count, settings.sample_rows, settings.seed)["vector"])
         lists = max(min(count // settings.list_rows, len(sample) // _SAMPLES_PER_LIST), 1)
         centroids = balanced_centroids(sample, lists, settings.seed) if count else np.zeros((1, 2), np.float32)
-        graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.over(centroids))
+        graph = broadcast(vectors.sparkSession, CentroidGraph.over(centroids))
 
         # Equal vectors tie for every query, so the first k + 1 of them answer for all.
         place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
@@ -146,9 +146,8 @@ class PostingIndex:
         sized = both.join(F.broadcast(blocks.where("asking > 0 AND posted > 0")), "shard")
         own = derive(sized, own="pmod(xxhash64(id), IF(is_query, asking, posted))")
         met = derive(own, other="explode(sequence(0L, IF(is_query, posted, asking) - 1))")
-        tiles = met.selectExpr(
-            "shard", "IF(is_query, own * posted + other, other * posted + own) AS tile", "is_query", "id", "vector", "lists"
-        )
+        tile = "IF(is_query, own * posted + other, other * posted + own) AS tile"
+        tiles = met.selectExpr("shard", tile, "is_query", "id", "vector", "lists")
         scan = partial(_scan_lists, self.settings.k, self.space.width)
         return self._merge(map_groups(tiles, ["shard", "tile"], scan, _PARTIAL_ANSWERS, ["is_query"]))
 

@@ -134,7 +134,9 @@ def production_mix(docs: DataFrame) -> Mix:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size and the words that the mix takes of it, beside its source's size and target."""
-    mix = production_mix(read_table(spark, folder, "documents").selectExpr("doc_id", "text", "string(source) AS source"))
+    mix = production_mix(
+        read_table(spark, folder, "documents").selectExpr("doc_id", "text", "string(source) AS source")
+    )
     rows = [(source, size, mix.targets[source]) for source, size in mix.source_sizes.items()]
     sources = small_table(spark, rows, {"source": "string", "source_size": "long", "target": "double"})
     return join_on(mix.documents, F.broadcast(sources), ["source"]).selectExpr(

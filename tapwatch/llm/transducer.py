@@ -53,7 +53,9 @@ def compile_lexicon(entries: Iterable[tuple[bytes, Sequence[int]]]) -> bytes:
     arcs = [(number << 8 | byte, target, output) for state, number in states.items() for byte, output, target in state]
     keys, targets, outputs = zip(*arcs, (len(states) << 8, 0, ()))
     offsets = offsets_of(np.array([len(output) for output in outputs])).tolist()
-    return np.array([start, len(keys), *keys, *targets, *offsets, *(i for ids in outputs for i in ids)], "<i4").tobytes()
+    return np.array(
+        [start, len(keys), *keys, *targets, *offsets, *(i for ids in outputs for i in ids)], "<i4"
+    ).tobytes()
 
 
 class Lexicon:

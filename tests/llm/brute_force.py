@@ -81,7 +81,9 @@ def phrase_places(text, phrases):
     """A text's number of words, and the (start, label) of every place of a phrase."""
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold(text))
     wanted = [(label, phrase.split()) for label, phrase in phrases]
-    return len(words), [(at, label) for at in range(len(words)) for label, own in wanted if words[at : at + len(own)] == own]
+    return len(words), [
+        (at, label) for at in range(len(words)) for label, own in wanted if words[at : at + len(own)] == own
+    ]
 
 
 def edited(words, changes, random):

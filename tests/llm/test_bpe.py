@@ -42,7 +42,9 @@ def test_a_transducer_maps_exactly_its_words(tmp_path_factory, entries, others):
 
 
 def test_equal_endings_share_their_states(tmp_path):
-    entries = {bytes([65 + stem]) + ending: [stem, own] for stem in range(20) for ending, own in ((b"ing", 90), (b"ed", 91))}
+    entries = {
+        bytes([65 + stem]) + ending: [stem, own] for stem in range(20) for ending, own in ((b"ing", 90), (b"ed", 91))
+    }
     assert open_lexicon(tmp_path, entries).n_arcs == 20 + len("ing") + len("ed") + 2
 
 
@@ -60,7 +62,9 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, path, library, le
     assert len(found) == len(rows)
     for row in found:
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
-        assert (row["ids"], row["decoded"], row["size"]) == (ids, library.decode(ids, skip_special_tokens=False), "extra")
+        assert (row["ids"], row["decoded"], row["size"]) == (
+            ids, library.decode(ids, skip_special_tokens=False), "extra"
+        )
 
 
 def test_decoding_skips_what_is_no_token(spark, path):

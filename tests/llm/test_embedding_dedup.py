@@ -18,7 +18,9 @@ def test_links_and_groups_equal_those_of_all_pairs_even_when_buckets_are_split(s
         *[copy] * 40,
         copy * 3,
     ]
-    usable = [(int(own), vector, place % 2) for place, (own, vector) in enumerate(zip(random.permutation(277), vectors))]
+    usable = [
+        (int(own), vector, place % 2) for place, (own, vector) in enumerate(zip(random.permutation(277), vectors))
+    ]
     odd = [None, [], [0.0] * 16, [None, *copy[1:]], [math.nan, *copy[1:]], [math.inf] * 16, [*copy, 0.0]]
     lonely = [*((1_000 + n, vector, 0) for n, vector in enumerate(odd)), (2_000, copy, None), (2_001, copy, None)]
     rows = [*usable, *usable[:2], *lonely, (None, copy, 0)]

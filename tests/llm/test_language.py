@@ -51,6 +51,8 @@ def test_with_no_language_or_one(spark):
 def test_held_out_accuracy_on_the_corpus(spark, data_dir):
     labels = {row["doc_id"]: row["lang"] for row in read_table(data_dir, "documents").to_pylist()}
     found = records(queries.document_languages(spark, data_dir))
-    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) and 0 <= row["score"] <= 1 for row in found)
+    assert all(
+        row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) and 0 <= row["score"] <= 1 for row in found
+    )
     right = [row["lang_pred"] == labels[row["doc_id"]] for row in found if row["held_out"]]
     assert len(found) == len(labels) and sum(right) >= 0.98 * len(right)

@@ -11,6 +11,7 @@ from tests.llm import brute_force
 from tests.llm.builders import documents
 
 SCANNER = LicenseScanner()
+PIECES = ["GNU ", "general-public ", "License", " ", "cc_", "BY.", "MIT\n", "apache ", "é", "the "]
 
 
 def notices_in(text):
@@ -30,7 +31,7 @@ def test_matching_statistics_are_the_longest_known_suffixes(sequences, text):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from(["GNU ", "general-public ", "License", " ", "cc_", "BY.", "MIT\n", "apache ", "é", "the "])))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_every_place_of_a_family_name_is_found(pieces):
     count, findings = SCANNER.scan("".join(pieces))
     places = [(found.start, found.label) for found in findings if found.template < len(FAMILY_NAMES)]
@@ -44,7 +45,9 @@ def test_each_notice_is_told_from_its_relatives_even_twice_in_a_row(label, text)
 
 def test_matches_are_chained_across_edits_but_not_across_other_text():
     notice = dict(NOTICES)["mit"]
-    (found,) = notices_in("x = 1 # " + notice.replace("any person", "every friend of Example Corp").replace("\n", "\n#"))
+    (found,) = notices_in(
+        "x = 1 # " + notice.replace("any person", "every friend of Example Corp").replace("\n", "\n#")
+    )
     assert (found.label, found.start) == ("mit", 2) and 0.9 < found.coverage < 1
     words = notice.split()
     assert not notices_in((" other" * 50 + " ").join(" ".join(words[at : at + 20]) for at in range(0, len(words), 20)))

@@ -13,7 +13,8 @@ def test_templates_are_generalised_and_only_recurring_ones_dropped(spark):
     random = np.random.default_rng(0)
     prose = [" ".join(made_up_words(size, random)) for size in (9, 9, 9, 30_000)]
     signed = [
-        f"{own}\nPosted by {name} on 2024-03-0{n} in the forum\n\n1 2 {n}\nReply\n  seen twice {n // 2 * 'not '}at most "
+        f"{own}\nPosted by {name} on 2024-03-0{n} in the forum\n\n1 2 {n}\nReply\n"
+        f"  seen twice {n // 2 * 'not '}at most "
         for n, (own, name) in enumerate(zip(prose, ("ann", "bo", "cy", "di")))
     ]
     untouched = [None, "", "\n \n", "said over and over in one text\n" * 5, *["a text with five exact copies"] * 5]

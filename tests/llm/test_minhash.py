@@ -15,7 +15,9 @@ from tests.llm.builders import documents
 @given(st.lists(st.none() | st.text("aAéÉ\0 \t\x0b\n\x1c\xa0", max_size=40), min_size=2, max_size=2))
 def test_hashed_sets_have_the_sizes_and_overlap_of_the_real_ones(texts):
     (one, other), (real, other_real) = shingle_sets(pa.array(texts, pa.string()), 5), map(brute_force.shingles, texts)
-    assert (len(one), len(other), len(np.intersect1d(one, other))) == (len(real), len(other_real), len(real & other_real))
+    assert (
+        len(one), len(other), len(np.intersect1d(one, other))
+    ) == (len(real), len(other_real), len(real & other_real))
 
 
 @pytest.mark.parametrize(("similarity", "survivors"), [(0.75, 5_000), (0.4, 0)])

@@ -18,7 +18,9 @@ def test_the_flow_is_the_cheapest_assignment():
     costs = [random.Random(row).choices(range(20), k=5) for row in range(5)]
     middle = [(f"r{row}", f"c{column}", 1, costs[row][column]) for row in range(5) for column in range(5)]
     arcs = middle + [arc for n in range(5) for arc in (("in", f"r{n}", 1, 0), (f"c{n}", "out", 1, 0))]
-    best = min(sum(costs[row][column] for row, column in enumerate(order)) for order in itertools.permutations(range(5)))
+    best = min(
+        sum(costs[row][column] for row, column in enumerate(order)) for order in itertools.permutations(range(5))
+    )
     assert sum(flow * arc[3] for flow, arc in zip(min_cost_flow(arcs, "in", "out"), arcs)) == best
 
 
@@ -62,7 +64,9 @@ def test_odd_rows(spark):
 
 
 def test_the_mix_of_the_corpus(spark, data_dir):
-    sizes = {row["doc_id"]: len(WORD.findall(row["text"] or "")) for row in read_table(data_dir, "documents").to_pylist()}
+    sizes = {
+        row["doc_id"]: len(WORD.findall(row["text"] or "")) for row in read_table(data_dir, "documents").to_pylist()
+    }
     found = records(queries.source_mix(spark, data_dir).orderBy("source"))
     assert {row["doc_id"]: row["size"] for row in found} == sizes
     sources = [list(rows) for _, rows in itertools.groupby(found, lambda row: row["source"])]

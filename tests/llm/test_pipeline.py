@@ -62,11 +62,15 @@ def test_the_mix_repeats_documents_and_each_of_its_rows_is_encoded(outputs):
     mixed, encoded = ids(outputs["source_mixing"]), outputs["bpe_encoding"]
     assert set(mixed.values()) == {1, 2} | {mixed[60]} and None not in mixed
     assert ids(encoded) == mixed + Counter({None: 2, 60: 2})
-    assert all(row["n_tokens"] == len(row["ids"]) and bool(row["ids"]) == (row["doc_id"] is not None) for row in encoded)
+    assert all(
+        row["n_tokens"] == len(row["ids"]) and bool(row["ids"]) == (row["doc_id"] is not None) for row in encoded
+    )
 
 
 def test_without_labels_every_document_with_a_letter_stays(spark):
-    assert values(keep_known_languages(spark, documents(spark, [(1, "text"), (2, "42"), (3, None)]), ""), "doc_id") == [1]
+    assert values(
+        keep_known_languages(spark, documents(spark, [(1, "text"), (2, "42"), (3, None)]), ""), "doc_id"
+    ) == [1]
 
 
 def test_an_empty_corpus(spark, tmp_path):

@@ -22,7 +22,9 @@ def answers(found):
 def test_recall_with_unequal_lengths_a_hot_group_and_split_shards(spark):
     random = np.random.default_rng(0)
     centres = random.normal(size=(40, 12))
-    points = (centres[random.integers(0, 40, 4_000)] + random.normal(0, 0.3, (4_000, 12))) * random.uniform(0.5, 2, (4_000, 1))
+    points = (
+        centres[random.integers(0, 40, 4_000)] + random.normal(0, 0.3, (4_000, 12))
+    ) * random.uniform(0.5, 2, (4_000, 1))
     points[random.random(4_000) < 1 / 3] = 2 * centres[0]
     vectors = dict(enumerate(points))
     given = embeddings(spark, [(own, vector, None) for own, vector in vectors.items()])
@@ -32,7 +34,9 @@ def test_recall_with_unequal_lengths_a_hot_group_and_split_shards(spark):
     hits = []
     for query, neighbours in answers(found).items():
         assert len(neighbours) == 20 and neighbours == sorted(neighbours, key=lambda hit: (-hit[1], hit[0]))
-        assert [score for _, score in neighbours] == pytest.approx([points[query] @ points[own] for own, _ in neighbours])
+        assert [score for _, score in neighbours] == pytest.approx(
+            [points[query] @ points[own] for own, _ in neighbours]
+        )
         hits.append(len(dict(neighbours).keys() & dict(brute_force.neighbours(vectors, query, 20))))
     assert len(hits) == 200 and np.mean(hits) / 20 >= 0.9
     assert index.recall(asked, found) == pytest.approx(np.mean(hits) / 20, abs=0.01)

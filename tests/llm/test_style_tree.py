@@ -24,7 +24,9 @@ ALONE = {
     ),
     "an article's own header": ("<p>teaser<article><header><h1>T</h1></header><p>text<footer>tags", "T\n\ntext"),
     "a form around everything": ("<form><div class='has-sidebar'><h1>T</h1><p>text</div></form>", "T\n\ntext"),
-    "a list of links": ("<ul><li><a href=/>Home</a><li><a href=/b>Shop</a></ul><p>see <a href=/>it</a> now", "see it now"),
+    "a list of links": (
+        "<ul><li><a href=/>Home</a><li><a href=/b>Shop</a></ul><p>see <a href=/>it</a> now", "see it now"
+    ),
     "teasers beside the article": ("<main><article><h1>T</h1><p>x</article><article>other story</article>", "T\n\nx"),
     "nothing but furniture": ("<nav>menu</nav><div class=ad>buy</div><article></article>", ""),
     "very deep nesting": ("<div>" * 5_000 + "deep", "deep"),
@@ -65,7 +67,9 @@ def test_what_a_site_repeats_is_removed_without_any_hint_in_the_markup(spark):
         (22, "no host", "", ""),
     ]
     found = extract_main_text(pages(spark, [row[:3] for row in rows]))
-    assert sorted(values(found, "page_id", "text", "site"), key=str) == sorted(((r[0], r[3], "extra") for r in rows), key=str)
+    assert sorted(
+        values(found, "page_id", "text", "site"), key=str
+    ) == sorted(((r[0], r[3], "extra") for r in rows), key=str)
 
 
 def test_no_pages(spark):

@@ -17,7 +17,9 @@ def test_every_unsettled_pair_meets_once_in_tiles_of_bounded_size(spark):
     tiles = tile_buckets(members, capacity=15)
     met = map_groups(tiles, TILE, pairs, "one long, other long", TILE_ORDER)
     assert values(met, "least(one, other)", "greatest(one, other)") == [
-        (a.id, b.id) for a, b in combinations(members.collect(), 2) if a.bucket == b.bucket and not (a.settled and b.settled)
+        (a.id, b.id)
+        for a, b in combinations(members.collect(), 2)
+        if a.bucket == b.bucket and not (a.settled and b.settled)
     ]
     placed = tiles.collect()
     assert max(Counter((row.bucket, row.low, row.high) for row in placed).values()) < 50
