@@ -51,6 +51,7 @@ _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     "captures": {"--captures": {"required": True, "help": "Parquet table of each capture's sensor"}},
     "models_dir": {"--models": {"dest": "models_dir", "required": True, "help": "folder of models and classes"}},
     "baseline": {"--baseline": {"help": "table or CSV that sets the scaling; default: the models' stored bounds"}},
+    "scored": {"--scored": {"help": "output folder of store-scored-features; default: score the packets anew"}},
     "rules": {"--rules": {"help": "Parquet table of protocol rules; default: well-known ports"}},
     "any_recorder": {
         "--any-recorder": {

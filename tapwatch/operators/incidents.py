@@ -7,9 +7,11 @@ from tapwatch.functions.expressions import named
 from tapwatch.functions.times import DAY_SECONDS, HOUR_SECONDS, SECOND, add_seconds, floor_time
 from tapwatch.functions.traffic import HAS_ADDRESSES
 from tapwatch.operators.ordered import merge_spans, running
+from tapwatch.operators.relational import join_on
 from tapwatch.operators.scoring import IS_ATTACK, IS_FLAGGED, NAMES_THREAT
 from tapwatch.operators.traffic import VOLUME, with_sensor, with_window
 from tapwatch.schemas import HOST_PAIR, PREDICTION, WINDOW_KEY
+from tapwatch.session import stage
 from tapwatch.settings import DEFAULTS, Settings
 
 
@@ -58,13 +60,17 @@ def verdict_incidents(predictions: DataFrame) -> DataFrame:
 def top_talkers(predictions: DataFrame, packets: DataFrame, count: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
     """The host pairs that sent most packets in each window that either model flags.
 
-    Pairs are ranked before they meet the predictions. Spark then applies the limit ahead of the
-    shuffle, so a window with millions of spoofed sources never gathers in one task.
+    Only the packets of those windows are counted. Spark applies the limit ahead of the shuffle, so a
+    window with millions of spoofed sources never gathers in one task.
     """
-    pairs = with_window(packets.where(HAS_ADDRESSES), settings).groupBy(*WINDOW_KEY, *HOST_PAIR).agg(*named(**VOLUME))
+    flagged = stage(
+        predictions.where(IS_FLAGGED).select(*WINDOW_KEY, "predicted_class_1", "verdict", "all_packets_count")
+    )
+    inside = join_on(with_window(packets.where(HAS_ADDRESSES), settings), flagged, WINDOW_KEY, "left_semi")
+    pairs = inside.groupBy(*WINDOW_KEY, *HOST_PAIR).agg(*named(**VOLUME))
     loudest = Window.partitionBy(*WINDOW_KEY).orderBy(F.desc("packet_count"), *HOST_PAIR)
     leaders = pairs.withColumn("talker_rank", F.row_number().over(loudest)).where(f"talker_rank <= {count}")
-    return leaders.join(predictions.where(IS_FLAGGED), list(WINDOW_KEY)).selectExpr(
+    return leaders.join(flagged, list(WINDOW_KEY)).selectExpr(
         *WINDOW_KEY,
         "talker_rank",
         "predicted_class_1",

@@ -13,7 +13,7 @@ from urllib.parse import unquote_to_bytes
 
 from pyspark.sql import DataFrame
 
-from tapwatch.functions.expressions import derive, named
+from tapwatch.functions.expressions import named
 from tapwatch.operators.ordered import running
 from tapwatch.operators.relational import join_on
 from tapwatch.operators.streams import STREAM_KEY, Reassembly
@@ -91,7 +91,9 @@ def _with_entries(rebuilt: Reassembly) -> DataFrame:
         if due.isEmpty():
             entries = chained.where("continues").select(*_STRETCH_KEY, "continues", "entry", "open_start")
             return rebuilt.stretches.join(entries, _STRETCH_KEY, "left")
-        states = walked(at_seams.join(due, _STRETCH_KEY)).unionByName(chained.where("NOT is_due").select(states.columns))
+        states = walked(at_seams.join(due, _STRETCH_KEY)).unionByName(
+            chained.where("NOT is_due").select(states.columns)
+        )
 
 
 def _is_rpc(stretch: dict) -> bool:

@@ -29,7 +29,7 @@ BLOCK_BYTES = 4 << 20
 # TCP flags.
 FIN, SYN, PUSH, ACK = 0x01, 0x02, 0x08, 0x10
 _SEQUENCE_SPACE = 1 << 32
-_STRETCH = "position bigint, size bigint, content binary, frames array<bigint>, ends array<bigint>, pushed array<boolean>"
+_STRETCH = "position long, size long, content binary, frames array<long>, ends array<long>, pushed array<boolean>"
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,9 @@ def reassemble(frames: DataFrame, block_bytes: int = BLOCK_BYTES) -> Reassembly:
     """
     tcp = frames.where("layer = 'TCP'")
     segments = stage(_place(tcp.selectExpr(*FRAME_KEY, *ENDPOINTS, "seq", "flags", "length(payload) AS size")))
-    totals = named(segment_count="count(*)", payload_count="count_if(size > 0)", origin="min(IF(size > 0, start, NULL))")
+    totals = named(
+        segment_count="count(*)", payload_count="count_if(size > 0)", origin="min(IF(size > 0, start, NULL))"
+    )
     streams = stage(segments.groupBy(*STREAM_KEY, *ENDPOINTS).agg(*totals))
 
     firsts = segments.where("size > 0").groupBy(*STREAM_KEY, "start", "size").agg(*named(frame_no="min(frame_no)"))

@@ -14,7 +14,7 @@ from tapwatch.operators.features import window_features
 from tapwatch.operators.scaling import Bounds
 from tapwatch.operators.scoring import IS_ATTACK, Detector
 from tapwatch.plans.ingest import decode_uploads, ingest_dissected_frames, ingest_feature_folder, report_files
-from tapwatch.schemas import PREDICTION, WINDOW_KEY
+from tapwatch.schemas import NUMBERS, PREDICTION, PROTOCOL_LISTS, WINDOW_KEY
 from tapwatch.session import checkpoint, concurrently, output_folder, stage
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources import captures, filesystem
@@ -22,7 +22,7 @@ from tapwatch.sources.archive import Archive, read_baseline
 from tapwatch.sources.gelf import AlertLog, Sender
 from tapwatch.sources.models import Model, load_networks, load_onnx_models, manifest_text
 from tapwatch.sources.pcap import ETHERNET
-from tapwatch.sources.tables import Table, by_period, quarantine
+from tapwatch.sources.tables import Table, by_period
 
 log = logging.getLogger(__name__)
 
@@ -74,11 +74,25 @@ def windows_and_detector(
     return windows, detector
 
 
-def archive_predictions(archive: Archive, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every complete window of the archived packets with its features and its prediction."""
+def archive_predictions(archive: Archive, settings: Settings = DEFAULTS, scored: str | None = None) -> DataFrame:
+    """Every complete window of the archived packets with its features and its prediction.
+
+    Given the output folder of ``store_scored_features`` as ``scored``, nothing is computed again.
+    """
+    if scored:
+        return Table(archive.spark, scored, "scored_features").read()
     return scoring.predict_captures(*windows_and_detector(archive, settings), settings)
 
 
+def store_scored_features(
+    spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Score the archive once into ``scored_features``, from which the triage and evaluation reports can work."""
+    scored = archive_predictions(Archive(spark, data_dir), settings)
+    table = Table(spark, output_folder(spark, out), "scored_features", by_period(settings))
+    return table.write(scored.select(*WINDOW_KEY, *NUMBERS, *PROTOCOL_LISTS, *PREDICTION))
+
+
 def predictions_table(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> Table:
     """The table to which every detection job writes its predictions."""
     return Table(spark, out, "predictions", by_period(settings))

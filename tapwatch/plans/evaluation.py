@@ -52,16 +52,20 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(baseline_predictions(archive, detector), list(detector.classes))
 
 
-def attack_run_detection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def attack_run_detection(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, scored: str | None = None
+) -> DataFrame:
     """For every staged attack: whether it was detected, whether it was named correctly, and how soon."""
     archive = Archive(spark, data_dir)
-    return evaluation.run_detection(archive_predictions(archive, settings), archive.attack_runs, settings)
+    return evaluation.run_detection(archive_predictions(archive, settings, scored), archive.attack_runs, settings)
 
 
-def false_alarm_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def false_alarm_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, scored: str | None = None
+) -> DataFrame:
     """Per sensor, how often each model raises an alarm when no attack was staged."""
     archive = Archive(spark, data_dir)
-    predictions = archive_predictions(archive, settings)
+    predictions = archive_predictions(archive, settings, scored)
     return evaluation.false_alarm_rates(predictions, archive.attack_runs, archive.captures, settings)
 
 

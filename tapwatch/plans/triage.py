@@ -1,4 +1,7 @@
-"""Reports that help an analyst work through the predictions for the archived packets."""
+"""Reports that help an analyst work through the predictions for the archived packets.
+
+Each scores the packets itself, unless ``scored`` names the output folder of ``store_scored_features``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,23 +11,31 @@ from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources.archive import Archive
 
 
-def attack_incidents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def attack_incidents(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, scored: str | None = None
+) -> DataFrame:
     """Runs of windows with the same predicted threat, so that analysts see one case and not many alerts."""
-    return incidents.class_incidents(archive_predictions(Archive(spark, data_dir), settings), settings)
+    return incidents.class_incidents(archive_predictions(Archive(spark, data_dir), settings, scored), settings)
 
 
-def alert_top_talkers(spark: SparkSession, data_dir: str, count: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_top_talkers(
+    spark: SparkSession, data_dir: str, count: int = 3, settings: Settings = DEFAULTS, scored: str | None = None
+) -> DataFrame:
     """The host pairs that sent most of each flagged window's packets."""
     archive = Archive(spark, data_dir)
-    return incidents.top_talkers(archive_predictions(archive, settings), archive.packets, count, settings)
+    return incidents.top_talkers(archive_predictions(archive, settings, scored), archive.packets, count, settings)
 
 
-def alert_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_rollup(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, scored: str | None = None
+) -> DataFrame:
     """The alert dashboard's feed: windows and verdicts per sensor, hour and predicted class."""
     archive = Archive(spark, data_dir)
-    return incidents.alert_rollup(archive_predictions(archive, settings), archive.captures)
+    return incidents.alert_rollup(archive_predictions(archive, settings, scored), archive.captures)
 
 
-def model_disagreements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_disagreements(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, scored: str | None = None
+) -> DataFrame:
     """Windows on which the two models contradict each other."""
-    return incidents.disagreements(archive_predictions(Archive(spark, data_dir), settings))
+    return incidents.disagreements(archive_predictions(Archive(spark, data_dir), settings, scored))

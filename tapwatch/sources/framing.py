@@ -22,7 +22,9 @@ _LIKELY_STARTS = re.compile(
     rb"(?P<message>HTTP/1\.\d \d{3}|[A-Z] /[^ ]{0,2048}+ HTTP/1\.\d\r\n|[\x14-\x17]\x03[\x00-\x04])"
     rb"|(?<=\r\n)(?P<chunk>[0-9A-Fa-f]{1,8}[;\r])"
 )
-_LIKELY_RPC_STARTS = re.compile(rb"(?P<message>[\x00\x80][\x00-\x1f].{6}\x00{3}[\x00\x01]\x00{3}[\x00-\x02])", re.DOTALL)
+_LIKELY_RPC_STARTS = re.compile(
+    rb"(?P<message>[\x00\x80][\x00-\x1f].{6}\x00{3}[\x00\x01]\x00{3}[\x00-\x02])", re.DOTALL
+)
 
 
 class Cursor(NamedTuple):

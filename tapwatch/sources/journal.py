@@ -72,7 +72,9 @@ class Region:
 def by_window(settings: Settings, time: str = "window_start") -> Layout:
     """For rows that belong to a moment of a capture."""
     seconds = f"unix_seconds({time})"
-    return Layout(f"floor({seconds} / {settings.partition_hours * HOUR_SECONDS})", f"pmod(capture_id, {GROUPS})", seconds)
+    return Layout(
+        f"floor({seconds} / {settings.partition_hours * HOUR_SECONDS})", f"pmod(capture_id, {GROUPS})", seconds
+    )
 
 
 def by_capture(first: str = "0", last: str | None = None) -> Layout:
@@ -117,7 +119,9 @@ class Journal:
         """Write a batch's new rows and the keys that it withdraws, in place of any earlier attempt."""
         rows = derive(rows, _is_withdrawn="false")
         if withdrawn is not None:
-            rows = rows.unionByName(derive(withdrawn.select(self._keys), _is_withdrawn="true"), allowMissingColumns=True)
+            rows = rows.unionByName(
+                derive(withdrawn.select(self._keys), _is_withdrawn="true"), allowMissingColumns=True
+            )
         rows = derive(self.layout.place(rows) if self.layout else rows, _batch=f"{batch}L")
         self._declaration.declare(rows, keys=self._keys, merges=bool(self.layout))
 

@@ -140,7 +140,9 @@ def start_file_alerts(
     def detect(files: DataFrame, batch: int) -> None:
         due = coverage.revise(batch, *store.add(batch, arrivals.of_batch(files, batch), rules, any_recorder))
         complete = due.where("is_complete").select(*WINDOW_KEY)
-        slots, region = concurrently(spark, lambda: coverage.slots(batch, complete), lambda: by_window(settings).around(due))
+        slots, region = concurrently(
+            spark, lambda: coverage.slots(batch, complete), lambda: by_window(settings).around(due)
+        )
         flows = as_flows(store.packets(slots), settings).join(complete, list(WINDOW_KEY), "left_semi")
         windows = summarise(flows, settings, complete)
         messages = frozen_messages(windows, detector, settings, "all_packets_count AS packet_count")
@@ -168,17 +170,18 @@ class _Coverage:
 
         # Only a capture that loses a file can shrink, and only then are all its files looked at.
         losing = before.join(old, "capture_id", "left_semi")
-        remaining = self._files.before(batch + 1, self._files.layout.around(losing)).join(old, "capture_id", "left_semi")
-        held = remaining.unionByName(new).select(changes.columns).union(before.join(old, "capture_id", "left_anti"))
+        files = self._files.before(batch + 1, self._files.layout.around(losing))
+        remaining = files.join(old, "capture_id", "left_semi").unionByName(new).select(changes.columns)
+        held = remaining.union(before.join(old, "capture_id", "left_anti"))
         after = stage(held.groupBy("capture_id").agg(*named(since="min(since)", until="max(until)")))
         self._captures.add(batch, after, before.join(after, "capture_id", "left_anti"))
 
-        spans = after.join(before.selectExpr("capture_id", "since AS was_since", "until AS was_until"), "capture_id", "full")
-        moved_edges = spans.selectExpr(
-            "capture_id",
-            """stack(2,
-                coalesce(since, was_until), coalesce(was_since, until), until, was_until) AS (one, other)""",
-        ).selectExpr("capture_id", "least(one, other) AS since", "greatest(one, other) AS until")
+        # The windows that either edge has moved across; all of them if a capture appears or vanishes.
+        spans = after.join(before.toDF("capture_id", "was_since", "was_until"), "capture_id", "full")
+        moves = "stack(2, nvl(since, was_until), nvl(was_since, until), until, was_until) AS (one, other)"
+        moved_edges = spans.selectExpr("capture_id", moves).selectExpr(
+            "capture_id", "least(one, other) AS since", "greatest(one, other) AS until"
+        )
         starts = expand_range(changes.union(moved_edges), "start", "since", "until", self._length, share_out=True)
         due = starts.select("capture_id", "start").distinct().join(after, "capture_id", "left")
         is_complete = "(start > since AND start < until) <=> true AS is_complete"
@@ -188,10 +191,14 @@ class _Coverage:
         """The files that may hold packets of these windows, after a batch."""
         bounds = named(first="unix_seconds(min(window_start))", last="unix_seconds(max(window_start))")
         wanted = windows.groupBy("capture_id").agg(*bounds)
-        files = join_on(self._files.before(batch + 1, by_capture("first", "last").around(wanted)), wanted, ["capture_id"])
+        files = join_on(
+            self._files.before(batch + 1, by_capture("first", "last").around(wanted)), wanted, ["capture_id"]
+        )
         overlapping = files.where("until >= first AND since <= last").select("slot")
         return [row.slot for row in collect_bounded(overlapping, _MAX_FILES_PER_BATCH, "files in one batch")]
 
     def _spans_of(self, uploads: DataFrame) -> DataFrame:
         since, until = (F.unix_seconds(floor_time(name, self._length)) for name in ("first_ts", "last_ts"))
-        return uploads.where("first_ts IS NOT NULL").select("capture_id", "file_id", "slot", *named(since=since, until=until))
+        return uploads.where("first_ts IS NOT NULL").select(
+            "capture_id", "file_id", "slot", *named(since=since, until=until)
+        )

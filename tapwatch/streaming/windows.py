@@ -178,7 +178,9 @@ def start_deadline_alerts(
             lambda: late.add(batch, packets.where(missed)),
         )
         shelves = range(was_open // period, is_open // period + 1)
-        closing = Region(f"_first >= {was_open} AND _first < {is_open}", shelves if len(shelves) < _NAMED_SHELVES else None)
+        closing = Region(
+            f"_first >= {was_open} AND _first < {is_open}", shelves if len(shelves) < _NAMED_SHELVES else None
+        )
         messages = frozen_messages(summarise(flows.before(batch + 1, closing), settings), detector, settings)
         alert_log.publish(batch, alerts.as_log_records(checkpoint(messages)), sender)
         filesystem.write_text(spark, f"{feed.out}/_open_from/{batch}", str(is_open))

@@ -138,7 +138,7 @@ def test_large_files_are_read_in_ranges_with_the_same_result(spark, tmp_path):
         pcap(many[:150]) + struct.pack("<4I", 1, 1, 2**31, 60) + pcap(many[150:])[24:],
         pcapng(many)[:-50],
         draw.randbytes(30_000),
-        pcapng(many[:9]) + block(1, struct.pack("<HHI", 113, 0, 0)) + block(6, struct.pack("<5I", 2, 0, 0, 0, 0)) * 3_000,
+        pcapng(many[:9]) + block(1, bytes(8)) + block(6, struct.pack("<5I", 2, 0, 0, 0, 0)) * 3_000,
     ]
     for number, content in enumerate(contents):
         (tmp_path / f"capture_id=1,file_no={number},file_id={number}.pcap").write_bytes(content)
@@ -189,7 +189,9 @@ def test_gzip_members_are_joined_up_to_any_damage():
     data = random.Random(0).randbytes(50_000)
     packed = gzip.compress(data[:20_000]) + gzip.compress(data[20_000:])
     readable = 20_000 + len(zlib.decompressobj(31).decompress(gzip.compress(data[20_000:])[:-500]))
-    cases = [(packed + bytes(9), 50_000, False), (packed[:-500], readable, True), (packed[:-8] + bytes(8), 50_000, True)]
+    cases = [
+        (packed + bytes(9), 50_000, False), (packed[:-500], readable, True), (packed[:-8] + bytes(8), 50_000, True)
+    ]
     for content, size, is_damaged in cases:
         found = Unpacked(pa.BufferReader(content))
         assert (found.size(), found.is_damaged) == (size, is_damaged)

@@ -111,7 +111,9 @@ def test_long_disordered_streams_are_cut_up_in_many_blocks(spark):
         starts = [start for start in range(0, len(data), 50) if start != lost]
         starts = sorted(starts + starts[::5], key=lambda start: start + draw.randrange(200))
         frames += [tcp_frame(9, port, seq=2**32 - 301, flags=2)] * 2
-        frames += [tcp_frame(9, port, data[start : start + draw.randrange(50, 90)], seq=start - 300) for start in starts]
+        frames += [
+            tcp_frame(9, port, data[start : start + draw.randrange(50, 90)], seq=start - 300) for start in starts
+        ]
         frames += [tcp_frame(9, port, b"other bytes", seq=-290), tcp_frame(9, port, b"again", seq=7, flags=2)]
     given = uploads(spark, [pcap(timed(frames[:99], 0)), gzip.compress(pcap(timed(frames[99:], 0)))])
     found = dissection.Dissection(given, block_bytes=256)
@@ -120,9 +122,13 @@ def test_long_disordered_streams_are_cut_up_in_many_blocks(spark):
     assert_rebuilt_like_naive(streams.describe_streams(found.rebuilt), messages, packets)
 
     assert values(messages.where("stream_no = 1"), "message_no", "kind") == [(n, m[1]) for n, m in enumerate(sent, 1)]
-    window = table(spark, {"capture_id": "bigint", "window_start": "timestamp"}, [{"capture_id": 1, "window_start": at(0)}])
+    window = table(
+        spark, {"capture_id": "bigint", "window_start": "timestamp"}, [{"capture_id": 1, "window_start": at(0)}]
+    )
     requests = dissection.requests_in(found, window).where("stream_no = 1")
-    assert [tuple(row.values()) for row in records(requests.orderBy("message_no").select("host", "decoded_target", "body"))] == [
+    assert [
+        tuple(row.values()) for row in records(requests.orderBy("message_no").select("host", "decoded_target", "body"))
+    ] == [
         request for _, _, request in sent if request
     ]
 
@@ -160,12 +166,16 @@ def test_packets_of_the_mixed_archive(spark, folder, decoded, rules, out):
 def test_streams_and_messages_of_the_mixed_archive(spark, data_dir, decoded, out):
     rebuilt = dissection.reassemble_tcp_streams(spark, data_dir, out)
     assert_rebuilt_like_naive(rebuilt, dissection.application_messages(spark, data_dir, out), decoded)
-    assert values(Table(spark, out, "stream_bytes").read(), "sum(length(content))") == values(rebuilt, "sum(byte_count)")
+    assert values(
+        Table(spark, out, "stream_bytes").read(), "sum(length(content))"
+    ) == values(rebuilt, "sum(byte_count)")
 
 
 def test_reassembled_labels_reach_the_models_and_name_the_requests_of_web_attacks(spark, data_dir, folder, rules):
     labelled = dissection.Dissection(Archive(spark, data_dir).mixed_capture_files, rules).packets
-    found = dissection.detect_with_reassembly(spark, folder, data_dir, f"{data_dir}/baseline_windows.parquet", rules=rules)
+    found = dissection.detect_with_reassembly(
+        spark, folder, data_dir, f"{data_dir}/baseline_windows.parquet", rules=rules
+    )
     expected = run_sql(statement("detect_threats"), data_dir, packets=labelled)
     assert_same_rows(found.select(*schemas.WINDOW_KEY, *schemas.PREDICTION), expected)
     assert {"JSON", "PORTMAP"} <= set(values(found, "explode(top_5_protocols)"))
@@ -178,7 +188,9 @@ def test_reassembled_labels_reach_the_models_and_name_the_requests_of_web_attack
 def test_a_scan_is_the_same_threat_under_every_link_type(spark, small_data_dir, tmp_path):
     for link_type in (0, 1, 101, 108, 113, 228, 276):
         probes = [link_frame(link_type, ipv4(6, tcp(40000, port, flags=2))) for port in range(1_800)]
-        (tmp_path / f"rec_{link_type}_1.pcap").write_bytes(gzip.compress(pcap(timed(probes, 0.05), link_type=link_type)))
+        (tmp_path / f"rec_{link_type}_1.pcap").write_bytes(
+            gzip.compress(pcap(timed(probes, 0.05), link_type=link_type))
+        )
     baseline = f"{small_data_dir}/baseline_windows.parquet"
     found = detection.detect_threats_in_folder(spark, str(tmp_path), small_data_dir, baseline, any_recorder=True)
     assert values(found, "predicted_class_1", "verdict") == [("Nmap_sV", "attack")] * 7

@@ -19,7 +19,9 @@ def test_later_rows_replace_and_withdraw_earlier_ones_across_a_merge(spark, out)
         expected = {key: note for key, note in expected.items() if key != gone} | {added: str(batch)}
     current = Journal(spark, out, "notes").read()
     assert values(current, *current.columns) == sorted((*key, note) for key, note in expected.items())
-    assert {name.split("/notes/")[1].split("/")[0] for name in current.inputFiles()} == {"batch-000000016", "batch-000000017"}
+    assert {
+        name.split("/notes/")[1].split("/")[0] for name in current.inputFiles()
+    } == {"batch-000000016", "batch-000000017"}
     assert values(journal.before(18, journal.layout.around(rows(spark, (0, 1, None)))), "note") == ["15"]
 
 

@@ -49,7 +49,7 @@ SCENES = {
     ],
     "a service on an unusual port is remembered": [
         (client(b"before", 1), "TCP", "header"),
-        (client(TLS_HELLO, 7), "TLS", "message"),
+        (client(TLS_HELLO, 7), "TLS", "signature"),
         (server(b"\x99 opaque bytes"), "TLS", "conversation"),
         (client(seq=17, flags=MORE), "TCP", "header"),
     ],
@@ -91,7 +91,7 @@ SCENES = {
         (datagram(struct.pack(">3I", 77, 1, 0), back=True), "PORTMAP", "conversation"),
     ],
     "ports and headers as a last resort": [
-        (tcp_frame(40000, 3306, b"\x01\x00\x00\x00\x0e"), "MYSQL", "port"),
+        (tcp_frame(40000, 3306, b"\x01\x00\x00\x00\x0e"), "MYSQL", "rule"),
         (arp(1, A), "ARP", "header"),
         (b"runt", "UNKNOWN", "header"),
     ],

@@ -24,7 +24,19 @@ from tapwatch.sources.journal import Journal
 from tapwatch.sources.models import DenseNetwork, Layer
 from tapwatch.streaming import SQL_FOLDER, hosts, ingest, uploads, windows
 from tapwatch.streaming.feed import Feed
-from tests.builders import START_MICROS, A, B, at, packet, packets, pcap, random_packets, tcp_frame, timed, write_uploads
+from tests.builders import (
+    START_MICROS,
+    A,
+    B,
+    at,
+    packet,
+    packets,
+    pcap,
+    random_packets,
+    tcp_frame,
+    timed,
+    write_uploads,
+)
 from tests.compare import assert_same_rows, counted_rows, run_sql, values
 
 
@@ -219,8 +231,9 @@ def test_alerts_from_files_are_revised_and_withdrawn_with_their_uploads(spark, f
         return pcap([(START_MICROS + time * 10**6, tcp_frame(1, port, flags=2)) for time in seconds for port in ports])
 
     start, log = partial(uploads.start_file_alerts, spark, detector=detector), partial(LiveAlertLog, spark, feed.out)
+    first_files = [upload(1, 1, 0, traffic(0, 40)), upload(2, 2, 0, traffic(45, 100, 130))]
     steps = [
-        ([upload(1, 1, 0, traffic(0, 40)), upload(2, 2, 0, traffic(45, 100, 130))], {30: 2, 60: 0, 90: 1}, [30, 60, 90], []),
+        (first_files, {30: 2, 60: 0, 90: 1}, [30, 60, 90], []),
         ([upload(3, 3, 0, traffic(160)), upload(4, 1, -1, b"")], {30: 2, 60: 0, 90: 1, 120: 1}, [120], []),
         ([upload(5, 2, 9, traffic(45, 95, ports=range(300))), upload(6, 3, 9, b"")], {30: 301, 60: 0}, [30], [90, 120]),
     ]
@@ -231,7 +244,7 @@ def test_alerts_from_files_are_revised_and_withdrawn_with_their_uploads(spark, f
             (at(time), count) for time, count in counts.items()
         ]
         assert values(log().read([revision]), "withdrawn", "window_start", "send_order") == [
-            (flag, at(time), order) for flag, times in enumerate((sent, withdrawn)) for time in times for order in (1, 2)
+            (flag, at(time), order) for flag, some in enumerate((sent, withdrawn)) for time in some for order in (1, 2)
         ]
     assert values(log().current(), "window_start") == [at(30), at(30), at(60), at(60)]
     assert values(stored(spark, feed, "replaced_uploads"), "file_id", "replaced_by") == [(2, 5), (3, 6), (4, 1)]
@@ -278,7 +291,9 @@ def test_uploads_replace_earlier_ones_in_any_order_even_when_empty(spark, feed):
 def test_one_more_packet_costs_a_small_part_of_the_history(spark, feed, detector, small_data_dir, start):
     """The history has 20,000 host pairs in one capture and day. At most a few Parquet pages of it may be read."""
     given = {"detector": detector, "captures": Archive(spark, small_data_dir).captures}
-    start = partial(start, spark, **{name: value for name, value in given.items() if name in signature(start).parameters})
+    start = partial(
+        start, spark, **{name: value for name, value in given.items() if name in signature(start).parameters}
+    )
 
     def deliver(numbers):
         if start.func.__module__ == uploads.__name__:
