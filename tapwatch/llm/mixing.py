@@ -34,7 +34,7 @@ _STEPS_PER_EPOCH = 4
 _STEPS_PER_QUOTA = 8
 _ROWS_PER_CHUNK = 256
 _MAX_CHUNKS = 1 << 16
-_STRETCHES = "array<struct<source: string, epochs: long, last_draw: long>>"
+_STRETCHES = "array<struct<source: string, epochs: long, last_draw: long, filler: long>>"
 
 
 @dataclass(frozen=True)
@@ -164,8 +164,11 @@ def _stretches(
     routes: Mapping[Pattern, Mapping[Source, int]],
     capacities: Mapping[Pattern, int],
     rows: Mapping[Pattern, int],
-) -> dict[Pattern, list[tuple[Source, int, int | None]]]:
-    """Where each source's stretch of a pattern ends: after so many whole epochs, and which draw of the next."""
+) -> dict[Pattern, list[tuple]]:
+    """Where each source's stretch of a pattern ends: after so many whole epochs, and the last draw of the next.
+
+    That draw is the last to fit whole. The later one that best fills the remaining gap is taken as well.
+    """
     ends, wanted = {}, []
     for number, (pattern, given) in enumerate(routes.items()):
         reached = 0
@@ -179,21 +182,24 @@ def _stretches(
     plans = F.broadcast(small_table(drawn.sparkSession, wanted, schema))
     sized = drawn.join(plans, "pattern").groupBy("number", "chunks", "draw").agg(*named(size="sum(size)"))
     placed = running(sized, ["number"], "floor((draw / pow(2, 64) + 0.5) * chunks)", ["draw"], end=("sum", "size"))
-    # A document belongs to the stretch that holds its middle.
     tested = derive(placed.join(plans.select("number", "offsets"), "number"), cut="explode(offsets)")
-    last = tested.where("2 * `end` - size < 2 * cut").groupBy("number", "cut").agg(F.max("draw"))
-    last_draws = {(number, cut): draw for number, cut, draw in last.collect()}
-    return {
-        pattern: [
-            (source, ends[number, source][0], last_draws.get((number, ends[number, source][1]))) for source in given
-        ]
-        for number, (pattern, given) in enumerate(routes.items())
-    }
+    straddling = tested.where("`end` - size <= cut AND cut < `end`")
+    cuts = straddling.selectExpr("number", "cut", "try_subtract(draw, 1)", "cut - `end` + size").collect()
+    gaps = small_table(drawn.sparkSession, cuts, {"number": "int", "cut": "long", "last_draw": "long", "gap": "long"})
+    fitting = sized.join(F.broadcast(gaps), "number").where("draw > last_draw AND size > 0 AND size < 2 * gap")
+    best = fitting.groupBy("number", "cut").agg(F.expr("min(struct(abs(size - gap), draw)).draw"))
+
+    last_draws, fillers = ({tuple(row[:2]): row[2] for row in found} for found in (cuts, best.collect()))
+    stretches, patterns = defaultdict(list), list(routes)
+    for (number, source), (epochs, cut) in ends.items():
+        stretches[patterns[number]].append((source, epochs, last_draws[number, cut], fillers.get((number, cut))))
+    return stretches
 
 
 def _taken_for(stretches: Column, draw: Column) -> Column:
     def extended(taken: Column, stretch: Column) -> Column:
-        so_far = stretch["epochs"] + F.when(draw <= stretch["last_draw"], 1).otherwise(0)
+        in_last_epoch = (draw <= stretch["last_draw"]) | (draw == stretch["filler"])
+        so_far = stretch["epochs"] + F.when(in_last_epoch, 1).otherwise(0)
         return F.concat(taken, F.array_repeat(stretch["source"], (so_far - F.size(taken)).cast("int")))
 
     return F.aggregate(stretches, F.array().cast("array<string>"), extended)
