@@ -23,7 +23,7 @@ from tapwatch.session import checkpoint, scratch_folder, stage, staging_path
 from tapwatch.sources import filesystem
 from tapwatch.sources.folders import list_files, path_tag, text_id
 from tapwatch.sources.packed import Unpacked, is_packed
-from tapwatch.sources.pcap import FILE_HEADER, CaptureReader, Survey
+from tapwatch.sources.pcap import FILE_HEADER, CaptureReader, Probe
 
 RANGE_BYTES = 128 << 20
 _BATCH_BYTES = 8 << 20
@@ -230,24 +230,24 @@ def _unpack_large(files: DataFrame, tasks: int) -> DataFrame:
 def _split(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
     """Cut large files into ranges whose record boundaries are proven. Only a summary per range meets in one task."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _dicts(batches):
             with _open(piece) as source:
-                found = CaptureReader(source).survey(piece["stop"] - range_bytes, piece["stop"])
-            yield pa.record_batch({"uri": [piece["uri"]], "stop": [piece["stop"]], "survey": [json.dumps(found)]})
+                found = CaptureReader(source).probe(piece["stop"] - range_bytes, piece["stop"])
+            yield pa.record_batch({"uri": [piece["uri"]], "stop": [piece["stop"]], "probe": [json.dumps(found)]})
 
     def prove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri, pieces in itertools.groupby(_dicts(batches), lambda piece: piece["uri"]):
-            parsed = ((piece["stop"], json.loads(piece["survey"])) for piece in pieces)
+            parsed = ((piece["stop"], json.loads(piece["probe"])) for piece in pieces)
             with _open({"uri": uri}) as source:
-                for state, stop, before in CaptureReader(source).ranges((s, f and Survey(*f)) for s, f in parsed):
+                for state, stop, before in CaptureReader(source).ranges((s, f and Probe(*f)) for s, f in parsed):
                     yield pa.record_batch({"uri": [uri], "state": [state], "stop": [stop], "records_before": [before]})
 
     stops = f"explode(sequence({range_bytes}L, greatest(size, 1) + {range_bytes - 1}, {range_bytes}L)) AS stop"
     proven = (
         files.selectExpr("uri", stops)
         .repartition(tasks, "uri", "stop")
-        .mapInArrow(survey, "uri string, stop bigint, survey string")
+        .mapInArrow(probe, "uri string, stop bigint, probe string")
         .repartition(tasks, "uri")
         .sortWithinPartitions("uri", "stop")
         .mapInArrow(prove, "uri string, state string, stop bigint, records_before bigint")

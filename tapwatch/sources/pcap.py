@@ -54,7 +54,7 @@ class Source(Protocol):
     def read_at(self, count: int, position: int) -> bytes: ...
 
 
-class Survey(NamedTuple):
+class Probe(NamedTuple):
     """What a walk over the framing of a byte range finds, without knowing the interfaces declared before it.
 
     ``exit`` is None if the framing breaks. ``witnesses`` are the positions of the few blocks that must
@@ -71,7 +71,7 @@ class Survey(NamedTuple):
 class CaptureReader:
     """Reads the records of one file, one at a time, and stops quietly where it is damaged.
 
-    A large file is read in parallel in three steps: each byte range gets a ``survey``, one reader
+    A large file is read in parallel in three steps: each byte range gets a ``probe``, one reader
     turns those into proven ``ranges``, and each of these is read after a ``resume``.
     """
 
@@ -104,34 +104,34 @@ class CaptureReader:
             if not used:
                 self.status = "damaged"
 
-    def survey(self, start: int, stop: int) -> Survey | None:
+    def probe(self, start: int, stop: int) -> Probe | None:
         """Walk a range from what looks like its first record. Records carry no marker, so that is a guess."""
         if self.status != "ok":
             return None
         entry = self._guess(start, min(stop - start, 2 * _MAX_SNAP_LENGTH)) if start else (self._position, self._order)
-        return entry and self._survey_from(*entry, stop)
+        return entry and self._probe_from(*entry, stop)
 
-    def ranges(self, surveys: Iterable[tuple[int, Survey | None]]) -> Iterator[tuple[str, int, int]]:
-        """From each range's stop and survey, in order, its state to ``resume``, its stop and the records before it.
+    def ranges(self, probes: Iterable[tuple[int, Probe | None]]) -> Iterator[tuple[str, int, int]]:
+        """From each range's stop and probe, in order, its state to ``resume``, its stop and the records before it.
 
-        A survey holds if it begins where the one before ended. Only a range whose survey does not is
+        A probe holds if it begins where the one before ended. Only a range whose probe does not is
         walked again.
         """
         before = 0
-        for number, (stop, survey) in enumerate(surveys):
+        for number, (stop, probe) in enumerate(probes):
             if number and self._position >= stop:
                 continue
             yield json.dumps([self._position, self._order, self._interfaces]), stop, before
             if self.status != "ok":
                 return
-            if not survey or (survey.entry, survey.order) != (self._position, self._order):
-                survey = self._survey_from(self._position, self._order, stop)
-            for witness in survey.witnesses:
+            if not probe or (probe.entry, probe.order) != (self._position, self._order):
+                probe = self._probe_from(self._position, self._order, stop)
+            for witness in probe.witnesses:
                 self._position = witness
                 list(self.records(witness + 1))
-            if self.status != "ok" or survey.exit is None:
+            if self.status != "ok" or probe.exit is None:
                 return
-            self._position, before = survey.exit, before + survey.records
+            self._position, before = probe.exit, before + probe.records
 
     def resume(self, state: str) -> None:
         """Go on from the start of one of the ``ranges``."""
@@ -208,7 +208,7 @@ class CaptureReader:
             at += 4 + size + -size % 4
         return interface
 
-    def _survey_from(self, entry: int, entry_order: str, stop: int) -> Survey:
+    def _probe_from(self, entry: int, entry_order: str, stop: int) -> Probe:
         position, order, records = entry, entry_order, 0
         data, base, declarations, earliest, latest = b"", entry, [], {}, {}
         while position < min(stop, self._size):
@@ -216,7 +216,7 @@ class CaptureReader:
                 data, base = self._read(position, _READ_BYTES), position
             kind, size, order = self._framing(data, position - base, order)
             if not size or position + size > self._size:
-                return Survey(entry, entry_order, None, records, [])
+                return Probe(entry, entry_order, None, records, [])
             records += kind == _PACKET
             if kind in (_SECTION, _INTERFACE):
                 declarations.append(position)
@@ -227,7 +227,7 @@ class CaptureReader:
                 latest[clock] = max(latest.get(clock, packet), packet)
             position += size
         extremes = {place for _, place in (*earliest.values(), *latest.values())}
-        return Survey(entry, entry_order, position, records, sorted({*declarations, *extremes}))
+        return Probe(entry, entry_order, position, records, sorted({*declarations, *extremes}))
 
     def _guess(self, start: int, run_up: int) -> tuple[int, str] | None:
         """The likely first boundary from ``start`` on, and its byte order.

@@ -156,8 +156,8 @@ def test_boundaries_are_guessed_right_inside_the_transfer_of_a_capture_file(writ
     inner = write(timed([tcp_frame(1, 2, bytes(size % 90)) for size in range(1_500)]))
     content = write(timed([tcp_frame(40000, 20, inner[at : at + 1_460]) for at in range(0, len(inner), 1_460)]))
     starts = range(0, len(content) - 9_000, 9_000)
-    surveys = [CaptureReader(pa.BufferReader(content)).survey(start, start + 9_000) for start in starts]
-    assert [survey.entry for survey in surveys[1:]] == [survey.exit for survey in surveys[:-1]]
+    probes = [CaptureReader(pa.BufferReader(content)).probe(start, start + 9_000) for start in starts]
+    assert [probe.entry for probe in probes[1:]] == [probe.exit for probe in probes[:-1]]
 
 
 @settings(database=None, deadline=None, max_examples=300)
@@ -167,8 +167,8 @@ def test_reading_in_ranges_equals_reading_in_one_go_whatever_the_damage(write, c
     for place, value in changes:
         content[place] = value
     source, found = pa.BufferReader(bytes(content)), []
-    surveys = [(start + 200, CaptureReader(source).survey(start, start + 200)) for start in range(0, len(content), 200)]
-    for state, stop, before in CaptureReader(source).ranges(surveys):
+    probes = [(start + 200, CaptureReader(source).probe(start, start + 200)) for start in range(0, len(content), 200)]
+    for state, stop, before in CaptureReader(source).ranges(probes):
         (reader := CaptureReader(source)).resume(state)
         assert before == len(found)
         found += reader.records(stop)
