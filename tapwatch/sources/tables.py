@@ -206,10 +206,12 @@ class Table:
 
 
 class PacketTable(Table):
-    """Packets by date, unshuffled. Tasks read neighbouring files or rows, and so each holds only a few days."""
+    """Packets, by date unless told otherwise. Tasks read neighbouring files or rows, so none need be shuffled."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str = "packets"):
-        super().__init__(spark, folder, name, by_packet_date())
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str = "packets", partitions: dict[str, Column] | None = None
+    ):
+        super().__init__(spark, folder, name, partitions or by_packet_date())
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return rows

@@ -23,7 +23,7 @@ from tapwatch.sources import captures, filesystem
 from tapwatch.sources.folders import list_files, relative_path
 from tapwatch.sources.gelf import Sender
 from tapwatch.sources.journal import Journal, by_capture, by_window
-from tapwatch.sources.tables import Table
+from tapwatch.sources.tables import PacketTable
 from tapwatch.streaming.feed import Feed
 from tapwatch.streaming.windows import LivePredictions, frozen_messages
 
@@ -44,7 +44,7 @@ class UploadStore:
 
     def __init__(self, spark: SparkSession, out: str):
         self._spark = spark
-        self._records = Table(spark, out, "file_packets", {"slot": F.col("slot")})
+        self._records = PacketTable(spark, out, "file_packets", {"slot": F.col("slot")})
         self.uploads = Journal(spark, out, "uploads", ["capture_id", "file_no", "slot"], by_capture("file_no"))
         self.rejected = Journal(spark, out, "rejected_files", ["file_id"])
         self.replaced = Journal(spark, out, "replaced_uploads", ["file_id"])
