@@ -16,27 +16,31 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tokenizers
 from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapwatch.llm.batches import Columns, map_batches, offsets_of, ranges, text_slices, with_fields
+from tapwatch.llm.batches import Columns, map_batches, offsets_of, text_slices, with_fields
 from tapwatch.llm.transducer import Lexicon, compile_lexicon
-from tapwatch.session import scratch_folder
+from tapwatch.session import broadcast, scratch_folder
 from tapwatch.sources import filesystem
 
 # The steps before merging that a supported tokenizer file must declare.
-_NORMALISERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALISERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Beyond Latin letters and common punctuation, classes and case depend on the Unicode version of each library.
-_BEYOND_LATIN = re.compile("[^\x00-ɏ‐-‧]")
-_SLICE_BYTES = 4 << 20
+_BEYOND_LATIN = r"[^\x00-\x{024F}\x{2010}-\x{2027}]"
+_ENCODING_BYTES = 4 << 20
+_COUNTING_BYTES = 16 << 20
 
 
 def _byte_symbols() -> list[str]:
@@ -45,6 +49,14 @@ def _byte_symbols() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(0x100)]
 
 
+def _latin_word_or_break() -> re.Pattern:
+    """The word pattern with its Unicode classes spelt out for Latin text, or a line feed."""
+    latin = "".join(map(chr, range(0x250))).lower()
+    letters, numbers = ("".join(filter(test, latin)) for test in (str.isalpha, str.isnumeric))
+    word = _WORD.replace(r"\p{L}", letters).replace(r"\p{N}", numbers).replace(r"\s", r"\n\x85\xa0")
+    return re.compile(rf"\n|{word}")
+
+
 class WordBpe:
     """The rules of a tokenizer file for lower-cased, byte-level BPE with marked word ends."""
 
@@ -62,30 +74,41 @@ class WordBpe:
             raise ValueError("only lower-casing, byte-level BPE with marked word ends is supported")
         vocabulary = model["vocab"]
         self._special_ids = {token["content"]: token["id"] for token in added}
-        self._special = re.compile(f"({'|'.join(map(re.escape, sorted(self._special_ids)[::-1])) or '(?!)'})")
+        self._special = re.compile(f"({'|'.join(map(re.escape, sorted(self._special_ids)[::-1])) or ' '})")
         self._byte_ids = [vocabulary[symbol] for symbol in _byte_symbols()]
         self._last_byte_ids = [vocabulary[symbol + model["end_of_word_suffix"]] for symbol in _byte_symbols()]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
         by_id = {number: token for token, number in (vocabulary | self._special_ids).items()}
         self._tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)])
-        self._word = regex.compile(_WORD)
+        self._word_or_break = _latin_word_or_break()
         self._unicode_rules = tokenizers.Tokenizer.from_str(
             json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
         )
 
-    def words(self, text: str) -> list[str]:
-        """The normalised pieces of a text within which bytes are merged. A special token is a piece of its own."""
-        found = []
-        for place, part in enumerate(self._special.split(text)):
+    def words(self, stretches: pa.Array) -> pa.ListArray:
+        """For each stretch of text without ASCII white space, the normalised pieces within which bytes are merged.
+
+        Latin stretches are cut all at once. A special token is a piece of its own.
+        """
+        is_odd = pc.match_substring_regex(stretches, f"{_BEYOND_LATIN}|{self._special.pattern}")
+        latin = stretches.filter(pc.invert(is_odd)).to_numpy(zero_copy_only=False)
+        pieces = self._word_or_break.findall("\n".join([*latin, ""]).lower())
+        for stretch in stretches.filter(is_odd).to_pylist():
+            pieces += [*self._odd_words(stretch), "\n"]
+        pieces = pa.array(pieces, pa.string())
+        is_break = pc.equal(pieces, "\n").to_numpy(zero_copy_only=False)
+        offsets = np.append(0, np.flatnonzero(is_break) - np.arange(len(stretches)))
+        places = is_odd.to_numpy(zero_copy_only=False).argsort(kind="stable").argsort(kind="stable")
+        return pa.ListArray.from_arrays(offsets, pieces.filter(~is_break)).take(places)
+
+    def _odd_words(self, stretch: str) -> Iterator[str]:
+        for place, part in enumerate(self._special.split(stretch)):
             if place % 2:
-                found.append(part)
-            elif part.isascii() or not _BEYOND_LATIN.search(part):
-                found += self._word.findall(part.lower())
+                yield part
             else:
                 normal = self._unicode_rules.normalizer.normalize_str(part)
-                found += [word for word, _ in self._unicode_rules.pre_tokenizer[0].pre_tokenize_str(normal)]
-        return found
+                yield from (word for word, _ in self._unicode_rules.pre_tokenizer[0].pre_tokenize_str(normal))
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: its adjacent pair of lowest rank, leftmost first, is merged until none is left."""
@@ -135,7 +158,7 @@ def encode(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 200_000, r
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = Lexicon(SparkFiles.get(lexicon_name))
         for texts in batches:
-            for part in text_slices(texts, _SLICE_BYTES):
+            for part in text_slices(texts, _ENCODING_BYTES):
                 fields = {"ids": _encode(rules.value, lexicon, texts[part])}
                 if round_trip:
                     fields["decoded"] = rules.value.decode(fields["ids"])
@@ -160,15 +183,17 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def _load(spark: SparkSession, path: str) -> Broadcast:
     """A tokenizer's size is that of its file, whatever the corpus."""
-    return spark.sparkContext.broadcast(WordBpe(filesystem.read_text(spark, path)))
+    return broadcast(spark, WordBpe(filesystem.read_text(spark, path)))
 
 
 def _publish_lexicon(texts: DataFrame, rules: Broadcast, size: int) -> str:
     """Compile the most frequent words, and return the name under which each executor gets a local copy."""
     spark = texts.sparkSession
-    counts = map_batches(texts, partial(_count_words, rules), "word string, n long").groupBy("word").sum("n")
-    frequent = counts.toDF("word", "n").where("n > 1").orderBy(F.desc("n"), "word").limit(size).toArrow()
-    words = frequent["word"].cast(pa.binary()).to_pylist()
+    counts = texts
+    for count in (_count_stretches, partial(_count_words, rules)):
+        counts = map_batches(counts, count, "text string, n long").groupBy("text").agg(F.sum("n").alias("n"))
+    frequent = counts.where("n > 1").orderBy(F.desc("n"), "text").limit(size).toArrow()
+    words = frequent["text"].cast(pa.binary()).to_pylist()
     name = f"lexicon-{uuid.uuid4().hex}.fst"
     path = f"{scratch_folder(spark, 'lexicon')}/{name}"
     filesystem.write_bytes(spark, path, compile_lexicon((word, rules.value.merge(word)) for word in words))
@@ -176,32 +201,35 @@ def _publish_lexicon(texts: DataFrame, rules: Broadcast, size: int) -> str:
     return name
 
 
-def _split(rules: WordBpe, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words of some texts, the number of the word at each place, and the place where each text starts.
-
-    No word spans a space or a line end, so each distinct stretch between them is cut only once.
-    """
-    stretches = pc.ascii_split_whitespace(texts.fill_null(""))
-    coded = stretches.flatten().dictionary_encode()
-    pieces = pa.array(map(rules.words, coded.dictionary.to_pylist()), pa.list_(pa.string()))
-    words, used = pieces.flatten().dictionary_encode(), coded.indices.to_numpy()
-    counts = pieces.value_lengths().to_numpy()[used]
-    places = words.indices.to_numpy()[ranges(pieces.offsets.to_numpy()[used], counts)]
-    return words.dictionary, places, offsets_of(counts)[stretches.offsets.to_numpy()]
+def _count_stretches(batch: pa.RecordBatch) -> Iterator[Columns]:
+    """No word spans white space, so the stretches between it are counted first, and each is cut only once."""
+    for part in text_slices(batch["text"], _COUNTING_BYTES):
+        stretches, counts = pc.ascii_split_whitespace(batch["text"][part]).flatten().value_counts().flatten()
+        yield {"text": stretches, "n": counts}
 
 
-def _count_words(rules: Broadcast, batch: pa.RecordBatch) -> Iterator[Columns]:
-    for part in text_slices(batch["text"], _SLICE_BYTES):
-        words, places, _ = _split(rules.value, batch["text"][part])
-        yield {"word": words, "n": np.bincount(places, minlength=len(words))}
+def _count_words(rules: Broadcast, stretches: pa.RecordBatch) -> Iterator[Columns]:
+    for part in text_slices(stretches["text"]):
+        words = rules.value.words(stretches["text"][part])
+        yield {"text": words.flatten(), "n": stretches["n"][part].take(words.value_parent_indices())}
 
 
 def _encode(rules: WordBpe, lexicon: Lexicon, texts: pa.Array) -> pa.ListArray:
-    distinct, places, text_starts = _split(rules, texts)
-    words = distinct.cast(pa.binary()).to_pylist()
-    ids, counts = lexicon.look_up(words)
-    starts, unseen = offsets_of(counts)[:-1], np.flatnonzero(counts == 0)
-    merged = pa.array([rules.merge(words[word]) for word in unseen], pa.list_(pa.int32()))
-    starts[unseen], counts[unseen] = len(ids) + merged.offsets.to_numpy()[:-1], merged.value_lengths().to_numpy()
-    ids = np.concatenate([ids, merged.flatten().to_numpy()])
-    return pa.ListArray.from_arrays(offsets_of(counts[places])[text_starts], ids[ranges(starts[places], counts[places])])
+    """Each distinct word is encoded once. Stretches are then put together from words, and texts from stretches."""
+    stretches = pc.ascii_split_whitespace(texts.fill_null(""))
+    coded_stretches = stretches.flatten().dictionary_encode()
+    words = rules.words(coded_stretches.dictionary)
+    coded_words = words.flatten().dictionary_encode()
+
+    distinct = coded_words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    ids, counts = lexicon.look_up(distinct)
+    rows, unseen = np.arange(len(distinct)), np.flatnonzero(counts == 0)
+    rows[unseen] = len(distinct) + np.arange(len(unseen))
+    merged = pa.array([rules.merge(word) for word in distinct[unseen]], pa.list_(pa.int32()))
+    by_word = pa.concat_arrays([pa.ListArray.from_arrays(offsets_of(counts), ids), merged]).take(rows)
+    return _joined(_joined(by_word.take(coded_words.indices), words).take(coded_stretches.indices), stretches)
+
+
+def _joined(parts: pa.ListArray, wholes: pa.ListArray) -> pa.ListArray:
+    """One list for each whole, made of the lists of its parts."""
+    return pa.ListArray.from_arrays(parts.offsets.take(wholes.offsets), parts.values)
