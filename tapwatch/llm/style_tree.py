@@ -14,7 +14,6 @@ like have no importance, and a declared article bounds the search.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,6 +30,7 @@ _SITE = r"xxhash64(lower(regexp_extract(string(url), r'^(?:[^:/?#]*:)?//(?:[^/?#
 _HAS_HOST = r"string(url) RLIKE r'^(?:[^:/?#]*:)?//[^/?#:]'"
 _SITE_OR_PAGE = f"IF({_HAS_HOST}, {_SITE}, xxhash64(string(html)))"
 _PAGE = f"xxhash64({_SITE_OR_PAGE}, string(html))"
+_OUTLINE = "page long, nodes array<long>, styles array<long>, blocks array<struct<node: long, block: long, chars: int>>"
 _ATTENUATION = 0.9
 _LEAST_YARDSTICK = 0.1
 _TEMPLATE_CHARS = 100
@@ -70,14 +70,14 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, min_pages: int =
                 yield pa.array(texts, pa.string())
 
     key, tree = private_name(), private_name()
-    joined = pages.join(known.toDF(key, tree), F.expr(_PAGE) == F.col(key), "left")
+    # The nodes compress so well that Spark, going by the size of their files, would broadcast far too many.
+    joined = pages.join(known.toDF(key, tree).hint("merge"), F.expr(_PAGE) == F.col(key), "left")
     return joined.withColumn("text", pruned(F.expr(_SITE_OR_PAGE), F.expr("string(html)"), tree)).drop(key, tree)
 
 
 def _nodes_by_page(pages: DataFrame, min_pages: int) -> DataFrame:
     """For each distinct page, the nodes of its site's tree that it has."""
-    schema = "page long, nodes array<long>, styles array<long>, blocks array<struct<node: long, block: long, chars: int>>"
-    outlines = stage(map_batches(pages, _outline, schema).dropDuplicates(["page"]))
+    outlines = stage(map_batches(pages, _outline, _OUTLINE).dropDuplicates(["page"]))
     tree = stage(_style_tree(outlines, min_pages))
     places = join_on(outlines.selectExpr("page", "explode(nodes) AS node"), tree, ["node"])
     return places.groupBy("page").agg(F.collect_list(F.struct("node", *Node._fields)).alias("nodes"))
@@ -87,8 +87,9 @@ def _style_tree(outlines: DataFrame, min_pages: int) -> DataFrame:
     """A row per node. Entropies are to the base of the node's number of pages, and so lie between 0 and 1."""
     styles = outlines.selectExpr("inline(arrays_zip(nodes, styles)) AS (node, style)").groupBy("node", "style").count()
     nodes = styles.groupBy("node").agg(*named(pages="sum(count)", n_styles="count(*)", order="sum(count * ln(count))"))
-    blocks = outlines.selectExpr("inline(blocks)").groupBy("node", "block").agg(*named(n="count(*)", chars="sum(chars)"))
-    spreads = blocks.groupBy("node").agg(*named(spread="sum(chars * ln(n)) / sum(chars)"))
+    blocks = outlines.selectExpr("inline(blocks)").groupBy("node", "block")
+    counted = blocks.agg(*named(n="count(*)", chars="sum(chars)"))
+    spreads = counted.groupBy("node").agg(*named(spread="sum(chars * ln(n)) / sum(chars)"))
     return (
         nodes.where(f"pages >= {max(min_pages, 2)}")
         .join(spreads, "node", "left")
@@ -104,10 +105,10 @@ def _style_tree(outlines: DataFrame, min_pages: int) -> DataFrame:
 def _outline(batch: pa.RecordBatch) -> Iterator[Columns]:
     """Each page's nodes with their styles, and its distinct blocks, all as hashes."""
     for part in text_slices(batch["html"]):
-        parse = partial(Page, kinds={})
+        kinds = {}
         found = {"page": batch["page"][part], "nodes": [], "styles": [], "blocks": []}
         for site, markup in zip(batch["site"][part].to_pylist(), batch["html"][part].to_pylist()):
-            page, chars = parse(site, markup or ""), Counter()
+            page, chars = Page(site, markup or "", kinds), Counter()
             for box, block in page.blocks:
                 # Dates and counters do not make a short notice new.
                 wording = DIGITS.sub("0", block) if len(block) <= _TEMPLATE_CHARS else block
@@ -188,10 +189,8 @@ def _without_furniture(boxes: list[Box], chars: dict[Box, int]) -> list[Box]:
     size = _totals(boxes, chars)
     marks = _totals(boxes, {box: 1 for box in boxes if box.has_title or box.is_article})
     whole = boxes[0]
-    furniture = {
-        box for box in boxes if box.is_furniture and not (marks[box] == marks[whole] > 0 and 2 * size[box] > size[whole])
-    }
-    removed = set(_under(boxes, furniture))
+    wrappers = {box for box in boxes if marks[box] == marks[whole] > 0 and 2 * size[box] > size[whole]}
+    removed = set(_under(boxes, {box for box in boxes if box.is_furniture} - wrappers))
     return [box for box in boxes if box not in removed]
 
 
