@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tapwatch.functions.expressions import named
 from tapwatch.operators.relational import join_on
@@ -21,6 +21,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("parent", "component")
 
 
+def forest_roots(edges: DataFrame) -> DataFrame:
+    """``connected_components`` for staged edges that give each ``id`` one smaller ``parent``, by pointer jumping."""
+    while True:
+        jumped = join_on(edges, edges.selectExpr("id AS parent", "parent AS above"), ["parent"], "left")
+        seen = Observation()
+        edges = stage(jumped.observe(seen, *named(jumps="count(above)")).selectExpr("id", "nvl(above, parent) parent"))
+        if edges.isEmpty() or not seen.get["jumps"]:
+            return edges.withColumnRenamed("parent", "component")
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other neighbour."""
     ends = edges.selectExpr("stack(2, id, true, parent, false) AS (node, has_parent)")

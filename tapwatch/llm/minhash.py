@@ -32,13 +32,12 @@ from tapwatch.llm.batches import (
     text_slices,
     unpack,
 )
-from tapwatch.llm.components import connected_components
-from tapwatch.llm.tiles import TILE, TILE_ORDER, TILE_SCHEMA, pairs_in_tiles, tile_buckets
+from tapwatch.llm.components import connected_components, forest_roots
+from tapwatch.llm.tiles import TILE, TILE_ORDER, TILE_SCHEMA, pairs_in_tiles, place_in_tiles
 from tapwatch.llm.words import GOLDEN_RATIO, hash_sequences, hash_words, scramble
 from tapwatch.operators.relational import join_on
 from tapwatch.session import stage, stage_result
 
-_ANY_BAND = -1
 _SHINGLES_PER_SIGNATURE = 500
 
 
@@ -74,6 +73,10 @@ class MinHash:
         """The length of a signature, in batches."""
         return math.ceil(self.bands * self.band_size / self.batch_size)
 
+    def are_similar(self, common: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes, with so many shingles in common, reach the threshold."""
+        return 100 * common >= self.threshold_percent * (size + other_size - common)
+
     def least_matches(self) -> list[int]:
         """After each batch, the fewest equal hashes with which a pair stays in the running.
 
@@ -102,7 +105,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     of their sets reaches the threshold, and the smallest id of each connected group is kept.
 
     A null or blank text has no shingles and no links. A row without an id has no links and no
-    component, and is kept. Rows that share an id are one document, linked through any of their texts.
+    component, and is kept. Repeated rows get the same result. Different texts under one id are linked.
     Texts of any length count whole, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
@@ -132,58 +135,52 @@ def _groups(texts: DataFrame, settings: MinHash) -> DataFrame:
         .groupBy("digest", "n_shingles", "signature")
         .agg(*named(id="min(id)"))
     )
-    components = _link(derive(originals, weight=f"n_shingles + {_SHINGLES_PER_SIGNATURE}"), texts, settings)
-    by_set = originals.join(components, "id", "left").selectExpr("digest", "coalesce(component, id) AS component")
-    return join_on(signed, by_set, ["digest"], "left").selectExpr(
-        "id AS doc_id",
-        "n_shingles",
-        "IF(id IS NULL, NULL, coalesce(component, id)) AS component_id",
-        "coalesce(id = component, true) AS kept",
+    trees, merges = _link(originals, texts, settings)
+    rooted = derive(originals.join(trees, "id", "left"), root="coalesce(component, id)").select("digest", "root")
+    by_set = join_on(rooted, merges.withColumnRenamed("id", "root"), ["root"], "left")
+    grouped = derive(
+        join_on(signed, by_set, ["digest"], "left"), component_id="IF(id IS NULL, NULL, coalesce(component, root, id))"
     )
+    return grouped.selectExpr("id AS doc_id", "n_shingles", "component_id", "id <=> component_id AS kept")
 
 
-def _link(originals: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
-    """The components of the documents that stand for distinct shingle sets."""
+def _link(originals: DataFrame, texts: DataFrame, settings: MinHash) -> tuple[DataFrame, DataFrame]:
+    """The trees that the first sweep makes of the distinct sets, and the components of their roots after the second."""
     width = 2 * settings.band_size
     banded = derive(originals, band=f"explode(sequence(0, {settings.bands - 1}))").selectExpr(
-        "id", "band", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket"
+        "id",
+        "band",
+        f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket",
+        f"n_shingles + {_SHINGLES_PER_SIGNATURE} AS weight",
     )
     shared = banded.groupBy("bucket").agg(*named(pivot="min(id)", size="count(*)")).where("size > 1").drop("size")
     members = stage(join_on(banded, shared, ["bucket"]))
-    involved = originals.join(members.select("id").distinct(), "id").select("id", "weight", "signature")
-    candidates = stage(involved.join(texts, "id"))
-
-    def verified(buckets: DataFrame) -> DataFrame:
-        weighed = stage(buckets.join(candidates.select("id", "weight"), "id"))
-        tiles = join_on(tile_buckets(weighed, settings.block_shingles), candidates.select("id", "signature"), ["id"])
-        schema = f"{TILE_SCHEMA}, id long, component long, partners array<long>"
-        survivors = map_groups(tiles, TILE, partial(_screen, settings), schema, TILE_ORDER)
-        with_texts = join_on(survivors, candidates.select("id", "text"), ["id"])
-        return map_groups(with_texts, TILE, partial(_confirm, settings), "id long, peer long")
-
-    stars = connected_components(verified(_likeliest_partners(members)))
-    return connected_components(verified(_unconnected(members, stars)).union(stars))
-
-
-def _likeliest_partners(members: DataFrame) -> DataFrame:
-    """New buckets, in which each document meets only the one that leads most of its buckets."""
-    led = members.where("id != pivot").groupBy("id", "pivot").count()
-    chosen = led.groupBy("id").agg(*named(bucket="min_by(pivot, struct(-count, pivot))"))
-    ends = chosen.selectExpr("bucket", "explode(array(id, bucket)) AS id").distinct()
-    return derive(ends, band=str(_ANY_BAND), component="id", settled="id != bucket")
-
-
-def _unconnected(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The buckets that span several components. In each, the largest component is settled."""
-    placed = derive(members.join(components, "id", "left"), component="coalesce(component, id)").drop("pivot")
-    mixed = (
+    # A document's likeliest partner is the one that leads most of its buckets.
+    partners = members.groupBy("id").agg(*named(parent="mode(nullif(pivot, id), true)"))
+    candidates = stage(partners.join(originals.select("id", "signature"), "id").join(texts, "id").distinct())
+
+    parents = candidates.selectExpr("id AS parent", "signature AS parent_signature", "text AS parent_text")
+    edges = map_batches(join_on(candidates, parents, ["parent"]), partial(_try_parents, settings), "id long, peer long")
+    trees = forest_roots(stage(edges.groupBy("id").agg(*named(parent="min(peer)"))))
+
+    tiles = place_in_tiles(_unconnected(members.drop("pivot"), trees), settings.block_shingles)
+    with_signatures = join_on(tiles, candidates.select("id", "signature"), ["id"])
+    schema = f"{TILE_SCHEMA}, id long, component long, partners array<long>"
+    survivors = map_groups(with_signatures, TILE, partial(_screen, settings), schema, TILE_ORDER)
+    with_texts = join_on(survivors, candidates.select("id", "text"), ["id"])
+    return trees, connected_components(map_groups(with_texts, TILE, partial(_confirm, settings), "id long, peer long"))
+
+
+def _unconnected(members: DataFrame, trees: DataFrame) -> DataFrame:
+    """The members of the buckets that span several trees. In each, the heaviest tree is settled."""
+    placed = derive(members.join(trees, "id", "left"), component="coalesce(component, id)")
+    loads = (
         placed.groupBy("bucket", "component")
-        .count()
+        .agg(*named(load="sum(weight)"))
         .groupBy("bucket")
-        .agg(*named(largest="max_by(component, struct(count, component))", parts="count(*)"))
-        .where("parts > 1")
+        .agg(*named(heaviest="max(struct(load, component)).component", total="sum(load)", open="sum(load) - max(load)"))
     )
-    return derive(join_on(placed, mixed, ["bucket"]), settled="component = largest").drop("largest", "parts")
+    return derive(join_on(placed, loads.where("open > 0"), ["bucket"]), settled="component = heaviest").drop("heaviest")
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -236,6 +233,20 @@ def plausible_pairs(
     return left, right
 
 
+def _try_parents(settings: MinHash, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """The documents that are near duplicates of their likeliest partner."""
+    signatures = np.concatenate([unpack(batch[name], np.uint16) for name in ("signature", "parent_signature")])
+    rows = np.arange(len(batch))
+    survivors = batch.take(plausible_pairs(signatures, rows, rows + len(batch), settings.least_matches())[0])
+    for part in text_slices(survivors["text"]):
+        sets = (shingle_sets(survivors[name][part], settings.shingle_words) for name in ("text", "parent_text"))
+        sizes = [
+            (len(np.intersect1d(one, other, assume_unique=True)), len(one), len(other)) for one, other in zip(*sets)
+        ]
+        confirmed = survivors[part].filter(settings.are_similar(*np.transpose(sizes)))
+        yield {"id": confirmed["id"], "peer": confirmed["parent"]}
+
+
 def _screen(settings: MinHash, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
     """The members of each tile that are in a surviving pair, each pair listed at one of its ends."""
     ids, bands, components = numbers(batch, "id", "band", "component")
@@ -253,7 +264,7 @@ def _screen(settings: MinHash, batch: pa.RecordBatch, bounds: np.ndarray) -> Ite
         apart = components[left] != components[right]
         left, right = plausible_pairs(signatures, left[apart], right[apart], least_matches)
         # A pair that shares several bands is confirmed only in the first of them.
-        here = (bands[left] == _ANY_BAND) | ((keys[left] == keys[right]).argmax(axis=1) == bands[left])
+        here = (keys[left] == keys[right]).argmax(axis=1) == bands[left]
         left, right = left[here], right[here]
         asks[left], is_asked[right] = True, True
         yield listed(*np.unique(left, return_counts=True), ids[right])
@@ -267,7 +278,7 @@ def _confirm(settings: MinHash, batch: pa.RecordBatch, bounds: np.ndarray) -> It
 
 
 def _spanning_links(tile: pa.RecordBatch, settings: MinHash) -> Iterator[tuple[int, int]]:
-    """Links, confirmed on full sets, that connect all that the tile's surviving pairs connect."""
+    """Links between roots, confirmed on full sets, that connect all that the tile's surviving pairs connect."""
     ids, groups = numbers(tile, "id", "component")
     texts = tile["text"]
     sets = [found for part in text_slices(texts) for found in shingle_sets(texts[part], settings.shingle_words)]
@@ -282,7 +293,7 @@ def _spanning_links(tile: pa.RecordBatch, settings: MinHash) -> Iterator[tuple[i
         hits = is_own[np.concatenate([sets[other] for other in others])]
         is_own[sets[row]] = False
         common = np.add.reduceat(hits, offsets_of(sizes[others])[:-1])
-        similar = others[100 * common >= settings.threshold_percent * (sizes[row] + sizes[others] - common)]
-        joined, firsts = np.unique(groups[similar], return_index=True)
-        yield from ((ids[row], peer) for peer in ids[similar[firsts]])
+        similar = others[settings.are_similar(common, sizes[row], sizes[others])]
+        joined = np.unique(groups[similar])
+        yield from ((groups[row], root) for root in joined)
         groups = np.where(np.isin(groups, joined), groups[row], groups)

@@ -30,19 +30,24 @@ def tile_buckets(members: DataFrame, capacity: int) -> DataFrame:
     loads = members.groupBy("bucket").agg(
         *named(size="count(*)", total="sum(weight)", open="sum(IF(settled, 0, weight))")
     )
-    blocks = loads.where("size > 1 AND open > 0").selectExpr(
-        "bucket",
-        f"ceil(open / {capacity}) AS open_blocks",
-        f"IF(total > {capacity}, ceil((total - open) / {capacity}), 0) AS settled_blocks",
+    return place_in_tiles(join_on(members, loads.where("size > 1 AND open > 0").drop("size"), ["bucket"]), capacity)
+
+
+def place_in_tiles(members: DataFrame, capacity: int) -> DataFrame:
+    """``tile_buckets`` for members that know their bucket's ``total`` weight, and the part of it that is ``open``."""
+    divided = derive(
+        members,
+        open_blocks=f"ceil(open / {capacity})",
+        settled_blocks=f"IF(total > {capacity}, ceil((total - open) / {capacity}), 0)",
     )
     placed = derive(
-        join_on(members, blocks, ["bucket"]),
+        divided,
         block="""IF(settled AND settled_blocks > 0,
                     open_blocks + pmod(xxhash64(id), settled_blocks), pmod(xxhash64(id), open_blocks))""",
     )
     paired = derive(placed, other="explode(sequence(0L, open_blocks + IF(settled, 0, settled_blocks) - 1))")
     tiled = derive(paired, low="least(block, other)", high="greatest(block, other)")
-    return tiled.drop("other", "open_blocks", "settled_blocks", "weight")
+    return tiled.drop("other", "open_blocks", "settled_blocks", "weight", "total", "open")
 
 
 def pairs_in_tiles(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
