@@ -96,10 +96,10 @@ def _recurring_lines(texts: DataFrame, tree: TemplateTree, keep_one: bool) -> Da
     """Per distinct text that has any, the lines to drop."""
     schema = "doc binary, line_no int, leaf long, id long, size int, tokens binary"
     lines = stage(map_batches(texts, partial(_parse, tree), schema))
-    followers = stage(_followers(lines.where("tokens IS NOT NULL").drop("doc", "line_no"), tree))
+    followers = _followers(lines.where("tokens IS NOT NULL").drop("doc", "line_no"), tree)
 
     led = join_on(lines.select("doc", "line_no", "id", "size"), followers.drop("fields"), ["id"], "left")
-    uses = led.selectExpr("doc", "line_no", "size", "coalesce(leader, id) AS leader").distinct()
+    uses = led.selectExpr("doc", "line_no", "size", "coalesce(leader, id) AS leader")
     enough = f"IF(size <= {tree.short_tokens}, {tree.min_documents_if_short}, {tree.min_documents})"
     variable = followers.selectExpr("leader", "explode(fields) AS field")
     templates = stage(
@@ -111,7 +111,7 @@ def _recurring_lines(texts: DataFrame, tree: TemplateTree, keep_one: bool) -> Da
     doomed = join_on(uses, templates.drop("size"), ["leader"])
     if keep_one:
         doomed = doomed.where("xxhash64(doc) != keeper")
-    return doomed.groupBy("doc").agg(*named(drops="sort_array(collect_list(struct(line_no, n_documents, fields)))"))
+    return doomed.groupBy("doc").agg(*named(drops="sort_array(collect_set(struct(line_no, n_documents, fields)))"))
 
 
 def _followers(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -125,27 +125,32 @@ def _followers(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     crowded = stage(loads.where("blocks > 1"))
 
     def match(tiles: DataFrame) -> DataFrame:
-        rows = tiles.select(*TILE, "size", "id", "tokens")
-        return map_groups(rows, [*TILE, "size"], partial(_match, tree), "id long, leader long, fields array<int>", ["id"])
+        rows = tiles.select(*TILE, "size", "id", "tokens", "may_lead")
+        result = "id long, leader long, fields array<int>"
+        return map_groups(rows, [*TILE, "size"], partial(_match, tree), result, ["id"])
 
-    found = match(derive(join_on(lines, crowded, ["leaf"], "left_anti"), bucket="leaf", low="0", high="0"))
     if crowded.isEmpty():
+        return stage(match(derive(lines, bucket="leaf", low="0", high="0", may_lead="true")))
+    in_range = "least(floor((id / pow(2, 64) + 0.5) * blocks), blocks - 1)"
+    crowd = derive(join_on(lines, crowded, ["leaf"]).distinct(), block=in_range)
+    ranged = crowd.unionByName(derive(join_on(lines, crowded, ["leaf"], "left_anti"), blocks="1L", block="0L"))
+    tiles = derive(ranged, high="explode(IF(block = 0, sequence(0L, blocks - 1), array(block)))")
+    found = stage(match(derive(tiles, bucket="leaf", low="0", may_lead="block = 0")).distinct())
+    unsettled = found.where("leader IS NULL").selectExpr("id", "false AS settled")
+    if unsettled.isEmpty():
         return found
-    crowd = stage(join_on(lines, crowded, ["leaf"]).distinct())
-    ranged = derive(crowd, block="least(floor((id / pow(2, 64) + 0.5) * blocks), blocks - 1)")
-    tiles = derive(ranged, high="explode(IF(block = 0, sequence(0, blocks - 1), array(block)))")
-    heads = ranged.where("block = 0").selectExpr("id AS leader")
-    early = stage(join_on(match(derive(tiles, bucket="leaf", low="0")), heads, ["leader"], "left_semi").distinct())
-    marked = derive(ranged.join(early, "id", "left"), settled="block = 0 OR leader IS NOT NULL")
-    late = match(join_on(_segment_tiles(marked, tree), crowd.select("id", "size", "tokens"), ["id"]))
-    best = early.union(late).groupBy("id").agg(*named(first="min(struct(leader, fields))"))
-    return found.union(best.select("id", "first.*"))
+    segments = _segment_tiles(crowd.join(unsettled, "id", "left").fillna(True, "settled"), tree)
+    late = match(derive(join_on(segments, crowd.select("id", "size", "tokens"), ["id"]), may_lead="true"))
+    best = found.where("leader IS NOT NULL").union(late).groupBy("id").agg(*named(first="min(struct(leader, fields))"))
+    return stage(best.select("id", "first.*"))
 
 
 def _segment_tiles(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Tiles in which all similar lines meet: lines that differ in d tokens agree in one of d + 1 segments."""
     lead = tree.leading_tokens
-    divided = derive(lines.where(f"size > {lead}"), parts=f"(size - {lead}) * {100 - tree.similarity_percent}L DIV 100 + 1")
+    divided = derive(
+        lines.where(f"size > {lead}"), parts=f"(size - {lead}) * {100 - tree.similarity_percent}L DIV 100 + 1"
+    )
     start, end = (f"int({lead} + {part} * (size - {lead}) DIV parts)" for part in ("part", "(part + 1)"))
     key = f"xxhash64(leaf, part, substring(tokens, 2 * {start} + 1, 2 * ({end} - {start})))"
     segments = derive(divided, bucket=f"explode(transform(sequence(0, parts - 1), part -> {key}))")
@@ -187,10 +192,10 @@ def _parse(tree: TemplateTree, batch: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def _match(tree: TemplateTree, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-    """In each tile, the first similar line of every line that has one before it."""
-    all_ids, sizes = numbers(batch, "id", "size")
+    """In each tile, every line's first similar line, unless that is itself. It is null if that one may not lead."""
+    all_ids, sizes, may_lead = numbers(batch, "id", "size", "may_lead")
     packed, found = batch["tokens"].to_pylist(), {"id": [], "leader": [], "fields": []}
-    varied = all_ids[bounds[:-1]] != all_ids[bounds[1:] - 1]
+    varied = (all_ids[bounds[:-1]] != all_ids[bounds[1:] - 1]) | ~may_lead[bounds[:-1]]
     for start, end in zip(bounds[:-1][varied].tolist(), bounds[1:][varied].tolist()):
         ids, size = all_ids[start:end], int(sizes[start])
         tokens = np.frombuffer(b"".join(packed[start:end]), np.uint16).reshape(-1, size)
@@ -199,8 +204,9 @@ def _match(tree: TemplateTree, batch: pa.RecordBatch, bounds: np.ndarray) -> Ite
         for first in range(0, len(ids), step):
             differs = tokens[first : first + step, None] != tokens[: first + step]
             leaders = (differs.sum(axis=2) <= slack).argmax(axis=1)
-            for row in np.flatnonzero(ids[leaders] != ids[first : first + step]):
+            is_led = may_lead[start + leaders]
+            for row in np.flatnonzero((ids[leaders] != ids[first : first + step]) | ~is_led):
                 found["id"].append(ids[first + row])
-                found["leader"].append(ids[leaders[row]])
+                found["leader"].append(ids[leaders[row]] if is_led[row] else None)
                 found["fields"].append(np.flatnonzero(differs[row, leaders[row]]).tolist())
     yield found
