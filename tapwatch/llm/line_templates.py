@@ -197,14 +197,16 @@ def _match(tree: TemplateTree, batch: pa.RecordBatch, bounds: np.ndarray) -> Ite
     packed, found = batch["tokens"].to_pylist(), {"id": [], "leader": [], "fields": []}
     varied = (all_ids[bounds[:-1]] != all_ids[bounds[1:] - 1]) | ~may_lead[bounds[:-1]]
     for start, end in zip(bounds[:-1][varied].tolist(), bounds[1:][varied].tolist()):
-        ids, size = all_ids[start:end], int(sizes[start])
-        tokens = np.frombuffer(b"".join(packed[start:end]), np.uint16).reshape(-1, size)
+        # A line arrives once from every batch that holds it.
+        rows = list(dict(zip(all_ids[start:end].tolist(), range(start, end))).values())
+        ids, size = all_ids[rows], int(sizes[start])
+        tokens = np.frombuffer(b"".join([packed[row] for row in rows]), np.uint16).reshape(-1, size)
         slack = (size - tree.leading_tokens) * (100 - tree.similarity_percent) // 100
         step = max(_COMPARISONS_AT_ONCE // tokens.size, 1)
         for first in range(0, len(ids), step):
             differs = tokens[first : first + step, None] != tokens[: first + step]
             leaders = (differs.sum(axis=2) <= slack).argmax(axis=1)
-            is_led = may_lead[start + leaders]
+            is_led = may_lead[rows][leaders]
             for row in np.flatnonzero((ids[leaders] != ids[first : first + step]) | ~is_led):
                 found["id"].append(ids[first + row])
                 found["leader"].append(ids[leaders[row]] if is_led[row] else None)
