@@ -1,7 +1,11 @@
-"""Minimum-cost maximum flow on a small network, by successive shortest paths."""
+"""Minimum-cost maximum flow by the primal-dual method.
+
+Each phase finds the distances from the origin and then fills all shortest paths at once. So the number
+of phases depends on how many different lengths a path can have, and not on how many paths there are.
+"""
 
 import math
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
 
 Arc = tuple[Hashable, Hashable, int, int]
@@ -9,28 +13,56 @@ Arc = tuple[Hashable, Hashable, int, int]
 
 def min_cost_flow(arcs: Sequence[Arc], origin: Hashable, sink: Hashable) -> list[int]:
     """The flow on each ``(tail, head, capacity, cost)`` in the cheapest of the largest flows from origin to sink."""
-    # Residual arcs come in pairs: each even one is followed by its reverse.
-    heads = [node for tail, head, _, _ in arcs for node in (head, tail)]
-    room = [value for _, _, capacity, _ in arcs for value in (capacity, 0)]
-    costs = [value for _, _, _, cost in arcs for value in (cost, -cost)]
-    leaving = defaultdict(list)
-    for arc in range(len(heads)):
-        leaving[heads[arc ^ 1]].append(arc)
-
-    while True:
-        distance, entered_by, queue = {origin: 0}, {}, deque([origin])
-        while queue:
-            tail = queue.popleft()
-            for arc in leaving[tail]:
-                if room[arc] and distance[tail] + costs[arc] < distance.get(heads[arc], math.inf):
-                    distance[heads[arc]], entered_by[heads[arc]] = distance[tail] + costs[arc], arc
-                    queue.append(heads[arc])
-        if sink not in entered_by:
-            return room[1::2]
-        path = [entered_by[sink]]
-        while heads[path[-1] ^ 1] != origin:
-            path.append(entered_by[heads[path[-1] ^ 1]])
-        amount = min(room[arc] for arc in path)
-        for arc in path:
-            room[arc] -= amount
-            room[arc ^ 1] += amount
+    network = _Residual(arcs)
+    while sink in (distance := network.distances(origin)):
+        network.fill_shortest_paths(origin, sink, distance)
+    return network.room[1::2]
+
+
+class _Residual:
+    """What a flow leaves of a network. Arcs come in pairs: each even one is followed by its reverse."""
+
+    def __init__(self, arcs: Sequence[Arc]):
+        self.heads = [node for tail, head, _, _ in arcs for node in (head, tail)]
+        self.room = [value for _, _, capacity, _ in arcs for value in (capacity, 0)]
+        # Of equally cheap paths the one with fewer arcs is shorter, so shortest paths form no cycle.
+        self.lengths = [value * len(self.heads) + 1 for _, _, _, cost in arcs for value in (cost, -cost)]
+        self.leaving = defaultdict(list)
+        for arc in range(len(self.heads)):
+            self.leaving[self.heads[arc ^ 1]].append(arc)
+
+    def distances(self, origin: Hashable) -> dict[Hashable, int]:
+        """The length of the shortest path to every node that can be reached."""
+        heads, room, lengths = self.heads, self.room, self.lengths
+        distance, nearer = {origin: 0}, {origin: None}
+        while nearer:
+            tails, nearer = nearer, {}
+            for tail in tails:
+                so_far = distance[tail]
+                for arc in self.leaving[tail]:
+                    if room[arc] and so_far + lengths[arc] < distance.get(heads[arc], math.inf):
+                        distance[heads[arc]], nearer[heads[arc]] = so_far + lengths[arc], None
+        return distance
+
+    def fill_shortest_paths(self, origin: Hashable, sink: Hashable, distance: dict[Hashable, int]) -> None:
+        """Send flow until every shortest path has a full arc. An arc that is full or leads nowhere is tried once."""
+        heads, room, lengths = self.heads, self.room, self.lengths
+        onward = {
+            tail: [arc for arc in self.leaving[tail] if room[arc] and so_far + lengths[arc] == distance[heads[arc]]]
+            for tail, so_far in distance.items()
+        }
+        path = []
+        while onward[origin]:
+            node = heads[path[-1]] if path else origin
+            if node == sink:
+                amount = min(room[arc] for arc in path)
+                for arc in path:
+                    room[arc] -= amount
+                    room[arc ^ 1] += amount
+                path.clear()
+            elif not onward[node]:
+                onward[heads[path.pop() ^ 1]].pop()
+            elif room[onward[node][-1]]:
+                path.append(onward[node][-1])
+            else:
+                onward[node].pop()

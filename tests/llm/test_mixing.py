@@ -24,6 +24,35 @@ def test_the_flow_is_the_cheapest_assignment():
     assert sum(flow * arc[3] for flow, arc in zip(min_cost_flow(arcs, "in", "out"), arcs)) == best
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_the_flow_is_the_cheapest_of_the_largest_in_any_small_network(seed):
+    draw = random.Random(seed)
+    arcs = [(*draw.sample(range(4), 2), draw.randrange(3), draw.randrange(4)) for _ in range(9)]
+
+    def gain(flows, node):
+        return sum(flow * ((head == node) - (tail == node)) for flow, (tail, head, _, _) in zip(flows, arcs))
+
+    def merit(flows):
+        return gain(flows, 3), -sum(flow * arc[3] for flow, arc in zip(flows, arcs))
+
+    every = itertools.product(*(range(arc[2] + 1) for arc in arcs))
+    feasible = [flows for flows in every if gain(flows, 1) == gain(flows, 2) == 0]
+    found = tuple(min_cost_flow(arcs, 0, 3))
+    assert found in feasible and merit(found) == max(map(merit, feasible))
+
+
+def test_thousands_of_overlapping_patterns_are_routed():
+    draw, sources = random.Random(0), "abcdefghijkl"
+    patterns = [pattern for size in range(1, 13) for pattern in itertools.combinations(sources, size)]
+    capacities = {pattern: draw.randrange(1, 10**9) for pattern in patterns}
+    quotas = {source: sum(capacities.values()) * (1 + place % 3) // 16 for place, source in enumerate(sources)}
+    routes, served = route_words(capacities, quotas, 2), Counter()
+    for pattern, given in routes.items():
+        assert set(given) <= set(pattern) and sum(given.values()) <= 2 * capacities[pattern]
+        served.update(given)
+    assert served == quotas
+
+
 def test_what_a_small_source_cannot_take_is_shared_again_and_again():
     sizes, weights = {"a": 10, "b": 100, "c": 1_000, None: 0, "e": 5}, {"a": 3, "b": 1, "c": 2, None: 3}
     assert capped_targets(sizes, weights, Fraction(1_000), 2) == {"a": 20, "b": 200, "c": 780, None: 0, "e": 0}
