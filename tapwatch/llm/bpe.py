@@ -41,6 +41,7 @@ _SPLITTERS = [
 _BEYOND_LATIN = r"[^\x00-\x{024F}\x{2010}-\x{2027}]"
 _ENCODING_BYTES = 4 << 20
 _COUNTING_BYTES = 16 << 20
+_LEXICON_WORD_BYTES = 32
 
 
 def _byte_symbols() -> list[str]:
@@ -144,7 +145,7 @@ def encode(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 200_000, r
     """Add ``ids``, the tokens of ``text``, and with ``round_trip`` also ``decoded``, as ``decode`` would.
 
     The ids are those of the tokenizers library without added special tokens, truncation or padding.
-    The lexicon holds at most ``lexicon_words`` words; its size affects only the speed.
+    The lexicon holds at most ``lexicon_words`` words of up to 32 bytes; its size affects only the speed.
 
     A null or blank text has no ids, and texts and words of any length are encoded whole. Each row is handled
     on its own, so repeated rows stay repeated and no rows give no rows. Other columns pass through, null
@@ -170,7 +171,9 @@ def encode(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 200_000, r
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``: the tokens of ``ids``, special ones included, joined by spaces.
 
-    Null lists give an empty text, and null or unknown ids are skipped. Other columns pass through.
+    A null or empty list gives an empty text, null or unknown ids are skipped, and a list of any length is
+    decoded whole. Repeated rows stay repeated and no rows give no rows. Other columns pass through, null
+    or not; one named ``decoded`` is replaced.
     """
     rules = _load(rows.sparkSession, tokenizer_path)
 
@@ -187,12 +190,16 @@ def _load(spark: SparkSession, path: str) -> Broadcast:
 
 
 def _publish_lexicon(texts: DataFrame, rules: Broadcast, size: int) -> str:
-    """Compile the most frequent words, and return the name under which each executor gets a local copy."""
+    """Compile the most frequent short words, and return the name under which each executor gets a local copy.
+
+    A word can be as long as a text, so only a limit on both number and length bounds what is fetched.
+    """
     spark = texts.sparkSession
     counts = texts
     for count in (_count_stretches, partial(_count_words, rules)):
         counts = map_batches(counts, count, "text string, n long").groupBy("text").agg(F.sum("n").alias("n"))
-    frequent = counts.where("n > 1").orderBy(F.desc("n"), "text").limit(size).toArrow()
+    repeated = counts.where(f"n > 1 AND octet_length(text) <= {_LEXICON_WORD_BYTES}")
+    frequent = repeated.orderBy(F.desc("n"), "text").limit(size).toArrow()
     words = frequent["text"].cast(pa.binary()).to_pylist()
     name = f"lexicon-{uuid.uuid4().hex}.fst"
     path = f"{scratch_folder(spark, 'lexicon')}/{name}"

@@ -67,6 +67,20 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, path, library, le
         )
 
 
+def test_long_repeated_words_are_encoded_but_kept_out_of_the_lexicon(spark, path, library, monkeypatch):
+    compiled = {}
+
+    def recording(entries):
+        compiled.update(entries)
+        return compile_lexicon(compiled.items())
+
+    monkeypatch.setattr(bpe, "compile_lexicon", recording)
+    text = f"short {'x' * 32} {'x' * 33} {'漢字' * 2_000}"
+    found = bpe.encode(documents(spark, [(1, text), (2, text)]), path)
+    assert values(found, "ids") == [library.encode(text, add_special_tokens=False).ids] * 2
+    assert set(compiled) == {b"short", b"x" * 32}
+
+
 def test_decoding_skips_what_is_no_token(spark, path):
     given = small_table(spark, [[None], [[]], [[518, None, -1, 10**6, 49_407]]], {"ids": "array<int>"})
     assert values(bpe.decode(given, path), "decoded") == ["", "", "the</w> <|endoftext|>"]
