@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
+from html.parser import HTMLParser
 from itertools import combinations
 
 import numpy as np
@@ -86,6 +87,49 @@ def phrase_places(text, phrases):
     ]
 
 
+def recurring_lines(texts):
+    """Each text's numbers of the lines that are similar to a line of enough distinct texts, by comparing all pairs."""
+
+    def tokens(line):
+        words = WORD.findall(line)
+        masked = [None if re.search("[0-9]", word) else word for word in words]
+        return masked if any(masked) else words
+
+    def similar(one, other):
+        agreeing = sum(a == b for a, b in zip(one[2:], other[2:]))
+        return len(one) == len(other) and one[:2] == other[:2] and 2 * agreeing >= len(one[2:])
+
+    def recurs(line):
+        holders = sum(any(similar(line, other) for other in others) for others in lines.values())
+        return holders >= (20 if len(line) <= 3 else 3)
+
+    lines = {text: [tokens(line) for line in text.split("\n")] for text in texts}
+    return {text: [number for number, line in enumerate(own) if line and recurs(line)] for text, own in lines.items()}
+
+
+class _Blocks(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.blocks = [""]
+
+    def handle_starttag(self, tag, attributes):
+        if tag in ("p", "h1"):
+            self.blocks.append("")
+        elif tag == "br":
+            self.blocks[-1] += " "
+
+    def handle_data(self, data):
+        self.blocks[-1] += data
+
+
+def article_text(markup):
+    """The headings and paragraphs of a page's one article element, read with Python's own parser."""
+    parser = _Blocks()
+    parser.feed((markup or "").partition("<article>")[2].partition("</article>")[0])
+    parser.close()
+    return "\n\n".join(" ".join(block.split()) for block in parser.blocks if block.strip())
+
+
 def edited(words, changes, random):
     """The words as a text, with some of them replaced by new ones."""
     copy = list(words)

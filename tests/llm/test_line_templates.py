@@ -5,7 +5,7 @@ import pytest
 
 from tapwatch.llm.line_templates import TemplateTree, drop_recurring_lines
 from tests.compare import records, values
-from tests.llm.brute_force import made_up_words
+from tests.llm.brute_force import made_up_words, recurring_lines
 from tests.llm.builders import documents
 
 
@@ -29,6 +29,27 @@ def test_templates_are_generalised_and_only_recurring_ones_dropped(spark):
         assert row["dropped"] == [{"line_no": 1, "template": "Posted by <*> on <*> in the forum", "n_documents": 4}]
 
 
+def test_the_dropped_lines_are_those_that_comparing_all_pairs_finds(spark):
+    random = np.random.default_rng(2)
+    forms = [made_up_words(size, random) for size in (1, 3, 2, 3, 4, 4, 6, 9, 15, 60, *random.integers(4, 20, 50))]
+    chances = 1 / np.arange(1, len(forms) + 1)
+
+    def filled(form):
+        name = made_up_words(1, random) if len(form) > 3 else form[2:3]
+        return " ".join([*form[:2], *name, *form[3:], *[f"#{random.integers(99)}"] * (len(form) > 5)])
+
+    def text():
+        lines = [filled(forms[pick]) for pick in random.choice(len(forms), 4, p=chances / chances.sum())]
+        return "\n".join(random.permutation([*lines, "", " ".join(made_up_words(12, random))]))
+
+    texts = [text() for _ in range(70)]
+    expected = recurring_lines(texts)
+    assert 100 < sum(map(len, expected.values())) < 4 * len(texts)
+    rows = list(enumerate(texts + texts[:10]))
+    found = values(drop_recurring_lines(documents(spark, rows)), "doc_id", "dropped.line_no")
+    assert found == [(own, expected[text]) for own, text in rows]
+
+
 def test_one_text_can_keep_a_recurring_line(spark):
     rows = [(n, f"own{'x' * n}\nall of them end in this line") for n in range(4)]
     assert values(drop_recurring_lines(documents(spark, rows), keep_one=True), "size(dropped)") == [0, 1, 1, 1]

@@ -1,14 +1,15 @@
-"""Main-text extraction. All sites and pages are made up for the test."""
+"""Main-text extraction. The sites and pages of the small cases are made up for the test."""
 
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from tapwatch.llm import queries
 from tapwatch.llm.dom import Page
 from tapwatch.llm.style_tree import Node, extract_main_text, main_text
-from tests.compare import values
-from tests.llm.brute_force import made_up_words
+from tests.compare import read_table, values
+from tests.llm.brute_force import article_text, made_up_words
 from tests.llm.builders import pages
 
 ALONE = {
@@ -72,5 +73,11 @@ def test_what_a_site_repeats_is_removed_without_any_hint_in_the_markup(spark):
     ) == sorted(((r[0], r[3], "extra") for r in rows), key=str)
 
 
+def test_the_articles_of_the_corpus(spark, data_dir):
+    articles = [(row["page_id"], article_text(row["html"])) for row in read_table(data_dir, "pages").to_pylist()]
+    found = values(queries.page_texts(spark, data_dir), "page_id", "text", "n_chars")
+    assert found == sorted((own, text, len(text)) for own, text in articles)
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
