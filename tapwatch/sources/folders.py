@@ -1,7 +1,9 @@
 """Folders of raw files as DataFrames: their listing, their numbered lines and tags in their paths."""
 
+import io
 import itertools
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,6 +22,9 @@ _ENTRY_DDL = "path string, is_folder boolean, size bigint, modified_at timestamp
 _ENTRIES_PER_PAGE = 10_000
 # Names of the markers, checksums and unfinished files that writers leave beside their data.
 _BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|\..*\.crc|\.partial-.*|.*\._COPYING_", re.DOTALL)
+# The paths of CSV files that Spark's readers pass over, since a name starts with a dot or an underscore.
+_HIDDEN_CSV = r"(?is)(?:^|/)(?:\.|_(?![^/]*=)).*\.csv\z"
+_LINE = pa.schema({"path": pa.string(), "line_no": pa.int64(), "line": pa.binary()})
 
 
 def path_tag(name: str) -> str:
@@ -77,7 +82,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of a text file, or of all files below a folder: ``path``, ``line_no`` from 1, ``line``.
 
     Large files are read in splits. A line's number is its place in its split plus the line counts
-    of the file's earlier splits, so no task reads a whole file.
+    of the file's earlier splits, so no task holds a whole file. Names that start with a dot or an
+    underscore are left out, unless they lead to a ``.csv`` file.
     """
     text = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(location)
     placed = text.select(
@@ -92,4 +98,26 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     splits = lines.groupBy("path", "split_start").agg(*named(last_place="max(place)", line_count="count(*)"))
     lines_so_far = F.sum("line_count").over(Window.partitionBy("path").orderBy("split_start"))
     offsets = splits.select("path", "split_start", (lines_so_far - F.col("last_place")).alias("offset"))
-    return lines.join(offsets, ["path", "split_start"]).selectExpr("path", "place + offset AS line_no", "line")
+    numbered = lines.join(offsets, ["path", "split_start"]).selectExpr("path", "place + offset AS line_no", "line")
+    if filesystem.count_files(spark, location) <= len(text.inputFiles()):
+        return numbered
+    return numbered.union(_streamed_lines(list_files(spark, location, f"path RLIKE r'{_HIDDEN_CSV}'")))
+
+
+def _streamed_lines(files: DataFrame) -> DataFrame:
+    """``read_lines`` for listed files, each of which one task reads page by page."""
+
+    def lines_of(uri: str) -> Iterator[tuple]:
+        system, path = filesystem.in_task(uri)
+        with io.BufferedReader(system.open_input_stream(path)) as stream:
+            for number, line in enumerate(stream, 1):
+                content = line.removeprefix(BOM_UTF8) if number == 1 else line
+                yield uri, number, content.removesuffix(b"\n").removesuffix(b"\r")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (line for batch in batches for uri in batch["uri"].to_pylist() for line in lines_of(uri))
+        for page in itertools.batched(lines, _ENTRIES_PER_PAGE):
+            yield pa.record_batch(list(zip(*page)), _LINE)
+
+    shared_out = files.select("uri").repartition(files.sparkSession.sparkContext.defaultParallelism, "uri")
+    return derive(stage(shared_out.mapInArrow(read, "path string, line_no bigint, line binary")), line="string(line)")

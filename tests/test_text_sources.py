@@ -132,6 +132,16 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
     )
 
 
+def test_csv_files_are_read_once_whatever_their_names_start_with(spark, tmp_path):
+    names = ["plain.csv", "_lab.csv", ".lab.CSV", "_site/a b.csv", "_tag=1/_id=2.csv"]
+    for name in (*names, "_SUCCESS", ".DS_Store", "_temporary/part.csv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(f"\ufeff{name}\r\n\nlast é".encode())
+    expected = [line for name in names for line in ((1, name), (2, ""), (3, "last é"))]
+    assert sorted(values(read_lines(spark, str(tmp_path)), "line_no", "line")) == sorted(expected)
+    assert values(read_lines(spark, str(tmp_path / "_lab.csv")), "line_no", "line") == expected[3:6]
+
+
 def test_an_exported_baseline_can_be_read_as_a_baseline(spark, small_data_dir, out):
     exported = features.export_labelled_features(spark, small_data_dir, out)
     for path in Path(out, "labelled_features").glob("*.csv"):
