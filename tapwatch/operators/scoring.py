@@ -4,6 +4,7 @@ The multiclass model names the likeliest known threat. The binary model only tel
 normal traffic, which lets it catch attacks that have no class yet.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,17 +12,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapwatch.functions.expressions import derive, once, text_array
+from tapwatch.functions.expressions import derive, named, once, text_array
 from tapwatch.functions.vectors import from_matrix, to_matrix
 from tapwatch.operators.encoding import with_indicators
 from tapwatch.operators.relational import collect_bounded
 from tapwatch.operators.scaling import Bounds, scale_frozen, scale_per_group
-from tapwatch.schemas import NUMBERS
+from tapwatch.schemas import NUMBERS, WINDOW_KEY
 from tapwatch.settings import DEFAULTS, HARMLESS, Settings
 from tapwatch.sources.models import Model, ModelError
 
+log = logging.getLogger(__name__)
+
 MODEL_NAMES = ("multiclass", "binary")
 MAX_CLASSES = 10_000
+_IS_SILENT = "(all_packets_count <=> 0)"
+_DAY_SECONDS = 86_400
+_LONG_SILENCE_DAYS = 7
+_SILENT_WINDOWS_PER_ROW = 4_096
 
 # The standard classes in the order of a multiclass model's outputs, with the wording of their alerts.
 DEFAULT_CLASSES = {
@@ -138,8 +145,30 @@ def predict(scaled: DataFrame, detector: Detector, settings: Settings = DEFAULTS
 
 
 def predict_captures(windows: DataFrame, detector: Detector, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add predictions to the windows of finished captures."""
-    return predict(scale_captures(windows, detector, settings), detector, settings)
+    """Add predictions to the windows of finished captures. They are read repeatedly, so callers checkpoint them.
+
+    A capture's silent windows are all alike. Where there are enough of them to repay a shuffle, one row
+    is scaled and scored for thousands, with the same result.
+    """
+    silent = windows.where(_IS_SILENT)
+    if silent.count() * settings.window_seconds <= _LONG_SILENCE_DAYS * _DAY_SECONDS:
+        return predict(scale_captures(windows, detector, settings), detector, settings)
+    _warn_of_long_silences(silent, settings)
+    stretch = f"unix_seconds(window_start) DIV {settings.window_seconds * _SILENT_WINDOWS_PER_ROW}"
+    alike = silent.groupBy(*windows.drop("window_start").columns, *named(stretch=stretch))
+    folded = alike.agg(*named(window_start="min(window_start)", starts="collect_list(window_start)")).drop("stretch")
+    rows = derive(windows.where(f"NOT {_IS_SILENT}"), starts="array(window_start)").unionByName(folded)
+    predicted = predict(scale_captures(rows, detector, settings), detector, settings)
+    # Left to itself, Spark would put the few folded rows into one task, which would then unfold them all.
+    shared_out = predicted.repartition(windows.sparkSession.sparkContext.defaultParallelism, *WINDOW_KEY)
+    return derive(shared_out, window_start="explode(starts)").drop("starts")
+
+
+def _warn_of_long_silences(silent: DataFrame, settings: Settings) -> None:
+    """Name up to ten captures that are silent for long. One wrong timestamp is the usual cause."""
+    totals = silent.groupBy("capture_id").agg(*named(days=f"count(*) * {settings.window_seconds} / {_DAY_SECONDS}"))
+    for row in totals.where(f"days > {_LONG_SILENCE_DAYS}").orderBy(F.desc("days")).take(10):
+        log.warning("capture %d is silent for %d days; check its timestamps", row.capture_id, row.days)
 
 
 def predict_files(windows: DataFrame, detector: Detector, settings: Settings = DEFAULTS) -> DataFrame:

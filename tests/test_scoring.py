@@ -6,14 +6,16 @@ import numpy as np
 import pytest
 
 from tapwatch import Settings, schemas
-from tapwatch.operators import encoding, scoring
+from tapwatch.operators import encoding, evaluation, scoring
+from tapwatch.operators.features import window_features
 from tapwatch.operators.relational import small_table
 from tapwatch.operators.scaling import Bounds, feature_bounds, scale_frozen, scale_per_group
 from tapwatch.operators.scoring import Detector
+from tapwatch.session import stage
 from tapwatch.sources import models
 from tapwatch.sources.models import DenseNetwork, Layer, ModelError
-from tests.builders import table
-from tests.compare import records, values
+from tests.builders import packet, packets, table
+from tests.compare import assert_same_rows, records, values
 
 FEATURES = ("arp_count", "ssh_count", "protocol_1_TCP", "protocol_2_ARP", "protocol_2_NEW", "no_such_feature")
 
@@ -178,6 +180,34 @@ def test_both_thresholds_are_equivocal(spark, settings, expected):
     assert [verdict for _, verdict in verdicts] == expected.split()
 
 
+def test_a_long_silence_is_scored_like_each_of_its_windows_and_reported(spark, caplog):
+    times = [0, 30, 31, 120, 8 * 86_400 + 120]
+    given = packets(spark, [*map(packet, times), *(packet(time, capture_id=2) for time in (0, 30, 90))])
+    windows, inputs = stage(window_features(given)), ("all_packets_count", "protocol_1_")
+    bounds = Bounds(inputs, (-1.0, 0.0), (0.0, 0.0))
+    detector = Detector(identity("m", *inputs), identity("b", inputs[0]), {"busy": "", "quiet": ""}, bounds)
+    one_by_one = scoring.predict(scoring.scale_captures(windows, detector), detector)
+    found = scoring.predict_captures(windows, detector)
+    assert found.dtypes == one_by_one.dtypes
+    assert_same_rows(*(rows.select(*schemas.WINDOW_KEY, *schemas.PREDICTION) for rows in (found, one_by_one)))
+    assert caplog.messages == ["capture 1 is silent for 8 days; check its timestamps"]
+
+
+def test_input_importance_by_hand(spark):
+    bounds = Bounds(tuple("abcd"), (0.0,) * 4, (1.0,) * 4)
+    detector = Detector(identity("m", *"abc"), identity("b", "d"), dict.fromkeys("xyz", ""), bounds)
+    # The second row is a tie after rounding, which the first class wins. Its attack score is equivocal.
+    rows = [[0.75, 0.25, 0, 0.75], [0.496, 0.504, 0, 0.5], [0.25, 0.75, 0, 0.25], [1, 0, 0, 0]]
+    scaled = small_table(spark, [[row] for row in rows], {"inputs": "array<float>"})
+    found = evaluation.input_importance(scaled, detector)
+    assert values(found, "model_name", "input_no", "changed_rows", "changed_share") == [
+        ("binary", 1, 2, 0.5),
+        ("multiclass", 1, 2, 0.5),
+        ("multiclass", 2, 1, 0.25),
+        ("multiclass", 3, 0, 0.0),
+    ]
+
+
 def test_inputs_that_nothing_supplies_are_reported(spark, baseline):
     detector = Detector(
         identity("m", *FEATURES),
