@@ -14,7 +14,7 @@ from tapwatch.llm.line_templates import drop_recurring_lines
 from tapwatch.llm.minhash import drop_near_duplicates
 from tapwatch.llm.queries import learn_languages, production_mix, read_table, tokenizer_path
 from tapwatch.llm.words import WORD
-from tapwatch.session import stage
+from tapwatch.session import stage_result
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -70,8 +70,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the documents of a data folder.
+
+    Each result is written as Parquet and read again. It is discarded as soon as the next one is written,
+    so shared storage never holds the results of more than two stages.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, step) = stages
+        return stage_result(spark, lambda: step(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)

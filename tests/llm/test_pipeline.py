@@ -1,12 +1,13 @@
 """The corpus pipeline on a made-up corpus with planted faults."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from corpus_pipeline import COLUMNS, STAGES, keep_known_languages, run
-from tapwatch.session import stage
+from tapwatch.session import scratch_folder, stage
 from tests.compare import records, values
 from tests.llm.brute_force import made_up_words
 from tests.llm.builders import cluttered, documents
@@ -73,6 +74,15 @@ def test_without_labels_every_document_with_a_letter_stays(spark):
     ) == [1]
 
 
+def test_a_run_applies_every_stage_and_leaves_only_its_last_table(spark, tmp_path):
+    text = " ".join(made_up_words(40, np.random.default_rng(1)))
+    documents(spark, [(1, text), (2, text), (3, "42")]).write.parquet(str(tmp_path / "documents.parquet"))
+    scratch = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+    before = set(scratch.rglob("_SUCCESS"))
+    assert set(values(run(spark, str(tmp_path)), "doc_id", "n_tokens > 0")) == {(1, True)}
+    assert len(set(scratch.rglob("_SUCCESS")) - before) == 1
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).collect() == []
