@@ -13,12 +13,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapwatch.functions.expressions import derive
 from tapwatch.llm.batches import map_texts, private_name, with_fields
 from tapwatch.operators.relational import collect_bounded, small_table
-from tapwatch.session import broadcast
+from tapwatch.session import broadcast, short_lived_staging, stage
 
 UNDETERMINED = "und"
 
@@ -101,30 +102,51 @@ def fit_language_model(
     spark = labelled.sparkSession
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     rows = rows.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    languages = sorted(row.lang for row in collect_bounded(rows.select("lang").distinct(), _MAX_LANGUAGES, "languages"))
+    with short_lived_staging(spark):
+        draws = stage(rows.select("lang", "draw").distinct())
+        found = collect_bounded(draws.select("lang").distinct(), _MAX_LANGUAGES, "languages")
+        groups = _by_family(sorted(row.lang for row in found), families)
+        if len(found) < 2:
+            return LanguageModel(groups, [], {})
+        drawn = lowest_draws(draws, max(max_examples // len(found), 1))
+        return _fit_machines(rows.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct(), groups, seed)
+
+
+def lowest_draws(draws: DataFrame, quota: int) -> DataFrame:
+    """The ``quota`` lowest of each ``lang``'s distinct 64-bit hashes in ``draw``.
+
+    The hashes are first counted in 64 ranges, each twice as wide as the one below it. Only the ranges that
+    it takes to fill the quota are ranked, so a task gets about twice the quota however common its language is.
+    """
+    ranged = derive(draws, range_no="length(bin(draw ^ shiftleft(1L, 63)))")
+    counts = ranged.groupBy("lang", "range_no").count()
+    needed = derive(counts, below="sum(count) OVER (PARTITION BY lang ORDER BY range_no) - count")
+    low = ranged.join(F.broadcast(needed.where(f"below < {quota}")), ["lang", "range_no"], "left_semi")
+    ranked = derive(low, place="row_number() OVER (PARTITION BY lang ORDER BY draw)")
+    return ranked.where(f"place <= {quota}").select("lang", "draw")
+
+
+def _by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> list[list[str]]:
     family_of = {language: name for name, members in families.items() for language in members}
     grouped = defaultdict(list)
     for language in languages:
         code = language.lower().replace("_", "-").partition("-")[0]
         grouped[family_of.get(language) or family_of.get(code) or (code,)].append(language)
-    groups = list(grouped.values())
-    if len(languages) < 2:
-        return LanguageModel(groups, [], {})
+    return list(grouped.values())
+
 
+def _fit_machines(sample: DataFrame, groups: list[list[str]], seed: int) -> LanguageModel:
     pairs = [pair for group in groups for pair in combinations(group, 2)]
     sides = [{one: 1, other: -1} for one, other in pairs]
     if len(groups) > 1:
-        sides += [{language: 1 if language in group else -1 for language in languages} for group in groups]
+        sides += [{language: 1 if group is own else -1 for group in groups for language in group} for own in groups]
     roles = [(machine, *role) for machine, side in enumerate(sides) for role in side.items()]
+    cast = small_table(sample.sparkSession, roles, {"machine": "int", "lang": "string", "side": "int"})
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = rows.select("lang", "draw").distinct().withColumn("place", place)
-    drawn = ranked.where(f"place <= {max(max_examples // len(languages), 1)}")
-    sample = rows.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct()
     examples = with_fields(sample, map_texts(F.col("text"), features, "places array<int>, values array<float>"))
     trained = (
         examples.drop("text")
-        .join(F.broadcast(small_table(spark, roles, {"machine": "int", "lang": "string", "side": "int"})), "lang")
+        .join(F.broadcast(cast), "lang")
         .groupBy("machine")
         .applyInArrow(lambda rows: _train(rows, seed), "machine int, weights binary")
     )

@@ -6,7 +6,8 @@ import zlib
 import pytest
 
 from tapwatch.llm import queries
-from tapwatch.llm.language import fit_language_model, identify_languages, keep_identified
+from tapwatch.llm.language import LanguageModel, fit_language_model, identify_languages, keep_identified, lowest_draws
+from tapwatch.operators.relational import small_table
 from tests.compare import read_table, records, values
 from tests.llm.builders import documents
 
@@ -30,6 +31,12 @@ def test_close_languages_share_a_family_and_a_machine_of_their_own(model):
     assert all(model.predict(prose(language, seed))[0] == language for language in SYLLABLES for seed in range(50, 90))
 
 
+def test_ties_go_to_the_first_language_by_name(model):
+    blank = model.family_machines[0] * 0
+    undecided = LanguageModel(model.families, [blank] * 3, {("da", "sv"): blank})
+    assert undecided.predict(prose("ru", 1)) == ("da", 0.25)
+
+
 def test_the_whole_of_a_long_text_counts(model):
     assert model.predict(prose("xx", 1) + " " + prose("ru", 2) * 5_000)[0] == "ru"
 
@@ -42,6 +49,18 @@ def test_texts_without_letters_or_of_unknown_languages_are_rejected(spark, model
     assert values(keep_identified(given, model), "text", "score") == [(texts[-1], "extra")] * 2
 
 
+def test_the_sample_is_each_languages_lowest_draws(spark):
+    source = random.Random(0)
+    sizes = {"common": 20_000, "exact": 1_500, "rare": 7}
+    draws = {language: [source.getrandbits(64) - 2**63 for _ in range(size)] for language, size in sizes.items()}
+    draws["rare"] += [-(2**63), -1, 0, 2**63 - 1]
+    rows = [(language, draw) for language, own in draws.items() for draw in own]
+    found = lowest_draws(small_table(spark, rows, {"lang": "string", "draw": "long"}), 1_500)
+    assert sorted(values(found, "lang", "draw")) == [
+        (language, draw) for language, own in draws.items() for draw in sorted(own)[:1_500]
+    ]
+
+
 def test_with_no_language_or_one(spark):
     nothing = fit_language_model(documents(spark, []))
     assert nothing.predict("text") == ("und", 0.0) and identify_languages(documents(spark, []), nothing).collect() == []
