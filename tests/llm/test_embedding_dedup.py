@@ -41,5 +41,11 @@ def test_long_keys_still_find_pairs_right_at_the_threshold():
     assert np.unpackbits(ones ^ others, axis=1).sum(axis=1).max() <= tables.most_flips()
 
 
+def test_the_greatest_vector_of_an_id_stands_for_all_its_rows(spark):
+    rows = [(1, [0.0, 1.0], 0), (2, [1.0, 0.0], 0), (5, [0.0, 1.0], 0), (5, [1.0, 0.1], 0)]
+    found = near_duplicate_vectors(embeddings(spark, rows), within="label")
+    assert values(found, "vec_id", "n_links", "component_id") == [(1, 0, 1), (2, 1, 2), (5, 1, 2), (5, 1, 2)]
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(embeddings(spark, []), within="label").collect() == []

@@ -42,6 +42,15 @@ def test_recall_with_unequal_lengths_a_hot_group_and_split_shards(spark):
     assert index.recall(asked, found) == pytest.approx(np.mean(hits) / 20, abs=0.01)
 
 
+@pytest.mark.parametrize("length", [3e2, 3e3, 1e30])
+def test_one_very_long_vector_does_not_spoil_the_recall(spark, length):
+    points = np.random.default_rng(2).normal(size=(4_000, 12))
+    points[7] *= length
+    given = embeddings(spark, [(own, vector, None) for own, vector in enumerate(points)])
+    index, asked = PostingIndex.build(given), given.where("vec_id % 20 = 0")
+    assert index.recall(asked, index.search(asked)) >= 0.9
+
+
 def test_few_and_odd_rows_give_all_candidates_with_ties_by_id(spark):
     odd = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (5, [3.0]), (2, [1.0, 1.0]), (7, [-1.0, 0.0]), (None, [9.0, 9.0])]
