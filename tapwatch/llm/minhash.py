@@ -130,13 +130,14 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 def _groups(texts: DataFrame, settings: MinHash) -> DataFrame:
     schema = "id long, n_shingles long, digest binary, signature binary"
     signed = stage(map_batches(texts, partial(_sign, settings), schema))
-    originals = stage(
-        signed.where("id IS NOT NULL AND n_shingles > 0")
-        .groupBy("digest", "n_shingles", "signature")
-        .agg(*named(id="min(id)"))
-    )
-    trees, merges = _link(originals, texts, settings)
+    sets = signed.where("id IS NOT NULL AND n_shingles > 0")
+    originals = stage(sets.groupBy("digest", "n_shingles", "signature").agg(*named(id="min(id)")))
+    trees, links = _link(originals, texts, settings)
     rooted = derive(originals.join(trees, "id", "left"), root="coalesce(component, id)").select("digest", "root")
+    reused = sets.groupBy("id").agg(*named(differ="min(xxhash64(digest)) < max(xxhash64(digest))")).where("differ")
+    if reused.count():
+        links = links.union(sets.join(reused, "id", "left_semi").join(rooted, "digest").select("id", "root"))
+    merges = connected_components(links)
     by_set = join_on(rooted, merges.withColumnRenamed("id", "root"), ["root"], "left")
     grouped = derive(
         join_on(signed, by_set, ["digest"], "left"), component_id="IF(id IS NULL, NULL, coalesce(component, root, id))"
@@ -145,7 +146,7 @@ def _groups(texts: DataFrame, settings: MinHash) -> DataFrame:
 
 
 def _link(originals: DataFrame, texts: DataFrame, settings: MinHash) -> tuple[DataFrame, DataFrame]:
-    """The trees that the first sweep makes of the distinct sets, and the components of their roots after the second."""
+    """The trees that the first sweep makes of the distinct sets, and the links that the second adds between roots."""
     width = 2 * settings.band_size
     banded = derive(originals, band=f"explode(sequence(0, {settings.bands - 1}))").selectExpr(
         "id",
@@ -168,7 +169,7 @@ def _link(originals: DataFrame, texts: DataFrame, settings: MinHash) -> tuple[Da
     schema = f"{TILE_SCHEMA}, id long, component long, partners array<long>"
     survivors = map_groups(with_signatures, TILE, partial(_screen, settings), schema, TILE_ORDER)
     with_texts = join_on(survivors, candidates.select("id", "text"), ["id"])
-    return trees, connected_components(map_groups(with_texts, TILE, partial(_confirm, settings), "id long, peer long"))
+    return trees, map_groups(with_texts, TILE, partial(_confirm, settings), "id long, peer long")
 
 
 def _unconnected(members: DataFrame, trees: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapwatch.llm.minhash import MinHash, near_duplicate_groups, plausible_pairs, shingle_sets
+from tapwatch.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups, plausible_pairs, shingle_sets
 from tests.compare import values
 from tests.llm import brute_force
 from tests.llm.brute_force import edited, made_up_words
@@ -51,5 +51,13 @@ def test_groups_equal_those_of_all_pairs_even_when_buckets_are_split(spark):
     assert sorted(values(found, *found.columns), key=str) == sorted(((own, *expected[own]) for own, _ in rows), key=str)
 
 
+def test_different_texts_under_one_id_are_linked_and_the_first_of_them_stays(spark):
+    rows = [(1, "apple"), (5, "apple"), (5, "pear"), (9, "pear"), (7, "plum"), (7, "fig"), *[(None, "fig")] * 2]
+    found = near_duplicate_groups(documents(spark, rows)).where("doc_id IS NOT NULL")
+    assert values(found, "doc_id", "component_id") == [(1, 1), (5, 1), (5, 1), (7, 7), (7, 7), (9, 1)]
+    kept = values(drop_near_duplicates(documents(spark, rows)), "coalesce(doc_id, 0)", "text", "kept")
+    assert kept == [(0, "fig", "extra"), (0, "fig", "extra"), (1, "apple", "extra"), (7, "fig", "extra")]
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
