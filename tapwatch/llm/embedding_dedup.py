@@ -143,6 +143,8 @@ def _screen(tables: SignTables, batch: pa.RecordBatch, bounds: np.ndarray) -> It
     words, most_flips = unpack(batch["sketch"], np.uint64).T.copy(), tables.most_flips()
     is_close = np.zeros(len(batch), bool)
     for left, right in pairs_in_tiles(batch, bounds):
+        undecided = ~(is_close[left] & is_close[right])
+        left, right = left[undecided], right[undecided]
         close = sum(np.bitwise_count(word[left] ^ word[right]).astype(np.int32) for word in words) <= most_flips
         is_close[left[close]] = is_close[right[close]] = True
     yield dict(zip(batch.column_names, batch.filter(is_close).columns))
@@ -151,6 +153,7 @@ def _screen(tables: SignTables, batch: pa.RecordBatch, bounds: np.ndarray) -> It
 def _confirm(tables: SignTables, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
     ids, copies, blocks, lows, highs, table_nos = numbers(batch, "id", "copies", "block", "low", "high", "table_no")
     vectors, keys = unit_rows(matrix(batch["vector"], tables.width)), tables.keys(unpack(batch["sketch"], np.uint8))
+    keys_by_table = np.ascontiguousarray(keys.T, np.min_scalar_type((1 << tables.bits) - 1))
     links, peers = np.zeros_like(ids), ids.copy()
     for start, end in pairwise(bounds):
         tile = slice(start, end)
@@ -158,7 +161,7 @@ def _confirm(tables: SignTables, batch: pa.RecordBatch, bounds: np.ndarray) -> I
         if lows[start] != highs[start]:
             linked &= blocks[tile, None] != blocks[tile]
         # A pair counts only in the first table in which it shares a bucket.
-        for earlier in keys[tile, : table_nos[start]].T:
+        for earlier in keys_by_table[: table_nos[start], tile]:
             linked &= earlier[:, None] != earlier
         linked = linked | linked.T
         links[tile], peers[tile] = linked @ copies[tile], ids[tile][_first_reachable(linked)]
