@@ -1,11 +1,15 @@
 """The in-memory part of a posting index: centroids of balanced clusters, and a graph by which to search them."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
 _DEGREE = 24
 _BEAM = 16
+_ENTRIES_PER_ROOT = 4
+_LEAST_DISTANCE = 1e-3
+_ROUNDING = 1e-4
 _SPLIT_STEPS = 6
 _SETTLE_STEPS = 4
 CELLS_AT_ONCE = 1 << 21
@@ -56,39 +60,71 @@ def _bisect(points: np.ndarray, count: int, random: np.random.Generator) -> list
     return _bisect(low, count // 2, random) + _bisect(high, count - count // 2, random)
 
 
+def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Row by row, and from differences, which stay accurate between near copies."""
+    return np.linalg.norm(points - others, axis=1).astype(np.float64)
+
+
+def _spread_entries(centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries, each the farthest from those before it, and every centroid's nearest of them and its distance."""
+    entries, anchors, spans = [], np.zeros(len(centroids), np.int64), np.full(len(centroids), np.inf)
+    while len(entries) < _ENTRIES_PER_ROOT * math.sqrt(len(centroids)) and spans.max() > 0:
+        entries.append(spans.argmax())
+        distances = _distances(centroids, centroids[entries[-1]])
+        anchors[distances < spans] = len(entries) - 1
+        spans = np.minimum(spans, distances)
+    return np.array(entries), anchors, spans
+
+
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Centroids, each linked to its nearest ones and, so that all can be reached, to the next by number."""
+    """Centroids, each linked to its nearest ones, and ``entries`` that are spread over all their regions.
+
+    One more edge leads to every centroid from the nearest entry. ``anchors`` has that entry's place
+    among the entries, and ``spans`` the length of the edge.
+    """
 
     centroids: np.ndarray
     neighbours: np.ndarray
+    entries: np.ndarray
+    anchors: np.ndarray
+    spans: np.ndarray
 
     @classmethod
     def over(cls, centroids: np.ndarray) -> "CentroidGraph":
         """Link the centroids."""
-        following = (np.arange(len(centroids)) + 1) % len(centroids)
-        return cls(centroids, np.column_stack([nearest(centroids, centroids, _DEGREE + 1)[0], following]))
+        return cls(centroids, nearest(centroids, centroids, _DEGREE + 1)[0], *_spread_entries(centroids))
+
+    def ratios(self, point: np.ndarray) -> np.ndarray:
+        """For each centroid, the ratio from which ``search`` returns it."""
+        distances = _distances(self.centroids, point)
+        return distances / max(distances.min(), _LEAST_DISTANCE)
 
     def search(self, point: np.ndarray, ratio: float, sizes: np.ndarray, least_rows: int) -> np.ndarray:
-        """The centroids found within ``ratio`` times the distance of the nearest one.
+        """All centroids within ``ratio`` times the distance of the nearest one.
 
         More are added, nearest first, until their ``sizes`` come to ``least_rows``. The walk goes on
-        from every chosen centroid and from the best few others, until it has nowhere new to go.
+        from every chosen centroid and from the best few others. When it has nowhere new to go, it takes
+        every edge from an entry that the triangle inequality does not rule out, so it misses none.
         """
-        count = len(self.centroids)
-        is_seen, is_left = np.zeros((2, count), bool)
+        is_seen, is_left = np.zeros((2, len(self.centroids)), bool)
         seen, distances = np.empty(0, np.int64), np.empty(0)
-        fresh = np.arange(0, count, -(-count // _BEAM))
+        fresh = self.entries
+        at_least = _distances(self.centroids[fresh], point)[self.anchors] * (1 - _ROUNDING) - self.spans
         while len(fresh):
             is_seen[fresh] = True
             seen = np.concatenate([seen, fresh])
-            distances = np.concatenate([distances, np.linalg.norm(self.centroids[fresh] - point, axis=1)])
+            distances = np.concatenate([distances, _distances(self.centroids[fresh], point)])
             order = distances.argsort(kind="stable")
             seen, distances = seen[order], distances[order]
             enough = np.searchsorted(np.cumsum(sizes[seen]), least_rows) + 1
-            chosen = max(np.searchsorted(distances, ratio * distances[0], "right"), enough)
+            radius = ratio * max(distances[0], _LEAST_DISTANCE)
+            chosen = max(np.searchsorted(distances, radius, "right"), enough)
             best = seen[: max(chosen, _BEAM)]
             reached = np.unique(self.neighbours[best[~is_left[best]]])
             is_left[best] = True
             fresh = reached[~is_seen[reached]]
+            if not len(fresh):
+                radius = max(radius, distances[enough - 1]) if enough <= len(seen) else np.inf
+                fresh = np.flatnonzero(~is_seen & (at_least <= radius))
         return seen[:chosen]

@@ -1,7 +1,7 @@
 """Approximate search by inner product in balanced posting lists (after SPANN; Chen et al., 2021).
 
 Every vector is posted to the list of its nearest centroid, and a vector near a boundary to several.
-A query walks an in-memory graph of the centroids and reads only the lists whose centroid is within
+A query walks an in-memory graph of the centroids and reads exactly the lists whose centroid is within
 some ratio of the distance to the nearest one. That ratio is calibrated against brute force.
 
 Clusters need a distance. One more component gives all vectors the same length, and then the largest
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tapwatch.functions.expressions import derive, named
 from tapwatch.llm.batches import Columns, map_batches, map_groups, numbers, offsets_of, ranges
-from tapwatch.llm.centroid_graph import CELLS_AT_ONCE, CentroidGraph, balanced_centroids, nearest, squared_distances
+from tapwatch.llm.centroid_graph import CELLS_AT_ONCE, CentroidGraph, balanced_centroids, nearest
 from tapwatch.llm.vectors import matrix, unit_rows, usable_vectors
 from tapwatch.session import broadcast, stage, stage_result
 
@@ -163,8 +163,8 @@ class PostingIndex:
         """The ratio that reaches a list of the target share of the probes' true neighbours."""
         truth = F.broadcast(self._exact(probes).selectExpr("query_id", "vec_id AS id"))
         holders = self.postings.join(truth, "id").groupBy("query_id", "id").agg(F.flatten(F.collect_list("lists")))
-        distances = np.sqrt(squared_distances(self.space.query_points(probes["vector"]), self.graph.value.centroids))
-        ratios = dict(zip(probes["id"].to_pylist(), distances / np.maximum(distances.min(axis=1, keepdims=True), 1e-3)))
+        points = self.space.query_points(probes["vector"])
+        ratios = dict(zip(probes["id"].to_pylist(), map(self.graph.value.ratios, points)))
         needed = [ratios[query][lists].min() for query, _, lists in holders.collect()]
         return max(float(np.quantile(needed, self.settings.target_recall, method="higher")), 1.0) + 1e-6
 

@@ -74,3 +74,36 @@ def test_clusters_are_balanced_and_the_graph_finds_just_those_within_the_ratio()
         distances = np.linalg.norm(graph.centroids - point, axis=1)
         assert set(graph.search(point, 1.3, sizes, 0)) == set(np.flatnonzero(distances <= 1.3 * distances.min()))
         assert sizes[graph.search(point, 1.0, sizes, 500)].sum() >= 500
+
+
+def clustered_points(random, count, clusters, width):
+    """Points of length 1 in clusters that lie far apart. A tenth of them are near copies of one."""
+    points = random.normal(size=(clusters, width))[random.integers(0, clusters, count)]
+    points += random.normal(0, 0.2, points.shape)
+    points[: count // 10] = points[0] + random.normal(0, 0.01, (count // 10, width))
+    return (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+
+
+def test_the_graph_misses_no_centroid_among_separate_clusters_and_near_copies():
+    random = np.random.default_rng(3)
+    queries, centroids = np.split(random.permutation(clustered_points(random, 4_300, 80, 32)), [300])
+    graph, sizes = CentroidGraph.over(centroids), np.ones(len(centroids), np.int64)
+    for point in queries:
+        distances = np.linalg.norm(centroids - point, axis=1)
+        found = set(graph.search(point, 1.3, sizes, 0))
+        assert found == set(np.flatnonzero(distances <= 1.3 * distances.min()))
+        assert list(distances[graph.search(point, 1.0, sizes, 100)]) == sorted(distances)[:100]
+    for point in (*queries, *centroids[:50]):
+        assert set(graph.search(point, 10, sizes, 0)) == set(np.flatnonzero(graph.ratios(point) <= 10))
+
+
+def test_no_query_loses_its_neighbours_when_each_cluster_fills_many_lists(spark):
+    points = clustered_points(np.random.default_rng(4), 20_000, 60, 16)
+    given = embeddings(spark, [(own, vector, None) for own, vector in enumerate(points)])
+    found = answers(PostingIndex.build(given, IndexSettings(list_rows=8)).search(given.where("vec_id % 20 = 0")))
+    hits = []
+    for query, neighbours in found.items():
+        scores = points.astype(float) @ points[query]
+        scores[query] = -np.inf
+        hits.append(len(dict(neighbours).keys() & set(scores.argsort()[-20:])))
+    assert len(hits) == 1_000 and min(hits) >= 5 and np.mean(hits) / 20 >= 0.95
