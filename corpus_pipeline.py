@@ -11,7 +11,7 @@ from tapwatch.functions.expressions import derive
 from tapwatch.llm import bpe
 from tapwatch.llm.language import keep_identified
 from tapwatch.llm.line_templates import drop_recurring_lines
-from tapwatch.llm.minhash import drop_near_duplicates
+from tapwatch.llm.minhash import MinHash, drop_near_duplicates
 from tapwatch.llm.queries import learn_languages, production_mix, read_table, tokenizer_path
 from tapwatch.llm.words import WORD
 from tapwatch.session import stage_result
@@ -33,9 +33,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from all texts but one, and then the documents that this has left without a word.
 
-    Exact copies and repeated rows stay equal, for the next stage to drop. Null and blank texts pass unchanged.
+    Exact copies and repeated rows stay equal, and a pair of near copies stays alike, for the next stage to
+    drop. Null and blank texts pass unchanged.
     """
-    cleaned = drop_recurring_lines(docs.select(COLUMNS), keep_one=True)
+    cleaned = drop_recurring_lines(docs.select(COLUMNS), keep_one=True, near_copies=MinHash())
     staying = cleaned.where(f"size(dropped) = 0 OR text RLIKE r'{WORD}'")
     return derive(staying, n_chars="IF(size(dropped) = 0, n_chars, length(text))").select(COLUMNS)
 

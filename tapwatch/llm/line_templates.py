@@ -12,6 +12,7 @@ is divided among tasks.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tapwatch.functions.expressions import derive, named
 from tapwatch.llm.batches import Columns, map_batches, map_groups, numbers, private_name, ranges, text_slices
+from tapwatch.llm.minhash import MinHash
 from tapwatch.llm.tiles import TILE, tile_buckets
 from tapwatch.llm.words import WORD, hash_sequences, hash_words
 from tapwatch.operators.relational import join_on
@@ -36,6 +38,7 @@ class TemplateTree:
 
     Two lines of a leaf are similar if ``similarity_percent`` of their tokens after the leading ones
     agree. Lines of at most ``short_tokens`` tokens often recur by chance, and so need more documents.
+    Lines of more than ``long_tokens`` tokens do not, and so need fewer.
     ``block_tokens`` only sets how much of a leaf one task holds.
     """
 
@@ -44,6 +47,8 @@ class TemplateTree:
     min_documents: int = 3
     short_tokens: int = 3
     min_documents_if_short: int = 20
+    long_tokens: int = 50
+    min_documents_if_long: int = 2
     block_tokens: int = 2_000_000
 
     def __post_init__(self) -> None:
@@ -51,12 +56,15 @@ class TemplateTree:
             raise ValueError("a tree needs a leading token, and a similarity above 0 and up to 100 percent")
 
 
-def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_one: bool = False) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_one: bool = False, near_copies: MinHash | None = None
+) -> DataFrame:
     """Remove from ``text`` the lines whose template recurs across documents, and list them in ``dropped``.
 
     Each entry of ``dropped`` has the ``line_no`` from 0, the ``template`` and its ``n_documents``. Lines
     end at line feeds, and those that stay are not changed. With ``keep_one``, one text of each template
-    keeps its lines, so that no content leaves the corpus altogether.
+    keeps its lines, so that no content leaves the corpus altogether. Two texts that are ``near_copies``
+    keep the lines that only they share, so that document deduplication can still recognise them.
 
     Equal texts count as one document and get the same result: copies and repeated rows are left to
     document deduplication. Blank lines always stay, a null text stays null, and a text that loses every
@@ -66,7 +74,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
     text = F.col("text").cast("string")
     digest = F.unhex(F.md5(text))
     texts = docs.select(digest.alias("doc"), text.alias("text"))
-    recurring = stage_result(docs.sparkSession, lambda: _recurring_lines(texts, tree, keep_one))
+    recurring = stage_result(docs.sparkSession, lambda: _recurring_lines(texts, tree, keep_one, near_copies))
 
     key, found, split = private_name(), private_name(), private_name()
     joined = docs.join(recurring.toDF(key, found), digest == F.col(key), "left")
@@ -92,7 +100,7 @@ def _template(line: Column, fields: Column) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(line, F.lit(WORD), 0), shown), " ")
 
 
-def _recurring_lines(texts: DataFrame, tree: TemplateTree, keep_one: bool) -> DataFrame:
+def _recurring_lines(texts: DataFrame, tree: TemplateTree, keep_one: bool, near_copies: MinHash | None) -> DataFrame:
     """Per distinct text that has any, the lines to drop."""
     schema = "doc binary, line_no int, leaf long, id long, size int, tokens binary"
     lines = stage(map_batches(texts, partial(_parse, tree), schema))
@@ -100,7 +108,10 @@ def _recurring_lines(texts: DataFrame, tree: TemplateTree, keep_one: bool) -> Da
 
     led = join_on(lines.select("doc", "line_no", "id", "size"), followers.drop("fields"), ["id"], "left")
     uses = led.selectExpr("doc", "line_no", "size", "coalesce(leader, id) AS leader")
-    enough = f"IF(size <= {tree.short_tokens}, {tree.min_documents_if_short}, {tree.min_documents})"
+    enough = (
+        f"CASE WHEN size <= {tree.short_tokens} THEN {tree.min_documents_if_short} "
+        f"WHEN size > {tree.long_tokens} THEN {tree.min_documents_if_long} ELSE {tree.min_documents} END"
+    )
     variable = followers.selectExpr("leader", "explode(fields) AS field")
     templates = stage(
         uses.groupBy("leader", "size")
@@ -111,9 +122,30 @@ def _recurring_lines(texts: DataFrame, tree: TemplateTree, keep_one: bool) -> Da
     doomed = join_on(uses, templates.drop("size"), ["leader"])
     if keep_one:
         doomed = doomed.where("xxhash64(doc) != keeper")
+    if near_copies:
+        doomed = _spare_near_copies(stage(doomed), texts, near_copies)
     return doomed.groupBy("doc").agg(*named(drops="sort_array(collect_set(struct(line_no, n_documents, fields)))"))
 
 
+def _spare_near_copies(doomed: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """Leave out the templates of just two texts that are similar once their more frequent lines are gone."""
+    marked = derive(doomed, own="xxhash64(doc)")
+    paired = marked.where("n_documents = 2 AND own != keeper").select("leader", "own", "keeper")
+    ends = stage(derive(paired.drop("leader").distinct(), member="explode(array(own, keeper))"))
+    lost = marked.where("n_documents != 2").groupBy(*named(member="own")).agg(*named(lost="collect_set(line_no)"))
+    members = texts.selectExpr("xxhash64(doc) AS member", "text").join(ends, "member", "left_semi")
+    split = derive(members.distinct().join(lost, "member", "left"), lines=r"split(text, '\n')")
+    staying = "array_join(filter(lines, (line, n) -> NOT array_contains(lost, n) <=> true), ' ')"
+    words = f"regexp_extract_all(translate({staying}, '{ascii_uppercase}', '{ascii_lowercase}'), r'{WORD}', 0)"
+    span = settings.shingle_words
+    shingles = f"transform(sequence(1, greatest(size(words) - {span - 1}, 1)), n -> xxhash64(slice(words, n, {span})))"
+    sets = derive(split, words=words).selectExpr("member", f"array_distinct({shingles}) AS shingles")
+    pairs = ends.join(sets, "member").groupBy("own", "keeper").agg(*named(sets="collect_list(shingles)"))
+    sizes = (F.expr(f"bigint(size({some}))") for some in ("array_intersect(sets[0], sets[1])", "sets[0]", "sets[1]"))
+    spared = paired.join(pairs.where(settings.are_similar(*sizes)), ["own", "keeper"], "left_semi")
+    return doomed.join(spared.select("leader"), "leader", "left_anti")
+
+
 def _followers(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``leader`` of each line that follows another, and the ``fields`` in which the two differ.
 

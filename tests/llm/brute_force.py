@@ -101,7 +101,7 @@ def recurring_lines(texts):
 
     def recurs(line):
         holders = sum(any(similar(line, other) for other in others) for others in lines.values())
-        return holders >= (20 if len(line) <= 3 else 3)
+        return holders >= (20 if len(line) <= 3 else 2 if len(line) > 50 else 3)
 
     lines = {text: [tokens(line) for line in text.split("\n")] for text in texts}
     return {text: [number for number, line in enumerate(own) if line and recurs(line)] for text, own in lines.items()}

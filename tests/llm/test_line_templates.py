@@ -55,6 +55,17 @@ def test_one_text_can_keep_a_recurring_line(spark):
     assert values(drop_recurring_lines(documents(spark, rows), keep_one=True), "size(dropped)") == [0, 1, 1, 1]
 
 
+def test_two_distinct_texts_suffice_for_a_long_line(spark):
+    random = np.random.default_rng(3)
+    long, shorter, copied = (" ".join(made_up_words(size, random)) for size in (51, 50, 80))
+    texts = [f"{own}\n{long}\n{shorter}" for own in ("one", "other")]
+    given = documents(spark, list(enumerate([*texts, copied] * 2)))
+    found = values(drop_recurring_lines(given), "doc_id", "text")
+    assert found == list(enumerate([f"one\n{shorter}", f"other\n{shorter}", copied] * 2))
+    keepers = [text for text in values(drop_recurring_lines(given, keep_one=True), "text") if long in text]
+    assert keepers in ([text] * 2 for text in texts)
+
+
 def test_splitting_a_crowded_leaf_changes_nothing(spark):
     random = np.random.default_rng(1)
     rare = [" ".join(made_up_words(5, random)) for _ in range(30)]

@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from corpus_pipeline import COLUMNS, STAGES, keep_known_languages, run
+from corpus_pipeline import COLUMNS, STAGES, drop_boilerplate_lines, keep_known_languages, run
 from tapwatch.session import scratch_folder, stage
 from tests.compare import records, values
 from tests.llm.brute_force import made_up_words
@@ -68,6 +68,15 @@ def test_the_mix_repeats_documents_and_each_of_its_rows_is_encoded(outputs):
     )
 
 
+def test_a_long_line_of_two_texts_stays_once_unless_they_are_near_copies(spark):
+    random = np.random.default_rng(2)
+    quote, one, other, body, title = (" ".join(made_up_words(size, random)) for size in (60, 40, 40, 90, 9))
+    near_copies = [f"{title}\n{body}", f"{title.upper()}\n{body}\nindeed"]
+    given = documents(spark, list(enumerate([f"{one}\n{quote}", f"{other}\n{quote}", *near_copies])))
+    texts = [text for _, text in values(drop_boilerplate_lines(spark, given, ""), "doc_id", "text")]
+    assert sum(quote in text for text in texts) == 1 and texts[2:] == near_copies
+
+
 def test_without_labels_every_document_with_a_letter_stays(spark):
     assert values(
         keep_known_languages(spark, documents(spark, [(1, "text"), (2, "42"), (3, None)]), ""), "doc_id"
