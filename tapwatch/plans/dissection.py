@@ -36,7 +36,7 @@ class Dissection:
         any_recorder: bool = True,
         block_bytes: int = BLOCK_BYTES,
     ):
-        cut = captures.cut_records(captures.current_uploads(uploads), unpack=any_recorder)
+        cut = captures.spread_records(captures.current_uploads(uploads), unpack=any_recorder)
         self.records = stage(reassembly.dissect(cut, rules, any_link=any_recorder))
         self.frames = number_frames(captures.only_records(self.records))
         self._block_bytes = block_bytes

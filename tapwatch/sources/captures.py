@@ -26,7 +26,9 @@ from tapwatch.sources.packed import Unpacked, is_packed
 from tapwatch.sources.pcap import FILE_HEADER, CaptureReader, Probe
 
 RANGE_BYTES = 128 << 20
+_ROW_RANGE_BYTES = 16 << 20
 _BATCH_BYTES = 8 << 20
+_RECORDS_PER_BLOCK = 1 << 10
 _RECORDS_PER_PART = 1 << 16
 
 _FILE_KEY = ("file_id", "capture_id", "file_no")
@@ -151,6 +153,24 @@ def cut_records(
     return ranges.mapInArrow(cut, from_arrow_schema(_RECORD))
 
 
+def spread_records(uploads: DataFrame, *, unpack: bool = False, row_range_bytes: int = _ROW_RANGE_BYTES) -> DataFrame:
+    """The rows of ``cut_records``, shared out among tasks even where one table row holds most of them.
+
+    A file of more than ``row_range_bytes`` goes from its row to shared storage, and is cut in byte ranges.
+    The records are then dealt out in blocks, so that those of one file are decoded in parallel.
+    """
+    if "content" not in uploads.columns:
+        return cut_records(uploads, unpack=unpack)
+    size = F.expr("coalesce(length(content), 0)")
+    total, largest = uploads.agg(F.sum(size), F.max(size)).first()
+    records = cut_records(uploads.where(size <= row_range_bytes), unpack=unpack)
+    if (largest or 0) > row_range_bytes:
+        large = _store_contents(uploads.where(size > row_range_bytes))
+        records = records.union(cut_records(large, unpack=unpack, range_bytes=row_range_bytes))
+    tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / row_range_bytes))
+    return records.repartition(tasks, "file_id", F.expr(f"record_no DIV {_RECORDS_PER_BLOCK}"))
+
+
 def only_records(records: DataFrame) -> DataFrame:
     """Leave out the receipts."""
     return records.where("record_no IS NOT NULL").drop("file_format", "status")
@@ -195,6 +215,20 @@ def _in_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*held)), _RECORD)
 
 
+def _store_contents(uploads: DataFrame) -> DataFrame:
+    """Put files that are held in rows into shared storage, and give each one's ``uri`` and ``size`` there."""
+    folder = filesystem.qualify(uploads.sparkSession, staging_path(uploads.sparkSession))
+    stored = pa.schema([*map(_RECORD.field, _FILE_KEY), ("uri", pa.string()), ("size", pa.int64())])
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _dicts(batches):
+            uri = f"{folder}/{uuid.uuid4().hex}"
+            size = filesystem.write_from_task(uri, [file.pop("content")])
+            yield pa.RecordBatch.from_pylist([file | {"uri": uri, "size": size}], stored)
+
+    return stage(uploads.select(*_FILE_KEY, "content").mapInArrow(store, from_arrow_schema(stored)))
+
+
 def _byte_ranges(files: DataFrame, range_bytes: int, unpack: bool) -> DataFrame:
     """Share files out among tasks by size, cutting each large one into ranges that are read in parallel.
 

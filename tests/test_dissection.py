@@ -14,6 +14,7 @@ from tapwatch.operators import streams
 from tapwatch.operators.decode import load_rules
 from tapwatch.plans import detection, dissection, ingest
 from tapwatch.plans.sql import statement
+from tapwatch.sources import captures
 from tapwatch.sources.archive import Archive
 from tapwatch.sources.framing import Cursor, Walk
 from tapwatch.sources.tables import Table
@@ -103,6 +104,26 @@ def assert_rebuilt_like_naive(stream_rows, message_rows, packets):
     assert found == sorted(message for stream in expected for message in logged(stream))
 
 
+def test_the_frames_of_a_file_in_a_row_are_decoded_by_several_tasks(spark):
+    given = uploads(spark, [pcap(timed([tcp_frame(9, 80)] * 12_000))])
+    decoded = captures.only_records(dissection.Dissection(given).records)
+    shares = values(decoded.selectExpr("input_file_name() AS task").groupBy("task").count(), "count")
+    assert sum(shares) == 12_000 and len(shares) > 1
+
+
+def test_large_files_in_rows_are_cut_in_ranges_into_the_same_records(spark):
+    draw = random.Random(1)
+    whole = pcap(timed([tcp_frame(9, 80, draw.randbytes(60)) for _ in range(200)]))
+    packed = gzip.compress(whole)
+    # The files that are cut short are made up for the test.
+    given = uploads(spark, [whole, packed, whole[:-9], packed[:-900], pcap(timed([tcp_frame(9, 80)])), b"", None])
+    found = captures.spread_records(given, unpack=True, row_range_bytes=4_096).localCheckpoint()
+    expected = captures.cut_records(given, unpack=True)
+    assert_same_rows(captures.only_records(found), captures.only_records(expected))
+    assert_same_rows(captures.audit(found), captures.audit(expected))
+    assert found.where("record_no IS NULL").groupBy("file_id").count().where("count > 1").count() == 4
+
+
 def test_long_disordered_streams_are_cut_up_in_many_blocks(spark):
     draw, frames = random.Random(0), []
     sent = draw.sample(MESSAGES * 2, 12)
