@@ -1,14 +1,8 @@
 """Streams that follow pairs of hosts across window bounds. None of them drops a packet for being late."""
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tapwatch.functions.expressions import derive, named
 from tapwatch.functions.times import SECOND, add_seconds, floor_time
@@ -16,18 +10,14 @@ from tapwatch.functions.traffic import HAS_ADDRESSES, is_internal
 from tapwatch.operators.ordered import merge_spans
 from tapwatch.operators.relational import join_on, look_up
 from tapwatch.operators.traffic import VOLUME
-from tapwatch.schemas import HOST_PAIR, ddl
-from tapwatch.session import checkpoint
+from tapwatch.schemas import HOST_PAIR
+from tapwatch.session import checkpoint, concurrently, stage
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources.journal import GROUPS, Journal, Layout, by_capture
 from tapwatch.streaming.feed import Feed
 
 _CAPTURED_PAIR = ["capture_id", *HOST_PAIR]
-_SLOW_SCAN = {
-    "capture_id": "bigint",
-    **dict.fromkeys(HOST_PAIR, "string"),
-    **dict.fromkeys(("dst_ports", "first_ts", "crossed_at"), "bigint"),
-}
+_PROBE = [*_CAPTURED_PAIR, "dst_port"]
 _CONVERSATION = ("capture_id", "addr_a", "addr_b")
 _CONVERSATION_SUMS = dict.fromkeys(("packet_count", "packets_from_a", "byte_count"), "sum")
 
@@ -50,46 +40,37 @@ def start_pair_inventory(
 def start_scan_watch(spark: SparkSession, feed: Feed, min_ports: int = 50) -> StreamingQuery:
     """Report in ``slow_scans`` the host pairs that reach many ports over a whole capture, however slowly.
 
-    A pair appears in the batch in which it reaches the limit. Spark's state store holds each pair's
-    ports, and the first times of the earliest ``min_ports`` of them. Packets are reduced to first times
-    before they are shuffled, so a flood between two hosts does not gather in one task.
+    A pair appears in the batch in which it reaches the limit. ``first_probes`` keeps the first time of
+    each pair's ports on disk, since no pair may ever be forgotten. A batch adds only new ports and earlier
+    times. Packets are reduced to first times before they are shuffled, so a flood between two hosts does
+    not gather in one task.
     """
-    packets = feed.packets(spark).where(f"{HAS_ADDRESSES} AND dst_port IS NOT NULL")
-    probes = packets.selectExpr(*_CAPTURED_PAIR, "dst_port", "unix_micros(ts) AS time")
-    reports = (
-        probes.mapInArrow(_first_probes, probes.schema)
-        .groupBy(*_CAPTURED_PAIR)
-        .applyInPandasWithState(
-            partial(_track_ports, min_ports),
-            ddl(_SLOW_SCAN),
-            "ports binary, earliest binary",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    timed = derive(reports, first_ts="timestamp_micros(first_ts)", crossed_at="timestamp_micros(crossed_at)")
+    probes = Journal(spark, feed.out, "first_probes", layout=by_capture(f"hash({', '.join(HOST_PAIR)})"))
     table = Journal(spark, feed.out, "slow_scans", _CAPTURED_PAIR, by_capture())
-    return feed.start(timed, lambda changed, batch: table.add(batch, changed), mode="update")
-
-
-def _first_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys = [*_CAPTURED_PAIR, "dst_port"]
-    for batch in batches:
-        firsts = pa.table(batch).group_by(keys, use_threads=False).aggregate([("time", "min")])
-        yield from firsts.select([*keys, "time_min"]).rename_columns(batch.column_names).to_batches()
-
-
-def _track_ports(limit: int, pair: tuple, probes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    ports, earliest = (np.frombuffer(stored, np.int64) for stored in state.getOption or (b"", b""))
-    earliest = earliest.reshape(-1, 2)
-    for some in probes:
-        met = np.concatenate([earliest, np.column_stack([some["dst_port"], some["time"]])])
-        met = met[met[:, 1].argsort()]
-        distinct, firsts = np.unique(met[:, 0], return_index=True)
-        ports, earliest = np.union1d(ports, distinct), met[np.sort(firsts)[:limit]]
-    state.update((ports.tobytes(), earliest.tobytes()))
-    if len(ports) >= limit:
-        yield pd.DataFrame([(*pair, len(ports), earliest[0, 1], earliest[-1, 1])], columns=list(_SLOW_SCAN))
+
+    def watch(packets: DataFrame, batch: int) -> None:
+        fresh = stage(packets.groupBy(*_PROBE).agg(*named(time="min(unix_micros(ts))")))
+        stored = probes.before(batch, probes.layout.around(fresh), like=fresh)
+        known = derive(stored.join(fresh, _CAPTURED_PAIR, "left_semi"), known_time="time")
+        met = known.unionByName(fresh, allowMissingColumns=True).groupBy(*_PROBE)
+        firsts = stage(met.agg(*named(time="min(time)", is_known="min(time) <=> min(known_time)")))
+        concurrently(
+            spark,
+            lambda: probes.add(batch, firsts.where("NOT is_known").drop("is_known")),
+            lambda: table.add(batch, _slow_scans(firsts, min_ports)),
+        )
+
+    packets = feed.packets(spark).where(f"{HAS_ADDRESSES} AND dst_port IS NOT NULL")
+    return feed.start(packets.select(*_PROBE, "ts"), watch)
+
+
+def _slow_scans(firsts: DataFrame, min_ports: int) -> DataFrame:
+    """The pairs with enough ports, from one row per pair and port. Only their rows are sorted."""
+    totals = firsts.groupBy(*_CAPTURED_PAIR).agg(*named(dst_ports="count(*)", first_ts="timestamp_micros(min(time))"))
+    scanned = firsts.join(totals.where(f"dst_ports >= {min_ports}"), _CAPTURED_PAIR)
+    place = F.row_number().over(Window.partitionBy(*_CAPTURED_PAIR).orderBy(F.asc_nulls_last("time")))
+    crossings = derive(scanned, place=place).where(f"place = {min_ports}")
+    return crossings.selectExpr(*_CAPTURED_PAIR, "dst_ports", "first_ts", "timestamp_micros(time) AS crossed_at")
 
 
 def start_conversations(spark: SparkSession, feed: Feed, pause_seconds: int = 30) -> StreamingQuery:

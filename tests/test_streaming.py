@@ -314,3 +314,16 @@ def test_an_output_folder_is_not_reused_with_a_new_checkpoint(spark, feed, tmp_p
     run(partial(ingest.start_packet_cleaning, spark), feed)
     with pytest.raises(ValueError, match="new output folder"):
         ingest.start_packet_cleaning(spark, replace(feed, checkpoint=str(tmp_path / "other")))
+
+
+def test_quiet_pairs_are_tracked_without_python_and_stored_once(spark, feed):
+    quiet = [packet(5, f"10.0.0.{number}") for number in range(200)]
+    for rows in (quiet, [*quiet, packet(1, "10.0.0.7", dst_port=22)]):
+        land(spark, feed, rows)
+        query = hosts.start_scan_watch(spark, feed, min_ports=2)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"] and "Pandas" not in query._jsq.explainInternal(False)
+    assert stored(spark, feed, "first_probes").count() == 201
+    assert values(stored(spark, feed, "slow_scans"), "src_addr", "first_ts", "crossed_at") == [
+        ("10.0.0.7", at(1), at(5))
+    ]
