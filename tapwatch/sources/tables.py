@@ -23,6 +23,7 @@ from tapwatch.settings import Settings
 from tapwatch.sources import filesystem
 
 _MAX_PARTITIONS = 1_000_000
+_ROWS_PER_PAGE = 1_024
 
 
 def by_packet_date() -> dict[str, Column]:
@@ -120,6 +121,16 @@ class Table:
         """Make these rows the content of the innermost partitions they fall into."""
         self._store(self._partitioned(rows), "overwrite", "dynamic")
 
+    def write_partition(self, partition: Any, rows: DataFrame) -> None:
+        """Make these rows, which all fall into one outermost partition, its whole content."""
+        outermost, *inner = self.partitions
+        writer = self._writer(self._arrange(self._partitioned(rows)).drop(outermost)).partitionBy(*inner)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self._folder_of(partition))
+
+    def revise_partitions(self, rows: DataFrame) -> None:
+        """Like ``write_partitions``, for rows that are read from the very partitions they overwrite."""
+        self._swap_in(self._partitioned(rows.select(StructType.fromDDL(self._layout["schema"]).names)))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows in place of any with the same keys, which must determine the partition."""
         if not self.exists:
@@ -217,6 +228,21 @@ class PacketTable(Table):
         return rows
 
 
+class SortedTable(Table):
+    """Rows in ``order`` and in small Parquet pages, so that a filter on those columns reads little of a large file."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, partitions: dict[str, Column], order: Sequence[str]
+    ):
+        self._order = order
+        super().__init__(spark, folder, name, partitions)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        folders = [name for name in self.partitions if name in rows.columns]
+        writer = super()._writer(rows.sortWithinPartitions(*folders, *self._order))
+        return writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+
+
 def quarantine(spark: SparkSession, folder: str, name: str) -> Table:
     """A table of rejected input, with one partition for each ``reason``."""
     return Table(spark, folder, name, {"rejected_for": F.col("reason")})

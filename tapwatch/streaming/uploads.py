@@ -22,36 +22,42 @@ from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources import captures, filesystem
 from tapwatch.sources.folders import list_files, relative_path
 from tapwatch.sources.gelf import Sender
-from tapwatch.sources.journal import Journal, by_capture, by_window
-from tapwatch.sources.tables import PacketTable
+from tapwatch.sources.journal import Journal, Region, by_capture, by_window
+from tapwatch.sources.tables import SortedTable
 from tapwatch.streaming.feed import Feed
 from tapwatch.streaming.windows import LivePredictions, frozen_messages
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SECONDS_BETWEEN_SWEEPS = 600
-_MAX_FILES_PER_BATCH = 1_000_000
-_ENTRY = [*UPLOAD, "slot", "first_ts", "last_ts"]
+_MAX_SHARDS_PER_BATCH = 1_000_000
+_SHARD_BYTES = 128 << 20
+_ENTRY = [*UPLOAD, "slot", "shard", "first_ts", "last_ts"]
+_PACKET_LAYOUT = by_capture("unix_seconds(ts)")
 
 
 class UploadStore:
     """The decoded packets of the uploads that count, in an output folder.
 
-    ``file_packets`` has a partition for each file of a capture, which a later upload overwrites. Its
-    packets are keyed by file and record, because a late file would renumber a capture's frames.
+    ``file_packets`` has a partition for each *shard*: files that landed in one batch, of about 128 MiB
+    together. So folders grow in number with the bytes and not with the files. When an upload is replaced,
+    its shard is rewritten without its packets. Packets are keyed by file and record, because a late file
+    would renumber a capture's frames.
     ``uploads`` lists the uploads that count, ``rejected_files`` the damaged ones among them, and
     ``replaced_uploads`` all others.
     """
 
     def __init__(self, spark: SparkSession, out: str):
         self._spark = spark
-        self._records = PacketTable(spark, out, "file_packets", {"slot": F.col("slot")})
+        folders = {"batch": F.expr(f"shard DIV {_MAX_SHARDS_PER_BATCH}"), "shard": F.col("shard")}
+        self._records = SortedTable(spark, out, "file_packets", folders, ["_group", "_first"])
         self.uploads = Journal(spark, out, "uploads", ["capture_id", "file_no", "slot"], by_capture("file_no"))
         self.rejected = Journal(spark, out, "rejected_files", ["file_id"])
         self.replaced = Journal(spark, out, "replaced_uploads", ["file_id"])
 
-    def packets(self, slots: Sequence[int] | None = None) -> DataFrame:
-        """The packets of all files, or of some."""
-        return captures.only_records(self._records.read(slots))
+    def packets(self, shards: Sequence[int] | None = None, region: Region = Region()) -> DataFrame:
+        """The packets of all shards or of some, within a region of captures and epoch seconds."""
+        records = self._scan(shards).where(region.test)
+        return captures.only_records(records).drop("batch", "shard", "_group", "_first", "_last")
 
     def summary(self) -> DataFrame:
         """What is stored for each file of each capture, even an empty or damaged one."""
@@ -64,27 +70,51 @@ class UploadStore:
         self, batch: int, arrived: DataFrame, rules: Sequence[ProtocolRule], any_recorder: bool
     ) -> tuple[DataFrame, DataFrame]:
         """Store the arrived uploads that beat all others of their file. Returns those, and the ones they displace."""
-        unread = derive(arrived, first_ts="timestamp(NULL)", last_ts="timestamp(NULL)")
+        unread = derive(arrived, shard="bigint(NULL)", first_ts="timestamp(NULL)", last_ts="timestamp(NULL)")
         known = self.uploads.before(batch, self.uploads.layout.around(arrived), like=unread.select(_ENTRY))
         rivals = stage(known.join(arrived, "slot", "left_semi"))
         contenders = unread.join(rivals, "file_id", "left_anti").unionByName(rivals, allowMissingColumns=True)
         winners = captures.current_uploads(contenders).where("uri IS NOT NULL").drop("first_ts", "last_ts")
+        shards = min((winners.agg(F.sum("size")).first()[0] or 0) // _SHARD_BYTES + 1, _MAX_SHARDS_PER_BATCH)
+        winners = derive(winners, shard=f"{batch * _MAX_SHARDS_PER_BATCH}L + pmod(slot, {shards})")
         displaced = rivals.join(winners, "slot", "left_semi").select(_ENTRY)
 
         records = decode_uploads(winners, rules, any_recorder)
         times = records.groupBy("file_id").agg(*named(first_ts="min(ts)", last_ts="max(ts)"))
         entries = stage(winners.join(times, "file_id").select(_ENTRY))
-        # Receipts are stored too, so that even an empty upload has a row with which to overwrite its partition.
-        slotted = records.join(entries.select("file_id", "slot"), "file_id")
+        placed = _PACKET_LAYOUT.place(records.join(entries.select("file_id", "slot", "shard"), "file_id"))
+
+        def store_packets() -> None:
+            self._records.write_partition(batch, placed.drop("_shelf"))
+            self._drop_packets(displaced)
+
         concurrently(
             self._spark,
-            lambda: self._records.write_partitions(slotted),
+            store_packets,
             lambda: self.uploads.add(batch, entries),
             lambda: self.rejected.add(batch, captures.unreadable(records, winners), displaced),
             lambda: self.replaced.add(batch, captures.replaced_uploads(contenders)),
         )
         return entries, displaced
 
+    def _scan(self, shards: Sequence[int] | None) -> DataFrame:
+        if shards is None:
+            return self._records.scan()
+        batches = sorted({shard // _MAX_SHARDS_PER_BATCH for shard in shards})
+        return self._records.scan(batches).where(F.col("shard").isin(list(shards)))
+
+    def _drop_packets(self, uploads: DataFrame) -> None:
+        """Receipts stay, so that even a shard that loses all its packets has a row with which to be overwritten."""
+        if shards := _shards_of(uploads):
+            is_stale = F.expr("file_id = stale_id AND record_no IS NOT NULL")
+            kept = self._scan(shards).join(uploads.selectExpr("file_id AS stale_id"), is_stale, "left_anti")
+            self._records.revise_partitions(kept)
+
+
+def _shards_of(files: DataFrame) -> list[int]:
+    shards = collect_bounded(files.select("shard").distinct(), _MAX_SHARDS_PER_BATCH, "shards in one batch")
+    return [row.shard for row in shards]
+
 
 class _Arrivals:
     """The uploads of each batch of a feed."""
@@ -140,10 +170,14 @@ def start_file_alerts(
     def detect(files: DataFrame, batch: int) -> None:
         due = coverage.revise(batch, *store.add(batch, arrivals.of_batch(files, batch), rules, any_recorder))
         complete = due.where("is_complete").select(*WINDOW_KEY)
-        slots, region = concurrently(
-            spark, lambda: coverage.slots(batch, complete), lambda: by_window(settings).around(due)
+        covered = by_capture("unix_seconds(window_start)", f"unix_seconds(window_start) + {settings.window_seconds}")
+        shards, seconds, region = concurrently(
+            spark,
+            lambda: coverage.shards(batch, complete),
+            lambda: covered.around(complete),
+            lambda: by_window(settings).around(due),
         )
-        flows = as_flows(store.packets(slots), settings).join(complete, list(WINDOW_KEY), "left_semi")
+        flows = as_flows(store.packets(shards, seconds), settings).join(complete, list(WINDOW_KEY), "left_semi")
         windows = summarise(flows, settings, complete)
         messages = frozen_messages(windows, detector, settings, "all_packets_count AS packet_count")
         live.revise(batch, messages, region, void=due.where("NOT is_complete"))
@@ -187,18 +221,17 @@ class _Coverage:
         is_complete = "(start > since AND start < until) <=> true AS is_complete"
         return stage(due.selectExpr("capture_id", "timestamp_seconds(start) AS window_start", is_complete))
 
-    def slots(self, batch: int, windows: DataFrame) -> list[int]:
-        """The files that may hold packets of these windows, after a batch."""
+    def shards(self, batch: int, windows: DataFrame) -> list[int]:
+        """The shards that may hold packets of these windows, after a batch."""
         bounds = named(first="unix_seconds(min(window_start))", last="unix_seconds(max(window_start))")
         wanted = windows.groupBy("capture_id").agg(*bounds)
         files = join_on(
             self._files.before(batch + 1, by_capture("first", "last").around(wanted)), wanted, ["capture_id"]
         )
-        overlapping = files.where("until >= first AND since <= last").select("slot")
-        return [row.slot for row in collect_bounded(overlapping, _MAX_FILES_PER_BATCH, "files in one batch")]
+        return _shards_of(files.where("until >= first AND since <= last"))
 
     def _spans_of(self, uploads: DataFrame) -> DataFrame:
         since, until = (F.unix_seconds(floor_time(name, self._length)) for name in ("first_ts", "last_ts"))
         return uploads.where("first_ts IS NOT NULL").select(
-            "capture_id", "file_id", "slot", *named(since=since, until=until)
+            "capture_id", "file_id", "shard", *named(since=since, until=until)
         )

@@ -327,3 +327,11 @@ def test_quiet_pairs_are_tracked_without_python_and_stored_once(spark, feed):
     assert values(stored(spark, feed, "slow_scans"), "src_addr", "first_ts", "crossed_at") == [
         ("10.0.0.7", at(1), at(5))
     ]
+
+
+def test_many_small_uploads_share_their_packet_files(spark, feed, detector):
+    files = [upload(n, n, 0, pcap([(START_MICROS + n * 10**6, tcp_frame(1, 80))])) for n in range(91)]
+    write_uploads(Path(feed.source), files)
+    run(partial(uploads.start_file_alerts, spark, detector=detector), feed)
+    assert len(list(Path(feed.out, "file_packets").rglob("*.parquet"))) == 1
+    assert values(stored(spark, feed, "predictions"), "window_start", "packet_count") == [(at(30), 30), (at(60), 30)]
