@@ -1,15 +1,17 @@
 """Window features: 33 numbers and two ranked protocol lists for each window of each capture.
 
 Each packet is counted under six kinds of value (its host pair, two addresses, two ports and its
-protocol). These counts are combined before the first shuffle, which is keyed by the value. So the
-work of one huge window, such as a scan of every port, spreads over the cluster, and distinct counts
-stay exact without a set being held anywhere. There is no join.
+protocol), so distinct counts stay exact without a set being held anywhere. There is no join. A large
+input is dealt out by window to as many tasks as its rows call for, so that their hash tables do not
+grow with it. A crowded window, such as a scan of every port, is instead spread over many tasks, whose
+counts are then shuffled by the value.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from enum import IntEnum
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +20,14 @@ from tapwatch.functions.expressions import derive, named
 from tapwatch.functions.times import add_seconds, floor_time
 from tapwatch.functions.traffic import UNUSUAL_HTTP, is_internal, is_small
 from tapwatch.operators.ordered import expand_range
+from tapwatch.operators.relational import tasks_for
 from tapwatch.schemas import NUMBERS, PACKET, PROTOCOL_LISTS, QUOTIENTS, WINDOW_KEY, conform
 from tapwatch.settings import DEFAULTS, Settings
 
 _ENDPOINTS = ("src_addr", "dst_addr", "src_port", "dst_port", "protocol")
+_FLOWS_PER_TASK, _CROWDED_FLOWS = 300_000, 100_000
+# Into how many lanes, each for one task, a crowded window's flows in one split and its distinct values are divided.
+_FLOW_LANES, _VALUE_LANES = 32, 256
 
 
 class _Kind(IntEnum):
@@ -33,32 +39,55 @@ class _Kind(IntEnum):
 class _Trait(IntEnum):
     """Bits for what else is counted. Grouping by them costs less than carrying a sum for each."""
 
-    INTERNAL, SMALL, HTTP_5XX, HTTP_4XX, OTHER_HTTP = (1 << bit for bit in range(5))
+    INTERNAL, SMALL, HTTP_5XX, HTTP_4XX, OTHER_HTTP, FROM_PORT, TO_PORT = (1 << bit for bit in range(7))
 
 
-# Each count of a window, as a measure of one kind of value. The last six only serve the averages.
+def _distinct(kind: _Kind) -> str:
+    return f"count_if(kind = {kind})"
+
+
+def _distinct_internal(kind: _Kind) -> str:
+    """A missing port is a value, but no average is taken over it."""
+    return f"count_if(kind = {kind} AND internal AND number IS NOT NULL)"
+
+
+def _total(measure: str, traits: int = 0) -> str:
+    return f"sum(IF(kind = {_Kind.PROTOCOL} AND number & {traits} = {traits}, {measure}, 0))"
+
+
+# Each count of a window, as an aggregate over its distinct values. The last six only serve the averages.
 _COUNTS = {
-    "all_pairs_count": ("distinct_values", _Kind.PAIR),
-    "internal_pairs_count": ("internal_values", _Kind.PAIR),
-    "all_src_add_count": ("distinct_values", _Kind.SRC_ADDR),
-    "all_dst_add_count": ("distinct_values", _Kind.DST_ADDR),
-    "all_src_ports_count": ("distinct_values", _Kind.SRC_PORT),
-    "all_dst_ports_count": ("distinct_values", _Kind.DST_PORT),
-    "all_packets_sum": ("bytes", _Kind.PROTOCOL),
-    "internal_packets_sum": ("internal_bytes", _Kind.PROTOCOL),
-    "all_packets_count": ("packets", _Kind.PROTOCOL),
-    "all_small_packet_count": ("small_packets", _Kind.PROTOCOL),
-    "internal_packets_count": ("internal_packets", _Kind.PROTOCOL),
-    "http_5xx_count": ("http_5xx_packets", _Kind.PROTOCOL),
-    "http_4xx_count": ("http_4xx_packets", _Kind.PROTOCOL),
-    "other_http_count": ("other_http_packets", _Kind.PROTOCOL),
-    "internal_sources": ("internal_values", _Kind.SRC_ADDR),
-    "internal_destinations": ("internal_values", _Kind.DST_ADDR),
-    "internal_src_ports": ("internal_values", _Kind.SRC_PORT),
-    "internal_dst_ports": ("internal_values", _Kind.DST_PORT),
-    "internal_packets_from_ports": ("internal_packets", _Kind.SRC_PORT),
-    "internal_packets_to_ports": ("internal_packets", _Kind.DST_PORT),
+    "all_pairs_count": _distinct(_Kind.PAIR),
+    "internal_pairs_count": _distinct_internal(_Kind.PAIR),
+    "all_src_add_count": _distinct(_Kind.SRC_ADDR),
+    "all_dst_add_count": _distinct(_Kind.DST_ADDR),
+    "all_src_ports_count": _distinct(_Kind.SRC_PORT),
+    "all_dst_ports_count": _distinct(_Kind.DST_PORT),
+    "all_packets_sum": _total("bytes"),
+    "internal_packets_sum": _total("bytes", _Trait.INTERNAL),
+    "all_packets_count": _total("packets"),
+    "all_small_packet_count": _total("packets", _Trait.SMALL),
+    "internal_packets_count": _total("packets", _Trait.INTERNAL),
+    "http_5xx_count": _total("packets", _Trait.HTTP_5XX),
+    "http_4xx_count": _total("packets", _Trait.HTTP_4XX),
+    "other_http_count": _total("packets", _Trait.OTHER_HTTP),
+    "internal_sources": _distinct_internal(_Kind.SRC_ADDR),
+    "internal_destinations": _distinct_internal(_Kind.DST_ADDR),
+    "internal_src_ports": _distinct_internal(_Kind.SRC_PORT),
+    "internal_dst_ports": _distinct_internal(_Kind.DST_PORT),
+    "internal_packets_from_ports": _total("packets", _Trait.INTERNAL | _Trait.FROM_PORT),
+    "internal_packets_to_ports": _total("packets", _Trait.INTERNAL | _Trait.TO_PORT),
+}
+# The value of each kind, as up to two texts and a number. A protocol's number holds the traits.
+_VALUE = {
+    "text": f"CASE WHEN kind IN ({_Kind.PAIR}, {_Kind.SRC_ADDR}) THEN src_addr "
+    f"WHEN kind = {_Kind.DST_ADDR} THEN dst_addr WHEN kind = {_Kind.PROTOCOL} THEN protocol END",
+    "second_text": f"IF(kind = {_Kind.PAIR}, dst_addr, NULL)",
+    "number": f"CASE kind WHEN {_Kind.SRC_PORT} THEN src_port WHEN {_Kind.DST_PORT} THEN dst_port "
+    f"WHEN {_Kind.PROTOCOL} THEN traits | nvl2(src_port, {_Trait.FROM_PORT}, 0) | nvl2(dst_port, {_Trait.TO_PORT}, 0) "
+    "ELSE 0 END",
 }
+_IS_INTERNAL = f"traits & {_Trait.INTERNAL} > 0"
 _QUOTIENTS = {
     **QUOTIENTS,
     "avg_packet_count_per_src_add": ("internal_packets_count", "internal_sources"),
@@ -150,9 +179,13 @@ def as_flows(packets: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[s
 
 
 def condense(flows: DataFrame, latest: Sequence[str] = ()) -> DataFrame:
-    """Merge the flows of a window that differ only in size. No feature is changed by it."""
+    """Merge the flows of a window that differ only in size. No feature is changed by it.
+
+    In a large input, flows from different splits stay apart.
+    """
     totals = named(packets="sum(packets)", bytes="sum(bytes)", **{name: f"max({name})" for name in latest})
-    return flows.groupBy(*WINDOW_KEY, *_ENDPOINTS, "traits").agg(*totals)
+    dealt = _deal(flows, WINDOW_KEY, tasks_for(flows))
+    return dealt.groupBy(*WINDOW_KEY, "lane", *_ENDPOINTS, "traits").agg(*totals).drop("lane")
 
 
 def summarise(
@@ -168,71 +201,99 @@ def summarise(
     a silent window has zero counts, null quotients and empty lists. Flow columns named in
     ``latest`` are carried along as their greatest value in the window.
     """
-    leading = WINDOW_KEY if windows is None else windows.columns
-    keys = [name for name in leading if name in flows.columns]
+    keys = [name for name in (WINDOW_KEY if windows is None else windows.columns) if name in flows.columns]
     carried = {name: f"max({name})" for name in latest}
-    counted = derive(flows, kind=f"explode(array({', '.join(map(str, kinds))}))")
-    tallies = derive(_per_kind(_per_value(counted, keys, carried), keys, carried), wanted=F.lit(windows is None))
-    if windows is not None:
-        tallies = tallies.unionByName(derive(windows, wanted="true"), allowMissingColumns=True)
 
-    # By now a window is five rows plus one per protocol, and these have nothing left to combine.
-    counts = (
-        tallies.repartition(*keys)
-        .groupBy(*keys)
-        .agg(
-            *named(
-                **{name: f"sum(IF(kind = {kind}, {measure}, 0))" for name, (measure, kind) in _COUNTS.items()},
-                arp_count="sum(IF(protocol = 'ARP', packets, 0))",
-                ssh_count="sum(IF(protocol = 'SSH', packets, 0))",
-                internal_tcp_count="sum(IF(protocol = 'TCP', internal_packets, 0))",
-                top_5_protocols=_ranked_protocols("packets", settings.list_size),
-                top_5_internal_protocols=_ranked_protocols("internal_packets", settings.list_size),
-                **{name: f"max({name})" for name in (*leading, "wanted") if name not in keys},
-                **carried,
-            )
-        )
-    )
-    numbers = (f"try_divide({', '.join(_QUOTIENTS[name])}) {name}" if name in _QUOTIENTS else name for name in NUMBERS)
-    return counts.where("wanted").selectExpr(*leading, *numbers, *PROTOCOL_LISTS, *latest)
+    def count(dealt: DataFrame) -> DataFrame:
+        return derive(_as_values(dealt, kinds), internal=_IS_INTERNAL)
 
+    parts = _per_value(flows, keys, count, internal="max(internal)", **carried)
+    tallies = [_tally(values, keys, **carried) for values in parts]
+    return _features(tallies, keys, tasks_for(flows), settings, windows, latest)
 
-def _per_value(flows: DataFrame, keys: Sequence[str], carried: dict[str, str]) -> DataFrame:
-    """One row per window and distinct value of each kind, a value being up to two texts and a number."""
-    value = named(
-        text=f"CASE WHEN kind IN ({_Kind.PAIR}, {_Kind.SRC_ADDR}) THEN src_addr "
-        f"WHEN kind = {_Kind.DST_ADDR} THEN dst_addr WHEN kind = {_Kind.PROTOCOL} THEN protocol END",
-        second_text=f"IF(kind = {_Kind.PAIR}, dst_addr, NULL)",
-        number=f"CASE kind WHEN {_Kind.SRC_PORT} THEN src_port WHEN {_Kind.DST_PORT} THEN dst_port "
-        f"WHEN {_Kind.PROTOCOL} THEN traits ELSE 0 END",
-    )
-    internal_packets = f"sum(IF(traits & {_Trait.INTERNAL} > 0, packets, 0))"
-    return flows.groupBy(*keys, "kind", *value).agg(
-        *named(packets="sum(packets)", bytes="sum(bytes)", internal_packets=internal_packets, **carried)
-    )
+
+def _deal(flows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Share flows out by their keys and a ``lane``. Each split has lanes of its own, so a flood stays spread out."""
+    if tasks == 1:
+        return derive(flows, lane="0")
+    lane = f"spark_partition_id() * {_FLOW_LANES} + pmod(xxhash64(src_addr, dst_addr), {_FLOW_LANES})"
+    return derive(flows, lane=lane).repartition(tasks, *keys, "lane")
 
 
-def _per_kind(values: DataFrame, keys: Sequence[str], carried: dict[str, str]) -> DataFrame:
-    """One row per window and kind, or protocol. A missing port is a value, but no average is taken over it."""
+def _as_values(flows: DataFrame, kinds: Sequence[_Kind] = tuple(_Kind)) -> DataFrame:
+    """Each flow once for every ``kind``, with its value of that kind."""
+    return derive(derive(flows, kind=f"explode(array({', '.join(map(str, kinds))}))"), **_VALUE)
 
-    def having(trait: _Trait, measure: str = "packets") -> str:
-        return f"sum(IF(kind = {_Kind.PROTOCOL} AND number & {trait} > 0, {measure}, 0))"
 
-    return values.groupBy(*keys, "kind", *named(protocol=f"IF(kind = {_Kind.PROTOCOL}, text, NULL)")).agg(
+def _per_value(
+    flows: DataFrame, keys: Sequence[str], count: Callable[[DataFrame], DataFrame], *apart: str, **merges: str
+) -> list[DataFrame]:
+    """One row per key, kind, distinct value and whatever else is kept ``apart``, in parts that share no key.
+
+    ``count`` turns flows into values, and ``merges`` may be applied twice. The sizes of a large input's
+    windows are taken first, from the key columns alone; the crowded ones are at most three for each task.
+    """
+    identity = [*keys, "lane", "kind", *_VALUE, *apart]
+    totals = named(packets="sum(packets)", bytes="sum(bytes)", **merges)
+
+    def merge(values: DataFrame) -> DataFrame:
+        return values.groupBy(*identity).agg(*totals)
+
+    def tasks(rows: int | None) -> int:
+        return max(flows.sparkSession.sparkContext.defaultParallelism, math.ceil((rows or 0) / _FLOWS_PER_TASK))
+
+    if tasks_for(flows) == 1:
+        return [merge(count(derive(flows, lane="0")))]
+    key, is_large = f"xxhash64({', '.join(keys)})", f"count > {_CROWDED_FLOWS}"
+    sizes = flows.groupBy(*named(key=key)).count()
+    usual_rows, crowded_rows, crowded = sizes.selectExpr(
+        f"sum(IF({is_large}, 0, count))", f"sum(IF({is_large}, count, 0))", f"collect_list(IF({is_large}, key, NULL))"
+    ).first()
+    is_crowded = f"{key} IN ({', '.join(map(str, crowded))})" if crowded else "false"
+    usual = flows.where(f"NOT {is_crowded}").repartition(tasks(usual_rows), *keys)
+    parts = [merge(count(derive(usual, lane="0")))]
+    if crowded:
+        values = merge(count(_deal(flows.where(is_crowded), keys, tasks(crowded_rows))))
+        # A protocol keeps to one lane whatever its traits, since it is ranked by its one tally.
+        lane = f"pmod(xxhash64(text, second_text, IF(kind = {_Kind.PROTOCOL}, 0, number)), {_VALUE_LANES})"
+        parts.append(merge(derive(values, lane=lane).repartition(tasks(crowded_rows), *keys, "lane")))
+    return parts
+
+
+def _tally(values: DataFrame, keys: Sequence[str], **carried: str) -> DataFrame:
+    """The counts of each window's lanes: one row per protocol, and one for all other kinds of value."""
+    protocol = named(protocol=f"IF(kind = {_Kind.PROTOCOL}, text, NULL)")
+    return values.groupBy(*keys, "lane", *protocol).agg(*named(**_COUNTS, **carried)).drop("lane")
+
+
+def _features(
+    parts: Sequence[DataFrame],
+    keys: Sequence[str],
+    tasks: int,
+    settings: Settings,
+    windows: DataFrame | None,
+    latest: Sequence[str] = (),
+) -> DataFrame:
+    """Add up the tallies of each window, which by now are one row per lane and one per protocol."""
+    leading = WINDOW_KEY if windows is None else windows.columns
+    tallies = derive(reduce(DataFrame.union, parts), wanted=F.lit(windows is None))
+    if windows is not None:
+        tallies = tallies.unionByName(derive(windows, wanted="true"), allowMissingColumns=True)
+    carried = {name: f"max({name})" for name in (*leading, "wanted", *latest) if name not in keys}
+    totals = named(**{name: f"coalesce(sum({name}), 0)" for name in _COUNTS}, **carried)
+    gathered = tallies.repartition(*keys) if tasks == 1 else tallies.repartition(tasks, *keys)
+    counts = gathered.groupBy(*keys).agg(
+        *totals,
         *named(
-            distinct_values="count(*)",
-            internal_values="count_if(internal_packets > 0 AND number IS NOT NULL)",
-            internal_packets="sum(IF(number IS NULL, 0, internal_packets))",
-            packets="sum(packets)",
-            bytes="sum(bytes)",
-            internal_bytes=having(_Trait.INTERNAL, "bytes"),
-            small_packets=having(_Trait.SMALL),
-            http_5xx_packets=having(_Trait.HTTP_5XX),
-            http_4xx_packets=having(_Trait.HTTP_4XX),
-            other_http_packets=having(_Trait.OTHER_HTTP),
-            **carried,
-        )
+            arp_count="sum(IF(protocol = 'ARP', all_packets_count, 0))",
+            ssh_count="sum(IF(protocol = 'SSH', all_packets_count, 0))",
+            internal_tcp_count="sum(IF(protocol = 'TCP', internal_packets_count, 0))",
+            top_5_protocols=_ranked_protocols("all_packets_count", settings.list_size),
+            top_5_internal_protocols=_ranked_protocols("internal_packets_count", settings.list_size),
+        ),
     )
+    numbers = (f"try_divide({', '.join(_QUOTIENTS[name])}) {name}" if name in _QUOTIENTS else name for name in NUMBERS)
+    return counts.where("wanted").selectExpr(*leading, *numbers, *PROTOCOL_LISTS, *latest)
 
 
 def _ranked_protocols(count: str, size: int) -> str:

@@ -1,5 +1,6 @@
 """General-purpose joins and size-checked shortcuts."""
 
+import math
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -13,6 +14,9 @@ from tapwatch.schemas import Schema, ddl
 
 _BROADCAST_BYTES = 10 << 20
 _SALTS = 64
+_TASK_BYTES = 8 << 20
+# Spark's estimate for a source whose size it does not know.
+_UNKNOWN_BYTES = (1 << 63) - 1
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,6 +60,25 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Sche
     return spark.createDataFrame(table, struct)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks it takes for each to get a bounded share of the files behind these rows.
+
+    Compressed rows swell some thirty times in a hash table, so a share is far smaller than a split.
+    A source that is no file counts for at most one split per partition, as its estimate may be that of a join.
+    """
+    spark, size = rows.sparkSession, 0
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for source in map(sources.apply, range(sources.size())):
+        if source.isStreaming():
+            return 1
+        estimate = int(source.stats().sizeInBytes())
+        if estimate != _UNKNOWN_BYTES:
+            is_computed = source.nodeName() == "LogicalRDD"
+            size += min(estimate, source.rdd().getNumPartitions() * split) if is_computed else estimate
+    return 1 if size <= _TASK_BYTES else max(spark.sparkContext.defaultParallelism, math.ceil(size / _TASK_BYTES))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate, which for a file scan comes from the file sizes."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
