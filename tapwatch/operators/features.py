@@ -28,6 +28,8 @@ _ENDPOINTS = ("src_addr", "dst_addr", "src_port", "dst_port", "protocol")
 _FLOWS_PER_TASK, _CROWDED_FLOWS = 300_000, 100_000
 # Into how many lanes, each for one task, a crowded window's flows in one split and its distinct values are divided.
 _FLOW_LANES, _VALUE_LANES = 32, 256
+# A block of time has one bit of a positive 64-bit number for each of its windows.
+_WINDOWS_PER_BLOCK = 62
 
 
 class _Kind(IntEnum):
@@ -112,12 +114,28 @@ def protocol_rankings(packets: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 
 def multi_length_features(packets: DataFrame, lengths: Sequence[int], settings: Settings = DEFAULTS) -> DataFrame:
-    """``window_features`` for several lengths in seconds. The packets are condensed once for all of them."""
+    """``window_features`` for several lengths in seconds. Lengths that fit a common block share all shuffles."""
     packets = conform(packets, PACKET, "packets")
-    length = F.explode(F.lit(sorted(set(lengths)))).alias("window_seconds")
-    slices = _slices(packets, math.gcd(*lengths), settings).select(length, "*")
-    flows = slices.withColumn("window_start", floor_time("window_start", "window_seconds"))
-    return summarise(flows, settings, complete_windows(recorded_times(packets).select(length, "*"), "window_seconds"))
+    families: list[list[int]] = [[]]
+    for length in sorted(set(lengths)):
+        widened = [*families[-1], length]
+        if sum(math.lcm(*widened) // each for each in widened) > _WINDOWS_PER_BLOCK:
+            families.append([])
+        families[-1].append(length)
+    return reduce(DataFrame.union, (_family_features(packets, family, settings) for family in families))
+
+
+def _family_features(packets: DataFrame, lengths: list[int], settings: Settings) -> DataFrame:
+    span = math.lcm(*lengths)
+    members = [(length, offset) for length in lengths for offset in range(0, span, length)]
+    bits = (f"{members.index((length, 0))} + int(pmod(second, {span}) DIV {length})" for length in lengths)
+    flows = derive(
+        _timed_flows(packets, settings),
+        block=f"second - pmod(second, {span})",
+        seen_in=" | ".join(f"shiftleft(1L, {bit})" for bit in bits),
+    )
+    recordings = recorded_times(packets).select(F.explode(F.lit(lengths)).alias("window_seconds"), "*")
+    return _summarise_blocks(flows, members, settings, complete_windows(recordings, "window_seconds"))
 
 
 def sliding_features(packets: DataFrame, slide_seconds: int, settings: Settings = DEFAULTS) -> DataFrame:
@@ -135,6 +153,41 @@ def _slices(packets: DataFrame, seconds: int, settings: Settings) -> DataFrame:
     return condense(as_flows(packets, replace(settings, window_seconds=seconds)))
 
 
+def _timed_flows(packets: DataFrame, settings: Settings) -> DataFrame:
+    return derive(as_flows(packets, settings, ["ts"]), second="unix_seconds(ts)").drop("ts", "window_start")
+
+
+def _summarise_blocks(
+    flows: DataFrame, members: Sequence[tuple[int, int]], settings: Settings, windows: DataFrame
+) -> DataFrame:
+    """``summarise`` for flows that lie in several windows each, without shuffling a copy for each window.
+
+    ``members`` gives the length and offset of every window of a ``block``, which starts at an epoch second.
+    A flow's ``seen_in`` has a bit for each member that holds it. A value becomes one row per block with
+    the union of these bits, and is counted for its windows in the task that holds this row.
+    """
+    lengths, offsets = (F.lit(list(numbers))[F.col("member")] for numbers in zip(*members))
+
+    def count(dealt: DataFrame) -> DataFrame:
+        # Sizes add up only over flows that lie in the very same windows.
+        summed_in = f"IF(kind = {_Kind.PROTOCOL}, seen_in, 0)"
+        return derive(_as_values(dealt), internal_in=f"IF({_IS_INTERNAL}, seen_in, 0)", summed_in=summed_in)
+
+    def tally(values: DataFrame) -> DataFrame:
+        numbered = derive(values, member=F.explode(F.lit(list(range(len(members))))))
+        placed = derive(
+            numbered.where("getbit(seen_in, member) = 1"),
+            window_seconds=lengths,
+            window_start=F.timestamp_seconds(F.col("block") + offsets),
+            internal="getbit(internal_in, member) = 1",
+        )
+        return _tally(placed, [*windows.columns, "block"]).drop("block")
+
+    unions = {name: f"bit_or({name})" for name in ("seen_in", "internal_in")}
+    parts = _per_value(flows, ["capture_id", "block"], count, "summed_in", **unions)
+    return _features(list(map(tally, parts)), windows.columns, tasks_for(flows), settings, windows)
+
+
 def recorded_times(packets: DataFrame) -> DataFrame:
     """Each capture's ``first_ts`` and ``last_ts``. This reads only two columns."""
     return packets.groupBy("capture_id").agg(*named(first_ts="min(ts)", last_ts="max(ts)"))

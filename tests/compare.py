@@ -63,8 +63,8 @@ def number_matrix(windows: pa.Table) -> np.ndarray:
 
 @contextmanager
 def counted_rows(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """Once the block has ended, how many rows its tasks have ``read`` from files and ``written`` to them."""
-    context, counts = spark.sparkContext._jsc.sc(), {"read": 0, "written": 0}
+    """Once the block has ended, how many rows its tasks have ``read``, ``written`` and ``shuffled``."""
+    context, counts = spark.sparkContext._jsc.sc(), {"read": 0, "written": 0, "shuffled": 0}
 
     def next_stage() -> int:
         return context.dagScheduler().nextStageId()
@@ -76,6 +76,7 @@ def counted_rows(spark: SparkSession) -> Iterator[dict[str, int]]:
         metrics = context.statusStore().lastStageAttempt(stage)
         counts["read"] += metrics.inputRecords()
         counts["written"] += metrics.outputRecords()
+        counts["shuffled"] += metrics.shuffleWriteRecords()
 
 
 def assert_same_rows(actual, expected) -> None:

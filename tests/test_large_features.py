@@ -2,10 +2,11 @@
 
 import pytest
 
+from tapwatch import Settings
 from tapwatch.operators import features, relational
 from tapwatch.session import stage
 from tests.builders import packet, packets, random_packets
-from tests.compare import assert_same_rows, records
+from tests.compare import assert_same_rows, counted_rows, records
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +32,26 @@ def test_tasks_grow_in_number_with_the_rows_and_give_the_same_features(traffic,
     assert not any(word in plan for word in ("ENSURE_REQUIREMENTS", "Join", "Python"))
     assert_same_rows(found, expected)
     assert_same_rows(features.summarise(stage(features.condense(features.as_flows(traffic)))), expected)
+
+
+@pytest.fixture(scope="module")
+def sweep(spark):
+    probes = [packet(330, f"10.0.{n}.1", f"10.0.{n}.2", src_port=n, dst_port=n) for n in range(2_000)]
+    return stage(packets(spark, [packet(0), *probes, packet(600)]))
+
+
+def test_a_packet_is_not_shuffled_for_each_length(spark, sweep):
+    with counted_rows(spark) as counts:
+        records(features.multi_length_features(sweep, [10, 30, 60, 300]))
+    assert counts["shuffled"] < 6 * sweep.count()
+
+
+def test_lengths_with_and_without_a_common_block_equal_separate_runs(traffic, monkeypatch):
+    lengths = [7, 30, 60]
+    expected = [
+        {"window_seconds": length} | row
+        for length in lengths
+        for row in records(features.window_features(traffic, Settings(window_seconds=length)))
+    ]
+    lower_limits(monkeypatch)
+    assert_same_rows(features.multi_length_features(traffic, lengths), expected)
