@@ -9,7 +9,6 @@ counts are then shuffled by the value.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from enum import IntEnum
 from functools import reduce
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapwatch.functions.expressions import derive, named
-from tapwatch.functions.times import add_seconds, floor_time
+from tapwatch.functions.times import floor_time
 from tapwatch.functions.traffic import UNUSUAL_HTTP, is_internal, is_small
 from tapwatch.operators.ordered import expand_range
 from tapwatch.operators.relational import tasks_for
@@ -143,14 +142,17 @@ def sliding_features(packets: DataFrame, slide_seconds: int, settings: Settings
     packets, length = conform(packets, PACKET, "packets"), settings.window_seconds
     if slide_seconds < 1 or length % slide_seconds:
         raise ValueError(f"the slide must divide the window length of {length} seconds")
-    shifts = f"explode(sequence(0, {length - slide_seconds}, {slide_seconds}))"
-    slices = derive(_slices(packets, slide_seconds, settings), shift=shifts)
-    flows = slices.withColumn("window_start", add_seconds("window_start", "-shift"))
-    return summarise(flows, settings, complete_windows(recorded_times(packets), length, slide_seconds))
-
-
-def _slices(packets: DataFrame, seconds: int, settings: Settings) -> DataFrame:
-    return condense(as_flows(packets, replace(settings, window_seconds=seconds)))
+    span = slide_seconds * _WINDOWS_PER_BLOCK
+    timed = derive(_timed_flows(packets, settings), last=f"second - pmod(second, {slide_seconds})")
+    blocks = derive(
+        derive(timed, first=f"last - {length - slide_seconds}"),
+        block=f"explode(sequence(first - pmod(first, {span}), last, {span}L))",
+    )
+    lowest = f"int(greatest(first - block, 0) DIV {slide_seconds})"
+    highest = f"int(least(last - block, {span - 1}) DIV {slide_seconds})"
+    flows = derive(blocks, seen_in=f"shiftleft(2L, {highest}) - shiftleft(1L, {lowest})")
+    members = [(length, offset) for offset in range(0, span, slide_seconds)]
+    return _summarise_blocks(flows, members, settings, complete_windows(recorded_times(packets), length, slide_seconds))
 
 
 def _timed_flows(packets: DataFrame, settings: Settings) -> DataFrame:

@@ -55,3 +55,18 @@ def test_lengths_with_and_without_a_common_block_equal_separate_runs(traffic, mo
     ]
     lower_limits(monkeypatch)
     assert_same_rows(features.multi_length_features(traffic, lengths), expected)
+
+
+def test_a_packet_is_not_shuffled_for_each_overlapping_window(spark, sweep):
+    with counted_rows(spark) as counts:
+        records(features.sliding_features(sweep, 10))
+    assert counts["shuffled"] < 6 * sweep.count()
+
+
+@pytest.mark.parametrize(("length", "slide"), [(30, 10), (130, 1)])
+def test_aligned_sliding_windows_equal_plain_ones_across_blocks(traffic, monkeypatch, length, slide):
+    settings = Settings(window_seconds=length)
+    expected = records(features.window_features(traffic, settings))
+    lower_limits(monkeypatch)
+    found = features.sliding_features(traffic, slide, settings)
+    assert_same_rows(found.where(f"unix_seconds(window_start) % {length} = 0"), expected)
