@@ -10,6 +10,15 @@ from pyspark.sql.types import StructType
 
 _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 256
+_SLICE_BYTES = 1 << 20
+
+
+def as_dicts(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of some batches. They are converted slice by slice, so that no batch is held twice."""
+    for batch in batches:
+        step = max(1, batch.num_rows * _SLICE_BYTES // max(batch.nbytes, 1))
+        for first in range(0, batch.num_rows, step):
+            yield from batch.slice(first, step).to_pylist()
 
 
 def walk_rows(rows: DataFrame, walk: Callable[[Iterator[dict]], Iterable[dict]], result: str) -> DataFrame:
@@ -19,7 +28,7 @@ def walk_rows(rows: DataFrame, walk: Callable[[Iterator[dict]], Iterable[dict]],
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for row in walk(row for batch in batches for row in batch.to_pylist()):
+        for row in walk(as_dicts(batches)):
             held.append(row)
             size += _ROW_BYTES + sum(len(row.get(name) or b"") for name in large)
             if size >= _BATCH_BYTES:

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tapwatch.functions.expressions import derive, named, quoted
 from tapwatch.functions.times import SECOND
 from tapwatch.functions.wire import word
+from tapwatch.operators.walks import as_dicts
 from tapwatch.session import checkpoint, scratch_folder, stage, staging_path
 from tapwatch.sources import filesystem
 from tapwatch.sources.folders import list_files, path_tag, text_id
@@ -148,7 +149,7 @@ def cut_records(
         yield *file_key, None, None, None, None, None, b"", reader.file_format, status
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _in_batches(itertools.chain.from_iterable(map(rows_of, _dicts(batches))))
+        return _in_batches(itertools.chain.from_iterable(map(rows_of, as_dicts(batches))))
 
     return ranges.mapInArrow(cut, from_arrow_schema(_RECORD))
 
@@ -157,17 +158,21 @@ def spread_records(uploads: DataFrame, *, unpack: bool = False, row_range_bytes:
     """The rows of ``cut_records``, shared out among tasks even where one table row holds most of them.
 
     A file of more than ``row_range_bytes`` goes from its row to shared storage, and is cut in byte ranges.
+    Smaller files reach Python in shares of about that size, however many of them a compressed split holds.
     The records are then dealt out in blocks, so that those of one file are decoded in parallel.
     """
     if "content" not in uploads.columns:
         return cut_records(uploads, unpack=unpack)
     size = F.expr("coalesce(length(content), 0)")
     total, largest = uploads.agg(F.sum(size), F.max(size)).first()
-    records = cut_records(uploads.where(size <= row_range_bytes), unpack=unpack)
+    tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / row_range_bytes))
+    small = uploads.where(size <= row_range_bytes)
+    if (total or 0) > row_range_bytes:
+        small = small.repartition(tasks, "file_id")
+    records = cut_records(small, unpack=unpack)
     if (largest or 0) > row_range_bytes:
         large = _store_contents(uploads.where(size > row_range_bytes))
         records = records.union(cut_records(large, unpack=unpack, range_bytes=row_range_bytes))
-    tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / row_range_bytes))
     return records.repartition(tasks, "file_id", F.expr(f"record_no DIV {_RECORDS_PER_BLOCK}"))
 
 
@@ -221,7 +226,7 @@ def _store_contents(uploads: DataFrame) -> DataFrame:
     stored = pa.schema([*map(_RECORD.field, _FILE_KEY), ("uri", pa.string()), ("size", pa.int64())])
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in _dicts(batches):
+        for file in as_dicts(batches):
             uri = f"{folder}/{uuid.uuid4().hex}"
             size = filesystem.write_from_task(uri, [file.pop("content")])
             yield pa.RecordBatch.from_pylist([file | {"uri": uri, "size": size}], stored)
@@ -265,13 +270,13 @@ def _split(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
     """Cut large files into ranges whose record boundaries are proven. Only a summary per range meets in one task."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _dicts(batches):
+        for piece in as_dicts(batches):
             with _open(piece) as source:
                 found = CaptureReader(source).probe(piece["stop"] - range_bytes, piece["stop"])
             yield pa.record_batch({"uri": [piece["uri"]], "stop": [piece["stop"]], "probe": [json.dumps(found)]})
 
     def prove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri, pieces in itertools.groupby(_dicts(batches), lambda piece: piece["uri"]):
+        for uri, pieces in itertools.groupby(as_dicts(batches), lambda piece: piece["uri"]):
             parsed = ((piece["stop"], json.loads(piece["probe"])) for piece in pieces)
             with _open({"uri": uri}) as source:
                 for state, stop, before in CaptureReader(source).ranges((s, f and Probe(*f)) for s, f in parsed):
@@ -328,7 +333,3 @@ def write_capture_files(frames: DataFrame, folder: str) -> DataFrame:
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-
-
-def _dicts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())

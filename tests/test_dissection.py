@@ -3,17 +3,21 @@
 import gzip
 import random
 import struct
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
 from tapwatch import schemas
 from tapwatch.operators import streams
 from tapwatch.operators.decode import load_rules
+from tapwatch.operators.walks import as_dicts
 from tapwatch.plans import detection, dissection, ingest
 from tapwatch.plans.sql import statement
+from tapwatch.session import checkpoint
 from tapwatch.sources import captures
 from tapwatch.sources.archive import Archive
 from tapwatch.sources.framing import Cursor, Walk
@@ -117,13 +121,33 @@ def test_large_files_in_rows_are_cut_in_ranges_into_the_same_records(spark):
     packed = gzip.compress(whole)
     # The files that are cut short are made up for the test.
     given = uploads(spark, [whole, packed, whole[:-9], packed[:-900], pcap(timed([tcp_frame(9, 80)])), b"", None])
-    found = captures.spread_records(given, unpack=True, row_range_bytes=4_096).localCheckpoint()
+    found = checkpoint(captures.spread_records(given, unpack=True, row_range_bytes=4_096))
     expected = captures.cut_records(given, unpack=True)
     assert_same_rows(captures.only_records(found), captures.only_records(expected))
     assert_same_rows(captures.audit(found), captures.audit(expected))
     assert found.where("record_no IS NULL").groupBy("file_id").count().where("count > 1").count() == 4
 
 
+def test_many_small_files_of_one_split_reach_python_in_shares(spark, monkeypatch):
+    given, cut, shares = uploads(spark, [pcap(timed([tcp_frame(9, 80)] * 5))] * 200), captures.cut_records, []
+
+    def measure_and_cut(files, **options):
+        shares.extend(values(files.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count"))
+        return cut(files, **options)
+
+    monkeypatch.setattr(captures, "cut_records", measure_and_cut)
+    assert captures.only_records(captures.spread_records(given.coalesce(1), row_range_bytes=4_096)).count() == 1_000
+    assert max(shares) < 30
+
+
+def test_a_batch_is_not_copied_whole_into_python():
+    batch = pa.record_batch({"content": [bytes(20_000)] * 1_000})
+    tracemalloc.start()
+    size, peak = sum(len(row["content"]) for row in as_dicts([batch])), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert size == 20_000_000 and peak < size / 5
+
+
 def test_long_disordered_streams_are_cut_up_in_many_blocks(spark):
     draw, frames = random.Random(0), []
     sent = draw.sample(MESSAGES * 2, 12)
