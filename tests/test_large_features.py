@@ -36,7 +36,7 @@ def test_tasks_grow_in_number_with_the_rows_and_give_the_same_features(traffic,
 
 @pytest.fixture(scope="module")
 def sweep(spark):
-    probes = [packet(330, f"10.0.{n}.1", f"10.0.{n}.2", src_port=n, dst_port=n) for n in range(2_000)]
+    probes = [packet(n % 600, f"10.0.{n}.1", f"10.0.{n}.2", src_port=n, dst_port=n) for n in range(2_000)]
     return stage(packets(spark, [packet(0), *probes, packet(600)]))
 
 
