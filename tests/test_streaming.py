@@ -335,3 +335,18 @@ def test_many_small_uploads_share_their_packet_files(spark, feed, detector):
     run(partial(uploads.start_file_alerts, spark, detector=detector), feed)
     assert len(list(Path(feed.out, "file_packets").rglob("*.parquet"))) == 1
     assert values(stored(spark, feed, "predictions"), "window_start", "packet_count") == [(at(30), 30), (at(60), 30)]
+
+
+def test_a_replaced_upload_leaves_no_packet_in_a_shared_file(spark, feed):
+    content = pcap(timed([tcp_frame(1, 2)]))
+    steps = [
+        ([upload(number, number, 0, content) for number in (1, 2, 3)], [1, 2, 3]),
+        ([upload(4, 2, 9, content)], [1, 3, 4]),
+        ([upload(5, 2, 10, b"")], [1, 3]),
+    ]
+    for batch, (files, held) in enumerate(steps, 1):
+        write_uploads(Path(feed.source), files)
+        run(partial(uploads.start_capture_files, spark), feed)
+        on_disk = spark.read.parquet(f"{feed.out}/file_packets")
+        assert values(on_disk.where("record_no IS NOT NULL"), "file_id") == held
+        assert len(on_disk.inputFiles()) == batch
