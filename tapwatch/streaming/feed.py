@@ -1,5 +1,6 @@
 """What all streaming jobs share: their folders, their trigger and the packet source."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,9 @@ from tapwatch.schemas import DELIVERED_PACKET, ddl
 from tapwatch.session import short_lived_staging
 from tapwatch.sources import filesystem
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -40,6 +44,23 @@ class Feed:
         rows = self.reader(spark).schema(ddl(DELIVERED_PACKET)).parquet(self.source)
         return rows if with_heartbeats else rows.where("capture_id IS NOT NULL")
 
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The stream of the source's files, as their ``path`` and ``length``, at one task per core.
+
+        Spark would start a task for every new file just to look it up. The setting against that is made in a
+        session of the source's own, so the caller's settings stay as they are and the stream is still theirs.
+        """
+        own, tasks, view = spark.newSession(), spark.sparkContext.defaultParallelism, f"files_{uuid.uuid4().hex}"
+        for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+            own.conf.set(name, value)
+        own.conf.set(_LISTING_TASKS, tasks)
+        self.reader(own).format("binaryFile").schema(_BINARY_FILE).load(self.source).createGlobalTempView(view)
+        try:
+            files = spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+            return files.select("path", "length").coalesce(tasks)
+        finally:
+            spark.catalog.dropGlobalTempView(view)
+
     def announced_files(self, spark: SparkSession, batch: int) -> DataFrame:
         """The ``uri`` and ``modified_at`` of a batch's files, from the source's log in the checkpoint.
 

@@ -27,7 +27,6 @@ from tapwatch.sources.tables import SortedTable
 from tapwatch.streaming.feed import Feed
 from tapwatch.streaming.windows import LivePredictions, frozen_messages
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SECONDS_BETWEEN_SWEEPS = 600
 _MAX_SHARDS_PER_BATCH = 1_000_000
 _SHARD_BYTES = 128 << 20
@@ -123,8 +122,7 @@ class _Arrivals:
         self._spark, self._feed, self._root = spark, feed, filesystem.qualify(spark, feed.source)
         self._next_sweep = time.monotonic()
         # The source only announces files; their content is read by the tasks that cut them.
-        files = feed.reader(spark).format("binaryFile").schema(_BINARY_FILE).load(self._root)
-        self.stream = files.select(*named(path=relative_path("path", self._root), size="length"))
+        self.stream = feed.files(spark).select(*named(path=relative_path("path", self._root), size="length"))
 
     def of_batch(self, sizes: DataFrame, batch: int) -> DataFrame:
         """Spark never announces a name that starts with a dot or an underscore, so a sweep looks for those."""

@@ -63,8 +63,8 @@ def number_matrix(windows: pa.Table) -> np.ndarray:
 
 @contextmanager
 def counted_rows(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """Once the block has ended, how many rows its tasks have ``read``, ``written`` and ``shuffled``."""
-    context, counts = spark.sparkContext._jsc.sc(), {"read": 0, "written": 0, "shuffled": 0}
+    """Once the block has ended, its ``tasks``, and how many rows they have ``read``, ``written`` and ``shuffled``."""
+    context, counts = spark.sparkContext._jsc.sc(), {"tasks": 0, "read": 0, "written": 0, "shuffled": 0}
 
     def next_stage() -> int:
         return context.dagScheduler().nextStageId()
@@ -74,6 +74,7 @@ def counted_rows(spark: SparkSession) -> Iterator[dict[str, int]]:
     context.listenerBus().waitUntilEmpty()
     for stage in filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage())):
         metrics = context.statusStore().lastStageAttempt(stage)
+        counts["tasks"] += metrics.numCompleteTasks()
         counts["read"] += metrics.inputRecords()
         counts["written"] += metrics.outputRecords()
         counts["shuffled"] += metrics.shuffleWriteRecords()

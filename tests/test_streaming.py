@@ -350,3 +350,15 @@ def test_a_replaced_upload_leaves_no_packet_in_a_shared_file(spark, feed):
         on_disk = spark.read.parquet(f"{feed.out}/file_packets")
         assert values(on_disk.where("record_no IS NOT NULL"), "file_id") == held
         assert len(on_disk.inputFiles()) == batch
+
+
+def test_uploads_do_not_cost_a_task_each(spark, feed):
+    content, count = pcap(timed([tcp_frame(1, 2)])), 100 * spark.sparkContext.defaultParallelism
+    write_uploads(Path(feed.source), [upload(number, number, 0, content) for number in range(count)])
+    settings = spark.conf.getAll
+    with counted_rows(spark) as counts:
+        query = uploads.start_capture_files(spark, feed)
+        assert spark.streams.get(query.id)
+        query.awaitTermination()
+    assert counts["tasks"] < count and spark.conf.getAll == settings
+    assert values(uploads.UploadStore(spark, feed.out).packets(), "file_id") == list(range(count))
