@@ -28,6 +28,9 @@ from tapwatch.sources.tables import Declaration
 GROUPS = 4_096
 _MERGED_BATCHES = (4_096, 256, 16, 1)
 _RANGES_PER_SCAN = 32
+# The lambda keeps a filter out of whole-stage code generation, which would fuse a region's many ranges with
+# the scan and all that follows into one method too large for the JVM to compile.
+_UNFUSED = "exists(array(_batch), batch -> batch IS NOT NULL)"
 _WRITER_OPTIONS = {"parquet.page.row.count.limit": "1024", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -112,7 +115,8 @@ class Journal:
             if like is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return like.limit(0)
-        rows = self._latest(self._load(self._folders(0, batch - 1, region.shelves)).where(region.test))
+        stored = self._load(self._folders(0, batch - 1, region.shelves))
+        rows = self._latest(stored if region == Region() else stored.where(region.test).where(_UNFUSED))
         return rows.where("NOT _is_withdrawn").drop("_batch", "_is_withdrawn", "_shelf", "_group", "_first", "_last")
 
     def add(self, batch: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:

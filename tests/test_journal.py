@@ -45,3 +45,12 @@ def test_a_look_up_reads_no_more_after_ten_times_the_history(spark, tmp_path):
         return counts["read"]
 
     assert rows_read(200_000) <= 1.1 * rows_read(20_000) < 2_500
+
+
+def test_a_look_up_of_many_captures_stays_small_enough_for_the_jvm_to_compile(spark, out):
+    journal = Journal(spark, out, "notes", layout=by_capture("place"))
+    journal.add(1, spark.range(640).selectExpr("id % 64 AS capture_id", "id AS place", "'old' AS note"))
+    found = journal.before(2, journal.layout.around(rows(spark, *((number, number, None) for number in range(32)))))
+    stages = found._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(number)._3().maxMethodCodeSize() for number in range(stages.size())) < 8_000
+    assert values(found, "place") == list(range(32))
