@@ -30,6 +30,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(renamed, condition, how).drop(*(f"_right_{key}" for key in keys))
 
 
+def hashed(keys: DataFrame) -> DataFrame:
+    """Mark the far smaller side of a join, so that the other side's rows stream past it and are never held.
+
+    Once it is too large to broadcast, Spark would sort both sides in a fixed number of tasks.
+    """
+    limit = keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return keys if _estimated_bytes(keys) <= limit else keys.hint("shuffle_hash")
+
+
 def look_up(
     stream: DataFrame, table: DataFrame, key: str, salt: str, broadcast_bytes: int = _BROADCAST_BYTES
 ) -> DataFrame:

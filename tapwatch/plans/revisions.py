@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapwatch.functions.expressions import derive, named
 from tapwatch.operators.features import as_flows, complete_windows, condense, summarise, window_spans
+from tapwatch.operators.relational import hashed
 from tapwatch.schemas import DELIVERED_PACKET, WINDOW_KEY, conform
 from tapwatch.session import checkpoint, concurrently, stage
 from tapwatch.settings import DEFAULTS, Settings
@@ -78,7 +79,7 @@ class DeliveryHistory:
             lambda: self._flows.add(batch, condense(flows, _ARRIVAL)),
             lambda: self._find_due(batch, flows.select(*WINDOW_KEY)),
         )
-        stored = self._flows.before(batch + 1, region).join(due, list(WINDOW_KEY), "left_semi")
+        stored = self._flows.before(batch + 1, region).join(hashed(due), list(WINDOW_KEY), "left_semi")
         windows = summarise(stored, self._settings, due, _ARRIVAL)
         concurrently(
             self._spark, lambda: store(Revision(batch, windows, spans, region)), lambda: self._spans.add(batch, spans)

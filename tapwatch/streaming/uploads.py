@@ -12,7 +12,7 @@ from tapwatch.functions.times import floor_time
 from tapwatch.operators.decode import DEFAULT_RULES, ProtocolRule
 from tapwatch.operators.features import as_flows, summarise
 from tapwatch.operators.ordered import expand_range
-from tapwatch.operators.relational import collect_bounded, join_on
+from tapwatch.operators.relational import collect_bounded, hashed, join_on
 from tapwatch.operators.scoring import Detector
 from tapwatch.operators.traffic import VOLUME
 from tapwatch.plans.ingest import decode_uploads
@@ -175,7 +175,7 @@ def start_file_alerts(
             lambda: covered.around(complete),
             lambda: by_window(settings).around(due),
         )
-        flows = as_flows(store.packets(shards, seconds), settings).join(complete, list(WINDOW_KEY), "left_semi")
+        flows = as_flows(store.packets(shards, seconds), settings).join(hashed(complete), list(WINDOW_KEY), "left_semi")
         windows = summarise(flows, settings, complete)
         messages = frozen_messages(windows, detector, settings, "all_packets_count AS packet_count")
         live.revise(batch, messages, region, void=due.where("NOT is_complete"))

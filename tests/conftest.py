@@ -44,6 +44,14 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Have Spark plan joins as it does when both sides are large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def running_jobs():
     pool = ThreadPoolExecutor(max_workers=4)

@@ -4,6 +4,7 @@ import pytest
 
 from tapwatch import Settings
 from tapwatch.operators import features, relational
+from tapwatch.plans.revisions import DeliveryHistory
 from tapwatch.session import stage
 from tests.builders import packet, packets, random_packets
 from tests.compare import assert_same_rows, counted_rows, records
@@ -70,3 +71,15 @@ def test_aligned_sliding_windows_equal_plain_ones_across_blocks(traffic, monkeyp
     lower_limits(monkeypatch)
     found = features.sliding_features(traffic, slide, settings)
     assert_same_rows(found.where(f"unix_seconds(window_start) % {length} = 0"), expected)
+
+
+def test_stored_flows_are_not_sorted_to_find_those_of_revised_windows(spark, traffic, out, no_broadcasts):
+    plans, found = [], []
+
+    def store(revision):
+        plans.append(revision.windows._jdf.queryExecution().executedPlan().toString())
+        found.extend(records(revision.windows.drop("is_edge", "last_received_at")))
+
+    DeliveryHistory(spark, out).apply("all", traffic, store)
+    assert "ShuffledHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert_same_rows(found, features.summarise(features.as_flows(traffic)))
