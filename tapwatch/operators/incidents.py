@@ -7,7 +7,7 @@ from tapwatch.functions.expressions import named
 from tapwatch.functions.times import DAY_SECONDS, HOUR_SECONDS, SECOND, add_seconds, floor_time
 from tapwatch.functions.traffic import HAS_ADDRESSES
 from tapwatch.operators.ordered import merge_spans, running
-from tapwatch.operators.relational import join_on
+from tapwatch.operators.relational import hashed, join_on
 from tapwatch.operators.scoring import IS_ATTACK, IS_FLAGGED, NAMES_THREAT
 from tapwatch.operators.traffic import VOLUME, with_sensor, with_window
 from tapwatch.schemas import HOST_PAIR, PREDICTION, WINDOW_KEY
@@ -66,7 +66,8 @@ def top_talkers(predictions: DataFrame, packets: DataFrame, count: int = 3, sett
     flagged = stage(
         predictions.where(IS_FLAGGED).select(*WINDOW_KEY, "predicted_class_1", "verdict", "all_packets_count")
     )
-    inside = join_on(with_window(packets.where(HAS_ADDRESSES), settings), flagged, WINDOW_KEY, "left_semi")
+    wanted = hashed(flagged.select(*WINDOW_KEY))
+    inside = join_on(with_window(packets.where(HAS_ADDRESSES), settings), wanted, WINDOW_KEY, "left_semi")
     pairs = inside.groupBy(*WINDOW_KEY, *HOST_PAIR).agg(*named(**VOLUME))
     loudest = Window.partitionBy(*WINDOW_KEY).orderBy(F.desc("packet_count"), *HOST_PAIR)
     leaders = pairs.withColumn("talker_rank", F.row_number().over(loudest)).where(f"talker_rank <= {count}")

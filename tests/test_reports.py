@@ -127,6 +127,13 @@ def test_equally_loud_talkers_go_by_address(spark, scored):
     assert found == [(1, D, A, 0.5), (2, A, B, 0.125), (3, A, C, 0.125)]
 
 
+def test_packets_are_not_sorted_to_find_those_of_flagged_windows(spark, scored, no_broadcasts):
+    found = incidents.top_talkers(scored, packets(spark, [packet(29, D, A), packet(29, D, A), packet(29), packet(60)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert ["ShuffledHashJoin" in step for step in plan.splitlines() if "LeftSemi" in step] == [True]
+    assert values(found, "talker_rank", "src_addr", "dst_addr", "packet_count") == [(1, D, A, 2), (2, A, B, 1)]
+
+
 def test_the_rollup_of_captures_without_a_sensor(scored, sensors):
     found = all_values(incidents.alert_rollup(scored, sensors).where("sensor IS NULL"))
     assert found == [(None, at(0), HARMLESS, 2, 2, 1, 0, 1, 0.75, at(30))]
