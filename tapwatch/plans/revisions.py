stream_alerts: read each delivery of packets once

Symptom: Every micro-batch was read three or four times, each time with all its columns: once to store its flows, and again just to learn its captures and windows.
Evidence: On 4.5 million packets in three batches, the profiler counted 35,705,984 rows read; eleven scans of the batches made 16.6 million of them.
Fix: Store the flows first and take the touched windows from two columns of the files just written. The feature and incident streams and upsert_window_features share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1519 -> 1344 s, shuffle 2.35 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 2.95 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 372 -> 372 MB; at 6 GB of input CPU 5367 -> 4849 s, shuffle 14.80 -> 15.14 GB, spill 0.00 -> 0.00 GB, read 30.97 -> 18.82 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 406 -> 406 MB; with hot keys, at 1 GB of input CPU 1490 -> 1358 s, shuffle 2.59 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.16 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -74,11 +74,9 @@ class DeliveryHistory:
     def apply_batch(self, batch: int, packets: DataFrame, store: Callable[[Revision], None]) -> None:
         """Add a numbered batch of packets and pass its revision to ``store``. Doing so again gives the same."""
         flows = as_flows(packets.withColumnRenamed("received_at", *_ARRIVAL), self._settings, _ARRIVAL)
-        _, (due, spans, region) = concurrently(
-            self._spark,
-            lambda: self._flows.add(batch, condense(flows, _ARRIVAL)),
-            lambda: self._find_due(batch, flows.select(*WINDOW_KEY)),
-        )
+        # A micro-batch is read with all its columns each time it is used, so its windows come from the written flows.
+        added = self._flows.add_and_read(batch, condense(flows, _ARRIVAL))
+        due, spans, region = self._find_due(batch, checkpoint(added.select(*WINDOW_KEY).distinct()))
         stored = self._flows.before(batch + 1, region).join(hashed(due), list(WINDOW_KEY), "left_semi")
         windows = summarise(stored, self._settings, due, _ARRIVAL)
         concurrently(

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tapwatch.functions.expressions import derive, named
 from tapwatch.functions.times import HOUR_SECONDS
 from tapwatch.operators.relational import small_table
+from tapwatch.session import stage
 from tapwatch.settings import Settings
 from tapwatch.sources import filesystem
 from tapwatch.sources.tables import Declaration
@@ -139,6 +140,16 @@ class Journal:
         writer.options(partitionOverwriteMode="static", **_WRITER_OPTIONS).parquet(self._folder(batch), "overwrite")
         filesystem.write_text(self.spark, f"{self.path}/_latest_batch", str(batch))
 
+    def add_and_read(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Like ``add``, but return the rows as they were written, so that no later step computes them again."""
+        if self.exists and self._span(batch) > 1:
+            # This batch's folder also takes in earlier batches, all of which would be read to find its own rows.
+            staged = stage(rows)
+            self.add(batch, staged)
+            return staged
+        self.add(batch, rows)
+        return self._load([self._folder(batch)]).select(rows.columns)
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch-{batch:09}"
 

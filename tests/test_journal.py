@@ -36,6 +36,16 @@ def test_an_unfinished_batch_is_invisible_and_its_replay_sees_only_earlier_ones(
     assert values(journal.read(), "note") == ["first", "replayed"]
 
 
+def test_added_rows_are_read_back_without_those_of_merged_batches(spark, out):
+    journal = Journal(spark, out, "notes", layout=by_capture("place"))
+    for batch in (15, 16, 17):
+        added = journal.add_and_read(batch, rows(spark, (1, batch, None)))
+        with counted_rows(spark) as counts:
+            assert values(added, *added.columns) == [(1, batch, None)]
+        assert counts["read"] == 1
+    assert values(journal.read(), "place") == [15, 16, 17]
+
+
 def test_a_look_up_reads_no_more_after_ten_times_the_history(spark, tmp_path):
     def rows_read(history):
         journal = Journal(spark, f"{tmp_path}/{history}", "notes", KEY, by_capture("place"))

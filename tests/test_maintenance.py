@@ -9,10 +9,11 @@ from tapwatch import Settings
 from tapwatch.plans import maintenance
 from tapwatch.plans.revisions import DeliveryHistory
 from tapwatch.plans.sql import statement
+from tapwatch.session import stage
 from tapwatch.sources.archive import read_baseline
 from tapwatch.sources.tables import Table
 from tests.builders import at, packet, packets, random_packets
-from tests.compare import assert_same_rows, records, run_sql, values
+from tests.compare import assert_same_rows, counted_rows, records, run_sql, values
 
 
 class Stop(Exception):
@@ -75,6 +76,30 @@ def test_a_delivery_revises_only_its_own_windows_and_former_edges(spark, out):
     assert revised == [(1, at(120), False), (1, at(270), False), (1, at(300), True)]
 
 
+def test_a_delivery_is_read_once(spark, out):
+    history, count = DeliveryHistory(spark, out), 3_000
+    for name in ("first", "second"):
+        delivery = stage(packets(spark, [packet(number % 150) for number in range(count)]))
+        with counted_rows(spark) as counts:
+            history.apply(name, delivery, lambda revision: records(revision.windows))
+        assert count <= counts["read"] < 1.1 * count
+
+
+def test_copies_missing_values_and_empty_deliveries_are_revised_alike_across_a_merge(spark, out):
+    history, bare, timeless = DeliveryHistory(spark, out), packet(40, None, None), packet(40) | {"ts": None}
+    steps = [
+        (1, [], []),
+        (2, [packet(0), bare, bare, timeless], [(at(0), 1, True), (at(30), 2, True), (None, 0, False)]),
+        (16, [bare, packet(70)], [(at(30), 3, False), (at(60), 1, True)]),
+        (17, [], []),
+        (18, [bare, packet(-1)], [(at(-30), 1, True), (at(0), 1, False), (at(30), 4, False)]),
+    ]
+    for batch, rows, expected in steps:
+        revisions = []
+        history.apply_batch(batch, packets(spark, rows), revisions.append)
+        assert values(revisions[0].windows, "window_start", "all_packets_count", "is_edge") == expected
+
+
 def test_a_delivery_name_cannot_point_elsewhere(spark, out):
     with pytest.raises(ValueError, match="file name"):
         maintenance.upsert_window_features("../elsewhere", packets(spark, []), out)
