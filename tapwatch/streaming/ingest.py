@@ -1,19 +1,22 @@
 """A stream that cleans delivered packets of copies and latecomers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapwatch.functions.expressions import derive, named
+from tapwatch.functions.times import HOUR_SECONDS, floor_time
 from tapwatch.functions.traffic import is_late
 from tapwatch.operators.traffic import with_window
 from tapwatch.plans.maintenance import first_copies
 from tapwatch.schemas import WINDOW_KEY
-from tapwatch.session import checkpoint, concurrently
+from tapwatch.session import checkpoint, concurrently, stage
 from tapwatch.settings import DEFAULTS, Settings
 from tapwatch.sources.journal import Journal, by_window
 from tapwatch.streaming.feed import Feed
 
 _FRAME_KEY = ["capture_id", "frame_no"]
+_FRAME_BLOCK = "shiftright(frame_no, 8)"
 
 
 def start_packet_cleaning(
@@ -27,8 +30,8 @@ def start_packet_cleaning(
     seen = Journal(spark, feed.out, "seen_frames", layout=by_window(settings, "ts"))
 
     def route(packets: DataFrame, batch: int) -> None:
-        known = seen.before(batch, seen.layout.around(packets), like=packets)
-        fresh = checkpoint(first_copies(packets).join(known, _FRAME_KEY, "left_anti"))
+        frames = checkpoint(first_copies(packets))
+        fresh = frames.join(_seen_among(frames, seen, batch), _FRAME_KEY, "left_anti") if batch > 1 else frames
         missed = is_late(deadline_seconds, settings)
         concurrently(
             spark,
@@ -40,6 +43,20 @@ def start_packet_cleaning(
     return feed.start(feed.packets(spark), route)
 
 
+def _seen_among(frames: DataFrame, seen: Journal, batch: int) -> DataFrame:
+    """The keys of earlier batches' frames whose numbers lie among those of these frames.
+
+    Frames mostly arrive in order, so these are few. Once they are staged Spark knows that, and need
+    not shuffle the whole batch to meet them.
+    """
+    blocks = frames.groupBy("capture_id", *named(block=_FRAME_BLOCK, hour=floor_time("ts", HOUR_SECONDS)))
+    ranges = stage(blocks.agg(*named(low="min(frame_no)", high="max(frame_no)", since="min(ts)", until="max(ts)")))
+    known = seen.before(batch, seen.layout.around(derive(ranges, ts="stack(2, since, until)")), like=frames)
+    is_among = F.expr(f"capture_id = capture AND {_FRAME_BLOCK} = block AND frame_no BETWEEN low AND high")
+    near = known.join(ranges.withColumnRenamed("capture_id", "capture"), is_among, "left_semi")
+    return stage(near.select(_FRAME_KEY))
+
+
 def lateness_report(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per window, the frames that ``start_packet_cleaning`` put into each table, and the longest delay."""
     on_time, late = (Journal(spark, out, name).read() for name in ("on_time_packets", "late_packets"))

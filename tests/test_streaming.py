@@ -125,6 +125,37 @@ def test_packet_cleaning(spark, feed, traffic, expected):
     assert_same_rows(ingest.lateness_report(spark, feed.out), expected("lateness_report"))
 
 
+def test_packet_cleaning_reads_and_shuffles_a_batch_once(spark, feed):
+    start, count = partial(ingest.start_packet_cleaning, spark), 20_000
+    # The remembered frames are too many to broadcast, but the few that come again are not.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        for first in (0, count - 10):
+            land(spark, feed, [packet(number / 10, frame_no=number) for number in range(first, first + count)])
+            with counted_rows(spark) as counts:
+                run(start, feed)
+            assert count <= counts["read"] < 1.2 * count and counts["shuffled"] < 1.2 * count
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert values(stored(spark, feed, "on_time_packets"), "frame_no") == list(range(2 * count - 10))
+
+
+def test_copies_are_caught_across_batches_days_and_blocks_of_numbers(spark, feed, no_broadcasts):
+    daily = [packet(86_400 * day, None, None, frame_no=254 + day) for day in range(5)]
+    overdue, unnumbered = packet(0, frame_no=-1, received_at=at(151)), packet(0) | {"frame_no": None}
+    resent = [row | {"received_at": at(10**7)} for row in (*daily, overdue)]
+    for rows in ([], [*daily[1::2], overdue, overdue, unnumbered], [], [*resent, daily[2], unnumbered]):
+        land(spark, feed, rows)
+        run(partial(ingest.start_packet_cleaning, spark), feed)
+    assert values(stored(spark, feed, "on_time_packets"), "frame_no") == [None, None, 255, 256, 257]
+    assert values(stored(spark, feed, "late_packets"), "frame_no", "received_at") == [
+        (-1, at(151)),
+        (254, at(10**7)),
+        (258, at(10**7)),
+    ]
+    assert values(stored(spark, feed, "seen_frames"), "frame_no") == [None, None, -1, *range(254, 259)]
+
+
 def test_pair_inventory(spark, feed, traffic, expected, small_data_dir):
     start = partial(hosts.start_pair_inventory, spark, captures=Archive(spark, small_data_dir).captures)
     run_shuffled(spark, start, feed, traffic)
