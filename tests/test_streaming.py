@@ -219,6 +219,41 @@ def test_late_packets_split_join_and_withdraw_incidents(spark, feed, detector):
         assert found == [(at(86_400 * opened), closed and at(86_400 * closed), n) for opened, closed, n in cases]
 
 
+@pytest.fixture(scope="module")
+def share_detector(detector):
+    """A made-up model whose attack score is one minus the share of small packets."""
+    inputs = ("small_packet_ratio",)
+    share = DenseNetwork("binary", inputs, (Layer("linear", -np.ones((1, 1)), np.ones(1)),))
+    flat = DenseNetwork("multiclass", inputs, (Layer("softmax", np.zeros((1, 7)), np.zeros(7)),))
+    return Detector(flat, share, detector.classes, Bounds(inputs, (0.0,), (1.0,)))
+
+
+def test_the_first_incidents_need_no_verdict_read_back(spark, feed, share_detector):
+    land(spark, feed, [packet(30 * window, length=900) for window in range(100)])
+    with counted_rows(spark) as for_features:
+        run(partial(windows.start_window_features, spark), Feed(feed.source, f"{feed.checkpoint}2", f"{feed.out}2"))
+    with counted_rows(spark) as for_incidents:
+        run(partial(windows.start_incidents, spark, detector=share_detector), feed)
+    assert for_incidents["read"] == for_features["read"]
+    assert values(stored(spark, feed, "incidents"), "opened_at", "attack_windows") == [(at(30), 98)]
+
+
+def test_a_long_case_counts_each_window_once_despite_copies_and_missing_values(spark, feed, share_detector):
+    attack = [packet(30 * window, None, None, length=900) for window in range(40)]
+    timeless, lone = packet(0) | {"ts": None}, packet(0, capture_id=2)
+    steps = [
+        ([*attack, packet(1_200), packet(30_000), timeless, lone], [(30, 1_200, 39)]),
+        ([], [(30, 1_200, 39)]),
+        ([attack[5], attack[5], timeless, lone], [(30, 1_200, 39)]),
+        ([packet(300), packet(300)], [(30, 300, 9), (330, 1_200, 29)]),
+    ]
+    for rows, cases in steps:
+        land(spark, feed, rows)
+        run(partial(windows.start_incidents, spark, detector=share_detector), feed)
+        found = values(stored(spark, feed, "incidents"), "opened_at", "closed_at", "attack_windows")
+        assert found == [(at(opened), at(closed), count) for opened, closed, count in cases]
+
+
 def test_deadline_alerts_go_out_once_and_ignore_late_packets(spark, feed, traffic, expected, detector):
     start = partial(windows.start_deadline_alerts, spark, detector=detector)
     rows = sorted(traffic, key=lambda row: row["received_at"])
